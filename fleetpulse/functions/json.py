@@ -9,6 +9,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.evaluation import evaluated_once, given
+
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,16 +39,23 @@ def parse_json(text: Column, schema: str) -> Column:
         whole = parsed["closed"] & (F.array_size(parsed["items"]) == 1)
         return F.when(whole & (parsed["rejected"].isNull() | well_formed), parsed["items"][0])
 
-    return F.transform(F.array(typed), unwrap)[0]
+    return given(typed, unwrap)
 
 
-def evaluated_once(value: Column) -> Column:
-    """Select `value` so that it is computed once per row, however it is used later.
+def text_members(text: Column) -> Column:
+    """A JSON object as a map from its keys to their values as text; null for anything else."""
 
-    Spark copies a plain projection into each filter that is pushed through it, which for a
-    parser means parsing again. It pushes nothing through a generator.
-    """
-    return F.explode(F.array(value))
+    def last_of_each_key(parsed: Column) -> Column:
+        keys, distinct = F.map_keys(parsed), F.array_distinct(F.map_keys(parsed))
+
+        def last_value(key: Column) -> Column:
+            from_end = F.array_position(F.reverse(keys), key).cast("int")
+            return F.element_at(F.map_values(parsed), -from_end)
+
+        rebuilt = F.map_from_arrays(distinct, F.transform(distinct, last_value))
+        return F.when(F.array_size(distinct) < F.array_size(keys), rebuilt).otherwise(parsed)
+
+    return given(parse_json(text, "map<string, string>"), last_of_each_key)
 
 
 def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:

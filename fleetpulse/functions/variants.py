@@ -14,17 +14,23 @@ from fleetpulse.functions import scalars
 
 def get(value: Column, path: str = "", schema: str = "variant") -> Column:
     """The value at `path` as `schema`, with null for each part that does not fit."""
+    if not path and schema == "variant":
+        return value
     return F.try_variant_get(value, f"$.{path}" if path else "$", schema)
 
 
 def text(value: Column, path: str = "") -> Column:
-    """A string's content, or any other value as compact JSON."""
-    return get(value, path, "string")
+    """A string's content, or any other value as compact JSON with sorted keys."""
+    shown = get(value, path, "string")
+    # A variant shows 12.0 as 12. Only its decimal type still tells that it had a fraction.
+    is_decimal = F.schema_of_variant(get(value, path)).startswith("DECIMAL")
+    lost_fraction = is_decimal & scalars.integer(shown).isNotNull()
+    return F.when(lost_fraction, F.concat(shown, F.lit(".0"))).otherwise(shown)
 
 
 def string(value: Column, path: str = "") -> Column:
     """A string's content, and null for any other value."""
-    return F.when(F.schema_of_variant(get(value, path)) == "STRING", text(value, path))
+    return F.when(F.schema_of_variant(get(value, path)) == "STRING", get(value, path, "string"))
 
 
 def strings(value: Column, path: str = "") -> Column:
@@ -36,7 +42,7 @@ def strings(value: Column, path: str = "") -> Column:
 def integer(value: Column, path: str = "") -> Column:
     """A number or string that is written as a 64-bit integer."""
     written_whole = F.schema_of_variant(get(value, path)).isin("BIGINT", "STRING")
-    return F.when(written_whole, scalars.integer(text(value, path)))
+    return F.when(written_whole, scalars.integer(get(value, path, "string")))
 
 
 def members(value: Column, path: str = "") -> Column:

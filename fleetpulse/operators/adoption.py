@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import scalars, variants
-from fleetpulse.functions.json import parse_json, with_paths
+from fleetpulse.functions import scalars
+from fleetpulse.functions.json import parse_json, text_members, with_paths
 from fleetpulse.operators.configuration import PERMISSION_PREFIX, TRANSITION_PREFIX
 from fleetpulse.operators.snapshots import dated, latest, of_doctype, with_previous_snapshot
 from fleetpulse.sources.registry import instances
@@ -26,8 +26,8 @@ def feature_adoption(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
     A feature's list of instances is never longer than the registry.
     """
     field, value = F.col("field"), F.col("value")
-    pushes = (field == "countOfOutboundPushes") & (variants.integer(value) > 0)
-    transition_on = field.startswith(TRANSITION_PREFIX) & (variants.text(value) == "true")
+    pushes = (field == "countOfOutboundPushes") & (scalars.integer(value) > 0)
+    transition_on = field.startswith(TRANSITION_PREFIX) & (value == "true")
     used = _current_fields(snapshots).withColumn(
         "feature", F.when(pushes, "outbound_push").when(transition_on, field)
     )
@@ -49,7 +49,7 @@ def permission_totals(snapshots: DataFrame) -> DataFrame:
         .where(F.col("field").startswith(PERMISSION_PREFIX))
         .select(
             F.substr("field", F.lit(len(PERMISSION_PREFIX) + 1)).alias("permission"),
-            variants.integer(F.col("value")).alias("n_users"),
+            scalars.integer(F.col("value")).alias("n_users"),
         )
     )
     return (
@@ -84,10 +84,10 @@ def config_change_log(snapshots: DataFrame) -> DataFrame:
     # Most analyses repeat the one before, and equal text need not be taken apart.
     changed = with_previous_snapshot(analyses, ["doc"]).where(doc != earlier)
 
-    def as_texts(_: Column, old: Column, new: Column) -> Column:
-        return F.struct(variants.text(old).alias("old"), variants.text(new).alias("new"))
+    def pair(_: Column, old: Column, new: Column) -> Column:
+        return F.struct(old.alias("old"), new.alias("new"))
 
-    paired = F.map_zip_with(_fields(earlier), _fields(doc), as_texts)
+    paired = F.map_zip_with(text_members(earlier), text_members(doc), pair)
     fields = changed.select("id", "url_id", "created", F.explode(paired).alias("field", "values"))
     return fields.where(~F.col("values.old").eqNullSafe(F.col("values.new"))).select(
         F.col("id").alias("snapshot_id"),
@@ -99,11 +99,7 @@ def config_change_log(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _fields(doc: Column) -> Column:
-    return variants.members(parse_json(doc, "variant"))
-
-
 def _current_fields(snapshots: DataFrame) -> DataFrame:
     """Each instance's latest analysis as `url_id, field, value`."""
-    fields = F.explode(_fields(F.col("doc"))).alias("field", "value")
+    fields = F.explode(text_members(F.col("doc"))).alias("field", "value")
     return latest(snapshots, "analysis").select("url_id", fields)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import scalars, variants
+from fleetpulse.functions.evaluation import given
 from fleetpulse.operators.responses import SCRAPE_KEY
 
 # Task rules compiled from declarative configuration contain this module marker.
@@ -149,12 +150,10 @@ def _size(array: Column) -> Column:
 def _user_figures() -> dict[str, Column]:
     roles = variants.members(F.col("config"), "roles")
     offline = F.map_keys(F.map_filter(roles, lambda _, role: variants.truthy(role, "offline")))
-    # Passing the roles through a lambda works them out once per scrape, not once per user.
-    offline_ids = F.transform(F.array(offline), _holder_ids)[0]
     return {
         "n_users": _size(_users()),
         "n_roles": _size(F.array_distinct(F.flatten(_users()["roles"]))),
-        "n_offline_users": _size(offline_ids),
+        "n_offline_users": _size(given(offline, _holder_ids)),
     }
 
 
@@ -202,13 +201,13 @@ def _permission_counts() -> Column:
     def count_all(listed: Column) -> Column:
         def count_one(name: Column) -> Column:
             last = F.element_at(F.filter(listed, lambda grant: grant["name"] == name), -1)
-            ids = F.transform(F.array(variants.strings(last["roles"])), _holder_ids)[0]
+            ids = given(variants.strings(last["roles"]), _holder_ids)
             n_users = _size(F.array_remove(ids, ""))
             return F.struct(name.alias("permission"), n_users.alias("n_users"))
 
         return F.transform(F.array_compact(F.array_distinct(listed["name"])), count_one)
 
-    return F.transform(F.array(grants), count_all)[0]
+    return given(grants, count_all)
 
 
 def _transition_states() -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fleetpulse.algorithms.ordering import first_per
 from fleetpulse.functions import scalars, variants, versions
 from fleetpulse.functions.dates import MICROS_PER_SECOND
-from fleetpulse.functions.json import evaluated_once, may_contain, parse_json, with_paths
+from fleetpulse.functions.evaluation import evaluated_once
+from fleetpulse.functions.json import may_contain, parse_json, with_paths
 from fleetpulse.operators.snapshots import of_doctype
 from fleetpulse.sources.registry import instances
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import scalars, variants
-from fleetpulse.functions.json import evaluated_once
+from fleetpulse.functions.evaluation import evaluated_once
 from fleetpulse.operators.responses import SCRAPE_KEY, is_fetched, parse_responses
 from fleetpulse.sources.registry import enabled_instances
 
@@ -92,12 +92,13 @@ def _digests(doc: Column) -> dict[str, Column]:
 
 
 def _live_users(doc: Column) -> Column:
-    account = "struct<_id: string, roles: variant, tombstone: variant>"
+    account = "struct<_id: variant, roles: variant, tombstone: variant>"
     accounts = variants.get(doc, "rows", f"array<struct<doc: {account}>>")["doc"]
     live = F.filter(accounts, lambda user: user.isNotNull() & ~variants.truthy(user["tombstone"]))
 
     def summary(user: Column) -> Column:
-        return F.struct(user["_id"].alias("id"), variants.strings(user["roles"]).alias("roles"))
+        roles = variants.strings(user["roles"])
+        return F.struct(variants.text(user["_id"]).alias("id"), roles.alias("roles"))
 
     return F.coalesce(F.transform(live, summary), F.array())
 
@@ -114,7 +115,7 @@ def _form_totals(doc: Column) -> Column:
         )
 
     def add(so_far: Column, form: Column) -> Column:
-        contact = variants.text(form["id"]).startswith(CONTACT_FORM_PREFIX).cast("int")
+        contact = variants.string(form["id"]).startswith(CONTACT_FORM_PREFIX).cast("int")
         return totals(
             so_far["n_contact_forms"] + contact,
             so_far["n_app_forms"] + 1 - contact,

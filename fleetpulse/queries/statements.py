@@ -1,22 +1,26 @@
 """The same results stated in plain DuckDB SQL, against which the queries are tested.
 
-`sql/<query>.sql` states one query over views named like the input tables. It may use another
-statement, or a shared relation from `sql/shared/`, as a subquery by writing `{{name}}`.
+`sql/<query>.sql` states one query over views named like the input tables. `{{name}}` stands for
+another statement or a file in `sql/shared/`, in parentheses. `{{name: expression}}` does the
+same, with the expression in the place of `ARG`.
 """
 
 import re
 from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
+_PLACEHOLDER = re.compile(r"\{\{(\w+)(?:: (.+?))?\}\}")
 
 
-def statement(name: str) -> str:
-    """The complete SQL of a query or a shared relation."""
+def statement(name: str, argument: str | None = None) -> str:
+    """The complete SQL of a query or a shared part."""
     source = _FOLDER / f"{name}.sql"
     if not source.is_file():
         source = _FOLDER / "shared" / f"{name}.sql"
     text = source.read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1])})", text)
+    if argument is not None:
+        text = text.replace("ARG", f"({argument})")
+    return _PLACEHOLDER.sub(lambda match: f"(\n{statement(*match.groups())})", text)
 
 
 def statements() -> dict[str, str]:

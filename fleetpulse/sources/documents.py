@@ -59,6 +59,12 @@ TASKS = DocumentKind(
     columns=_task_columns,
 )
 
+
+def _error_codes(errors: Column) -> Column:
+    elements = variants.get(errors, schema="array<struct<code: variant>>")
+    return F.transform(elements, lambda error: variants.text(error["code"]))
+
+
 # Documents of any type that carry errors. `error_codes` has one entry, maybe null, per error.
 FAULTY_DOCS = DocumentKind(
     name="faulty_docs",
@@ -70,7 +76,7 @@ FAULTY_DOCS = DocumentKind(
         doc["_id"].alias("doc_id"),
         doc["type"].alias("doc_type"),
         F.to_date(scalars.epoch_instant(doc["reported_date"])).alias("day"),
-        variants.get(doc["errors"], "", "array<struct<code: string>>")["code"].alias("error_codes"),
+        _error_codes(doc["errors"]).alias("error_codes"),
     ],
 )
 
