@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from fleetpulse.algorithms.ordering import Order, first_per, last_per
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how="inner") -> DataFrame:
-    """Join `rows` to a table with one row per key. Null keys match each other.
+def lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a table with one or a few rows per key. Null keys match each other.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, which a
     side that was just grouped by the same keys does not. Joining on a struct of the keys gives

@@ -64,15 +64,18 @@ def exact_percentiles(
     upwards = Window.partitionBy(*keys, "_percent").orderBy(value)
     reached = tallies.withColumn("_reached", F.sum("_n").over(upwards) >= F.col("_position"))
     return reached.groupBy(*keys).agg(
-        *[
-            F.min(F.when(F.col("_reached") & (F.col("_percent") == percent), F.col(value))).alias(
-                name
-            )
-            for name, percent in percents.items()
-        ]
+        *[_first_reached(value, percent).alias(name) for name, percent in percents.items()]
     )
 
 
+def _first_reached(value: str, percent: int) -> Column:
+    """The least tallied value at or past the position. A missed bracket fails the job."""
+    at_or_past = F.col("_reached") & (F.col("_percent") == percent)
+    found = F.min(F.when(at_or_past, F.struct(value)))[value]
+    missed = found.isNull() & (F.max("_position") > 0)
+    return F.when(missed, F.raise_error("a percentile lay outside its bracket")).otherwise(found)
+
+
 def _brackets(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], accuracy: int
 ) -> DataFrame:

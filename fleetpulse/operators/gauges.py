@@ -86,6 +86,20 @@ def gauge_samples(
     return samples.select("metric", *INSTANCE_LABELS, "labels", "value")
 
 
+def exposition_lines(samples: DataFrame) -> DataFrame:
+    """Samples as `metric, line` in the Prometheus text format, which allows each series once.
+
+    Repeated samples of a series give its greatest value, and a series without a value is NaN.
+    """
+    identity = ["metric", *INSTANCE_LABELS, "labels"]
+    series = samples.groupBy(*identity).agg(F.max("value").alias("value"))
+    pairs = [_label_pair(name, "string") for name in INSTANCE_LABELS]
+    labels = F.concat_ws(",", *pairs, F.nullif("labels", F.lit("")))
+    value = F.coalesce(F.col("value").cast("string"), F.lit("NaN"))
+    line = F.concat("metric", F.lit("{"), labels, F.lit("} "), value)
+    return series.select("metric", line.alias("line"))
+
+
 def _label_pair(name: str, type_: str) -> Column:
     if type_ == "timestamp":
         text = F.date_format(name, "yyyy-MM-dd HH:mm:ss")

@@ -30,14 +30,14 @@ def gate_by_access(responses: DataFrame, urls: DataFrame) -> DataFrame:
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Replace `body` by `doc`, the JSON object it holds or null, and add a `verdict`.
+    """Add `doc`, the JSON object that a response holds or else null, and a `verdict`.
 
     Only the public monitoring endpoint is held to its HTTP status. The authenticated ones explain
     a refusal in a JSON body, which later steps interpret.
     """
     answered = F.col("error").isNull()
     object_text = F.when(answered & F.col("body").rlike(r"^\s*\{"), F.col("body"))
-    parsed = with_json(responses, "doc", object_text, "variant").drop("body")
+    parsed = with_json(responses, "doc", object_text, "variant")
 
     resource = F.col("resource")
     monitoring = resource == "monitoring"

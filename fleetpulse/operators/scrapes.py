@@ -1,6 +1,6 @@
 """Folding the responses of each scrape into one row, and deciding how the scrape went."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def assemble_scrapes(responses: DataFrame, resources: Sequence[str] | None = Non
 
     Each body is parsed once and cut down to what later steps need before the only shuffle, in
     which copies of a response collapse as well. Besides the key and `created`, a row has these
-    columns, each null without a usable response:
+    columns for the chosen resources, each null without a usable response:
 
     - `ping_error`: the network error that made the instance unreachable
     - `monitoring`, `datasources`: the response's `verdict` and the `doc` to be stored
@@ -35,17 +35,35 @@ def assemble_scrapes(responses: DataFrame, resources: Sequence[str] | None = Non
     """
     if resources is not None:
         responses = responses.where(F.col("resource").isin(*resources))
-    digests = _digests(F.col("doc"))
-    digested = parse_responses(responses).select(
-        *SCRAPE_KEY,
-        "fetched_at",
-        *[F.when(F.col("resource") == name, value).alias(name) for name, value in digests.items()],
-    )
-    scrapes = digested.groupBy(*SCRAPE_KEY).agg(
-        F.max("fetched_at").alias("created"),
-        *[F.first(name, ignorenulls=True).alias(name) for name in digests],
+    chosen = list(_DIGESTS if resources is None else resources)
+    digests = [
+        F.when(F.col("resource") == name, _DIGESTS[name](F.col("doc"))).alias(name)
+        for name in chosen
+    ]
+    scrapes = (
+        parse_responses(responses)
+        .select(*SCRAPE_KEY, "fetched_at", *digests)
+        .groupBy(*SCRAPE_KEY)
+        .agg(
+            F.max("fetched_at").alias("created"),
+            *[F.first(name, ignorenulls=True).alias(name) for name in chosen],
+        )
+        .withColumnRenamed("ping", "ping_error")
     )
-    return _resolve_settings(scrapes).withColumnRenamed("ping", "ping_error")
+    return resolve_settings(scrapes) if set(SETTINGS_RESOURCES) <= set(chosen) else scrapes
+
+
+def resolve_settings(scrapes: DataFrame) -> DataFrame:
+    """Choose between `settings` and `design_doc`, where older instances keep their settings."""
+    sources = [F.when(F.col(name).isNotNull(), name) for name in SETTINGS_RESOURCES]
+    resolved = scrapes.withColumns(
+        {"settings_doc": F.coalesce(*SETTINGS_RESOURCES), "settings_resource": F.coalesce(*sources)}
+    ).drop(*SETTINGS_RESOURCES)
+    doc = F.col("settings_doc")
+    wrapped = [
+        F.when(variants.is_object(doc, key), variants.get(doc, key)) for key in CONFIG_WRAPPERS
+    ]
+    return resolved.withColumn("config", evaluated_once(F.coalesce(*wrapped)))
 
 
 def assess_scrapes(responses: DataFrame, urls: DataFrame) -> DataFrame:
@@ -74,21 +92,14 @@ def scrape_status(assessed: DataFrame) -> DataFrame:
     )
 
 
-def _digests(doc: Column) -> dict[str, Column]:
-    """What is kept of each resource's response."""
-    usable = doc.isNotNull()
-    ok = F.col("verdict") == "ok"
+def _monitoring(_: Column) -> Column:
+    as_sent = F.when(F.col("verdict") == "ok", F.col("body"))
+    return F.struct("verdict", "http_status", as_sent.alias("doc"))
+
+
+def _datasources(doc: Column) -> Column:
     listed = variants.array_length(doc, "data.datasources").isNotNull()
-    datasources = F.when(ok & listed, variants.get(doc, "data.datasources"))
-    return {
-        "ping": F.col("error"),
-        "monitoring": F.struct("verdict", "http_status", F.when(ok, doc).alias("doc")),
-        "datasources": F.struct("verdict", datasources.alias("doc")),
-        "users": F.when(usable, _live_users(doc)),
-        "forms": F.when(usable, _form_totals(doc)),
-        "settings": F.when(~variants.truthy(doc, "error"), doc),
-        "design_doc": doc,
-    }
+    return F.struct("verdict", F.when(listed, variants.get(doc, "data.datasources")).alias("doc"))
 
 
 def _live_users(doc: Column) -> Column:
@@ -126,17 +137,16 @@ def _form_totals(doc: Column) -> Column:
     return F.coalesce(F.aggregate(forms, zeros, add), unknown)
 
 
-def _resolve_settings(scrapes: DataFrame) -> DataFrame:
-    """Fall back on the design document, where older instances keep their settings."""
-    sources = [F.when(F.col(name).isNotNull(), name) for name in SETTINGS_RESOURCES]
-    resolved = scrapes.withColumns(
-        {"settings_doc": F.coalesce(*SETTINGS_RESOURCES), "settings_resource": F.coalesce(*sources)}
-    ).drop(*SETTINGS_RESOURCES)
-    doc = F.col("settings_doc")
-    wrapped = [
-        F.when(variants.is_object(doc, key), variants.get(doc, key)) for key in CONFIG_WRAPPERS
-    ]
-    return resolved.withColumn("config", evaluated_once(F.coalesce(*wrapped)))
+# What is kept of each resource's response, given its parsed body.
+_DIGESTS: dict[str, Callable[[Column], Column]] = {
+    "ping": lambda _: F.col("error"),
+    "monitoring": _monitoring,
+    "datasources": _datasources,
+    "users": lambda doc: F.when(doc.isNotNull(), _live_users(doc)),
+    "forms": lambda doc: F.when(doc.isNotNull(), _form_totals(doc)),
+    "settings": lambda doc: F.when(~variants.truthy(doc, "error"), doc),
+    "design_doc": lambda doc: doc,
+}
 
 
 def _first_failure() -> Column:

@@ -17,7 +17,7 @@ def scrape_snapshots(assessed: DataFrame) -> DataFrame:
     configured = good & F.col("config").isNotNull()
     documents = {
         "error": F.when(~good, F.to_json(F.struct("failure.status"))),
-        "monitoring": F.when(good, F.to_json("monitoring.doc")),
+        "monitoring": F.when(good, F.col("monitoring.doc")),
         "dashboard_datasource": F.when(good, F.to_json("datasources.doc")),
         "settings": F.when(configured, redacted(F.col("settings_doc"))),
         "analysis": F.when(configured, analysis_document()),

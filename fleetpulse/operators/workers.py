@@ -24,14 +24,14 @@ def authorships(submissions: DataFrame) -> DataFrame:
 
 def sync_days(authors: DataFrame, replications: DataFrame) -> DataFrame:
     """The distinct days on which each worker's records reached the server."""
-    matched = lookup(authors, replications.dropna().distinct(), RECORD_KEY)
+    matched = lookup(authors.distinct(), replications.dropna().distinct(), RECORD_KEY)
     return matched.select(*WORKER_KEY, "synced_on").distinct()
 
 
 def latest_syncs(authors: DataFrame, replications: DataFrame) -> DataFrame:
-    """Each worker's `last_sync`. Records are cut to one row first, so copies never multiply."""
+    """Each worker's `last_sync`. Copies collapse on both sides first, so they never multiply."""
     records = replications.dropna().groupBy(*RECORD_KEY).agg(F.max("synced_on").alias("synced_on"))
-    matched = lookup(authors, records, RECORD_KEY)
+    matched = lookup(authors.distinct(), records, RECORD_KEY)
     return matched.groupBy(*WORKER_KEY).agg(F.max("synced_on").alias("last_sync"))
 
 

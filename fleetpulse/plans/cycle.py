@@ -5,14 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from fleetpulse.functions.dates import utc
-from fleetpulse.operators.checkpoints import sync_backlog
-from fleetpulse.operators.refresh_log import refresh_staleness
-from fleetpulse.operators.releases import core_version
 from fleetpulse.plans.capture import capture_sync_checkpoints
 from fleetpulse.plans.ingest import ingest_scrape_runs
 from fleetpulse.plans.publish import SAMPLES_TABLE, publish_gauges
-from fleetpulse.plans.refresh import refresh_reports, row_counts
-from fleetpulse.plans.reports import REPORTS
+from fleetpulse.plans.refresh import refresh_reports, row_counts, stored_reports
+from fleetpulse.plans.views import live_views
 from fleetpulse.sources.warehouse import Warehouse
 
 
@@ -34,14 +31,7 @@ def run_cycle(warehouse: Warehouse, as_of: datetime) -> DataFrame:
 
 
 def outputs(warehouse: Warehouse, as_of: datetime) -> dict[str, DataFrame]:
-    """All that dashboards read: the stored tables and reports, and three views over them."""
+    """All that dashboards read: the stored tables and reports, and the views over them."""
     tables = ("snapshots", "checkpoints", "refresh_log", SAMPLES_TABLE)
     stored = {name: warehouse.table(name).read() for name in tables}
-    urls = warehouse.read("urls")
-    return {
-        **stored,
-        **{name: warehouse.table(report.table).read() for name, report in REPORTS.items()},
-        "core_version": core_version(stored["snapshots"], urls),
-        "sync_backlog": sync_backlog(stored["checkpoints"], stored["snapshots"], urls),
-        "refresh_staleness": refresh_staleness(stored["refresh_log"], as_of),
-    }
+    return {**stored, **stored_reports(warehouse), **live_views(warehouse, as_of)}

@@ -26,7 +26,7 @@ def build_error_extract(warehouse: Warehouse) -> DataFrame:
             "codes": F.array_join("error_codes", ","),
         }
     )
-    return warehouse.table("error_extract").replace(faulty)
+    return warehouse.table("error_extract").replace(faulty.hint("rebalance"))
 
 
 def _documents(warehouse: Warehouse, kind: DocumentKind) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from fleetpulse.operators.exports import EXPORTS
 from fleetpulse.operators.messaging import gateway_counters
+from fleetpulse.plans.refresh import stored_reports
 from fleetpulse.plans.reports import REPORTS
 from fleetpulse.sources.tables import Sources
 from fleetpulse.sources.warehouse import Warehouse
@@ -19,7 +20,7 @@ EXPORTED_REPORTS = tuple(export.report for export in EXPORTS if export.report in
 
 def publish_gauges(warehouse: Warehouse, as_of: datetime, label: str | None = None) -> DataFrame:
     """Replace the samples table and return its rows."""
-    reports = {name: warehouse.table(REPORTS[name].table).read() for name in EXPORTED_REPORTS}
+    reports = stored_reports(warehouse, EXPORTED_REPORTS)
     reports["gateway"] = gateway_report(warehouse.sources, reports["messaging_daily"])
     urls = warehouse.read("urls")
     samples = [export.samples(reports[export.report], urls, as_of) for export in EXPORTS]

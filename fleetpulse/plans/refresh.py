@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.dates import utc
+from fleetpulse.operators.integrity import duplicate_keys
 from fleetpulse.plans.reports import REPORTS, Fleet, Report, doc_kinds
 from fleetpulse.session import run_concurrently
 from fleetpulse.sources.scratch import Scratch
@@ -48,7 +49,25 @@ def refresh_reports(
 
 def store_report(warehouse: Warehouse, fleet: Fleet, name: str) -> DataFrame:
     """Replace one stored report in full and return its rows."""
-    return warehouse.table(REPORTS[name].table).replace(fleet.get(name))
+    report, rows = REPORTS[name], fleet.get(name)
+    return warehouse.table(report.table).replace(rows.hint("rebalance") if report.listing else rows)
+
+
+def stored_reports(
+    warehouse: Warehouse, names: Iterable[str] = tuple(REPORTS)
+) -> dict[str, DataFrame]:
+    """The named reports, by default all, as they were last stored."""
+    return {name: warehouse.table(REPORTS[name].table).read() for name in names}
+
+
+def report_key_violations(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The keys that stand on several rows of a report. `rule` is the report's name."""
+    checks = [
+        duplicate_keys(name, rows, REPORTS[name].key)
+        for name, rows in reports.items()
+        if REPORTS[name].key
+    ]
+    return reduce(DataFrame.union, checks)
 
 
 def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
@@ -59,7 +78,8 @@ def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     ]
     names = F.explode(F.lit(list(tables))).alias(name_column)
     zeros = tallies[0].sparkSession.range(0, 1, 1, 1).select(names, F.lit(0).alias("n"))
-    return reduce(DataFrame.union, tallies, zeros).groupBy(name_column).agg(F.sum("n").alias("n_rows"))
+    everything = reduce(DataFrame.union, tallies, zeros)
+    return everything.groupBy(name_column).agg(F.sum("n").alias("n_rows"))
 
 
 class _Refresh:

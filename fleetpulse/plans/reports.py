@@ -29,9 +29,10 @@ from fleetpulse.sources.scratch import Scratch
 class Report:
     """A report is its operator applied to named inputs; see `Fleet.get` for the names.
 
-    `key` lists the columns that, with `partner_name`, dashboards expect to be unique. A report
-    that is `timed` also takes the as-of instant, and a `short_named` one gets the partner's
-    short name added.
+    - `key`: the columns that, with `partner_name`, dashboards expect to be unique
+    - `timed`: the operator also takes the as-of instant
+    - `short_named`: the partner's short name is added
+    - `listing`: rows come straight from a scan, and are gathered into fewer files when stored
     """
 
     operator: Callable[..., DataFrame]
@@ -39,6 +40,7 @@ class Report:
     key: Sequence[str] = ()
     timed: bool = False
     short_named: bool = False
+    listing: bool = False
 
     @property
     def name(self) -> str:
@@ -56,19 +58,22 @@ def _summary(operator: Callable[..., DataFrame], source: str, *key: str) -> Repo
     return Report(operator, [source], key, timed=True, short_named=True)
 
 
+_HISTORY = ("snapshots", "urls")
+_SYNC_RECORDS = ("submissions", "replications", "logins")
+
 REPORTS = {
     report.name: report
     for report in (
-        Report(instance_health.sentinel_backlog, ["snapshots", "urls"], ["url_id", "reported"]),
-        Report(messaging.messaging_daily, ["snapshots", "urls"], ["reported"]),
-        Report(instance_health.replication_limit, ["snapshots", "urls"], ["created"]),
-        Report(instance_health.datasource_freshness, ["snapshots", "urls"], ["snapshot_id"]),
-        Report(workers.last_sync, ["submissions", "replications", "logins"], ["chw_id"], timed=True),
+        Report(instance_health.sentinel_backlog, _HISTORY, ["url_id", "reported"]),
+        Report(messaging.messaging_daily, _HISTORY, ["reported"]),
+        Report(instance_health.replication_limit, _HISTORY, ["created"], listing=True),
+        Report(instance_health.datasource_freshness, _HISTORY, ["snapshot_id"], listing=True),
+        Report(workers.last_sync, _SYNC_RECORDS, ["chw_id"], timed=True),
         Report(workers.lapsed_workers, ["last_sync"], ["chw_id"], timed=True),
-        Report(feedback.feedback_docs, ["feedback"], ["uuid"]),
+        Report(feedback.feedback_docs, ["feedback"], ["uuid"], listing=True),
         _summary(records.invalid_docs, "faulty_docs", "day"),
         _summary(records.invalid_doc_errors, "faulty_docs", "day", "code"),
-        Report(records.purge_logs, ["purges"], timed=True),
+        Report(records.purge_logs, ["purges"], timed=True, listing=True),
         _summary(tasks.tasks_by_state, "tasks", "day", "task"),
         _summary(tasks.tasks_by_user, "tasks", "chw", "task"),
         _summary(forms.form_completions, "telemetry", "form_name"),

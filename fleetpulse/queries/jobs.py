@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpulse.operators.gauges import exposition_lines
 from fleetpulse.plans import capture, cycle, extracts, ingest, publish, refresh
 from fleetpulse.plans.reports import REPORTS
 from fleetpulse.queries.context import as_of, new_warehouse
@@ -34,6 +35,11 @@ def export_gauge_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_gauges(warehouse, as_of(spark))
 
 
+def metric_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published samples as the text lines that a metrics collector reads."""
+    return exposition_lines(export_gauge_samples(spark, data_dir))
+
+
 def monitoring_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a whole cycle; returns the number of rows in each of its 25 outputs."""
     return cycle.run_cycle(new_warehouse(spark, data_dir), as_of(spark))

@@ -15,6 +15,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+DEFAULT_SETTINGS = {
+    "spark.app.name": "fleetpulse",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column operation slows building large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 CONCURRENT_JOBS = 8
 
 
@@ -27,7 +34,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session. The master and sizing come from spark-submit or `settings`."""
-    options = {"spark.app.name": "fleetpulse", "spark.ui.enabled": "false", **(settings or {})}
+    options = {**DEFAULT_SETTINGS, **(settings or {})}
     return configure(SparkSession.builder.config(map=options).getOrCreate())
 
 

@@ -158,9 +158,9 @@ class Warehouse:
         return StoredTable(self.spark, f"{self.root}/{name}", *LAYOUTS.get(name, ()))
 
     def table_names(self) -> list[str]:
-        """The tables that have been written to."""
-        loads = files.glob(self.spark, f"{self.root}/*/load=*")
-        return sorted({path.split("/")[-2] for path in loads})
+        """The tables to which a write has completed."""
+        markers = files.glob(self.spark, f"{self.root}/*/load=*/_SUCCESS")
+        return sorted({path.split("/")[-3] for path in markers})
 
     def read(self, name: str) -> DataFrame:
         """An input table: the warehouse's own version once there is one, else the source's."""
