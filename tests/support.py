@@ -10,8 +10,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from fleetpulse.sources.schemas import SCHEMAS
+from fleetpulse.sources.warehouse import Warehouse
 
 AS_OF = datetime(2024, 1, 31, 12, tzinfo=timezone.utc)
 
@@ -69,7 +71,10 @@ def land(folder: Path, table: str, rows) -> None:
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[table], rows)
-    pq.write_table(content, target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    name = f"part-{len(list(target.iterdir())):04d}.parquet"
+    # Spark skips hidden files, so a running stream never sees the file half written.
+    pq.write_table(content, target / f".{name}")
+    (target / f".{name}").rename(target / name)
 
 
 def rows_of(result, *columns) -> list[tuple]:
@@ -140,3 +145,15 @@ def final_plan(result) -> str:
     """The physical plan of a DataFrame after it has run."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def apply_to_texts(spark, function, texts) -> dict:
+    """What a column function gives for each text."""
+    table = frame(spark, "text string", zip(texts)).select("text", function(F.col("text"))).toArrow()
+    return dict(zip(*[column.to_pylist() for column in table.columns]))
+
+
+def warehouse_at(spark, source, folder: Path) -> Warehouse:
+    """A warehouse in `folder/warehouse`, which is created if need be."""
+    (folder / "warehouse").mkdir(exist_ok=True)
+    return Warehouse(spark, str(source), str(folder / "warehouse"))
