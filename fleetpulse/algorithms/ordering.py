@@ -1,4 +1,4 @@
-"""First, last and preceding rows per key, without sorting a whole key in one task."""
+"""First, last and neighbouring rows per key, without sorting a whole key in one task."""
 
 from collections.abc import Callable, Sequence
 
@@ -33,30 +33,61 @@ def _pick(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Order, segment: Column, columns: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    segments: Sequence[Column],
+    columns: Sequence[str],
 ) -> DataFrame:
     """Add `previous`: a struct of `columns` from the key's preceding row, null for its first.
 
-    `segment` cuts each key's rows into consecutive runs of `order`, such as hours. Rows find
-    their predecessor inside their own segment, and only the two ends of each segment meet in a
-    window over the whole key.
+    `segments`, from coarse to fine, cut each key's rows into consecutive runs of `order`, such as
+    hours. Rows find their predecessor inside their finest segment, and only the two ends of each
+    segment go on to meet at the next coarser level.
     """
     values = F.struct(*columns)
+    if not segments:
+        in_key = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumn("previous", F.lag(values).over(in_key))
+
+    *coarser, finest = segments
+    inner = f"_previous_at_level_{len(segments)}"
     in_segment = Window.partitionBy(*keys, "_segment").orderBy(*order)
-    marked = rows.withColumn("_segment", segment).withColumns(
+    marked = rows.withColumn("_segment", finest).withColumns(
         {
-            "_inner": F.lag(values).over(in_segment),
+            inner: F.lag(values).over(in_segment),
             "_closes": F.lead(F.lit(False), 1, True).over(in_segment),
         }
     )
-    opens = F.col("_inner").isNull()
-    followers = marked.where(~opens).withColumn("previous", F.col("_inner"))
-    openers = (
-        marked.where(opens | F.col("_closes"))
-        .withColumn("previous", F.lag(values).over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(opens)
+    opens = F.col(inner).isNull()
+    followers = marked.where(~opens).select(*rows.columns, F.col(inner).alias("previous"))
+    ends = marked.where(opens | F.col("_closes")).select(*rows.columns, inner)
+    openers = with_previous(ends, keys, order, coarser, columns).where(opens).drop(inner)
+    return followers.unionByName(openers)
+
+
+def with_least_later(
+    rows: DataFrame, keys: Sequence[str], order: Order, segments: Sequence[Column], value: str
+) -> DataFrame:
+    """Add `later`: the least `value` among the key's later rows, null without any.
+
+    `segments` are as in `with_previous`, and neither they nor the keys may be null. Each row looks
+    through the rest of its finest segment, and at one summary row for all later segments.
+    """
+    parts = [f"_segment_{level}" for level in range(len(segments))]
+    backwards = Window.partitionBy(*keys, *parts).orderBy(*map(F.desc, order))
+    nearby = F.min(value).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    if not segments:
+        return rows.withColumn("later", nearby)
+
+    cut = rows.withColumns(dict(zip(parts, segments)))
+    summaries = cut.groupBy(*keys, *parts).agg(F.min(value).alias(value))
+    beyond = with_least_later(summaries, keys, parts[-1:], list(map(F.col, parts[:-1])), value)
+    return (
+        cut.withColumn("_nearby", nearby)
+        .join(beyond.drop(value), [*keys, *parts])
+        .select(*rows.columns, F.least("_nearby", "later").alias("later"))
     )
-    return followers.unionByName(openers).drop("_segment", "_inner", "_closes")
 
 
 def with_rank(rows: DataFrame, count: str, name: str) -> DataFrame:

@@ -18,6 +18,7 @@ _PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": "rejected",
 }
 _ENVELOPE_FIELDS = "closed boolean, rejected string"
+_SURROGATE_ESCAPES = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 
 
 def parse_json(text: Column, schema: str) -> Column:
@@ -71,6 +72,25 @@ def with_paths(rows: DataFrame, paths: Mapping[str, str], source: str = "doc") -
     return parsed.withColumns(fields).drop("_parsed")
 
 
+def with_emoji_restored(value: Column, text: Column) -> Column:
+    """A `string` leaf read from the JSON `text`, without the escapes that Spark added to it.
+
+    In an array or object shown as text, Spark writes each emoji as two `\\u` escapes. A string
+    that really contains such characters has them behind a doubled backslash in `text`.
+    """
+
+    def restore(so_far: Column, pair: Column) -> Column:
+        character = F.decode(F.unhex(F.replace(pair, F.lit("\\u"))), "UTF-16BE")
+        return F.replace(so_far, pair, character)
+
+    def restore_all(shown: Column) -> Column:
+        pairs = F.array_distinct(F.regexp_extract_all(shown, F.lit(_SURROGATE_ESCAPES), 0))
+        added = shown.contains("\\uD") & ~text.contains("\\\\uD")
+        return F.when(added, F.aggregate(pairs, shown, restore)).otherwise(shown)
+
+    return given(value, restore_all)
+
+
 def may_contain(text: Column, *markers: str) -> Column:
     """False only for JSON text that holds none of `markers` and so need not be parsed.
 

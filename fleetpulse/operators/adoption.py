@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import scalars
 from fleetpulse.functions.json import parse_json, text_members, with_paths
 from fleetpulse.operators.configuration import PERMISSION_PREFIX, TRANSITION_PREFIX
-from fleetpulse.operators.snapshots import dated, latest, of_doctype, with_previous_snapshot
+from fleetpulse.operators.snapshots import Timeline, dated, latest, of_doctype
 from fleetpulse.sources.registry import instances
 
 
@@ -62,15 +62,18 @@ def permission_totals(snapshots: DataFrame) -> DataFrame:
 def monthly_deployments(snapshots: DataFrame) -> DataFrame:
     """Per month, the settings deployments and form changes, seen as rising revision numbers."""
     counters = {"settings_deploys": "appSettingRevs", "form_changes": "formRevs"}
-    revisions = with_paths(dated(of_doctype(snapshots, "analysis")), counters).withColumns(
+    analyses = dated(of_doctype(snapshots, "analysis"))
+    revisions = with_paths(analyses, counters).withColumns(
         {name: scalars.integer(F.col(name)) for name in counters}
     )
 
     def total_rise(name: str) -> Column:
-        return F.try_sum(F.greatest(F.try_subtract(name, f"previous.{name}"), F.lit(0))).alias(name)
+        rise = F.col(name).cast("decimal(19, 0)") - F.col(f"previous.{name}")
+        return F.sum(F.greatest(rise, F.lit(0))).try_cast("bigint").alias(name)
 
     return (
-        with_previous_snapshot(revisions, list(counters))
+        Timeline(analyses)
+        .with_previous(revisions, list(counters))
         .groupBy(F.trunc("created", "month").alias("month"))
         .agg(*map(total_rise, counters))
     )
@@ -80,9 +83,10 @@ def config_change_log(snapshots: DataFrame) -> DataFrame:
     """One row per field that differs between an instance's consecutive analyses."""
     doc, earlier = F.col("doc"), F.col("previous.doc")
     is_object = parse_json(doc, "struct<url: string>").isNotNull()
-    analyses = dated(of_doctype(snapshots, "analysis")).where(is_object)
+    analyses = dated(of_doctype(snapshots, "analysis"))
+    neighbours = Timeline(analyses).with_previous(analyses.where(is_object), ["doc"])
     # Most analyses repeat the one before, and equal text need not be taken apart.
-    changed = with_previous_snapshot(analyses, ["doc"]).where(doc != earlier)
+    changed = neighbours.where(doc != earlier)
 
     def pair(_: Column, old: Column, new: Column) -> Column:
         return F.struct(old.alias("old"), new.alias("new"))

@@ -1,10 +1,10 @@
 """Whether instances could be scraped: their current status and their past outages."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.json import parse_json
-from fleetpulse.operators.snapshots import dated
+from fleetpulse.operators.snapshots import Timeline, dated
 
 
 def instance_status(snapshots: DataFrame) -> DataFrame:
@@ -37,35 +37,18 @@ def instance_status(snapshots: DataFrame) -> DataFrame:
 def scrape_outages(snapshots: DataFrame) -> DataFrame:
     """One row per unbroken run of failed scrapes of an instance.
 
-    The failures of one outage share their recovery, the instance's next good snapshot. It is
-    looked for within the failure's hour and otherwise in a summary of the later hours, so no
-    task orders more than an hour of one instance's snapshots.
+    The failures of one outage are those that share a recovery: the next good snapshot.
     """
     failed = F.col("doctype") == "error"
     rows = dated(snapshots).select(
         "url_id",
-        F.date_trunc("hour", "created").alias("hour"),
         "created",
         "id",
         F.when(~failed, F.struct("created", "id")).alias("success"),
         F.when(failed, _status(F.col("doc"))).alias("status"),
     )
-
-    def next_success(partition: list[str], order: list[str]) -> Column:
-        backwards = Window.partitionBy(*partition).orderBy(*[F.desc(name) for name in order])
-        return F.min("success").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
-
-    hours = (
-        rows.groupBy("url_id", "hour")
-        .agg(F.min("success").alias("success"))
-        .select("url_id", "hour", next_success(["url_id"], ["hour"]).alias("after_hour"))
-    )
-    failures = (
-        rows.withColumn("in_hour", next_success(["url_id", "hour"], ["created", "id"]))
-        .where(F.col("success").isNull())
-        .join(hours, ["url_id", "hour"])
-    )
-    outages = failures.groupBy("url_id", F.coalesce("in_hour", "after_hour").alias("recovery")).agg(
+    failures = Timeline(rows).with_least_later(rows, "success").where(F.col("success").isNull())
+    outages = failures.groupBy("url_id", F.col("later").alias("recovery")).agg(
         F.min(F.struct("created", "id", "status")).alias("first"),
         F.max("created").alias("last_error_at"),
         F.count("*").alias("n_errors"),

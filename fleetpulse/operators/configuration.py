@@ -194,15 +194,23 @@ def _size_figures() -> dict[str, Column]:
 
 def _permission_counts() -> Column:
     """An array of `(permission, n_users)`, from `{name: roles}` or the older `[{name, roles}]`."""
-    shape = "array<struct<name: string, roles: variant>>"
-    keyed = F.map_entries(variants.members(F.col("config"), "permissions")).cast(shape)
-    grants = F.coalesce(keyed, variants.get(F.col("config"), "permissions", shape), F.array())
+
+    def named(name: Column, roles: Column) -> Column:
+        return F.struct(name.alias("name"), variants.strings(roles).alias("roles"))
+
+    config = F.col("config")
+    by_key = F.map_entries(variants.members(config, "permissions"))
+    by_name = variants.get(config, "permissions", "array<struct<name: variant, roles: variant>>")
+    grants = F.coalesce(
+        F.transform(by_key, lambda entry: named(entry["key"], entry["value"])),
+        F.transform(by_name, lambda entry: named(variants.text(entry["name"]), entry["roles"])),
+        F.array(),
+    )
 
     def count_all(listed: Column) -> Column:
         def count_one(name: Column) -> Column:
             last = F.element_at(F.filter(listed, lambda grant: grant["name"] == name), -1)
-            ids = given(variants.strings(last["roles"]), _holder_ids)
-            n_users = _size(F.array_remove(ids, ""))
+            n_users = _size(F.array_remove(_holder_ids(last["roles"]), ""))
             return F.struct(name.alias("permission"), n_users.alias("n_users"))
 
         return F.transform(F.array_compact(F.array_distinct(listed["name"])), count_one)

@@ -50,7 +50,8 @@ class Export:
         """The export with a column per label and gauge, in its declared order."""
         rows = self._rows(report, urls, as_of)
         order = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in self.order]
-        return rows.orderBy(*order) if order else rows
+        # Sorting by the other columns too lets a very common value spread over several tasks.
+        return rows.orderBy(*order, *rows.columns) if order else rows
 
     def samples(self, report: DataFrame, urls: DataFrame, as_of: datetime) -> DataFrame:
         """The export as `metric, partner_name, instance, labels, value`."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetpulse.algorithms.ordering import first_per, last_per
 from fleetpulse.functions import scalars
 from fleetpulse.functions.json import with_paths
-from fleetpulse.operators.snapshots import dated, of_doctype
+from fleetpulse.operators.snapshots import TIME_ORDER, dated, of_doctype
 from fleetpulse.sources.registry import instances
 
 MESSAGE_STATES = ("due", "muted", "failed", "delivered", "scheduled")
@@ -26,8 +26,8 @@ def messaging_daily(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
         {name: scalars.or_zero(scalars.integer(F.col(name))) for name in paths}
     )
     days = readings.groupBy("url_id", F.to_date("created").alias("reported")).agg(
-        F.min(F.struct("created", "id", *paths)).alias("opening"),
-        F.max(F.struct("created", "id", "docs")).alias("closing"),
+        F.min(F.struct(*TIME_ORDER, *paths)).alias("opening"),
+        F.max(F.struct(*TIME_ORDER, "docs")).alias("closing"),
     )
     by_day = Window.partitionBy("url_id").orderBy(F.asc_nulls_last("reported"))
     growth = F.try_subtract("opening.docs", F.lag("closing.docs", 1, 0).over(by_day))
@@ -36,7 +36,7 @@ def messaging_daily(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
         .join(instances(urls), "url_id")
         .withColumn("unowned_url", F.when(F.col("partner_name").isNull(), F.col("url")))
     )
-    firsts = first_per(openings, ["partner_name", "unowned_url", "reported"], ["created", "id"])
+    firsts = first_per(openings, ["partner_name", "unowned_url", "reported"], TIME_ORDER)
     return firsts.select("url_id", "partner_name", "reported", *counters, "delta_of_doc")
 
 
@@ -81,7 +81,7 @@ def gateway_health(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
         earlier = F.lag(total).over(Window.partitionBy("url_id").orderBy("reported"))
         return F.when(earlier.isNotNull(), F.greatest(F.try_subtract(total, earlier), F.lit(0)))
 
-    closings = last_per(readings, ["url_id", "reported"], ["created", "id"]).withColumns(
+    closings = last_per(readings, ["url_id", "reported"], TIME_ORDER).withColumns(
         {"newly_delivered": rise("delivered"), "newly_failed": rise("failed")}
     )
     figures = ["due", "delivered", "scheduled", "newly_delivered", "newly_failed"]

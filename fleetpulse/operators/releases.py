@@ -9,7 +9,7 @@ from fleetpulse.algorithms.ordering import last_per
 from fleetpulse.functions import versions
 from fleetpulse.functions.dates import day_of
 from fleetpulse.functions.json import with_paths
-from fleetpulse.operators.snapshots import dated, latest, of_doctype, with_previous_snapshot
+from fleetpulse.operators.snapshots import TIME_ORDER, Timeline, dated, latest, of_doctype
 from fleetpulse.sources.registry import instances
 
 _VERSION = {"version": "version.app"}
@@ -48,7 +48,8 @@ def version_upgrades(snapshots: DataFrame, urls: DataFrame, as_of: datetime) ->
         F.col("created") < F.add_months(F.lit(month), 1)
     )
     released = with_paths(history, _VERSION).where(release.isNotNull())
-    upgrades = with_previous_snapshot(released, ["version"]).where(
+    neighbours = Timeline(history).with_previous(released, ["version"])
+    upgrades = neighbours.where(
         (F.col("created") >= month)
         & (F.col("version") != F.col("previous.version"))
         & (release > versions.release(F.col("previous.version")))
@@ -69,7 +70,7 @@ def partner_versions(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
     history = dated(of_doctype(snapshots, "monitoring")).join(primary.dropna(), "url_id")
     readings = with_paths(history, _VERSION).dropna(subset="version")
     days = readings.withColumn("day", F.to_date("created"))
-    return last_per(days, ["partner_name", "day"], ["created", "id"]).select(
+    return last_per(days, ["partner_name", "day"], TIME_ORDER).select(
         "partner_name", "day", F.col("version").alias("app_version")
     )
 

@@ -11,6 +11,7 @@ from fleetpulse.operators.responses import SCRAPE_KEY, is_fetched, parse_respons
 from fleetpulse.sources.registry import enabled_instances
 
 SETTINGS_RESOURCES = ("settings", "design_doc")
+RESOURCES = ("ping", "monitoring", "datasources", "users", "forms", *SETTINGS_RESOURCES)
 
 # The keys under which a settings document may hold its configuration, in order of preference.
 CONFIG_WRAPPERS = ("app_settings", "settings")
@@ -26,8 +27,8 @@ def assemble_scrapes(responses: DataFrame, resources: Sequence[str] | None = Non
     which copies of a response collapse as well. Besides the key and `created`, a row has these
     columns for the chosen resources, each null without a usable response:
 
-    - `ping_error`: the network error that made the instance unreachable
-    - `monitoring`, `datasources`: the response's `verdict` and the `doc` to be stored
+    - `<resource>_answer`: the `verdict`, `http_status` and `error` of any response at all
+    - `monitoring`, `datasources`: the JSON text to be stored
     - `users`: the live users, each with `id` and `roles`
     - `forms`: the form counts and the sum of their revisions
     - `settings_doc`, `settings_resource`: the settings document and where it came from
@@ -35,20 +36,21 @@ def assemble_scrapes(responses: DataFrame, resources: Sequence[str] | None = Non
     """
     if resources is not None:
         responses = responses.where(F.col("resource").isin(*resources))
-    chosen = list(_DIGESTS if resources is None else resources)
-    digests = [
-        F.when(F.col("resource") == name, _DIGESTS[name](F.col("doc"))).alias(name)
-        for name in chosen
-    ]
+    chosen = RESOURCES if resources is None else resources
+    kept = {}
+    for name in chosen:
+        own = F.col("resource") == name
+        kept[f"{name}_answer"] = F.when(own, F.struct("verdict", "http_status", "error"))
+        if name in _DIGESTS:
+            kept[name] = F.when(own & (F.col("verdict") == "ok"), _DIGESTS[name](F.col("doc")))
     scrapes = (
         parse_responses(responses)
-        .select(*SCRAPE_KEY, "fetched_at", *digests)
+        .withColumns(kept)
         .groupBy(*SCRAPE_KEY)
         .agg(
             F.max("fetched_at").alias("created"),
-            *[F.first(name, ignorenulls=True).alias(name) for name in chosen],
+            *[F.first(name, ignorenulls=True).alias(name) for name in kept],
         )
-        .withColumnRenamed("ping", "ping_error")
     )
     return resolve_settings(scrapes) if set(SETTINGS_RESOURCES) <= set(chosen) else scrapes
 
@@ -92,14 +94,9 @@ def scrape_status(assessed: DataFrame) -> DataFrame:
     )
 
 
-def _monitoring(_: Column) -> Column:
-    as_sent = F.when(F.col("verdict") == "ok", F.col("body"))
-    return F.struct("verdict", "http_status", as_sent.alias("doc"))
-
-
 def _datasources(doc: Column) -> Column:
     listed = variants.array_length(doc, "data.datasources").isNotNull()
-    return F.struct("verdict", F.when(listed, variants.get(doc, "data.datasources")).alias("doc"))
+    return F.when(listed, F.to_json(variants.get(doc, "data.datasources")))
 
 
 def _live_users(doc: Column) -> Column:
@@ -137,13 +134,12 @@ def _form_totals(doc: Column) -> Column:
     return F.coalesce(F.aggregate(forms, zeros, add), unknown)
 
 
-# What is kept of each resource's response, given its parsed body.
+# What is kept of each resource's usable response, given its parsed body.
 _DIGESTS: dict[str, Callable[[Column], Column]] = {
-    "ping": lambda _: F.col("error"),
-    "monitoring": _monitoring,
+    "monitoring": lambda _: F.col("body"),
     "datasources": _datasources,
-    "users": lambda doc: F.when(doc.isNotNull(), _live_users(doc)),
-    "forms": lambda doc: F.when(doc.isNotNull(), _form_totals(doc)),
+    "users": _live_users,
+    "forms": _form_totals,
     "settings": lambda doc: F.when(~variants.truthy(doc, "error"), doc),
     "design_doc": lambda doc: doc,
 }
@@ -151,18 +147,22 @@ _DIGESTS: dict[str, Callable[[Column], Column]] = {
 
 def _first_failure() -> Column:
     def verdict(resource: str) -> Column:
-        return F.coalesce(f"{resource}.verdict", F.lit("no_answer"))
+        return F.coalesce(f"{resource}_answer.verdict", F.lit("no_answer"))
+
+    def unusable(resource: str) -> Column:
+        return is_fetched(F.lit(resource)) & (verdict(resource) != "ok")
 
-    def lacks(resource: str, column: str) -> Column:
-        return is_fetched(F.lit(resource)) & F.col(column).isNull()
+    def lacks(column: str) -> Column:
+        return is_fetched(F.lit("settings")) & F.col(column).isNull()
 
+    unreachable = F.col("ping_answer.error")
     monitoring, datasources = verdict("monitoring"), verdict("datasources")
     checks = [
-        ("ping", F.col("ping_error").isNotNull(), F.format_string("error: %s", "ping_error")),
+        ("ping", unreachable.isNotNull(), F.format_string("error: %s", unreachable)),
         (
             "monitoring",
             monitoring == "http_error",
-            F.format_string("crash: Error response: %s", "monitoring.http_status"),
+            F.format_string("crash: Error response: %s", "monitoring_answer.http_status"),
         ),
         (
             "monitoring",
@@ -171,13 +171,13 @@ def _first_failure() -> Column:
         ),
         (
             "datasources",
-            is_fetched(F.lit("datasources")) & (datasources != "ok"),
+            unusable("datasources"),
             F.format_string("crash: data source listing unusable (%s)", datasources),
         ),
-        ("users", lacks("users", "users"), F.lit("crash: user listing unusable")),
-        ("settings", lacks("settings", "settings_doc"), F.lit("crash: no settings document")),
-        ("forms", lacks("forms", "forms"), F.lit("crash: form listing unusable")),
-        ("analysis", lacks("settings", "config"), F.lit("crash: settings hold no configuration")),
+        ("users", unusable("users"), F.lit("crash: user listing unusable")),
+        ("settings", lacks("settings_doc"), F.lit("crash: no settings document")),
+        ("forms", unusable("forms"), F.lit("crash: form listing unusable")),
+        ("analysis", lacks("config"), F.lit("crash: settings hold no configuration")),
     ]
     return F.coalesce(
         *[

@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.algorithms.ordering import last_per, nulls_greatest, with_previous
+from fleetpulse.algorithms import ordering
 from fleetpulse.operators.configuration import analysis_document
 from fleetpulse.operators.redaction import redacted
 from fleetpulse.operators.responses import SCRAPE_KEY
 
+TIME_ORDER = ("created", "id")
+
+# One instance's hour is crowded if it exceeds both this many rows and this share of all rows.
+SEGMENT_ROWS = 10_000
+CROWDED_SHARE = 0.001
+
 
 def scrape_snapshots(assessed: DataFrame) -> DataFrame:
     """The snapshots of assessed scrapes: one `error` for a failed scrape, else up to four."""
@@ -17,8 +23,8 @@ def scrape_snapshots(assessed: DataFrame) -> DataFrame:
     configured = good & F.col("config").isNotNull()
     documents = {
         "error": F.when(~good, F.to_json(F.struct("failure.status"))),
-        "monitoring": F.when(good, F.col("monitoring.doc")),
-        "dashboard_datasource": F.when(good, F.to_json("datasources.doc")),
+        "monitoring": F.when(good, F.col("monitoring")),
+        "dashboard_datasource": F.when(good, F.col("datasources")),
         "settings": F.when(configured, redacted(F.col("settings_doc"))),
         "analysis": F.when(configured, analysis_document()),
     }
@@ -39,10 +45,36 @@ def dated(snapshots: DataFrame) -> DataFrame:
 
 def latest(snapshots: DataFrame, doctype: str) -> DataFrame:
     """Each instance's newest snapshot of a doctype. An undated one counts as the newest."""
-    return last_per(of_doctype(snapshots, doctype), ["url_id"], [*nulls_greatest("created"), "id"])
+    order = [*ordering.nulls_greatest("created"), "id"]
+    return ordering.last_per(of_doctype(snapshots, doctype), ["url_id"], order)
+
+
+class Timeline:
+    """Each instance's dated snapshots in order of time and id, cut into segments for one task.
+
+    A segment is an hour. Where a bulk load has stamped very many snapshots with one time, that
+    instant is cut further into ranges of ids. Creating a timeline checks for this with a scan
+    that does not touch the documents.
+    """
+
+    def __init__(self, dated_snapshots: DataFrame, segment_rows: int = SEGMENT_ROWS):
+        hour = F.floor(F.unix_seconds("created") / 3600)
+        id_span = F.max("id").cast("double") - F.min("id") + 1
+        total, busiest, ids_per_row = (
+            dated_snapshots.groupBy("url_id", hour)
+            .agg(F.count("*").alias("n"), (id_span / F.count("*")).alias("ids_per_row"))
+            .agg(F.sum("n"), F.max("n"), F.max_by("ids_per_row", "n"))
+            .first()
+        )
+        self.segments = [hour]
+        if total and busiest > max(segment_rows, total * CROWDED_SHARE):
+            id_range = F.floor(F.col("id") / (ids_per_row * segment_rows))
+            self.segments.append(F.struct("created", id_range))
 
+    def with_previous(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add `previous`, the `columns` of the instance's preceding one among `rows`."""
+        return ordering.with_previous(rows, ["url_id"], TIME_ORDER, self.segments, columns)
 
-def with_previous_snapshot(dated_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add `previous`: `columns` of the instance's preceding row, found hour by hour."""
-    hour = F.date_trunc("hour", "created")
-    return with_previous(dated_rows, ["url_id"], ["created", "id"], hour, columns)
+    def with_least_later(self, rows: DataFrame, value: str) -> DataFrame:
+        """Add `later`, the least `value` of the instance's later `rows`."""
+        return ordering.with_least_later(rows, ["url_id"], TIME_ORDER, self.segments, value)

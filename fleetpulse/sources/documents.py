@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import scalars, variants
-from fleetpulse.functions.json import may_contain, parse_json, with_json
+from fleetpulse.functions.json import may_contain, parse_json, with_emoji_restored, with_json
 from fleetpulse.sources.scratch import Scratch
 
 
@@ -111,8 +111,8 @@ PURGES = DocumentKind(
     columns=lambda doc: [
         scalars.iso_instant(doc["date"]).alias("completion_date"),
         scalars.number(doc["duration"]).alias("duration_ms"),
-        doc["skipped_contacts"].alias("skipped_contacts"),
-        doc["error"].alias("error"),
+        with_emoji_restored(doc["skipped_contacts"], F.col("doc")).alias("skipped_contacts"),
+        with_emoji_restored(doc["error"], F.col("doc")).alias("error"),
     ],
 )
 
@@ -120,12 +120,13 @@ PURGES = DocumentKind(
 def _feedback_columns(doc: Column) -> list[Column]:
     # `info` usually has a message. Only where it has none is the text parsed again for all of it.
     whole_info = parse_json(F.col("doc"), "struct<info: string>")["info"]
+    message = F.coalesce(doc["info"]["message"], whole_info)
     return [
         doc["_id"].alias("uuid"),
         doc["meta"]["user"]["name"].alias("username"),
         scalars.written_date(doc["meta"]["time"]).alias("reported"),
         doc["meta"]["source"].alias("source"),
-        F.coalesce(doc["info"]["message"], whole_info).alias("message"),
+        with_emoji_restored(message, F.col("doc")).alias("message"),
     ]
 
 

@@ -1,16 +1,19 @@
 """Properties of the physical plans on which working at scale depends, and empty input."""
 
+import random
 import re
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
+from fleetpulse.operators.snapshots import Timeline
 from fleetpulse.plans.reports import REPORTS
 from fleetpulse.queries import instances, scrapes
 from fleetpulse.queries.catalog import QUERIES
 from fleetpulse.queries.context import fleet
 from fleetpulse.queries.statements import statement
-from tests.support import TABLES, assert_same_rows, final_plan, land, rows_of, run_sql, settings
+from tests.support import TABLES, assert_same_rows, at, final_plan, land, rows_of, run_sql, settings
 
 FORBIDDEN = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "SinglePartition")
 
@@ -61,6 +64,36 @@ def test_the_large_table_is_scanned_once(spark, fleets, query, table):
     assert not [node for node in FORBIDDEN if node in plan]
 
 
+@pytest.fixture(scope="module")
+def bulk_loaded(tmp_path_factory):
+    """A history in which most snapshots of one instance carry the very same time."""
+    chance, folder = random.Random(4), tmp_path_factory.mktemp("bulk")
+    loaded_at = at("2024-01-10T10:30")
+    rows = []
+    for number in chance.sample(range(10**12), 40_000):
+        value = chance.randrange(3)
+        doc = {"version": {"app": f"4.{value}.0"}, "appSettingRevs": value, "status": value}
+        created = loaded_at + timedelta(minutes=chance.randint(-90, 90) * (chance.random() < 0.1))
+        rows.append((number, 1, chance.choice(["monitoring", "analysis", "error"]), created, doc))
+    land(folder, "snapshots", rows)
+    land(folder, "urls", [(1, "https://a.example", "p", None, True, 1)])
+    return str(folder)
+
+
+def test_a_crowded_instant_is_cut_into_segments(spark, bulk_loaded):
+    snapshots = fleet(spark, bulk_loaded).get("snapshots")
+    sizes = snapshots.groupBy(Timeline(snapshots, segment_rows=1000).segments[-1]).count()
+    assert max(rows_of(sizes, "count"))[0] < 1200
+
+
+@pytest.mark.parametrize(
+    "name", ["version_upgrades", "monthly_deployments", "config_change_log", "scrape_outages"]
+)
+def test_a_crowded_instant_keeps_its_order(spark, bulk_loaded, name):
+    found = rows_of(QUERIES[name](spark, bulk_loaded))
+    assert_same_rows(found, rows_of(run_sql(bulk_loaded, statement(name))))
+
+
 def test_results_do_not_depend_on_the_session_time_zone(spark, fleets):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         found = rows_of(instances.messaging_daily(spark, fleets["sample"]))

@@ -139,6 +139,8 @@ def test_feedback_detail(fleet):
         ({"message": ""}, ""),
         ({"z": 1, "message": None}, '{"z":1,"message":null}'),
         ('{"message": "inner"}', '{"message": "inner"}'),
+        ({"note": "🙏 é 📱🙏"}, '{"note":"🙏 é 📱🙏"}'),
+        (r"typed \uD83D\uDE4F", r"typed \uD83D\uDE4F"),
         (404, "404"),
         (None, ""),
     ]
