@@ -38,6 +38,11 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min, timezone.utc)
 
 
+def look_back_start(as_of: datetime, days: int = REPORT_DAYS) -> datetime:
+    """The earliest instant that any report with a look-back of `days` days covers."""
+    return midnight(day_of(as_of, days))
+
+
 def first_whole_day(as_of: datetime, days: int) -> date:
     """The first date that starts no more than `days` days before `as_of`.
 

@@ -4,6 +4,7 @@ One rule holds throughout: text that is not valid JSON as a whole reads as null,
 the wrong shape costs only that field.
 """
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -103,6 +104,14 @@ def may_contain(text: Column, *markers: str) -> Column:
     return found
 
 
+def may_reach(text: Column, key: str, bound: int) -> Column:
+    """False only for JSON text in which no `key`, at any depth, holds an integer >= `bound`."""
+    written = F.regexp_extract_all(text, F.lit(rf'"{re.escape(key)}"\s*:\s*"?(-?\d+)'), 1)
+    reached = F.array_max(written.try_cast("array<bigint>")) >= bound
+    # With `|`, Spark would merge this into a neighbouring marker test and not push that down.
+    return F.greatest(reached, may_contain(text))
+
+
 def _quoted(key: str) -> str:
     return "`" + key.replace("`", "``") + "`"
 

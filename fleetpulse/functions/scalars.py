@@ -22,6 +22,11 @@ def integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
+def counter(text: Column) -> Column:
+    """An integer that counts as 0 when it is missing or unreadable."""
+    return or_zero(integer(text))
+
+
 def number(text: Column) -> Column:
     """A decimal number with an optional exponent, as a double."""
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))

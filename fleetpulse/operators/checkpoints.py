@@ -34,22 +34,20 @@ def sync_backlog(checkpoints: DataFrame, snapshots: DataFrame, urls: DataFrame)
     """For each checkpoint and each snapshot of its partner and day, the changes not yet copied."""
     doc = F.col("doc")
     databases = variants.members(parse_json(doc, "struct<couchdb: variant>")["couchdb"])
+    same_day = ["partner_name", "created"]
     live = (
         snapshots.where(may_contain(doc, '"update_sequence"'))
         .join(instances(urls), "url_id")
-        .select(
-            F.col("id").alias("snapshot_id"),
-            "partner_name",
-            F.to_date("created").alias("created"),
-            F.explode(databases).alias("database", "state"),
-        )
+        .withColumn("created", F.to_date("created"))
+        .join(checkpoints, same_day, "left_semi")
+        .select(*same_day, "id", F.explode(databases).alias("database", "state"))
     )
     # Snapshots name databases without the common prefix and hyphens: main-users-meta is usersmeta.
     database = F.replace(F.replace(F.col("source"), F.lit("main-")), F.lit("-"))
-    pairs = live.join(
-        checkpoints.withColumn("database", database), ["partner_name", "created", "database"]
-    )
+    pairs = live.join(checkpoints.withColumn("database", database), [*same_day, "database"])
     live_seq = variants.integer(F.col("state"), "update_sequence")
     return pairs.where(live_seq.isNotNull()).select(
-        "snapshot_id", *CHECKPOINT_KEY, F.try_subtract(live_seq, "seq").alias("backlog")
+        F.col("id").alias("snapshot_id"),
+        *CHECKPOINT_KEY,
+        F.try_subtract(live_seq, "seq").alias("backlog"),
     )

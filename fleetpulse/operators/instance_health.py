@@ -47,7 +47,7 @@ def replication_limit(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
         F.col("id").alias("snapshot_id"),
         "created",
         "partner_name",
-        scalars.or_zero(scalars.integer(F.col("users"))).alias("users_past_replication_limit"),
+        scalars.counter(F.col("users")).alias("users_past_replication_limit"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetpulse.algorithms.ordering import first_per, last_per
 from fleetpulse.functions import scalars
 from fleetpulse.functions.json import with_paths
-from fleetpulse.operators.snapshots import TIME_ORDER, dated, of_doctype
+from fleetpulse.operators.snapshots import DOC_COUNT_PATH, TIME_ORDER, dated, of_doctype
 from fleetpulse.sources.registry import instances
 
 MESSAGE_STATES = ("due", "muted", "failed", "delivered", "scheduled")
@@ -18,21 +18,26 @@ def messaging_daily(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
     """Each owner's first counters of each day. The owner is the partner, or else the URL.
 
     `delta_of_doc` is the growth since the same instance's preceding snapshot. For a day's first
-    snapshot that is the last one of an earlier day, so one summary per day is all that is ordered.
+    snapshot that is the last one of an earlier day. So only two documents per instance and day
+    are parsed, however often the instance was scraped.
     """
-    counters = {**_MESSAGE_PATHS, "users_past_replication_limit": "replication_limit.count"}
-    paths = {**counters, "docs": "couchdb.main.doc_count"}
-    readings = with_paths(of_doctype(snapshots, "monitoring"), paths).withColumns(
-        {name: scalars.or_zero(scalars.integer(F.col(name))) for name in paths}
-    )
-    days = readings.groupBy("url_id", F.to_date("created").alias("reported")).agg(
-        F.min(F.struct(*TIME_ORDER, *paths)).alias("opening"),
-        F.max(F.struct(*TIME_ORDER, "docs")).alias("closing"),
+    snapshot = F.struct(*TIME_ORDER, "doc")
+    days = (
+        of_doctype(snapshots, "monitoring")
+        .groupBy("url_id", F.to_date("created").alias("reported"))
+        .agg(F.min(snapshot).alias("opening"), F.max(snapshot)["doc"].alias("closing"))
+        .select("url_id", "reported", "opening.*", "closing")
     )
+    counters = {**_MESSAGE_PATHS, "users_past_replication_limit": "replication_limit.count"}
+    parsed = with_paths(days, {**counters, "opening_docs": DOC_COUNT_PATH})
+    parsed = with_paths(parsed, {"closing_docs": DOC_COUNT_PATH}, source="closing")
+    figures = [*counters, "opening_docs", "closing_docs"]
+
     by_day = Window.partitionBy("url_id").orderBy(F.asc_nulls_last("reported"))
-    growth = F.try_subtract("opening.docs", F.lag("closing.docs", 1, 0).over(by_day))
+    growth = F.try_subtract("opening_docs", F.lag("closing_docs", 1, 0).over(by_day))
     openings = (
-        days.select("url_id", "reported", "opening.*", growth.alias("delta_of_doc"))
+        parsed.withColumns({name: scalars.counter(F.col(name)) for name in figures})
+        .withColumn("delta_of_doc", growth)
         .join(instances(urls), "url_id")
         .withColumn("unowned_url", F.when(F.col("partner_name").isNull(), F.col("url")))
     )

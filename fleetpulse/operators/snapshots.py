@@ -12,6 +12,9 @@ from fleetpulse.operators.responses import SCRAPE_KEY
 
 TIME_ORDER = ("created", "id")
 
+# Where a monitoring snapshot gives the size of the instance's primary database.
+DOC_COUNT_PATH = "couchdb.main.doc_count"
+
 # One instance's hour is crowded if it exceeds both this many rows and this share of all rows.
 SEGMENT_ROWS = 10_000
 CROWDED_SHARE = 0.001

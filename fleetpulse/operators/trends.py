@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import scalars
 from fleetpulse.functions.dates import MICROS_PER_DAY, utc
 from fleetpulse.functions.json import with_paths
-from fleetpulse.operators.snapshots import dated, of_doctype
+from fleetpulse.operators.snapshots import DOC_COUNT_PATH, TIME_ORDER, dated, of_doctype
 
 WATCHED_PATHS = (
     "sentinel.backlog",
-    "couchdb.main.doc_count",
+    DOC_COUNT_PATH,
     "replication_limit.count",
     "messaging.outgoing.state.failed",
 )
@@ -27,7 +27,7 @@ def metric_history(snapshots: DataFrame, paths: Sequence[str] = WATCHED_PATHS) -
     )
 
     def closing(name: str) -> Column:
-        reading = F.when(F.col(name).isNotNull(), F.struct("created", "id", name))
+        reading = F.when(F.col(name).isNotNull(), F.struct(*TIME_ORDER, name))
         return F.struct(F.lit(columns[name]).alias("path"), F.max(reading)[name].alias("value"))
 
     days = (
@@ -47,9 +47,7 @@ def doc_growth_forecast(snapshots: DataFrame, as_of: datetime, days_ahead: int =
 
     Readings that span less than a day say nothing about daily growth and give no forecast.
     """
-    counts = with_paths(
-        dated(of_doctype(snapshots, "monitoring")), {"docs": "couchdb.main.doc_count"}
-    )
+    counts = with_paths(dated(of_doctype(snapshots, "monitoring")), {"docs": DOC_COUNT_PATH})
     points = counts.select(
         "url_id",
         (F.unix_micros("created") - F.unix_micros(F.lit(utc(as_of)))).alias("micros"),

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from fleetpulse.functions.dates import look_back_start
 from fleetpulse.operators import (
     devices,
     feedback,
@@ -103,15 +104,24 @@ class Fleet:
         """The partner registry."""
         return self.read("partners")
 
+    @property
+    def since(self) -> datetime:
+        """The start of the look-back."""
+        return look_back_start(self.as_of)
+
     def get(self, name: str) -> DataFrame:
-        """A report, a kind of document or a table. Tenant data covers active partners only."""
+        """A report, a kind of document or a table.
+
+        Tenant data covers active partners only. Tasks and faulty documents are complete only from
+        `since` on; `documents.extract` gives those of all time.
+        """
         if name in self.ready:
             return self.ready[name]
         if name in REPORTS:
             return self._build(REPORTS[name])
         if name in documents.KINDS:
             kind = documents.KINDS[name]
-            return documents.extract(self.get(kind.table), kind)
+            return documents.extract(self.get(kind.table), kind, self.since)
         if name in TENANT_SCHEMAS:
             return registry.active_rows(self.read(name), self.partners)
         return self.read(name)
@@ -122,7 +132,7 @@ class Fleet:
 
     def with_docs_parsed_once(self, kinds: Sequence[DocumentKind], scratch: Scratch) -> "Fleet":
         """Parse `docs`, by far the largest table, in one pass for all the given kinds."""
-        return self.using(documents.extract_together(self.get("docs"), kinds, scratch))
+        return self.using(documents.extract_together(self.get("docs"), kinds, scratch, self.since))
 
     def _build(self, report: Report) -> DataFrame:
         inputs = [self.get(name) for name in report.inputs]

@@ -11,8 +11,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Of a key repeated in a JSON object the last counts; by default the document is rejected.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+PREFERRED_SETTINGS = {
     # Split a hot join key even when that costs the following step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON compresses tenfold and is costly to parse, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 DEFAULT_SETTINGS = {
@@ -26,9 +31,11 @@ CONCURRENT_JOBS = 8
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the library relies on to an existing session."""
+    """Apply the required settings to a session, and the preferred ones that it leaves open."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in PREFERRED_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 

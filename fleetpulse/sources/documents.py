@@ -4,14 +4,25 @@ Parsing dominates the cost of every tenant report. So each kind of document decl
 fields it needs and a marker that rules out most other documents before they are parsed.
 """
 
+import math
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import scalars, variants
-from fleetpulse.functions.json import may_contain, parse_json, with_emoji_restored, with_json
+from fleetpulse.functions.dates import utc
+from fleetpulse.functions.json import (
+    may_contain,
+    may_reach,
+    parse_json,
+    with_emoji_restored,
+    with_json,
+)
 from fleetpulse.sources.scratch import Scratch
 
 
@@ -20,7 +31,8 @@ class DocumentKind:
     """How to recognise one kind of document in `table`, and which columns it yields.
 
     `marker` is text that every such document contains, and `schema` gives the type of each
-    top-level field that is read. `matches` and `columns` take the parsed document.
+    top-level field that is read. `matches` and `columns` take the parsed document. `dated_by`
+    names the field, in epoch milliseconds, by which old documents can be skipped unparsed.
     """
 
     name: str
@@ -29,6 +41,14 @@ class DocumentKind:
     schema: Mapping[str, str]
     matches: Callable[[Column], Column]
     columns: Callable[[Column], Sequence[Column]]
+    dated_by: str | None = None
+
+    def may_match(self, text: Column, since: datetime | None) -> Column:
+        """False only for text that is not of this kind, or that is dated before `since`."""
+        marked = may_contain(text, self.marker)
+        if since is None or self.dated_by is None:
+            return marked
+        return marked & may_reach(text, self.dated_by, math.floor(utc(since).timestamp()) * 1000)
 
 
 def _task_columns(doc: Column) -> list[Column]:
@@ -57,6 +77,7 @@ TASKS = DocumentKind(
     },
     matches=lambda doc: doc["type"] == "task",
     columns=_task_columns,
+    dated_by="authoredOn",
 )
 
 
@@ -78,6 +99,7 @@ FAULTY_DOCS = DocumentKind(
         F.to_date(scalars.epoch_instant(doc["reported_date"])).alias("day"),
         _error_codes(doc["errors"]).alias("error_codes"),
     ],
+    dated_by="reported_date",
 )
 
 # The day on which a submitted record last reached the server.
@@ -160,14 +182,18 @@ KINDS = {
 }
 
 
-def extract(docs: DataFrame, kind: DocumentKind) -> DataFrame:
-    """One typed row per document of `kind`. `docs` has the columns `partner_name, doc`."""
+def extract(docs: DataFrame, kind: DocumentKind, since: datetime | None = None) -> DataFrame:
+    """One typed row per document of `kind`. `docs` has the columns `partner_name, doc`.
+
+    `since` promises that the caller filters out earlier documents, so those may be left out.
+    """
     doc = F.col("parsed")
-    return _parse(docs, [kind]).where(kind.matches(doc)).select("partner_name", *kind.columns(doc))
+    matching = _parse(docs, [kind], since).where(kind.matches(doc))
+    return matching.select("partner_name", *kind.columns(doc))
 
 
 def extract_together(
-    docs: DataFrame, kinds: Sequence[DocumentKind], scratch: Scratch
+    docs: DataFrame, kinds: Sequence[DocumentKind], scratch: Scratch, since: datetime | None = None
 ) -> dict[str, DataFrame]:
     """What `extract` gives for each of `kinds`, by name, from a single pass over `docs`."""
     doc = F.col("parsed")
@@ -176,7 +202,7 @@ def extract_together(
         F.when(F.col("kind") == kind.name, F.struct(*kind.columns(doc))).alias(kind.name)
         for kind in kinds
     ]
-    rows = _parse(docs, kinds).withColumn("kind", F.explode(matched)).dropna(subset="kind")
+    rows = _parse(docs, kinds, since).withColumn("kind", F.explode(matched)).dropna(subset="kind")
     stored = scratch.store(rows.select("partner_name", *typed, "kind"), "kind")
     return {
         kind.name: stored.where(F.col("kind") == kind.name).select("partner_name", f"{kind.name}.*")
@@ -184,8 +210,9 @@ def extract_together(
     }
 
 
-def _parse(docs: DataFrame, kinds: Sequence[DocumentKind]) -> DataFrame:
+def _parse(docs: DataFrame, kinds: Sequence[DocumentKind], since: datetime | None) -> DataFrame:
     types = {name: type_ for kind in kinds for name, type_ in kind.schema.items()}
     fields = ", ".join(f"`{name}`: {type_}" for name, type_ in types.items())
-    candidates = docs.where(may_contain(F.col("doc"), *[kind.marker for kind in kinds]))
-    return with_json(candidates, "parsed", F.col("doc"), f"struct<{fields}>")
+    text = F.col("doc")
+    candidates = docs.where(reduce(operator.or_, [kind.may_match(text, since) for kind in kinds]))
+    return with_json(candidates, "parsed", text, f"struct<{fields}>")

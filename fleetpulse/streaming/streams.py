@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.algorithms.ordering import first_per
+from fleetpulse.functions.dates import look_back_start
 from fleetpulse.operators.availability import instance_status
 from fleetpulse.operators.checkpoints import CHECKPOINT_KEY, READING_ORDER, parse_checkpoints
 from fleetpulse.operators.tasks import tasks_by_state
@@ -49,9 +50,9 @@ def start_checkpoints(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQue
 
 def start_task_counts(warehouse: Warehouse, as_of: datetime, pace: Pace = Pace()) -> StreamingQuery:
     """Count tasks per state from the look-back of `as_of` on. State is one row per output row."""
-    counts = tasks_by_state(extract(_tenant_stream(warehouse, "docs", pace), TASKS), as_of)
+    tasks = extract(_tenant_stream(warehouse, "docs", pace), TASKS, look_back_start(as_of))
     write = upsert_into(warehouse.table("task_counts"), ["partner_name", "day", "task"])
-    return start(counts, warehouse, "task_counts", write, pace)
+    return start(tasks_by_state(tasks, as_of), warehouse, "task_counts", write, pace)
 
 
 def start_instance_status(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:

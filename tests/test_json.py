@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import variants
-from fleetpulse.functions.json import may_contain, parse_json, text_members, with_paths
+from fleetpulse.functions.json import may_contain, may_reach, parse_json, text_members, with_paths
 from tests.support import apply_to_texts, frame, rows_of
 
 
@@ -117,6 +117,13 @@ def test_the_marker_search_lets_escaped_spellings_through(spark):
     assert apply_to_texts(spark, lambda text: may_contain(text, '"task"'), cases) == cases
 
 
+def test_the_date_search_rules_out_only_what_cannot_be_recent(spark):
+    possible = ['{"t" :\n"0100"}', '{"t": 1, "t": 100}', '{"t": 100, "x": {"t": 1}}', '{"\\u0074": 100}']
+    impossible = ['{"t": 99}', '{"t": -100}', '{"t": null}', '{"at": 100}', '{"t": 1' + "0" * 30 + "}"]
+    rows = frame(spark, "doc string", zip(possible + impossible))
+    assert rows_of(rows.where(may_reach(F.col("doc"), "t", 100))) == sorted(zip(possible))
+
+
 def test_truthiness(spark):
     falsy = ["null", "false", "0", "0.0", "-0", "0e0", '""', "cut {"]
     truthy = ["true", "1", "-1", "0.5", '"false"', '"0"', '" "', "{}", "[]"]
