@@ -25,17 +25,18 @@ def text(value: Column, path: str = "") -> Column:
     # A variant shows 12.0 as 12. Only its decimal type still tells that it had a fraction.
     is_decimal = F.schema_of_variant(get(value, path)).startswith("DECIMAL")
     lost_fraction = is_decimal & scalars.integer(shown).isNotNull()
-    return F.when(lost_fraction, F.concat(shown, F.lit(".0"))).otherwise(shown)
+    with_fraction = F.when(lost_fraction, F.concat(shown, F.lit(".0")))
+    return F.coalesce(string(value, path), with_fraction, shown)
 
 
 def string(value: Column, path: str = "") -> Column:
-    """A string's content, and null for any other value."""
-    return F.when(F.schema_of_variant(get(value, path)) == "STRING", get(value, path, "string"))
+    """A string's content, and null for any other value: only strings can be read as binary."""
+    return get(value, path, "binary").cast("string")
 
 
 def strings(value: Column, path: str = "") -> Column:
     """The string elements of an array, and no elements for any other value."""
-    elements = F.transform(get(value, path, "array<variant>"), lambda element: string(element))
+    elements = get(value, path, "array<binary>").cast("array<string>")
     return F.coalesce(F.array_compact(elements), F.array())
 
 

@@ -113,7 +113,8 @@ def _live_users(doc: Column) -> Column:
 
 def _form_totals(doc: Column) -> Column:
     rows = variants.get(doc, "rows", "array<struct<id: variant, value: struct<rev: string>>>")
-    forms = F.filter(rows, lambda row: ~variants.string(row["id"]).endswith(DELETED_FORM_SUFFIX))
+    named = F.transform(rows, lambda row: row.withField("id", variants.string(row["id"])))
+    forms = F.filter(named, lambda row: ~row["id"].endswith(DELETED_FORM_SUFFIX))
 
     def totals(contact: Column, app: Column, revisions: Column) -> Column:
         return F.struct(
@@ -123,7 +124,7 @@ def _form_totals(doc: Column) -> Column:
         )
 
     def add(so_far: Column, form: Column) -> Column:
-        contact = variants.string(form["id"]).startswith(CONTACT_FORM_PREFIX).cast("int")
+        contact = form["id"].startswith(CONTACT_FORM_PREFIX).cast("int")
         return totals(
             so_far["n_contact_forms"] + contact,
             so_far["n_app_forms"] + 1 - contact,

@@ -5,6 +5,7 @@ import pytest
 
 from fleetpulse.session import build_session
 from tests.damage import write_damaged_fleet
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +13,7 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -22,6 +23,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
+def either_ansi_mode(request, spark):
+    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample fleets sf0.001, sf0.01 and sf0.1."""

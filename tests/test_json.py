@@ -124,7 +124,7 @@ def test_the_date_search_rules_out_only_what_cannot_be_recent(spark):
     assert rows_of(rows.where(may_reach(F.col("doc"), "t", 100))) == sorted(zip(possible))
 
 
-def test_truthiness(spark):
+def test_truthiness(spark, either_ansi_mode):
     falsy = ["null", "false", "0", "0.0", "-0", "0e0", '""', "cut {"]
     truthy = ["true", "1", "-1", "0.5", '"false"', '"0"', '" "', "{}", "[]"]
     cases = {**dict.fromkeys(falsy, False), **dict.fromkeys(truthy, True)}
@@ -136,7 +136,7 @@ def test_variant_integers_must_be_written_as_integers(spark):
     assert on_variants(spark, variants.integer, cases) == cases
 
 
-def test_only_string_elements_are_strings(spark):
+def test_only_string_elements_are_strings(spark, either_ansi_mode):
     cases = {'["a", 1, null, ["b"], "1"]': ["a", "1"], '"a"': [], '"[\\"a\\"]"': []}
     assert on_variants(spark, variants.strings, cases) == cases
 

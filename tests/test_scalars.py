@@ -7,13 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import dates, scalars, versions
-from tests.support import AS_OF, apply_to_texts, at, frame, rows_of, settings
+from tests.support import AS_OF, apply_to_texts, at, frame, rows_of
 
-
-@pytest.fixture(autouse=True, params=["true", "false"], ids=["ansi", "lenient"])
-def ansi_mode(request, spark):
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
-        yield
+pytestmark = pytest.mark.usefixtures("either_ansi_mode")
 
 
 def test_integer(spark):
