@@ -9,7 +9,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from fleetpulse.operators.gauges import exposition_lines
-from fleetpulse.plans import capture, consolidate, cycle, extracts, ingest, publish, refresh, views
+from fleetpulse.plans import (
+    audit,
+    capture,
+    consolidate,
+    cycle,
+    extracts,
+    ingest,
+    publish,
+    refresh,
+    views,
+)
 from fleetpulse.plans.reports import REPORTS
 from fleetpulse.queries.catalog import QUERIES
 from fleetpulse.queries.context import AS_OF_SETTING
@@ -92,7 +102,7 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _check(options: argparse.Namespace) -> None:
     """List the keys that stand on several rows of a stored report."""
-    _deliver(refresh.report_key_violations(refresh.stored_reports(_warehouse(options))), options)
+    _deliver(audit.report_key_violations(refresh.stored_reports(_warehouse(options))), options)
 
 
 def _sql(options: argparse.Namespace) -> None:

@@ -13,6 +13,7 @@ FREQUENT_PERCENT = 1
 # joined by `_`, `.`, `/` or `@`, such as counts, ids, form names and addresses.
 _QUOTED = r'"[^"\n]*+"' + r"|(?<![\p{L}\p{N}])'[^'\n]*+'"
 _PARTICULAR = r"\p{N}|[\p{L}\p{M}][_./@]\p{L}"
+_JSON_KEY = r'"(\w++)":'
 _WORD = r"[\p{L}\p{M}]+"
 
 # Words whose presence or absence does not change which fault a message describes.
@@ -61,7 +62,8 @@ def feedback_issue_groups(feedback: DataFrame) -> DataFrame:
 
 def _wording(message: Column) -> Column:
     """The sorted distinct words that carry meaning; the message itself if it has none."""
-    tokens = F.split(F.regexp_replace(F.lower(message), _QUOTED, " "), r"\s+")
+    plain = F.regexp_replace(F.lower(message), _JSON_KEY, " $1 ")
+    tokens = F.split(F.regexp_replace(plain, _QUOTED, " "), r"\s+")
     general = F.array_join(F.filter(tokens, lambda token: ~token.rlike(_PARTICULAR)), " ")
     words = F.regexp_extract_all(general, F.lit(_WORD), 0)
     meaningful = F.array_sort(F.array_except(words, F.lit(list(FILLER_WORDS))))

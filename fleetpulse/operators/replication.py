@@ -26,7 +26,9 @@ def replication_by_status(
 ) -> DataFrame:
     """Recent successful, failed, denied and errored syncs per partner and period."""
     metric = F.col("metric")
-    totals = [events_where(metric.like(like)).alias(name) for name, like in OUTCOME_PATTERNS.items()]
+    totals = [
+        events_where(metric.like(pattern)).alias(name) for name, pattern in OUTCOME_PATTERNS.items()
+    ]
     return (
         recent_telemetry(telemetry, as_of, days)
         .where(metric.startswith("replication:"))

@@ -11,22 +11,30 @@ from fleetpulse.sources.registry import enabled_instances
 SCRAPE_KEY = ("run_id", "url_id")
 
 
-def is_fetched(resource: Column) -> Column:
-    """Whether `resource` is fetched from the instance whose registry columns are in the row."""
+def access_rules() -> dict[str, Column]:
+    """Per resource, whether it is fetched from the instance whose registry columns are at hand."""
     level = F.col("access_level")
-    return (
-        F.when(resource.isin("ping", "monitoring"), True)
-        .when(resource == "datasources", F.coalesce("dashboard_client_id", F.lit("")) != "")
-        .when(resource.isin("settings", "design_doc", "forms"), level > 1)
-        .when(resource == "users", level > 2)
-        .otherwise(False)
-    )
+    return {
+        "ping": F.lit(True),
+        "monitoring": F.lit(True),
+        "datasources": F.coalesce("dashboard_client_id", F.lit("")) != "",
+        "settings": level > 1,
+        "design_doc": level > 1,
+        "forms": level > 1,
+        "users": level > 2,
+    }
+
+
+def is_allowed() -> Column:
+    """Whether the access rules allow the response in a row that has its registry columns."""
+    rules = [F.when(F.col("resource") == name, rule) for name, rule in access_rules().items()]
+    return F.coalesce(*rules, F.lit(False))
 
 
 def gate_by_access(responses: DataFrame, urls: DataFrame) -> DataFrame:
     """The responses of enabled instances that their access allows."""
     registered = responses.join(enabled_instances(urls), "url_id")
-    return registered.where(is_fetched(F.col("resource"))).select(*responses.columns)
+    return registered.where(is_allowed()).select(*responses.columns)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

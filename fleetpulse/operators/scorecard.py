@@ -18,7 +18,10 @@ def partner_scorecard(
     Each report is cut to one row per partner before the joins, so none multiplies another.
     """
     figures = {
-        "tasks_by_user": [F.sum("docs").alias("tasks"), F.sum("completed").alias("tasks_completed")],
+        "tasks_by_user": [
+            F.sum("docs").alias("tasks"),
+            F.sum("completed").alias("tasks_completed"),
+        ],
         "invalid_docs": [F.sum("invalid_doc_count").alias("invalid_docs")],
         "replication_by_status": [
             F.sum("replication_success_count").alias("syncs_succeeded"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import scalars, variants
 from fleetpulse.functions.evaluation import evaluated_once
-from fleetpulse.operators.responses import SCRAPE_KEY, is_fetched, parse_responses
+from fleetpulse.operators.responses import SCRAPE_KEY, access_rules, is_allowed, parse_responses
 from fleetpulse.sources.registry import enabled_instances
 
 SETTINGS_RESOURCES = ("settings", "design_doc")
@@ -76,7 +76,7 @@ def assess_scrapes(responses: DataFrame, urls: DataFrame) -> DataFrame:
     registry = enabled_instances(urls)
     # A response beyond the instance's access still dates its scrape, but is not worth parsing.
     allowed = responses.join(registry, "url_id").withColumn(
-        "body", F.when(is_fetched(F.col("resource")), F.col("body"))
+        "body", F.when(is_allowed(), F.col("body"))
     )
     scrapes = assemble_scrapes(allowed).join(registry, "url_id")
     return scrapes.withColumn("failure", _first_failure())
@@ -147,14 +147,16 @@ _DIGESTS: dict[str, Callable[[Column], Column]] = {
 
 
 def _first_failure() -> Column:
+    needed = access_rules()
+
     def verdict(resource: str) -> Column:
         return F.coalesce(f"{resource}_answer.verdict", F.lit("no_answer"))
 
     def unusable(resource: str) -> Column:
-        return is_fetched(F.lit(resource)) & (verdict(resource) != "ok")
+        return needed[resource] & (verdict(resource) != "ok")
 
     def lacks(column: str) -> Column:
-        return is_fetched(F.lit("settings")) & F.col(column).isNull()
+        return needed["settings"] & F.col(column).isNull()
 
     unreachable = F.col("ping_answer.error")
     monitoring, datasources = verdict("monitoring"), verdict("datasources")

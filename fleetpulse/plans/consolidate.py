@@ -22,14 +22,12 @@ def consolidate_tenant_tables(warehouse: Warehouse, stores: TenantStores) -> Dat
     partners = active_partners(warehouse.read("partners"))
     # One registry row per store is needed here to know which sources to open.
     addresses = partners.select("partner_name", "port").collect()
-    written = {}
 
-    def copy(name: str) -> None:
-        rows = stores.read(warehouse.spark, name, addresses)
-        written[name] = warehouse.table(name).replace(rows)
+    def copy(name: str) -> DataFrame:
+        return warehouse.table(name).replace(stores.read(warehouse.spark, name, addresses))
 
-    run_concurrently(warehouse.spark, [partial(copy, name) for name in TENANT_SCHEMAS])
-    return census(written, partners)
+    written = run_concurrently(warehouse.spark, [partial(copy, name) for name in TENANT_SCHEMAS])
+    return census(dict(zip(TENANT_SCHEMAS, written)), partners)
 
 
 def census(tables: Mapping[str, DataFrame], partners: DataFrame) -> DataFrame:

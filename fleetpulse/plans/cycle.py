@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from fleetpulse.functions.dates import utc
+from fleetpulse.plans.audit import row_counts
 from fleetpulse.plans.capture import capture_sync_checkpoints
 from fleetpulse.plans.ingest import ingest_scrape_runs
 from fleetpulse.plans.publish import SAMPLES_TABLE, publish_gauges
-from fleetpulse.plans.refresh import refresh_reports, row_counts, stored_reports
+from fleetpulse.plans.refresh import refresh_reports, stored_reports
 from fleetpulse.plans.views import live_views
 from fleetpulse.sources.warehouse import Warehouse
 

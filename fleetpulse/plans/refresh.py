@@ -2,18 +2,18 @@
 
 import logging
 import time
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.dates import utc
-from fleetpulse.operators.integrity import duplicate_keys
 from fleetpulse.plans.reports import REPORTS, Fleet, Report, doc_kinds
 from fleetpulse.session import run_concurrently
 from fleetpulse.sources.scratch import Scratch
+from fleetpulse.sources.tables import one_row
 from fleetpulse.sources.warehouse import Warehouse
 
 REFRESHED = "R"
@@ -38,18 +38,18 @@ def refresh_reports(
     if log.has(label):
         logged = {row.view_name for row in log.read(label).select("view_name").collect()}
         reports = [report for report in reports if report.table not in logged]
-    refresh = _Refresh(warehouse)
+    refresh = _Refresh(warehouse, reports)
     try:
-        refresh.run(Fleet(warehouse.read, as_of), reports)
+        refresh.run(Fleet(warehouse.read, as_of))
     finally:
-        if refresh.elapsed_us:
-            log.append(_log_rows(warehouse, refresh.elapsed_us, as_of), label)
+        if refresh.stored:
+            log.append(refresh.log_rows(as_of), label)
     return refresh.stored
 
 
 def store_report(warehouse: Warehouse, fleet: Fleet, name: str) -> DataFrame:
     """Replace one stored report in full and return its rows."""
-    report, rows = REPORTS[name], fleet.get(name)
+    report, rows = REPORTS[name], fleet.report(name)
     return warehouse.table(report.table).replace(rows.hint("rebalance") if report.listing else rows)
 
 
@@ -57,77 +57,59 @@ def stored_reports(
     warehouse: Warehouse, names: Iterable[str] = tuple(REPORTS)
 ) -> dict[str, DataFrame]:
     """The named reports, by default all, as they were last stored."""
-    return {name: warehouse.table(REPORTS[name].table).read() for name in names}
-
-
-def report_key_violations(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """The keys that stand on several rows of a report. `rule` is the report's name."""
-    checks = [
-        duplicate_keys(name, rows, REPORTS[name].key)
-        for name, rows in reports.items()
-        if REPORTS[name].key
-    ]
-    return reduce(DataFrame.union, checks)
-
-
-def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
-    """The number of rows, `n_rows`, of each named table, also of an empty one."""
-    tallies = [
-        rows.select(F.lit(name).alias(name_column), F.lit(1).alias("n"))
-        for name, rows in tables.items()
-    ]
-    names = F.explode(F.lit(list(tables))).alias(name_column)
-    zeros = tallies[0].sparkSession.range(0, 1, 1, 1).select(names, F.lit(0).alias("n"))
-    everything = reduce(DataFrame.union, tallies, zeros)
-    return everything.groupBy(name_column).agg(F.sum("n").alias("n_rows"))
+    readers = {name: warehouse.table(REPORTS[name].table).read for name in names}
+    return dict(zip(readers, run_concurrently(warehouse.spark, readers.values())))
 
 
 class _Refresh:
     """One rebuild of several reports. It remembers which are complete and how long each took."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, reports: Sequence[Report]):
         self._warehouse = warehouse
+        self._reports = reports
+        self._elapsed_us: dict[str, int] = {}
         self.stored: dict[str, DataFrame] = {}
-        self.elapsed_us: dict[str, int] = {}
-
-    def run(self, fleet: Fleet, reports: Sequence[Report]) -> None:
-        """Build the reports side by side. One that reads another follows it in the same job."""
-        names = {report.name for report in reports}
-        leading = [report for report in reports if names.isdisjoint(report.inputs)]
-        on_docs = [report for report in leading if doc_kinds([report])]
-        if len(on_docs) < 2:
-            on_docs = []
-
-        def jobs(source: Fleet, chosen: Iterable[Report]) -> list:
-            return [partial(self._build, source, report, reports) for report in chosen]
-
-        def build_from_docs() -> None:
-            with Scratch(spark) as scratch:
-                parsed = fleet.with_docs_parsed_once(doc_kinds(on_docs), scratch)
-                run_concurrently(spark, jobs(parsed, on_docs))
-
-        spark = self._warehouse.spark
-        others = jobs(fleet, (report for report in leading if report not in on_docs))
-        run_concurrently(spark, [build_from_docs, *others] if on_docs else others)
 
-    def _build(self, fleet: Fleet, report: Report, chosen: Sequence[Report]) -> None:
+    def run(self, fleet: Fleet) -> None:
+        """Build the reports side by side. Those that read `docs` share one pass over it."""
+        names = {report.name for report in self._reports}
+        independent = [report for report in self._reports if names.isdisjoint(report.inputs)]
+        on_docs = [report for report in independent if doc_kinds([report])]
+        if len(on_docs) > 1:
+            others = [report for report in independent if report not in on_docs]
+            jobs = [partial(self._build_from_docs, fleet, on_docs), *self._jobs(fleet, others)]
+        else:
+            jobs = self._jobs(fleet, independent)
+        run_concurrently(self._warehouse.spark, jobs)
+
+    def log_rows(self, as_of: datetime) -> DataFrame:
+        """One row for the refresh log per completed report."""
+        entries = [
+            F.struct(F.lit(table).alias("view_name"), F.lit(micros).alias("elapsed_us"))
+            for table, micros in self._elapsed_us.items()
+        ]
+        return one_row(self._warehouse.spark).select(
+            F.inline(F.array(*entries)),
+            F.lit(REFRESHED).alias("create_or_refresh"),
+            F.lit(utc(as_of)).alias("start_date"),
+        )
+
+    def _jobs(self, fleet: Fleet, reports: Sequence[Report]) -> list[Callable[[], None]]:
+        return [partial(self._build, fleet, report) for report in reports]
+
+    def _build_from_docs(self, fleet: Fleet, reports: Sequence[Report]) -> None:
+        with Scratch(self._warehouse.spark) as scratch:
+            parsed = fleet.with_docs_parsed_once(doc_kinds(reports), scratch)
+            run_concurrently(self._warehouse.spark, self._jobs(parsed, reports))
+
+    def _build(self, fleet: Fleet, report: Report) -> None:
+        """Store one report, and then those that are built from it."""
         started = time.monotonic_ns()
         rows = store_report(self._warehouse, fleet, report.name)
+        micros = (time.monotonic_ns() - started) // 1000
+        self._elapsed_us[report.table] = micros
         self.stored[report.name] = rows
-        self.elapsed_us[report.table] = (time.monotonic_ns() - started) // 1000
-        _logger.info("rebuilt %s in %d ms", report.table, self.elapsed_us[report.table] // 1000)
-        for follower in chosen:
+        _logger.info("rebuilt %s in %.1f s", report.table, micros / 1e6)
+        for follower in self._reports:
             if report.name in follower.inputs:
-                self._build(fleet.using({report.name: rows}), follower, chosen)
-
-
-def _log_rows(warehouse: Warehouse, elapsed_us: Mapping[str, int], as_of: datetime) -> DataFrame:
-    entries = [
-        F.struct(F.lit(table).alias("view_name"), F.lit(micros).cast("bigint").alias("elapsed_us"))
-        for table, micros in elapsed_us.items()
-    ]
-    return warehouse.spark.range(0, 1, 1, 1).select(
-        F.inline(F.array(*entries)),
-        F.lit(REFRESHED).alias("create_or_refresh"),
-        F.lit(utc(as_of)).alias("start_date"),
-    )
+                self._build(fleet.using({report.name: rows}), follower)

@@ -110,7 +110,7 @@ class Fleet:
         return look_back_start(self.as_of)
 
     def get(self, name: str) -> DataFrame:
-        """A report, a kind of document or a table.
+        """A report's figures, a kind of document or a table.
 
         Tenant data covers active partners only. Tasks and faulty documents are complete only from
         `since` on; `documents.extract` gives those of all time.
@@ -118,7 +118,9 @@ class Fleet:
         if name in self.ready:
             return self.ready[name]
         if name in REPORTS:
-            return self._build(REPORTS[name])
+            report = REPORTS[name]
+            as_of = [self.as_of] if report.timed else []
+            return report.operator(*map(self.get, report.inputs), *as_of)
         if name in documents.KINDS:
             kind = documents.KINDS[name]
             return documents.extract(self.get(kind.table), kind, self.since)
@@ -126,6 +128,11 @@ class Fleet:
             return registry.active_rows(self.read(name), self.partners)
         return self.read(name)
 
+    def report(self, name: str) -> DataFrame:
+        """A report with all the columns that dashboards see."""
+        rows = self.get(name)
+        return registry.with_short_name(rows, self.partners) if REPORTS[name].short_named else rows
+
     def using(self, stored: Mapping[str, DataFrame]) -> "Fleet":
         """The same fleet, reading these results instead of computing them."""
         return replace(self, ready={**self.ready, **stored})
@@ -134,11 +141,6 @@ class Fleet:
         """Parse `docs`, by far the largest table, in one pass for all the given kinds."""
         return self.using(documents.extract_together(self.get("docs"), kinds, scratch, self.since))
 
-    def _build(self, report: Report) -> DataFrame:
-        inputs = [self.get(name) for name in report.inputs]
-        rows = report.operator(*inputs, self.as_of) if report.timed else report.operator(*inputs)
-        return registry.with_short_name(rows, self.partners) if report.short_named else rows
-
 
 def doc_kinds(reports: Sequence[Report]) -> list[DocumentKind]:
     """The kinds of document in `docs` that the reports read directly."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators.gauges import exposition_lines
-from fleetpulse.plans import capture, cycle, extracts, ingest, publish, refresh
+from fleetpulse.plans import audit, capture, cycle, extracts, ingest, publish, refresh
 from fleetpulse.plans.reports import REPORTS
 from fleetpulse.queries.context import as_of, new_warehouse
 
@@ -25,7 +25,7 @@ def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuilt = refresh.refresh_reports(warehouse, as_of(spark), label=label)
     tables = {REPORTS[name].table: rows for name, rows in rebuilt.items()}
     logged = warehouse.table("refresh_log").read(label).drop("elapsed_us")
-    return logged.join(refresh.row_counts(tables, "view_name"), "view_name")
+    return logged.join(audit.row_counts(tables, "view_name"), "view_name")
 
 
 def export_gauge_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH counted AS (
     FROM {{history}} WHERE doctype = 'monitoring'
 ),
 compared AS (
-    SELECT *, lag(n_docs, 1, 0) OVER (PARTITION BY url_id ORDER BY created NULLS LAST, id) AS earlier
+    SELECT *,
+           lag(n_docs, 1, 0) OVER (PARTITION BY url_id ORDER BY created NULLS LAST, id) AS earlier
     FROM counted
 )
 SELECT url_id, partner_name, day AS reported,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import integrity, refresh_log
-from fleetpulse.plans import refresh
+from fleetpulse.plans import audit, refresh
 from fleetpulse.queries.context import as_of, inputs, new_warehouse
 from fleetpulse.sources.documents import FEEDBACK, LOGINS, extract
 from fleetpulse.sources.tables import Sources
@@ -35,4 +35,4 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that stand on several rows of a freshly stored report and would count twice."""
     reports = refresh.refresh_reports(new_warehouse(spark, data_dir), as_of(spark))
-    return refresh.report_key_violations(reports)
+    return audit.report_key_violations(reports)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -29,6 +30,8 @@ DEFAULT_SETTINGS = {
 
 CONCURRENT_JOBS = 8
 
+Result = TypeVar("Result")
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session, and the preferred ones that it leaves open."""
@@ -45,12 +48,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return configure(SparkSession.builder.config(map=options).getOrCreate())
 
 
-def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
+def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent jobs at once, so that one job's last tasks do not leave the cluster idle.
 
     Every job runs to its end. The first failure is raised afterwards.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]

@@ -31,6 +31,7 @@ class Sources:
 
     def read(self, name: str) -> DataFrame:
         """The table `name` with its declared schema."""
+        self.require(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -57,6 +58,11 @@ def existing_folder(spark: SparkSession, location: str, role: str) -> str:
     return str(location).rstrip("/")
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row from which constants can be selected."""
+    return spark.range(1, numPartitions=1)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(1).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
+    return one_row(spark).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)

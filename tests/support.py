@@ -116,7 +116,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
             return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-6)
         return left == right
 
-    if len(actual) == len(expected) and all(all(map(same, *pair)) for pair in zip(actual, expected)):
+    pairs = zip(actual, expected)
+    if len(actual) == len(expected) and all(all(map(same, *pair)) for pair in pairs):
         return
     extra, missing = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
     raise AssertionError(
@@ -149,7 +150,8 @@ def final_plan(result) -> str:
 
 def apply_to_texts(spark, function, texts) -> dict:
     """What a column function gives for each text."""
-    table = frame(spark, "text string", zip(texts)).select("text", function(F.col("text"))).toArrow()
+    rows = frame(spark, "text string", zip(texts))
+    table = rows.select("text", function(F.col("text"))).toArrow()
     return dict(zip(*[column.to_pylist() for column in table.columns]))
 
 

@@ -14,8 +14,9 @@ def test_a_refreshed_report_can_be_queried_in_sql(spark, data_root, tmp_path, ca
     (tmp_path / "warehouse").mkdir()
     places = ["--source", str(sample), "--warehouse", str(tmp_path / "warehouse")]
     table = "fleet_report_form_completions"
+    as_of = ["--as-of", "2024-01-31T12:00Z"]
 
-    assert main(["refresh", *places, "--as-of", "2024-01-31T12:00Z", "--only", "form_completions"]) == 0
+    assert main(["refresh", *places, *as_of, "--only", "form_completions"]) == 0
     assert main(["compact", *places, table]) == 0
     assert main(["sql", *places, "--output", str(output), f"SELECT * FROM {table}"]) == 0
     assert rows_of(pq.read_table(output)) == rows_of(run_sql(sample, statement("form_completions")))

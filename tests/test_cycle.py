@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetpulse.operators import records, tasks
-from fleetpulse.plans import extracts, publish, refresh
+from fleetpulse.plans import audit, extracts, publish, refresh
 from fleetpulse.plans.cycle import run_cycle
 from fleetpulse.plans.reports import REPORTS
 from fleetpulse.queries import jobs
@@ -56,7 +56,7 @@ def test_repeated_report_keys_are_found(refreshed):
         if REPORTS[name].key:
             keys = Counter(rows_of(rows, "partner_name", *REPORTS[name].key))
             expected.update((name, k[0], n) for k, n in keys.items() if n > 1 and None not in k)
-    found = rows_of(refresh.report_key_violations(reports), "rule", "partner_name", "n_rows")
+    found = rows_of(audit.report_key_violations(reports), "rule", "partner_name", "n_rows")
     assert Counter(found) == expected
     assert {"last_sync", "feedback_docs"} <= {rule for rule, *_ in found}
 
@@ -143,6 +143,9 @@ def test_reports_can_be_built_from_the_stored_extracts(spark, data_root, tmp_pat
     by_state = tasks.tasks_by_state(warehouse.read("task_extract"), AS_OF)
     assert rows_of(by_state) == rows_of(run_sql(sample, statement("stream_tasks_by_state")))
     assert "PartitionFilters: [isnotnull(day" in final_plan(by_state)
+    for file in (tmp_path / "warehouse/task_extract").glob("*/day=2024*/*.parquet"):
+        titles = list(zip(pq.ParquetFile(file).read()["task"].to_pylist()))
+        assert titles == ordered(titles)
     by_code = records.invalid_doc_errors(warehouse.read("error_extract"), AS_OF)
     expected = run_sql(sample, statement("invalid_doc_errors")).drop_columns("partner_short_name")
     assert rows_of(by_code) == rows_of(expected)

@@ -17,7 +17,9 @@ def urls(spark):
 
 
 def test_there_are_26_distinctly_named_gauges():
-    names = [f"{export.prefix}_{name}" for export in exports.EXPORTS for name in export.columns(GAUGE)]
+    names = [
+        f"{export.prefix}_{name}" for export in exports.EXPORTS for name in export.columns(GAUGE)
+    ]
     assert (len(exports.EXPORTS), len(names), len(set(names))) == (16, 26, 26)
 
 
@@ -45,12 +47,14 @@ def test_a_supplied_gateway_report_passes_through_for_90_days(spark, urls):
         'delivered="2",gateway_state="down",last_delivered="yesterday",'
         'reported="2023-11-03",scheduled="3"'
     )
-    assert rows_of(samples, "metric", "labels", "value") == [("gateway_health_due", labels, 1.0)] * 2
+    found = rows_of(samples, "metric", "labels", "value")
+    assert found == [("gateway_health_due", labels, 1.0)] * 2
 
 
 def test_label_values_are_escaped_and_null_gauges_kept(spark):
     schema = "partner_name string, instance string, z string, t timestamp, n int, x int, y int"
-    rows = frame(spark, schema, [("p", "i", 'a\\"b"\n\t', at("2024-01-02T03:04:05.9"), None, 1, None)])
+    row = ("p", "i", 'a\\"b"\n\t', at("2024-01-02T03:04:05.9"), None, 1, None)
+    rows = frame(spark, schema, [row])
     labels = 'n="",t="2024-01-02 03:04:05",z="a\\\\\\"b\\"\\n\t"'
     assert rows_of(gauge_samples(rows, "m", ["z", "t", "n"], ["x", "y"])) == [
         ("m_x", "p", "i", labels, 1.0),
@@ -60,7 +64,8 @@ def test_label_values_are_escaped_and_null_gauges_kept(spark):
 
 def test_exposition_has_one_line_per_series(spark):
     schema = "metric string, partner_name string, instance string, labels string, value double"
-    samples = [("m", "p", "i", 'a="1"', 2.0), ("m", "p", "i", 'a="1"', 3.0), ("n", 'p"', "i", "", None)]
+    samples = [("m", "p", "i", 'a="1"', 2.0), ("m", "p", "i", 'a="1"', 3.0)]
+    samples.append(("n", 'p"', "i", "", None))
     assert rows_of(exposition_lines(frame(spark, schema, samples))) == [
         ("m", 'm{partner_name="p",instance="i",a="1"} 3.0'),
         ("n", 'n{partner_name="p\\"",instance="i"} NaN'),

@@ -4,7 +4,14 @@ from datetime import date
 
 import pytest
 
-from fleetpulse.operators import adoption, availability, instance_health, messaging, releases, trends
+from fleetpulse.operators import (
+    adoption,
+    availability,
+    instance_health,
+    messaging,
+    releases,
+    trends,
+)
 from fleetpulse.operators.checkpoints import parse_checkpoints, sync_backlog
 from fleetpulse.operators.refresh_log import refresh_staleness
 from tests.support import AS_OF, at, frame, millis, rows_of, tenant_frame

@@ -118,8 +118,9 @@ def test_the_marker_search_lets_escaped_spellings_through(spark):
 
 
 def test_the_date_search_rules_out_only_what_cannot_be_recent(spark):
-    possible = ['{"t" :\n"0100"}', '{"t": 1, "t": 100}', '{"t": 100, "x": {"t": 1}}', '{"\\u0074": 100}']
-    impossible = ['{"t": 99}', '{"t": -100}', '{"t": null}', '{"at": 100}', '{"t": 1' + "0" * 30 + "}"]
+    possible = ['{"t" :\n"0100"}', '{"t": 1, "t": 100}', '{"t": 100, "x": {"t": 1}}']
+    possible += ['{"\\u0074": 100}']
+    impossible = ['{"t": 99}', '{"t": -100}', '{"t": null}', '{"at": 100}', {"t": 10**30}]
     rows = frame(spark, "doc string", zip(possible + impossible))
     assert rows_of(rows.where(may_reach(F.col("doc"), "t", 100))) == sorted(zip(possible))
 
@@ -148,4 +149,5 @@ def test_removing_paths_leaves_all_else(spark):
         '{"a": [{"b": 1}]}': '{"a":[{"b":1}]}',
         '{"a": null}': '{"a":null}',
     }
-    assert on_variants(spark, lambda v: F.to_json(variants.without(v, ["a.b", "c"])), cases) == cases
+    found = on_variants(spark, lambda doc: F.to_json(variants.without(doc, ["a.b", "c"])), cases)
+    assert found == cases

@@ -27,7 +27,7 @@ def unabridged_plans(spark):
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_stay_distributed_when_nothing_is_small_enough_to_broadcast(spark, fleets, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        report = fleet(spark, fleets["sample"]).get(name)
+        report = fleet(spark, fleets["sample"]).report(name)
         plan = final_plan(report)
         assert not [node for node in (*FORBIDDEN, "Broadcast") if node in plan]
         assert_same_rows(rows_of(report), rows_of(run_sql(fleets["sample"], statement(name))))

@@ -14,7 +14,7 @@ from fleetpulse.sources.warehouse import StoredTable
 from fleetpulse.streaming import streams
 from fleetpulse.streaming.runner import Pace
 from tests.brute_force import comparable, expected_snapshots
-from tests.support import AS_OF, assert_same_rows, at, land, rows_of, run_sql, warehouse_at
+from tests.support import AS_OF, assert_same_rows, land, rows_of, run_sql, warehouse_at
 
 
 def copy_tables(source: str, target: Path, *names: str) -> None:

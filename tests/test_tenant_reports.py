@@ -174,14 +174,16 @@ def test_sync_errors_count_for_any_database_but_reasons_only_for_main(fleet):
 
 
 def test_the_drill_down_ranks_reasons_of_the_chosen_partners(spark):
-    rows = [("p", "b", 2), ("q", "b", 1), ("p", "a", 3), ("p", "c", None), ("p", "d", 1), ("x", "d", 9)]
+    rows = [("p", "b", 2), ("q", "b", 1), ("p", "a", 3), ("p", "c", None), ("p", "d", 1)]
+    rows.append(("not_chosen", "d", 9))
     reasons = frame(spark, "partner_name string, metric string, count bigint", rows)
     top = replication.top_failure_reasons(reasons, ["p", "q"], limit=3)
     assert rows_of(top, "position", "metric", "count") == [(1, "c", None), (2, "a", 3), (3, "b", 3)]
 
 
 def test_a_version_applies_from_the_day_it_was_seen(spark, fleet):
-    rows = [("p", date(2024, 1, day), "replication:main:to:failure", day, None) for day in (1, 2, 4)]
+    metric = "replication:main:to:failure"
+    rows = [("p", date(2024, 1, day), metric, day, None) for day in (1, 2, 4)]
     seen = [("p", date(2024, 1, 2), "old"), ("p", date(2024, 1, 3), "new"), ("q", TODAY, "idle")]
     found = replication.replication_by_version(
         fleet(telemetry=rows).get("telemetry"),

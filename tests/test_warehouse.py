@@ -113,7 +113,8 @@ def test_connector_stores_open_one_source_per_partner(spark, tmp_path):
         (tmp_path / f"{partner}-submissions.json").write_text('{"uuid": "r", "extra": 1}')
     stores = ConnectorStores("json", {"path": f"{tmp_path}/{{partner_name}}-{{table}}.json"})
     partners = [Row(partner_name=name, port=1) for name in ("a", "b")]
-    assert rows_of(stores.read(spark, "submissions", partners)) == [("a", "r", None), ("b", "r", None)]
+    found = stores.read(spark, "submissions", partners)
+    assert rows_of(found) == [("a", "r", None), ("b", "r", None)]
 
 
 def test_database_addresses_are_filled_in_and_credentials_left_alone():
