@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.algorithms.joins import lookup
 from fleetpulse.algorithms.ordering import with_rank
+from fleetpulse.functions.evaluation import evaluated_once
 from fleetpulse.sources.scratch import Scratch, materialize
 
 FREQUENT_PERCENT = 1
@@ -31,8 +32,8 @@ def feedback_docs(feedback: DataFrame) -> DataFrame:
 
 def frequent_feedback_messages(feedback: DataFrame, percent: float = FREQUENT_PERCENT) -> DataFrame:
     """The messages that make up at least `percent` of all feedback, with exact counts."""
-    messages = feedback.groupBy("message").agg(F.count("*").alias("n_reports"))
-    counts = materialize(messages).dropna(subset="message")
+    messages = feedback.select(evaluated_once(F.col("message")).alias("message")).dropna()
+    counts = messages.groupBy("message").agg(F.count("*").alias("n_reports"))
     totalled = counts.withColumn("n_total", counts.agg(F.sum("n_reports")).scalar())
     return totalled.where(F.col("n_reports") * 100 >= F.col("n_total") * percent)
 

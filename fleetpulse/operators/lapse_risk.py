@@ -71,5 +71,7 @@ def _learned_risk(examples: DataFrame) -> Column:
         return F.lit((n_lapsed + 1) / (n_examples + 2))
     training = examples.withColumn("features", array_to_vector("features"))
     model = LogisticRegression(regParam=RIDGE_PENALTY).fit(training)
-    terms = [F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # The last digits vary with the order in which tasks finish. Without them, scores repeat.
+    intercept, *weights = (round(float(w), 6) for w in (model.intercept, *model.coefficients))
+    terms = [F.col("features")[index] * weight for index, weight in enumerate(weights)]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))

@@ -31,8 +31,10 @@ def scrape_snapshots(assessed: DataFrame) -> DataFrame:
         "settings": F.when(configured, redacted(F.col("settings_doc"))),
         "analysis": F.when(configured, analysis_document()),
     }
-    by_doctype = F.map_from_arrays(F.lit(list(documents)), F.array(*documents.values()))
-    rows = assessed.select(*SCRAPE_KEY, "created", F.explode(by_doctype).alias("doctype", "doc"))
+    columns = [doc.alias(doctype) for doctype, doc in documents.items()]
+    rows = assessed.select(*SCRAPE_KEY, "created", *columns).unpivot(
+        [*SCRAPE_KEY, "created"], list(documents), "doctype", "doc"
+    )
     return rows.dropna(subset="doc").select(*SCRAPE_KEY, "doctype", "created", "doc")
 
 

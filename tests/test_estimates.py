@@ -12,7 +12,7 @@ from fleetpulse.operators.lapse_risk import worker_lapse_risk
 from fleetpulse.queries import tenants
 from fleetpulse.queries.context import inputs
 from fleetpulse.queries.statements import statement
-from tests.support import assert_same_rows, frame, ordered, rows_of, run_sql
+from tests.support import frame, ordered, rows_of, run_sql
 
 CUTOFF = date(2024, 1, 1)
 ACTIVE = "partner IN (SELECT partner_name FROM partners WHERE status = 'Active')"
@@ -89,7 +89,7 @@ def test_lapse_risk_ranks_the_held_out_month(spark, sync_days):
 def test_lapse_risk_does_not_see_the_future(spark, sync_days):
     past = [row for row in sync_days if row[2] < CUTOFF]
     with_future, without = risks(spark, sync_days), risks(spark, past)
-    assert_same_rows([row[3:] for row in with_future], [row[3:] for row in without])
+    assert [risk for *_, risk in with_future] == [risk for *_, risk in without]
 
 
 def test_lapse_risk_without_training_history(spark):

@@ -5,9 +5,10 @@ from datetime import date
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from fleetpulse.plans.capture import capture_sync_checkpoints
-from fleetpulse.plans.ingest import ingest_scrape_runs
+from fleetpulse.plans.ingest import append_snapshots, ingest_scrape_runs
 from fleetpulse.queries import jobs, scrapes
 from fleetpulse.queries.statements import statement
 from fleetpulse.sources.registry import EmptyRegistryError
@@ -47,6 +48,21 @@ def test_reruns_add_only_new_scrapes_and_leave_the_history_alone(spark, data_roo
     assert stored.select("id").distinct().count() == stored.count()
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_double_snapshots(spark, data_root, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    sample = data_root / "sf0.001"
+    warehouse = warehouse_at(spark, sample, tmp_path)
+    responses = warehouse.sources.read("responses").repartition(3)
+    flaky = responses.mapInArrow(die_on_first_attempt, responses.schema)
+    added = append_snapshots(warehouse.table("snapshots"), flaky, warehouse.read("urls"))
+    warehouse.table("snapshots").replace(added.mapInArrow(die_on_first_attempt, added.schema))
+    assert_same_rows(comparable(warehouse.read("snapshots")), expected_snapshots(sample))
+
+
 def test_ingest_stops_before_writing_without_input_or_registry(spark, tmp_path):
     warehouse = warehouse_at(spark, tmp_path, tmp_path)
     land(tmp_path, "urls", [])

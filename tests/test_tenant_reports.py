@@ -55,23 +55,23 @@ def test_tasks_include_the_first_day_of_the_look_back_and_records_do_not(fleet):
             record([{}], "2023-12-02T06:00"),
         ]
     )
-    assert rows_of(data.get("tasks_by_state")) == [
+    assert rows_of(data.report("tasks_by_state")) == [
         ("p", "P", date(2023, 12, 2), None, 1, 0, 0, 0, 0),
         ("p", "P", date(2030, 1, 1), None, 0, 0, 0, 0, 0),
     ]
-    assert data.get("invalid_docs").isEmpty()
+    assert data.report("invalid_docs").isEmpty()
 
 
 def test_the_look_back_moves_with_the_as_of_instant(fleet):
     data = fleet(at("2024-04-01"), docs=[task("Ready", "2024-01-31"), task("Ready", "2024-02-01")])
-    assert rows_of(data.get("tasks_by_state"), "day") == [(date(2024, 2, 1),)]
+    assert rows_of(data.report("tasks_by_state"), "day") == [(date(2024, 2, 1),)]
 
 
 def test_task_percentages_round_half_to_even(fleet):
     docs = [task("Cancelled"), *[task("Completed")] * 3, *[task("Other")] * 4]
     docs += [*[task("Completed", user="v")] * 23, *[task("Ready", user="v")] * 17]
     docs += [task(None, user="w")]
-    found = fleet(docs=docs).get("tasks_by_user")
+    found = fleet(docs=docs).report("tasks_by_user")
     assert rows_of(found, "chw", "docs", "cancelled_perc", "completed_perc") == [
         ("u", 8, 12, 38),
         ("v", 40, 0, 57),
@@ -82,8 +82,8 @@ def test_task_percentages_round_half_to_even(fleet):
 def test_errors_count_by_code_and_records_once(fleet):
     errors = [{"code": "a"}, "rejected", {"code": "a"}, {"code": 422}, None]
     data = fleet(docs=[record(errors), record([]), record({"code": "a"}), record("[1]")])
-    assert rows_of(data.get("invalid_docs"), "invalid_doc_count") == [(1,)]
-    by_code = rows_of(data.get("invalid_doc_errors"), "code", "count")
+    assert rows_of(data.report("invalid_docs"), "invalid_doc_count") == [(1,)]
+    by_code = rows_of(data.report("invalid_doc_errors"), "code", "count")
     assert by_code == [(None, 0), ("422", 1), ("a", 2)]
 
 
@@ -97,7 +97,7 @@ def test_purge_durations_and_boundary(fleet):
         purge("2024-01-01T00:00:00Z", "210000", error={"z": 1, "a": 2}),
         purge("2024-01-02T00:00:00Z", "long"),
     ]
-    assert rows_of(fleet(docs=docs).get("purge_logs")) == [
+    assert rows_of(fleet(docs=docs).report("purge_logs")) == [
         ("p", at("2023-12-02T12:00:00.001"), 2, '["a","b"]', None),
         ("p", at("2024-01-01"), 4, None, '{"z":1,"a":2}'),
         ("p", at("2024-01-02"), None, None, None),
@@ -117,7 +117,7 @@ def test_last_sync_is_per_login_and_never_crosses_partners(fleet):
             login("w", "other", partner="q"),
         ],
     )
-    assert rows_of(data.get("last_sync")) == [
+    assert rows_of(data.report("last_sync")) == [
         ("p", "w", None, date(2024, 1, 5), 26),
         ("p", "w", "ann", date(2024, 1, 5), 26),
     ]
@@ -129,7 +129,7 @@ def test_lapsed_worker_boundaries(fleet):
         submissions=[("p", day, day) for day in days],
         docs=[doc for day in days for doc in (synced(day, day), login(day, "name"))],
     )
-    assert rows_of(data.get("lapsed_workers"), "chw_id") == [("2023-12-03",), ("2024-01-01",)]
+    assert rows_of(data.report("lapsed_workers"), "chw_id") == [("2023-12-03",), ("2024-01-01",)]
 
 
 def test_feedback_detail(fleet):
@@ -145,7 +145,7 @@ def test_feedback_detail(fleet):
         (None, ""),
     ]
     docs = [("p", {"_id": n, "type": "feedback", "info": row[0]}) for n, row in enumerate(details)]
-    found = rows_of(fleet(users_meta=docs).get("feedback_docs"), "uuid", "detail")
+    found = rows_of(fleet(users_meta=docs).report("feedback_docs"), "uuid", "detail")
     assert [detail for _, detail in found] == [f"<pre>{text}</pre>" for _, text in details]
 
 
@@ -160,7 +160,7 @@ def test_form_counts_and_times(fleet):
         ("p", TODAY, "enketo:add:render", 4, None),
     ]
     data = fleet(telemetry=rows)
-    counts = rows_of(data.get("form_completions"), "form_name", "load_count", "complete_count")
+    counts = rows_of(data.report("form_completions"), "form_name", "load_count", "complete_count")
     assert counts == [("f", 0, 3), ("render", 4, 0)]
     times = forms.form_completion_times(data.get("telemetry"), AS_OF)
     assert rows_of(times) == [("p", "f", 1.0, 2.0, 4.0), ("p", "render", None, None, None)]
@@ -169,8 +169,8 @@ def test_form_counts_and_times(fleet):
 def test_sync_errors_count_for_any_database_but_reasons_only_for_main(fleet):
     metrics = ["replication:meta:sync:failure:reason:error", "replication:main:success"]
     data = fleet(telemetry=[("p", TODAY, metric, 3, None) for metric in metrics])
-    assert rows_of(data.get("replication_by_status")) == [("p", "P", TODAY, 0, 0, 0, 3)]
-    assert data.get("replication_failure_reasons").isEmpty()
+    assert rows_of(data.report("replication_by_status")) == [("p", "P", TODAY, 0, 0, 0, 3)]
+    assert data.report("replication_failure_reasons").isEmpty()
 
 
 def test_the_drill_down_ranks_reasons_of_the_chosen_partners(spark):
@@ -194,7 +194,7 @@ def test_a_version_applies_from_the_day_it_was_seen(spark, fleet):
 
 def test_the_device_calendar_has_no_gaps(fleet):
     rows = [phone("u", device=""), phone("u", device=""), phone("u"), phone("u", None, device="d")]
-    found = rows_of(fleet(devices=rows).get("initial_replications"))
+    found = rows_of(fleet(devices=rows).report("initial_replications"))
     assert len(found) == 2 * 61
     assert [row for row in found if row[2]] == [("p", TODAY, 2)]
 
@@ -213,7 +213,8 @@ def test_only_the_latest_browser_counts(fleet):
             for partner, doc in [("p", "t1"), ("p", "t1"), ("q", "t2"), ("p", None)]
         ],
     )
-    assert rows_of(data.get("outdated_browsers")) == [("p", None, 51, 52), ("p", "strict", 60, 71)]
+    found = rows_of(data.report("outdated_browsers"))
+    assert found == [("p", None, 51, 52), ("p", "strict", 60, 71)]
 
 
 def test_low_disk_users_stay_listed_after_freeing_space(fleet):
@@ -225,7 +226,7 @@ def test_low_disk_users_stay_listed_after_freeing_space(fleet):
         phone("roomy", free="251000000"),
         phone("junk", free="1.2 GB"),
     ]
-    found = fleet(devices=rows).get("low_disk_users")
+    found = fleet(devices=rows).report("low_disk_users")
     assert rows_of(found) == [("p", "freed", 250), ("p", "negative", 0)]
 
 
