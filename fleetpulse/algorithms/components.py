@@ -6,6 +6,7 @@ size rather than with its diameter.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +19,27 @@ def component_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Map each linked `node` to its `root`, the least node of its component.
 
     `links` has the columns `scope`, `node` and `neighbour`, and nodes in different scopes are
-    different nodes. The roots themselves get no row.
+    different nodes. A scope is never null. The roots themselves get no row.
     """
     downhill = links.where(F.col("node") != F.col("neighbour")).select(
         *scope,
         F.greatest("node", "neighbour").alias("node"),
         F.least("node", "neighbour").alias("parent"),
     )
+    star = [*scope, "parent"]
+    finished = []
     with Scratch(links.sparkSession) as scratch:
-        forest = scratch.store(downhill.distinct())
-        while not _only_stars(forest, scope):
-            forest = scratch.store(_small_star(_large_star(forest, scope), scope))
-        return materialize(forest.withColumnRenamed("parent", "root"))
+        remaining = scratch.store(downhill)
+        while True:
+            forest = scratch.store(_small_star(_large_star(remaining, scope), scope))
+            unsettled = scratch.store(_unsettled_parents(forest, scope))
+            if unsettled.isEmpty():
+                break
+            # Most components are done after a pass or two, and take no part in the later ones.
+            finished.append(forest.join(unsettled, star, "left_anti"))
+            remaining = forest.join(unsettled, star, "left_semi")
+        stars = reduce(DataFrame.unionByName, finished, forest)
+        return materialize(stars.withColumnRenamed("parent", "root"))
 
 
 def _least_parents(forest: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -50,10 +60,17 @@ def _small_star(forest: DataFrame, scope: Sequence[str]) -> DataFrame:
     return linked.select(*scope, child.alias("node"), F.col("least").alias("parent")).distinct()
 
 
-def _only_stars(forest: DataFrame, scope: Sequence[str]) -> bool:
-    """Whether every node that has a parent has just that one link."""
+def _unsettled_parents(forest: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The parents that are not yet the centre of a star which is a whole component.
+
+    In such a star every child has exactly one link. A child with more unsettles its parents, and
+    itself as a parent.
+    """
     ends = forest.unpivot(list(scope), ["node", "parent"], "role", "member")
-    degrees = ends.groupBy(*scope, "member").agg(
-        F.count("*").alias("degree"), F.bool_or(F.col("role") == "node").alias("has_parent")
+    tangled = (
+        ends.groupBy(*scope, F.col("member").alias("node"))
+        .agg(F.count("*").alias("degree"), F.bool_or(F.col("role") == "node").alias("is_child"))
+        .where(F.col("is_child") & (F.col("degree") > 1))
     )
-    return degrees.where(F.col("has_parent") & (F.col("degree") > 1)).isEmpty()
+    affected = lookup(forest, tangled, [*scope, "node"])
+    return affected.select(*scope, F.explode(F.array("node", "parent")).alias("parent")).distinct()

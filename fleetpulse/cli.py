@@ -1,10 +1,12 @@
 """The command line: one subcommand per job, meant to be called by a scheduler."""
 
 import argparse
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -25,7 +27,7 @@ from fleetpulse.queries.catalog import QUERIES
 from fleetpulse.queries.context import AS_OF_SETTING
 from fleetpulse.session import build_session
 from fleetpulse.sources.registry import EmptyRegistryError
-from fleetpulse.sources.tenants import FolderStores
+from fleetpulse.sources.tenants import ConnectorStores, FolderStores
 from fleetpulse.sources.warehouse import Warehouse
 from fleetpulse.streaming import streams
 from fleetpulse.streaming.runner import Pace
@@ -90,7 +92,11 @@ def _extract(options: argparse.Namespace) -> None:
 
 def _consolidate(options: argparse.Namespace) -> None:
     """Copy the active partners' own stores into fleet-wide tables."""
-    consolidate.consolidate_tenant_tables(_warehouse(options), FolderStores(options.stores))
+    if options.stores:
+        stores = FolderStores(options.stores)
+    else:
+        stores = ConnectorStores(**json.loads(options.connector.read_text(encoding="utf-8")))
+    consolidate.consolidate_tenant_tables(_warehouse(options), stores)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -183,7 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     job(_refresh, "--as-of").add_argument("--only", nargs="+", choices=REPORTS, metavar="REPORT")
     job(_publish, "--as-of").add_argument("--text", help="new folder for the samples as text")
     job(_extract)
-    job(_consolidate).add_argument("--stores", required=True, help="folder of partners' exports")
+    stores = job(_consolidate).add_mutually_exclusive_group(required=True)
+    stores.add_argument("--stores", help="folder of the partners' Parquet exports")
+    stores.add_argument("--connector", type=Path, help="JSON file that describes their databases")
     stream = job(_stream, "--as-of")
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("--interval", help="keep running, with batches this far apart: '5 minutes'")

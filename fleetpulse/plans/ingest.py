@@ -11,10 +11,13 @@ from fleetpulse.sources.warehouse import StoredTable, Warehouse
 
 
 def ingest_scrape_runs(warehouse: Warehouse, label: str | None = None) -> DataFrame:
-    """Append the snapshots of all landed scrapes that are not stored yet, and return them."""
-    warehouse.sources.require("responses", "urls")
-    urls = require_instances(warehouse.sources.read("urls"))
+    """Append the snapshots of all landed scrapes that are not stored yet, and return them.
+
+    A missing input or an empty registry stops the job before it writes. An instance that failed
+    stops nothing: its scrape is stored as an error snapshot.
+    """
     responses = warehouse.sources.read("responses")
+    urls = require_instances(warehouse.sources.read("urls"))
     return append_snapshots(warehouse.history("snapshots"), responses, urls, label)
 
 

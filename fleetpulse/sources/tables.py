@@ -7,46 +7,52 @@ from fleetpulse.session import configure
 from fleetpulse.sources import files
 from fleetpulse.sources.schemas import SCHEMAS
 
+# In order of preference. JSON means one object per line, which is the easiest for a scraper to land.
+FORMATS = ("parquet", "orc", "json")
+
 
 class Sources:
-    """A read-only folder with one `<table>.parquet` file or folder per input table."""
+    """A read-only folder with one `<table>.<format>` file or folder per input table."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = existing_folder(spark, root, "source")
 
-    def path(self, name: str) -> str:
-        """Where the table `name` is expected."""
-        return f"{self.root}/{name}.parquet"
-
     def has(self, name: str) -> bool:
         """Whether the table `name` is there."""
-        return files.exists(self.spark, self.path(name))
-
-    def require(self, *names: str) -> None:
-        """Stop before any work is done if one of the tables is missing."""
-        missing = [self.path(name) for name in names if not self.has(name)]
-        if missing:
-            raise FileNotFoundError(f"missing input: {', '.join(missing)}")
+        return self._find(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        """The table `name` with its declared schema."""
-        self.require(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """The table `name` with its declared schema. A missing table is an error."""
+        format_ = self._require(name)
+        reader = self.spark.read.format(format_).schema(SCHEMAS[name]).option("mode", "FAILFAST")
+        return reader.load(f"{self.root}/{name}.{format_}")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table `name` as a stream of the files that land in it."""
-        self.require(name)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        format_ = self._require(name)
         # By default a file is skipped if it was last changed a week before the newest one seen,
         # which would lose late deliveries that keep their modification time.
-        reader = reader.option("maxFileAge", "36500d")
-        if files.is_folder(self.spark, self.path(name)):
-            return reader.parquet(self.path(name))
-        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        return reader.parquet(f"{self.root}/{{{name}.parquet}}")
+        options = {"mode": "FAILFAST", "maxFileAge": "36500d"}
+        if files_per_batch is not None:
+            options["maxFilesPerTrigger"] = str(files_per_batch)
+        entry = f"{name}.{format_}"
+        if not files.is_folder(self.spark, f"{self.root}/{entry}"):
+            # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+            entry = "{" + entry + "}"
+        return self.spark.readStream.load(f"{self.root}/{entry}", format_, SCHEMAS[name], **options)
+
+    def _find(self, name: str) -> str | None:
+        for format_ in FORMATS:
+            if files.exists(self.spark, f"{self.root}/{name}.{format_}"):
+                return format_
+        return None
+
+    def _require(self, name: str) -> str:
+        format_ = self._find(name)
+        if format_ is None:
+            raise FileNotFoundError(f"missing input: no table {name} in {self.root}")
+        return format_
 
 
 def existing_folder(spark: SparkSession, location: str, role: str) -> str:

@@ -1,12 +1,15 @@
 """The command line."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
 from fleetpulse.cli import main
 from fleetpulse.queries.context import AS_OF_SETTING
 from fleetpulse.queries.statements import statement
-from tests.support import rows_of, run_sql, settings
+from fleetpulse.sources.schemas import TENANT_SCHEMAS
+from tests.support import land, rows_of, run_sql, settings, warehouse_at
 
 
 def test_a_refreshed_report_can_be_queried_in_sql(spark, data_root, tmp_path, capsys):
@@ -35,6 +38,18 @@ def test_a_named_query_takes_the_as_of_instant(spark, data_root, tmp_path):
     assert found == rows_of(run_sql(sample, later))
 
 
+def test_stores_can_be_described_in_a_connector_file(spark, tmp_path):
+    land(tmp_path, "partners", [("a", None, 7, "Active"), ("unreachable", None, 8, "Paused")])
+    for table in TENANT_SCHEMAS:
+        (tmp_path / f"7-{table}").write_text('{"uuid": "r", "chw": "w"}')
+    connector = {"format": "json", "address": {"path": f"{tmp_path}/{{port}}-{{table}}"}}
+    (tmp_path / "connector").write_text(json.dumps(connector))
+    warehouse = warehouse_at(spark, tmp_path, tmp_path)
+    places = ["--source", str(tmp_path), "--warehouse", warehouse.root]
+    assert main(["consolidate", *places, "--connector", str(tmp_path / "connector")]) == 0
+    assert rows_of(warehouse.read("submissions")) == [("a", "r", "w")]
+
+
 def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
     assert main(["ingest", "--source", str(tmp_path), "--warehouse", str(tmp_path)]) == 1
     assert capsys.readouterr().err.startswith("fleetpulse: missing input")

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleetpulse.queries import streams as stream_queries
 from fleetpulse.queries.statements import statement
+from fleetpulse.sources.tables import Sources
 from fleetpulse.sources.warehouse import StoredTable
 from fleetpulse.streaming import streams
 from fleetpulse.streaming.runner import Pace
@@ -96,6 +97,17 @@ def test_a_single_file_can_be_streamed(spark, data_root):
     assert_same_rows(comparable(stored), expected_snapshots(sample))
 
 
+@pytest.mark.parametrize("format_", ["json", "orc"])
+def test_other_landing_formats_give_the_same_result(spark, fleets, tmp_path, format_):
+    for name in ("partners", "checkpoints", "progress"):
+        rows = Sources(spark, fleets["damaged"]).read(name)
+        writer = rows.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        writer.save(f"{tmp_path}/{name}.{format_}", format_)
+        assert rows_of(Sources(spark, tmp_path).read(name)) == rows_of(rows)
+    expected = run_sql(fleets["damaged"], statement("stream_checkpoints"))
+    assert rows_of(stream_queries.stream_checkpoints(spark, str(tmp_path))) == rows_of(expected)
+
+
 def test_a_running_stream_matches_whichever_side_arrives_first(spark, tmp_path):
     def info(uuid, day):
         return "p", {"type": "info", "doc_id": uuid, "latest_replication_date": day}
