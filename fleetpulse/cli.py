@@ -72,7 +72,8 @@ def _capture(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild the stored reports."""
-    refresh.refresh_reports(_warehouse(options), options.as_of, options.only or REPORTS)
+    warehouse, names = _warehouse(options), options.only or REPORTS
+    refresh.refresh_reports(warehouse, options.as_of, names, from_extracts=options.from_extracts)
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -186,7 +187,9 @@ def _parser() -> argparse.ArgumentParser:
     job(_cycle, "--as-of")
     job(_ingest)
     job(_capture)
-    job(_refresh, "--as-of").add_argument("--only", nargs="+", choices=REPORTS, metavar="REPORT")
+    rebuild = job(_refresh, "--as-of")
+    rebuild.add_argument("--only", nargs="+", choices=REPORTS, metavar="REPORT")
+    rebuild.add_argument("--from-extracts", action="store_true", help="read the typed extracts")
     job(_publish, "--as-of").add_argument("--text", help="new folder for the samples as text")
     job(_extract)
     stores = job(_consolidate).add_mutually_exclusive_group(required=True)

@@ -4,6 +4,8 @@ A scrape's users arrive in one response and its configuration in another, so bot
 one row. Matching them with array functions spares a shuffle of every user and role.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,8 +87,12 @@ def transition_flags(scrapes: DataFrame) -> DataFrame:
     return scrapes.select(*SCRAPE_KEY, F.inline(_transition_states()))
 
 
+@cache
 def analysis_document() -> Column:
-    """All figures of an assessed scrape as one flat JSON object."""
+    """All figures of an assessed scrape as one flat JSON object.
+
+    The expression is large, so it is built once and not again for each batch of a stream.
+    """
     figures = {
         **_user_figures(),
         **_feature_figures(),

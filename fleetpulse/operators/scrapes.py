@@ -1,6 +1,7 @@
 """Folding the responses of each scrape into one row, and deciding how the scrape went."""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +38,7 @@ def assemble_scrapes(responses: DataFrame, resources: Sequence[str] | None = Non
     if resources is not None:
         responses = responses.where(F.col("resource").isin(*resources))
     chosen = RESOURCES if resources is None else resources
-    kept = {}
-    for name in chosen:
-        own = F.col("resource") == name
-        kept[f"{name}_answer"] = F.when(own, F.struct("verdict", "http_status", "error"))
-        if name in _DIGESTS:
-            kept[name] = F.when(own & (F.col("verdict") == "ok"), _DIGESTS[name](F.col("doc")))
+    kept = {name: value for resource in chosen for name, value in _kept_of(resource).items()}
     scrapes = (
         parse_responses(responses)
         .withColumns(kept)
@@ -146,6 +142,17 @@ _DIGESTS: dict[str, Callable[[Column], Column]] = {
 }
 
 
+@cache
+def _kept_of(resource: str) -> dict[str, Column]:
+    """The columns that a response for `resource` contributes to its scrape."""
+    own = F.col("resource") == resource
+    kept = {f"{resource}_answer": F.when(own, F.struct("verdict", "http_status", "error"))}
+    if resource in _DIGESTS:
+        kept[resource] = F.when(own & (F.col("verdict") == "ok"), _DIGESTS[resource](F.col("doc")))
+    return kept
+
+
+@cache
 def _first_failure() -> Column:
     needed = access_rules()
 

@@ -1,6 +1,6 @@
 """Narrow typed tables that spare later queries the raw documents.
 
-The task and record operators accept these tables as they are stored.
+The task and record operators, and the refresh job, accept these tables as they are stored.
 """
 
 from pyspark.sql import DataFrame
@@ -29,5 +29,13 @@ def build_error_extract(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("error_extract").replace(faulty.hint("rebalance"))
 
 
+def stored_extracts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Both extracts as they were last built, by the kind of document that they hold."""
+    return {
+        TASKS.name: warehouse.read("task_extract"),
+        FAULTY_DOCS.name: warehouse.read("error_extract"),
+    }
+
+
 def _documents(warehouse: Warehouse, kind: DocumentKind) -> DataFrame:
     return extract(active_rows(warehouse.read(kind.table), warehouse.read("partners")), kind)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fleetpulse.operators.responses import SCRAPE_KEY
 from fleetpulse.operators.scrapes import assess_scrapes
 from fleetpulse.operators.snapshots import scrape_snapshots
-from fleetpulse.sources.registry import require_instances
+from fleetpulse.sources.registry import enabled_instances, require_instances
+from fleetpulse.sources.scratch import Scratch
 from fleetpulse.sources.warehouse import StoredTable, Warehouse
 
 
@@ -26,16 +27,27 @@ def append_snapshots(
 ) -> DataFrame:
     """Add the snapshots of those scrapes in `responses` that `table` lacks, and return them.
 
-    Every scrape yields its snapshots in one load, so a scrape is stored either fully or not at
-    all. Stored ones are dropped before their bodies are parsed.
+    All snapshots of a scrape go into one load, so a scrape is stored either fully or not at all.
     """
     stored = table.read()
     last_id, last_run = stored.agg(F.max("id"), F.max("run_id")).first()
-    if last_run is not None:
-        ingested = stored.where(F.col("run_id").isNotNull()).select(*SCRAPE_KEY)
-        responses = responses.join(ingested, list(SCRAPE_KEY), "left_anti")
     # Each task numbers its rows from a range of its own above the stored ids, so ids are unique
     # and rise from load to load without any sort across tasks.
-    new_id = F.lit(last_id or 0) + 1 + F.monotonically_increasing_id()
-    snapshots = scrape_snapshots(assess_scrapes(responses, urls))
-    return table.append(snapshots.withColumn("id", new_id), label)
+    new_id = F.lit(last_id or 0).cast("bigint") + 1 + F.monotonically_increasing_id()
+    with Scratch(table.spark) as scratch:
+        if last_run is not None:
+            responses = _not_yet_stored(responses, urls, stored, scratch)
+        snapshots = scrape_snapshots(assess_scrapes(responses, urls))
+        return table.append(snapshots.withColumn("id", new_id), label)
+
+
+def _not_yet_stored(
+    responses: DataFrame, urls: DataFrame, stored: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The responses of pending scrapes. Keys alone decide, so old bodies are not even read."""
+    key = list(SCRAPE_KEY)
+    landed = responses.join(enabled_instances(urls), "url_id", "left_semi").select(key).distinct()
+    ingested = stored.where(F.col("run_id").isNotNull()).select(key).distinct()
+    pending = scratch.store(landed.join(ingested, key, "left_anti"))
+    [first_run] = pending.agg(F.min("run_id")).first()
+    return responses.where(F.col("run_id") >= first_run).join(pending, key, "left_semi")

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.dates import utc
-from fleetpulse.plans.reports import REPORTS, Fleet, Report, doc_kinds
+from fleetpulse.plans.extracts import stored_extracts
+from fleetpulse.plans.reports import REPORTS, Fleet, Report
 from fleetpulse.session import run_concurrently
 from fleetpulse.sources.scratch import Scratch
 from fleetpulse.sources.tables import one_row
@@ -26,21 +27,25 @@ def refresh_reports(
     as_of: datetime,
     names: Iterable[str] = tuple(REPORTS),
     label: str | None = None,
+    from_extracts: bool = False,
 ) -> dict[str, DataFrame]:
     """Replace the named reports, by default all, and return those rebuilt as they are stored.
 
     A failing report keeps its earlier contents and does not stop independent ones. What was
     completed is logged, and then the failure is raised. A run that is repeated with the same
     `label` rebuilds only the reports that were not logged under it yet.
+
+    With `from_extracts`, the task and record reports read the stored extracts and not `docs`.
     """
     reports = [REPORTS[name] for name in dict.fromkeys(names)]
     log = warehouse.history("refresh_log")
     if log.has(label):
         logged = {row.view_name for row in log.read(label).select("view_name").collect()}
         reports = [report for report in reports if report.table not in logged]
+    fleet = Fleet(warehouse.read, as_of, stored_extracts(warehouse) if from_extracts else {})
     refresh = _Refresh(warehouse, reports)
     try:
-        refresh.run(Fleet(warehouse.read, as_of))
+        refresh.run(fleet)
     finally:
         if refresh.stored:
             log.append(refresh.log_rows(as_of), label)
@@ -74,7 +79,7 @@ class _Refresh:
         """Build the reports side by side. Those that read `docs` share one pass over it."""
         names = {report.name for report in self._reports}
         independent = [report for report in self._reports if names.isdisjoint(report.inputs)]
-        on_docs = [report for report in independent if doc_kinds([report])]
+        on_docs = [report for report in independent if fleet.doc_kinds([report])]
         if len(on_docs) > 1:
             others = [report for report in independent if report not in on_docs]
             jobs = [partial(self._build_from_docs, fleet, on_docs), *self._jobs(fleet, others)]
@@ -99,7 +104,7 @@ class _Refresh:
 
     def _build_from_docs(self, fleet: Fleet, reports: Sequence[Report]) -> None:
         with Scratch(self._warehouse.spark) as scratch:
-            parsed = fleet.with_docs_parsed_once(doc_kinds(reports), scratch)
+            parsed = fleet.with_docs_parsed_once(reports, scratch)
             run_concurrently(self._warehouse.spark, self._jobs(parsed, reports))
 
     def _build(self, fleet: Fleet, report: Report) -> None:

@@ -1,6 +1,6 @@
 """The catalogue of stored dashboard reports, and the inputs they are built from."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
@@ -137,14 +137,13 @@ class Fleet:
         """The same fleet, reading these results instead of computing them."""
         return replace(self, ready={**self.ready, **stored})
 
-    def with_docs_parsed_once(self, kinds: Sequence[DocumentKind], scratch: Scratch) -> "Fleet":
-        """Parse `docs`, by far the largest table, in one pass for all the given kinds."""
-        return self.using(documents.extract_together(self.get("docs"), kinds, scratch, self.since))
-
+    def doc_kinds(self, reports: Iterable[Report]) -> list[DocumentKind]:
+        """The kinds of document that would have to be parsed from `docs` for these reports."""
+        wanted = {name for report in reports for name in report.inputs} - set(self.ready)
+        kinds = documents.KINDS.values()
+        return [kind for kind in kinds if kind.name in wanted and kind.table == "docs"]
 
-def doc_kinds(reports: Sequence[Report]) -> list[DocumentKind]:
-    """The kinds of document in `docs` that the reports read directly."""
-    wanted = {name for report in reports for name in report.inputs}
-    return [
-        kind for name, kind in documents.KINDS.items() if name in wanted and kind.table == "docs"
-    ]
+    def with_docs_parsed_once(self, reports: Iterable[Report], scratch: Scratch) -> "Fleet":
+        """Parse `docs`, by far the largest table, in one pass for all of `reports`."""
+        kinds = self.doc_kinds(reports)
+        return self.using(documents.extract_together(self.get("docs"), kinds, scratch, self.since))

@@ -13,7 +13,7 @@ from fleetpulse.operators import (
     scorecard,
     workers,
 )
-from fleetpulse.plans.reports import REPORTS, doc_kinds
+from fleetpulse.plans.reports import REPORTS
 from fleetpulse.queries.context import as_of, fleet, inputs, stored_report
 from fleetpulse.sources.scratch import Scratch, materialize
 
@@ -139,6 +139,5 @@ def shared_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of task, record, sync, worker and device figures per active partner."""
     with Scratch(spark) as scratch:
-        kinds = doc_kinds(list(REPORTS.values()))
-        parsed = fleet(spark, data_dir).with_docs_parsed_once(kinds, scratch)
+        parsed = fleet(spark, data_dir).with_docs_parsed_once(REPORTS.values(), scratch)
         return materialize(scorecard.partner_scorecard(parsed.get, parsed.partners, parsed.as_of))

@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from fleetpulse.operators import records, tasks
+from fleetpulse.operators import tasks
 from fleetpulse.plans import audit, extracts, publish, refresh
 from fleetpulse.plans.cycle import run_cycle
 from fleetpulse.plans.reports import REPORTS
@@ -146,6 +146,11 @@ def test_reports_can_be_built_from_the_stored_extracts(spark, data_root, tmp_pat
     for file in (tmp_path / "warehouse/task_extract").glob("*/day=2024*/*.parquet"):
         titles = list(zip(pq.ParquetFile(file).read()["task"].to_pylist()))
         assert titles == ordered(titles)
-    by_code = records.invalid_doc_errors(warehouse.read("error_extract"), AS_OF)
-    expected = run_sql(sample, statement("invalid_doc_errors")).drop_columns("partner_short_name")
-    assert rows_of(by_code) == rows_of(expected)
+
+    without_docs = tmp_path / "without_docs"
+    land(without_docs, "partners", pq.read_table(sample / "partners.parquet"))
+    names = ["tasks_by_state", "tasks_by_user", "invalid_docs", "invalid_doc_errors"]
+    warehouse = warehouse_at(spark, without_docs, tmp_path)
+    rebuilt = refresh.refresh_reports(warehouse, AS_OF, names, from_extracts=True)
+    for name in names:
+        assert rows_of(rebuilt[name]) == rows_of(run_sql(sample, statement(name)))
