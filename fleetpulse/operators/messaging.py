@@ -45,22 +45,6 @@ def messaging_daily(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
     return firsts.select("url_id", "partner_name", "reported", *counters, "delta_of_doc")
 
 
-def gateway_counters(daily: DataFrame) -> DataFrame:
-    """`messaging_daily` in the shape of a gateway report: the counters, but no judgement.
-
-    This is what gets published for a fleet that supplies no gateway report of its own.
-    """
-    return daily.dropna(subset="partner_name").select(
-        "partner_name",
-        "reported",
-        "due",
-        "delivered",
-        "scheduled",
-        F.lit(None).cast("string").alias("gateway_state"),
-        F.lit(None).cast("string").alias("last_delivered"),
-    )
-
-
 def gateway_health(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
     """The state of each partner's SMS gateway on each day with readable counters.
 
@@ -73,7 +57,8 @@ def gateway_health(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
     - `stalled` when none were, although some are due,
     - `idle` when there was nothing to send.
 
-    `last_delivered` is the latest day so far on which the partner delivered a message.
+    `last_delivered` is the latest day so far on which the partner delivered a message. The result
+    can be published in the place of a gateway report from outside.
     """
     readings = (
         with_paths(dated(of_doctype(snapshots, "monitoring")), _MESSAGE_PATHS)

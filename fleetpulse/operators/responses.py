@@ -70,10 +70,10 @@ def validate_responses(responses: DataFrame, urls: DataFrame) -> DataFrame:
         F.when(resource == "datasources", variants.array_length(doc, "data.datasources")),
         F.when(resource.isin("users", "forms"), variants.array_length(doc, "rows")),
     )
-    judged = parse_responses(gate_by_access(responses, urls)).select(
+    verdicts = parse_responses(gate_by_access(responses, urls)).select(
         *SCRAPE_KEY,
         "resource",
         "verdict",
         F.when(F.col("verdict") == "ok", n_items).cast("bigint").alias("n_items"),
     )
-    return judged.distinct()
+    return verdicts.distinct()

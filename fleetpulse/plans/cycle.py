@@ -8,13 +8,15 @@ from fleetpulse.functions.dates import utc
 from fleetpulse.plans.audit import row_counts
 from fleetpulse.plans.capture import capture_sync_checkpoints
 from fleetpulse.plans.ingest import ingest_scrape_runs
-from fleetpulse.plans.publish import SAMPLES_TABLE, publish_gauges
+from fleetpulse.plans.publish import SAMPLES_TABLE, GatewayReport, publish_gauges, supplied_gateway
 from fleetpulse.plans.refresh import refresh_reports, stored_reports
 from fleetpulse.plans.views import live_views
 from fleetpulse.sources.warehouse import Warehouse
 
 
-def run_cycle(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+def run_cycle(
+    warehouse: Warehouse, as_of: datetime, gateway: GatewayReport = supplied_gateway
+) -> DataFrame:
     """Ingest, capture, refresh and publish in turn, and return the size of every output.
 
     A failure stops the later stages. All writes are labelled with `as_of`, so running the same
@@ -27,7 +29,7 @@ def run_cycle(warehouse: Warehouse, as_of: datetime) -> DataFrame:
         capture_sync_checkpoints(warehouse, label)
     refresh_reports(warehouse, as_of, label=label)
     if not warehouse.table(SAMPLES_TABLE).has(label):
-        publish_gauges(warehouse, as_of, label)
+        publish_gauges(warehouse, as_of, label, gateway)
     return row_counts(outputs(warehouse, as_of), "output_name")
 
 

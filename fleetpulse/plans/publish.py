@@ -1,15 +1,14 @@
 """The publish job: all metric exports, read from the stored reports, as one table of samples."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from fleetpulse.operators.exports import EXPORTS
-from fleetpulse.operators.messaging import gateway_counters
+from fleetpulse.operators.exports import EXPORTS, GATEWAY_HEALTH
 from fleetpulse.plans.refresh import stored_reports
 from fleetpulse.plans.reports import REPORTS
-from fleetpulse.sources.tables import Sources
 from fleetpulse.sources.warehouse import Warehouse
 
 SAMPLES_TABLE = "gauge_samples"
@@ -17,16 +16,26 @@ SAMPLES_TABLE = "gauge_samples"
 # The stored reports that publishing reads.
 EXPORTED_REPORTS = tuple(export.report for export in EXPORTS if export.report in REPORTS)
 
+# The SMS gateway report comes from outside. This fetches it at the time of publishing.
+GatewayReport = Callable[[Warehouse], DataFrame | None]
 
-def publish_gauges(warehouse: Warehouse, as_of: datetime, label: str | None = None) -> DataFrame:
-    """Replace the samples table and return its rows."""
+
+def supplied_gateway(warehouse: Warehouse) -> DataFrame | None:
+    """The source table `gateway`, if the fleet supplies one."""
+    return warehouse.sources.read("gateway") if warehouse.sources.has("gateway") else None
+
+
+def publish_gauges(
+    warehouse: Warehouse,
+    as_of: datetime,
+    label: str | None = None,
+    gateway: GatewayReport = supplied_gateway,
+) -> DataFrame:
+    """Replace the samples table and return its rows. No gateway report means no gateway gauge."""
     reports = stored_reports(warehouse, EXPORTED_REPORTS)
-    reports["gateway"] = gateway_report(warehouse.sources, reports["messaging_daily"])
+    if (gateway_report := gateway(warehouse)) is not None:
+        reports[GATEWAY_HEALTH.report] = gateway_report
     urls = warehouse.read("urls")
-    samples = [export.samples(reports[export.report], urls, as_of) for export in EXPORTS]
+    available = [export for export in EXPORTS if export.report in reports]
+    samples = [export.samples(reports[export.report], urls, as_of) for export in available]
     return warehouse.table(SAMPLES_TABLE).replace(reduce(DataFrame.union, samples), label)
-
-
-def gateway_report(sources: Sources, messaging_daily: DataFrame) -> DataFrame:
-    """The source table `gateway` if the fleet supplies one, or else the daily SMS counters."""
-    return sources.read("gateway") if sources.has("gateway") else gateway_counters(messaging_daily)

@@ -80,7 +80,8 @@ class _Refresh:
         names = {report.name for report in self._reports}
         independent = [report for report in self._reports if names.isdisjoint(report.inputs)]
         on_docs = [report for report in independent if fleet.doc_kinds([report])]
-        if len(on_docs) > 1:
+        separate_passes = sum(len(fleet.doc_kinds([report])) for report in on_docs)
+        if separate_passes > 1:
             others = [report for report in independent if report not in on_docs]
             jobs = [partial(self._build_from_docs, fleet, on_docs), *self._jobs(fleet, others)]
         else:

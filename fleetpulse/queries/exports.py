@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import exports
 from fleetpulse.operators.gauges import Export
-from fleetpulse.plans.publish import gateway_report
 from fleetpulse.queries.context import as_of, inputs
-from fleetpulse.sources.tables import Sources
 
 
 def export_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +33,8 @@ def export_initial_replications(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def export_gateway_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last 90 days of the SMS gateway report, per instance."""
-    daily, urls = inputs(spark, data_dir, "messaging_daily", "urls")
-    gateway = gateway_report(Sources(spark, data_dir), daily)
-    return exports.GATEWAY_HEALTH.table(gateway, urls, as_of(spark))
+    """The last 90 days of the supplied SMS gateway report, per instance."""
+    return _export(spark, data_dir, exports.GATEWAY_HEALTH)
 
 
 def export_low_disk(spark: SparkSession, data_dir: str) -> DataFrame:

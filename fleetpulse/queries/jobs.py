@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators.gauges import exposition_lines
 from fleetpulse.plans import audit, capture, cycle, extracts, ingest, publish, refresh
+from fleetpulse.plans.publish import GatewayReport, supplied_gateway
 from fleetpulse.plans.reports import REPORTS
 from fleetpulse.queries.context import as_of, new_warehouse
 
@@ -28,11 +29,13 @@ def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged.join(audit.row_counts(tables, "view_name"), "view_name")
 
 
-def export_gauge_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 26 gauges as labelled samples, published from freshly stored reports."""
+def export_gauge_samples(
+    spark: SparkSession, data_dir: str, gateway: GatewayReport = supplied_gateway
+) -> DataFrame:
+    """All gauges as labelled samples, published from freshly stored reports."""
     warehouse = new_warehouse(spark, data_dir)
     refresh.refresh_reports(warehouse, as_of(spark), ["last_sync", *publish.EXPORTED_REPORTS])
-    return publish.publish_gauges(warehouse, as_of(spark))
+    return publish.publish_gauges(warehouse, as_of(spark), gateway=gateway)
 
 
 def metric_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +43,11 @@ def metric_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposition_lines(export_gauge_samples(spark, data_dir))
 
 
-def monitoring_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitoring_cycle(
+    spark: SparkSession, data_dir: str, gateway: GatewayReport = supplied_gateway
+) -> DataFrame:
     """Run a whole cycle; returns the number of rows in each of its 25 outputs."""
-    return cycle.run_cycle(new_warehouse(spark, data_dir), as_of(spark))
+    return cycle.run_cycle(new_warehouse(spark, data_dir), as_of(spark), gateway)
 
 
 def build_task_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-SELECT partner_name, instance, daily.reported::VARCHAR AS reported, due, delivered, scheduled,
-       NULL::VARCHAR AS gateway_state, NULL::VARCHAR AS last_delivered
-FROM {{messaging_daily}} daily JOIN {{instances}} USING (partner_name)
-WHERE daily.reported >= DATE '2023-11-03'
+SELECT partner_name, instance, gateway.reported::VARCHAR AS reported, due, delivered, scheduled,
+       gateway_state, last_delivered
+FROM gateway JOIN {{instances}} USING (partner_name)
+WHERE gateway.reported >= DATE '2023-11-03'

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT run_id, url_id, p.error AS ping_error, m.http_status,
            coalesce(v.monitoring, 'no_answer') AS monitoring_verdict,
            coalesce(v.datasources, 'no_answer') AS datasources_verdict,
@@ -40,4 +40,4 @@ SELECT run_id, url_id,
            WHEN 'forms' THEN 'crash: form listing unusable'
            WHEN 'analysis' THEN 'crash: settings hold no configuration'
            ELSE 'ok' END AS status
-FROM judged
+FROM assessed

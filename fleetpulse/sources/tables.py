@@ -7,7 +7,7 @@ from fleetpulse.session import configure
 from fleetpulse.sources import files
 from fleetpulse.sources.schemas import SCHEMAS
 
-# In order of preference. JSON means one object per line, which is the easiest for a scraper to land.
+# In order of preference. JSON means one object per line, the easiest for a scraper to land.
 FORMATS = ("parquet", "orc", "json")
 
 

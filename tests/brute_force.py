@@ -80,19 +80,20 @@ def comparable(snapshots) -> list[tuple]:
     return [(*row[:4], normal(row[2], row[4])) for row in rows]
 
 
-def brute_force_samples(folder) -> list[tuple]:
+def brute_force_samples(folder, gateway_sql: str = statement("export_gateway_health")):
     def shown(value) -> str:
         if isinstance(value, datetime):
             return f"{value:%Y-%m-%d %H:%M:%S}"
         escapes = str.maketrans({"\\": "\\\\", '"': '\\"', "\n": "\\n"})
         return "" if value is None else str(value).translate(escapes)
 
-    names = [name for name in statements() if name.startswith("export_")]
-    assert len(names) == len(exports.EXPORTS)
+    stated = {name: sql for name, sql in statements().items() if name.startswith("export_")}
+    stated["export_gateway_health"] = gateway_sql
+    assert len(stated) == len(exports.EXPORTS)
     samples = []
-    for name in names:
+    for name, sql in stated.items():
         export = getattr(exports, name.removeprefix("export_").upper())
-        for row in run_sql(folder, statement(name)).to_pylist():
+        for row in run_sql(folder, sql).to_pylist():
             labels = ",".join(f'{key}="{shown(row[key])}"' for key in sorted(export.columns(LABEL)))
             for gauge in export.columns(GAUGE):
                 value = None if row[gauge] is None else float(row[gauge])

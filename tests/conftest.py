@@ -1,11 +1,13 @@
 import os
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetpulse.session import build_session
 from tests.damage import write_damaged_fleet
-from tests.support import settings
+from tests.support import TABLES, land, settings
 
 
 @pytest.fixture(scope="session")
@@ -38,10 +40,22 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def fleets(data_root, tmp_path_factory) -> dict[str, str]:
-    """Source folders by name: a sample fleet as it is, and a corrupted copy of it."""
-    damaged = tmp_path_factory.mktemp("damaged")
-    write_damaged_fleet(data_root / "sf0.01", damaged)
-    return {"sample": str(data_root / "sf0.01"), "damaged": str(damaged)}
+    """Source folders by name: two sample fleets, and a corrupted copy of the larger one."""
+    folders = {name: tmp_path_factory.mktemp(name) for name in ("tiny", "sample", "damaged")}
+    _copy_with_gateway(data_root / "sf0.001", folders["tiny"])
+    _copy_with_gateway(data_root / "sf0.01", folders["sample"])
+    write_damaged_fleet(folders["sample"], folders["damaged"])
+    return {name: str(folder) for name, folder in folders.items()}
+
+
+def _copy_with_gateway(source: Path, target: Path) -> None:
+    """The samples have no gateway report, so one is made up for the tests."""
+    for name in set(TABLES) - {"gateway"}:
+        pq.write_table(pq.read_table(source / f"{name}.parquet"), target / f"{name}.parquet")
+    partners = pq.read_table(source / "partners.parquet")["partner_name"].to_pylist()
+    days = [(date(2023, 11, 2), 1, "up"), (date(2023, 11, 3), None, "down"), (None, 2, None)]
+    rows = [(name, day, due, 7, 0, state, "today") for name in partners for day, due, state in days]
+    land(target, "gateway", rows)
 
 
 @pytest.fixture(params=["sample", "damaged"])

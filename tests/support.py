@@ -17,7 +17,7 @@ from fleetpulse.sources.warehouse import Warehouse
 
 AS_OF = datetime(2024, 1, 31, 12, tzinfo=timezone.utc)
 
-TABLES = [name for name in SCHEMAS if name != "gateway"]
+TABLES = list(SCHEMAS)
 
 _ARROW_TYPES = {
     "string": pa.string(),

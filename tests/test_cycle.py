@@ -1,11 +1,12 @@
 """Refreshing, publishing and the whole cycle, with stops and restarts."""
 
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from fleetpulse.operators import tasks
+from fleetpulse.operators import messaging, tasks
 from fleetpulse.plans import audit, extracts, publish, refresh
 from fleetpulse.plans.cycle import run_cycle
 from fleetpulse.plans.reports import REPORTS
@@ -69,8 +70,20 @@ def test_published_samples_match_brute_force(refreshed):
     assert_same_rows(found, brute_force_samples(refreshed.sources.root))
 
 
-def test_samples_can_be_published_straight_from_the_sources(spark, data_root):
-    sample = str(data_root / "sf0.001")
+def test_the_gateway_report_is_optional_and_can_come_from_the_counters(refreshed):
+    def from_counters(warehouse):
+        return messaging.gateway_health(warehouse.read("snapshots"), warehouse.read("urls"))
+
+    def gateway_labels(gateway):
+        samples = publish.publish_gauges(refreshed, AS_OF, gateway=gateway)
+        return rows_of(samples.where("metric = 'gateway_health_due'"), "labels")
+
+    assert gateway_labels(lambda _: None) == []
+    assert any('gateway_state="healthy"' in labels for (labels,) in gateway_labels(from_counters))
+
+
+def test_samples_can_be_published_straight_from_the_sources(spark, fleets):
+    sample = fleets["tiny"]
     assert_same_rows(rows_of(jobs.export_gauge_samples(spark, sample)), brute_force_samples(sample))
 
 
@@ -94,9 +107,9 @@ def test_a_refresh_replaces_only_the_chosen_reports(spark, fleets, tmp_path):
 
 
 def test_a_cycle_that_is_stopped_at_every_stage_still_stores_everything_once(
-    spark, data_root, tmp_path, monkeypatch
+    spark, fleets, tmp_path, monkeypatch
 ):
-    sample = data_root / "sf0.001"
+    sample = Path(fleets["tiny"])
     warehouse = warehouse_at(spark, sample, tmp_path)
     write = StoredTable._write
 

@@ -104,9 +104,9 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, fleets):
 def idle_fleet(data_root, tmp_path_factory):
     """Registered instances, and no row in any other table."""
     folder = tmp_path_factory.mktemp("idle")
+    urls = pq.read_table(data_root / "sf0.001" / "urls.parquet")
     for name in TABLES:
-        rows = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
-        land(folder, name, rows if name == "urls" else [])
+        land(folder, name, urls if name == "urls" else [])
     return str(folder)
 
 

@@ -78,8 +78,8 @@ def assessed(spark):
 
 def test_access_decides_which_responses_count(spark):
     rows = [row for url in range(1, 6) for row in scrape(answer("Users", {}), url=url)]
-    judged = validate_responses(frame(spark, "responses", rows), frame(spark, "urls", URLS))
-    assert rows_of(judged, "url_id", "resource", "n_items") == [
+    verdicts = validate_responses(frame(spark, "responses", rows), frame(spark, "urls", URLS))
+    assert rows_of(verdicts, "url_id", "resource", "n_items") == [
         *[(1, "datasources", 1), (1, "forms", 4), (1, "monitoring", None), (1, "ping", None)],
         *[(1, "settings", None), (1, "users", 6)],
         *[(2, "forms", 4), (2, "monitoring", None), (2, "ping", None), (2, "settings", None)],
