@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.algorithms.joins import lookup
 
-SKETCH_ACCURACY = 10_000
+# Every task sends a sketch of about this many values per group, so more is not always better.
+SKETCH_ACCURACY = 1000
 
 _INFINITY = float("inf")
 
@@ -21,7 +22,7 @@ def approximate_percentiles(
 ) -> DataFrame:
     """Per key, `n_values` and one column per entry of `percents`, in a single pass.
 
-    Each estimate is one of the group's values, with a rank error of 1 / SKETCH_ACCURACY.
+    Each estimate is one of the group's values, with a rank error of about 1 / SKETCH_ACCURACY.
     """
     fractions = [percent / 100 for percent in percents.values()]
     sketched = rows.groupBy(*keys).agg(
