@@ -14,12 +14,15 @@ def lookup(
     """Join `rows` to a table with one or a few rows per key. Null keys match each other.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, which a
-    side that was just grouped by the same keys does not. Joining on a struct of the keys gives
-    that small side a shuffle of its own.
+    side that was just grouped by the same keys does not. Leading the join with a hash of the keys
+    gives that side a shuffle of its own, and lets both be sorted by a number instead of by text.
+    The keys must have the same types on both sides.
     """
-    key = F.struct(*keys)
-    keyed = per_key.withColumn("_key", key).drop(*keys)
-    return rows.withColumn("_key", key).join(keyed, "_key", how).drop("_key")
+    renamed = {key: f"_looked_up_{key}" for key in keys}
+    same_hash = F.xxhash64(*renamed) == F.xxhash64(*renamed.values())
+    same_keys = [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in renamed.items()]
+    joined = rows.join(per_key.withColumnsRenamed(renamed), [same_hash, *same_keys], how)
+    return joined.drop(*renamed.values())
 
 
 def absent_rows(
