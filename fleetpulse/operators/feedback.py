@@ -42,8 +42,9 @@ def feedback_issue_groups(feedback: DataFrame) -> DataFrame:
     """Messages grouped by the fault they describe, and ranked by the users affected.
 
     A message's *wording* is the set of its words without case, filler words and particulars.
-    Equal wordings form one issue. So do wordings that differ by one added, dropped or replaced
-    word: each joins the most reported one near it. `example` is the issue's most common message.
+    Wordings are *near* if they differ by at most one added, dropped or replaced word. An issue is
+    all wordings that have the same most reported wording near them. Nearness is not followed any
+    further, so unrelated faults cannot chain together. `example` is the most common message.
     """
     with Scratch(feedback.sparkSession) as scratch:
         sightings = scratch.store(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetpulse.algorithms.joins import lookup
 from fleetpulse.algorithms.ordering import first_per
 from fleetpulse.functions.dates import look_back_start
 from fleetpulse.operators.availability import instance_status
@@ -74,7 +75,8 @@ def start_worker_syncs(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQu
     def merge(events: DataFrame) -> None:
         earlier = seen.read()
         new = seen.append(events)
-        touched = earlier.join(new, list(RECORD_KEY), "left_semi").unionByName(new)
+        records = new.select(*RECORD_KEY).distinct()
+        touched = lookup(earlier, records, RECORD_KEY, "left_semi").unionByName(new)
         latest = latest_syncs(
             touched.where(F.col("chw_id").isNotNull()).drop("synced_on"), touched.drop("chw_id")
         )
@@ -82,7 +84,7 @@ def start_worker_syncs(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQu
         syncs.replace(merged.agg(F.max("last_sync").alias("last_sync")))
 
     authors = authorships(_tenant_stream(warehouse, "submissions", pace))
-    replications = extract(_tenant_stream(warehouse, "docs", pace), REPLICATIONS)
+    replications = extract(_tenant_stream(warehouse, "docs", pace), REPLICATIONS).dropna()
     events = authors.unionByName(replications, allowMissingColumns=True)
     return start(events, warehouse, "worker_syncs", merge, pace)
 
