@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -159,3 +160,17 @@ def warehouse_at(spark, source, folder: Path) -> Warehouse:
     """A warehouse in `folder/warehouse`, which is created if need be."""
     (folder / "warehouse").mkdir(exist_ok=True)
     return Warehouse(spark, str(source), str(folder / "warehouse"))
+
+
+def side_by_side(request, query):
+    """For a module's fixture: per selected test, the future rows of `query(**its parameters)`.
+
+    Queries on small tables mostly wait, so running a few at once shortens the test run.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        test: pool.submit(lambda params: query(**params).toArrow(), test.callspec.params)
+        for test in tests
+    }
+    pool.shutdown(cancel_futures=True)

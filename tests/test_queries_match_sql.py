@@ -4,13 +4,19 @@ import pytest
 
 from fleetpulse.queries.catalog import QUERIES
 from fleetpulse.queries.statements import statement, statements
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, side_by_side
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, fleets):
+    yield from side_by_side(request, lambda fleet, name: QUERIES[name](spark, fleets[fleet]))
 
 
 @pytest.mark.parametrize("name", statements())
-def test_query_matches_its_sql(spark, fleet_dir, name):
-    expected = run_sql(fleet_dir, statement(name))
-    actual = QUERIES[name](spark, fleet_dir)
+@pytest.mark.parametrize("fleet", ["sample", "damaged"])
+def test_query_matches_its_sql(request, results, fleets, fleet, name):
+    expected = run_sql(fleets[fleet], statement(name))
+    actual = results[request.node].result()
     assert expected.num_rows > 0
-    assert actual.columns == expected.column_names
+    assert actual.column_names == expected.column_names
     assert_same_rows(rows_of(actual), rows_of(expected))

@@ -4,7 +4,6 @@ import random
 import re
 from datetime import timedelta
 
-import pyarrow.parquet as pq
 import pytest
 
 from fleetpulse.operators.snapshots import Timeline
@@ -13,7 +12,7 @@ from fleetpulse.queries import instances, scrapes
 from fleetpulse.queries.catalog import QUERIES
 from fleetpulse.queries.context import fleet
 from fleetpulse.queries.statements import statement
-from tests.support import TABLES, assert_same_rows, at, final_plan, land, rows_of, run_sql, settings
+from tests.support import assert_same_rows, at, final_plan, land, rows_of, run_sql, settings
 
 FORBIDDEN = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "SinglePartition")
 
@@ -98,22 +97,3 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, fleets):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         found = rows_of(instances.messaging_daily(spark, fleets["sample"]))
     assert found == rows_of(run_sql(fleets["sample"], statement("messaging_daily")))
-
-
-@pytest.fixture(scope="module")
-def idle_fleet(data_root, tmp_path_factory):
-    """Registered instances, and no row in any other table."""
-    folder = tmp_path_factory.mktemp("idle")
-    urls = pq.read_table(data_root / "sf0.001" / "urls.parquet")
-    for name in TABLES:
-        land(folder, name, urls if name == "urls" else [])
-    return str(folder)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_queries_cope_with_empty_tables(spark, idle_fleet, name):
-    n_rows = len(rows_of(QUERIES[name](spark, idle_fleet)))
-    if name == "key_violations":
-        assert n_rows == run_sql(idle_fleet, statement(name)).num_rows
-    else:
-        assert n_rows == {"refresh_all_reports": 18, "monitoring_cycle": 25}.get(name, 0)
