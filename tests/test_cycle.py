@@ -18,8 +18,10 @@ from tests.support import (
     AS_OF,
     TABLES,
     assert_same_rows,
+    at,
     final_plan,
     land,
+    millis,
     ordered,
     rows_of,
     run_sql,
@@ -167,3 +169,13 @@ def test_reports_can_be_built_from_the_stored_extracts(spark, data_root, tmp_pat
     rebuilt = refresh.refresh_reports(warehouse, AS_OF, names, from_extracts=True)
     for name in names:
         assert rows_of(rebuilt[name]) == rows_of(run_sql(sample, statement(name)))
+
+
+def test_tasks_from_any_year_survive_being_stored_by_day(spark, tmp_path):
+    days = ["0001-01-01", "1582-10-10", "1969-12-31", "9999-12-31"]
+    docs = [{"type": "task", "authoredOn": millis(f"{day}T23:59:59") + 999} for day in days]
+    land(tmp_path, "partners", [("p", None, 1, "Active")])
+    land(tmp_path, "docs", [("p", doc) for doc in [{"type": "task"}, *docs]])
+    stored = extracts.build_task_extract(warehouse_at(spark, tmp_path, tmp_path))
+    dated = [(at(day).date(), at(f"{day}T23:59:59")) for day in days]
+    assert rows_of(stored, "day", "authored_at") == [(None, None), *dated]

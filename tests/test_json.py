@@ -151,3 +151,16 @@ def test_removing_paths_leaves_all_else(spark):
     }
     found = on_variants(spark, lambda doc: F.to_json(variants.without(doc, ["a.b", "c"])), cases)
     assert found == cases
+
+
+def test_variants_keep_the_last_of_a_repeated_key(spark):
+    cases = {'{"a": {"b": 1, "b": 2}}': "2", '{"a": {"b": 1}, "a": 5}': None}
+    assert on_variants(spark, lambda doc: variants.text(doc, "a.b"), cases) == cases
+
+
+def test_very_long_strings_are_read_whole(spark):
+    length = 25_000_000
+    text = F.concat(F.lit('{"a": "'), F.repeat(F.lit("x"), F.col("n")), F.lit('"}'))
+    rows = spark.range(length, length + 1).select(F.col("id").cast("int").alias("n"))
+    found = with_paths(rows.select(text.alias("doc")), {"a": "a"})
+    assert rows_of(found.select(F.length("a"))) == [(length,)]
