@@ -44,7 +44,7 @@ def append_snapshots(
 def _not_yet_stored(
     responses: DataFrame, urls: DataFrame, stored: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """The responses of pending scrapes. Keys alone decide, so old bodies are not even read."""
+    """The responses of pending scrapes, found from keys alone. The scan skips earlier runs."""
     key = list(SCRAPE_KEY)
     landed = responses.join(enabled_instances(urls), "url_id", "left_semi").select(key).distinct()
     ingested = stored.where(F.col("run_id").isNotNull()).select(key).distinct()

@@ -63,6 +63,11 @@ def test_the_large_table_is_scanned_once(spark, fleets, query, table):
     assert not [node for node in FORBIDDEN if node in plan]
 
 
+def test_the_latest_purges_are_cut_down_before_the_shuffle(spark, fleets):
+    plan = final_plan(QUERIES["export_recent_purges"](spark, fleets["sample"]))
+    assert re.search(r"WindowGroupLimit .*, 5, Partial", plan)
+
+
 @pytest.fixture(scope="module")
 def bulk_loaded(tmp_path_factory):
     """A history in which most snapshots of one instance carry the very same time."""
