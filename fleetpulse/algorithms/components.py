@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.algorithms.joins import lookup
-from fleetpulse.sources.scratch import Scratch, materialize
+from fleetpulse.sources.scratch import Scratch
 
 
-def component_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+def component_roots(links: DataFrame, scope: Sequence[str], scratch: Scratch) -> DataFrame:
     """Map each linked `node` to its `root`, the least node of its component.
 
     `links` has the columns `scope`, `node` and `neighbour`, and nodes in different scopes are
-    different nodes. A scope is never null. The roots themselves get no row.
+    different nodes. A scope is never null. The roots themselves get no row. The result is
+    read from `scratch`.
     """
     downhill = links.where(F.col("node") != F.col("neighbour")).select(
         *scope,
@@ -28,18 +29,16 @@ def component_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
     star = [*scope, "parent"]
     finished = []
-    with Scratch(links.sparkSession) as scratch:
-        remaining = scratch.store(downhill)
-        while True:
-            forest = scratch.store(_small_star(_large_star(remaining, scope), scope))
-            unsettled = scratch.store(_unsettled_parents(forest, scope))
-            if unsettled.isEmpty():
-                break
-            # Most components are done after a pass or two, and take no part in the later ones.
-            finished.append(forest.join(unsettled, star, "left_anti"))
-            remaining = forest.join(unsettled, star, "left_semi")
-        stars = reduce(DataFrame.unionByName, finished, forest)
-        return materialize(stars.withColumnRenamed("parent", "root"))
+    remaining = scratch.store(downhill)
+    while True:
+        forest = scratch.store(_small_star(_large_star(remaining, scope), scope))
+        unsettled = scratch.store(_unsettled_parents(forest, scope))
+        if unsettled.isEmpty():
+            break
+        # Most components are done after a pass or two, and take no part in the later ones.
+        finished.append(forest.join(unsettled, star, "left_anti"))
+        remaining = forest.join(unsettled, star, "left_semi")
+    return reduce(DataFrame.unionByName, finished, forest).withColumnRenamed("parent", "root")
 
 
 def _least_parents(forest: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from fleetpulse.algorithms.ordering import last_per, nulls_greatest
 from fleetpulse.functions import scalars
 from fleetpulse.functions.dates import REPORT_DAYS, day_of
 from fleetpulse.sources.registry import active_partners
-from fleetpulse.sources.scratch import materialize
+from fleetpulse.sources.scratch import Scratch, materialize
 
 USER_KEY = ("partner_name", "user_name")
 DEVICE_KEY = ("partner_name", "device_id")
@@ -108,11 +108,16 @@ def shared_device_groups(devices: DataFrame) -> DataFrame:
     Each user is linked only to the least user of each of their phones, so a device id that was
     cloned onto n phones adds n links and not n squared.
     """
-    uses = materialize(devices.select(*USER_KEY, "device_id").dropna(subset="user_name").distinct())
+    uses = devices.select(*USER_KEY, "device_id").dropna(subset="user_name").distinct()
+    with Scratch(devices.sparkSession) as scratch:
+        return materialize(_user_groups(scratch.store(uses), scratch))
+
+
+def _user_groups(uses: DataFrame, scratch: Scratch) -> DataFrame:
     identified = uses.dropna(subset="device_id")
     anchors = identified.groupBy(*DEVICE_KEY).agg(F.min("user_name").alias("neighbour"))
     links = lookup(identified, anchors, DEVICE_KEY).withColumnRenamed("user_name", "node")
-    roots = component_roots(links, ["partner_name"]).withColumnRenamed("node", "user_name")
+    roots = component_roots(links, ["partner_name"], scratch).withColumnRenamed("node", "user_name")
 
     # Every phone is counted for its least user, which puts it into exactly one group.
     phones = anchors.select("partner_name", F.col("neighbour").alias("user_name"), "device_id")
