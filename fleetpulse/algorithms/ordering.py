@@ -5,8 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.arrays import count_below
+
 Order = Sequence[Column | str]
 
+SEGMENTS_PER_PARTITION = 4
+SAMPLED_ROWS_PER_SEGMENT = 16
+
 
 def nulls_greatest(*names: str) -> list[Column]:
     """An order by `names` in which null ranks above every value instead of below."""
@@ -32,6 +37,28 @@ def _pick(
     return picked.select(*keys, "_picked.*")
 
 
+def quantile_segment(rows: DataFrame, order: Order) -> Column:
+    """An expression that numbers consecutive runs of `order` with about equally many `rows` each.
+
+    `order` consists of numbers and texts, and tells the rows apart. The runs are cut at quantiles
+    of a sample, so they are even however the values are spread. The sample's size follows the
+    number of shuffle partitions, not the number of rows.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_sampled = partitions * SEGMENTS_PER_PARTITION * SAMPLED_ROWS_PER_SEGMENT
+    parts = [F.col(part) if isinstance(part, str) else part for part in order]
+    place = F.struct(*[part.alias(f"part_{index}") for index, part in enumerate(parts)])
+
+    n_rows = rows.agg(F.greatest(F.count("*"), F.lit(1))).scalar()
+    sample = rows.where(F.pmod(F.xxhash64(place), n_rows) < n_sampled)
+    ascending = F.sort_array(F.collect_set(place))
+    quantiles = F.filter(ascending, lambda _, index: (index + 1) % SAMPLED_ROWS_PER_SEGMENT == 0)
+    cuts = sample.agg(quantiles.alias("cuts"))
+    # As one text, the cuts become a single constant of the plan.
+    written = cuts.select(F.to_json("cuts")).first()[0]
+    return count_below(F.from_json(F.lit(written), cuts.schema["cuts"].dataType), place)
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
@@ -90,6 +117,30 @@ def with_least_later(
     )
 
 
+def with_total_before(
+    rows: DataFrame, keys: Sequence[str], order: Order, segments: Sequence[Column], value: str
+) -> DataFrame:
+    """Add `before`: the sum of `value` over the key's earlier rows, 0 for its first.
+
+    `segments` are as in `with_previous`, and neither they nor the keys may be null. Rows are summed
+    inside their finest segment, and one total per segment goes on to the next coarser level.
+    """
+    parts = [f"_segment_{level}" for level in range(len(segments))]
+    forwards = Window.partitionBy(*keys, *parts).orderBy(*order)
+    nearby = F.zeroifnull(F.sum(value).over(forwards.rowsBetween(Window.unboundedPreceding, -1)))
+    if not segments:
+        return rows.withColumn("before", nearby)
+
+    cut = rows.withColumns(dict(zip(parts, segments)))
+    totals = cut.groupBy(*keys, *parts).agg(F.sum(value).alias(value))
+    earlier = with_total_before(totals, keys, parts[-1:], list(map(F.col, parts[:-1])), value)
+    return (
+        cut.withColumn("_nearby", nearby)
+        .join(earlier.drop(value), [*keys, *parts])
+        .select(*rows.columns, (F.col("_nearby") + F.col("before")).alias("before"))
+    )
+
+
 def with_rank(rows: DataFrame, count: str, name: str) -> DataFrame:
     """Add a rank by the column `count`, greatest first; equal counts share a rank.
 
