@@ -45,9 +45,13 @@ def document_key() -> list[Column]:
     return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("version")]
 
 
-def packed() -> Column:
-    """All columns as the struct `row`, where their names cannot clash with an operator's own."""
-    return F.struct("*").alias("row")
+def packed(without: str | None = None) -> Column:
+    """All columns as the struct `row`, where their names cannot clash with an operator's own.
+
+    The column `without` keeps its place there but is emptied, for `unpacked` to fill again.
+    """
+    row = F.struct("*")
+    return (row.withField(without, F.lit("")) if without else row).alias("row")
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:

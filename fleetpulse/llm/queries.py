@@ -7,12 +7,31 @@ compared cheaply. The classifiers hold one fold of the labels out, against which
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import simhash, substrings, toxicity
+from fleetpulse.llm import (
+    mixing,
+    pieces,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    substrings,
+    toxicity,
+    urls,
+)
 from fleetpulse.llm.corpus import read_table, words
+from fleetpulse.sources.scratch import materialize
 
 # The number of folds that the documents are dealt into, and the one whose labels stay unseen.
+QUALITY_HOLDOUT = (5, 0)
 TOXICITY_HOLDOUT = (4, 2)
 
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that repeat an earlier document and a digest of those that stay."""
@@ -28,6 +47,46 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", written, "component_id")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is good, learnt from the good labels alone."""
+    featured = materialize(quality_classifier.with_features(_texts(spark, data_dir)).drop("text"))
+    labels = read_table(spark, data_dir, "labels")
+    trusted = labels.where((F.col("quality") == 1) & ~in_fold(*QUALITY_HOLDOUT))
+    model = quality_classifier.fit_quality(featured, featured.join(trusted, "doc_id", "left_semi"))
+    scored = quality_classifier.score_quality(featured, model)
+    return _predictions(scored, QUALITY_HOLDOUT, quality_classifier.THRESHOLD)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of tokens and digests of their ids and of the text they spell."""
+    vocabulary = pieces.Vocabulary()
+    coded = pieces.decode(pieces.encode(_texts(spark, data_dir), vocabulary), vocabulary)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text statistics and whether the quality rules keep it."""
+    return quality_rules.judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its source's target and the words that the mix takes from it."""
+    sized = mixing.with_size(read_table(spark, data_dir, "documents"))
+    allocated = mixing.allocate_copies(materialize(sized.select("doc_id", "source", "size")))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return allocated.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the parts of its URL, the rule that fits and whether it is allowed."""
+    return urls.judge_urls(read_table(spark, data_dir, "pages"), urls.rule_table(spark, URL_RULES))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how likely it is toxic and whether it is rejected."""
     documents = _texts(spark, data_dir)
