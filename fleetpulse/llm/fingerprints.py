@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.arrays import count_below
 from fleetpulse.functions.evaluation import evaluated_once, given
-from fleetpulse.llm.corpus import packed, words
+from fleetpulse.llm.corpus import words
 
 KMER_WORDS = 2
 TUPLE_KMERS = 2
@@ -38,11 +38,11 @@ def with_signature(
     It depends on the words alone, and replaces a column of that name. The last k-mers of a text
     are cut short, so one word is enough. Null texts and those without words share one signature.
     """
-    value = F.col("value")
-    rows = documents.select(packed(), evaluated_once(words(text)).alias("value"))
-    for step in (_kmers(value, kmer_words), _ring(value), _tuples(value, tuple_kmers, slots)):
-        rows = rows.select("row", evaluated_once(step).alias("value"))
-    return rows.select(F.col("row").withField(name, value).alias("row")).select("row.*")
+    so_far = F.col(name)
+    kmers, tuples = _kmers(so_far, kmer_words), _tuples(so_far, tuple_kmers, slots)
+    for step in (words(text), kmers, _ring(so_far), tuples):
+        documents = documents.withColumn(name, evaluated_once(step))
+    return documents
 
 
 def likeness(signature: Column | str, other: Column | str) -> Column:

@@ -39,10 +39,6 @@ def table_rows(folder: Path, name: str) -> list[dict]:
     return pq.read_table(folder / f"{name}.parquet").to_pylist()
 
 
-def executed_plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def _word(number: int) -> str:
     syllables = ["ka", "lo", "min", "ne", "pra", "ri", "su", "te", "vo", "zan"]
     return "".join(syllables[int(digit)] for digit in str(number))
