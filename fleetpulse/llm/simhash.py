@@ -23,7 +23,6 @@ from fleetpulse.algorithms.joins import lookup
 from fleetpulse.llm.batches import bounds_of, slices, utf8
 from fleetpulse.llm.corpus import DOCUMENT_KEY, document_key, keyed_rows, unpacked, workspace
 from fleetpulse.sources.scratch import Scratch, materialize
-from fleetpulse.sources.tables import one_row
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -115,10 +114,8 @@ def trie_links(
     """
     if subtree_leaves < 1:
         raise ValueError("a subtree holds at least one leaf")
-    root = F.lit(0).cast("long")
-    pairs = one_row(leaves.sparkSession).select(
-        root.alias("left"), root.alias("right"), F.lit(0).alias("errors")
-    )
+    # A node is the number that the bits on its path spell. The walk starts at the root, 0.
+    pairs = leaves.sparkSession.range(1, numPartitions=1).select("id", "id").toDF("left", "right")
     links = []
     for depth in range(LEVELS_PER_JOIN, BITS + 1, LEVELS_PER_JOIN):
         placed = leaves.withColumn("node", F.shiftrightunsigned("fingerprint", BITS - depth))
