@@ -5,59 +5,73 @@ the wrong shape costs only that field.
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from fleetpulse.functions.evaluation import evaluated_once, given
+from fleetpulse.functions.spelling import MARK, STRING, may_be_rewritten, shielded, unshielded
+
+# Variants are built by recursion, so unlike all other parsing they need a limit on depth.
+MAX_VARIANT_DEPTH = 2000
 
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "rejected",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
-_ENVELOPE_FIELDS = "closed boolean, rejected string"
-_SURROGATE_ESCAPES = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
+
+# No option lifts the parser's limit on the length of a key.
+_VALID_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_KEY = rf'"{_VALID_CHARACTER}{{25000,}}+"\s*+:'
+_NEXT_LONG_KEY = rf'\G((?:[^"]++|(?!{_LONG_KEY}){STRING})*+){_LONG_KEY}'
+_MAX_KEY_LENGTH = 50_000
 
 
 def parse_json(text: Column, schema: str) -> Column:
-    """Parse `text` as one JSON value of type `schema`.
+    """Parse `text` as one JSON value of type `schema`: a struct, a map of strings or a variant.
+
+    Structs and arrays nest around two kinds of leaves. A `string` leaf holds a JSON string's
+    content, or any other value as compact JSON with its numbers spelt as in `text`. A `variant`
+    leaf keeps the value's own type. Of a key that is repeated in an object the last counts.
 
-    The schema nests `struct` around two kinds of leaves. A `string` leaf holds a JSON string's
-    content, or any other value as compact JSON. A `variant` leaf keeps the value's own type,
-    which suits arrays and objects with keys that depend on the data.
+    A row is parsed once, unless that pass meets something odd or has rewritten a value.
     """
-    # from_json ignores whatever follows the first value. Inside an envelope, trailing text and
-    # cut-off text both keep the parser from reaching the closing flag cleanly.
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    typed = F.from_json(envelope, f"items array<{schema}>, {_ENVELOPE_FIELDS}", _PARSER_OPTIONS)
-    # Bad syntax and a misshapen field are flagged alike. This second parse tells them apart, and
-    # runs only for the few flagged rows.
-    well_formed = F.from_json(envelope, _ENVELOPE_FIELDS, _PARSER_OPTIONS)["rejected"].isNull()
+    type_ = _type_of(schema)
 
-    def unwrap(parsed: Column) -> Column:
-        whole = parsed["closed"] & (F.array_size(parsed["items"]) == 1)
-        return F.when(whole & (parsed["rejected"].isNull() | well_formed), parsed["items"][0])
+    def settle(first: Column) -> Column:
+        if type_ == VariantType():
+            return first
+        trusted = first.isNotNull() & ~_any_rewritten(first, type_).eqNullSafe(True)
+        return F.when(trusted, first).otherwise(given(_without_long_keys(text), reread))
 
-    return given(typed, unwrap)
+    def reread(short: Column) -> Column:
+        stepwise = given(shielded(F.ltrim(short, F.lit(" \t\r\n"))), _stepwise_reader(type_))
+        return F.when(_is_object(short), stepwise)
 
+    return given(_strictly(text, type_), settle)
 
-def text_members(text: Column) -> Column:
-    """A JSON object as a map from its keys to their values as text; null for anything else."""
 
-    def last_of_each_key(parsed: Column) -> Column:
-        keys, distinct = F.map_keys(parsed), F.array_distinct(F.map_keys(parsed))
+def is_json_object(text: Column) -> Column:
+    """Whether `text` as a whole is a valid JSON object, of whatever size and depth; never null."""
+    return _is_object(_without_long_keys(text))
 
-        def last_value(key: Column) -> Column:
-            from_end = F.array_position(F.reverse(keys), key).cast("int")
-            return F.element_at(F.map_values(parsed), -from_end)
 
-        rebuilt = F.map_from_arrays(distinct, F.transform(distinct, last_value))
-        return F.when(F.array_size(distinct) < F.array_size(keys), rebuilt).otherwise(parsed)
-
-    return given(parse_json(text, "map<string, string>"), last_of_each_key)
+def text_members(text: Column) -> Column:
+    """A JSON object as a map from its keys to their values as text; null for anything else."""
+    return given(parse_json(text, "map<string, string>"), _last_of_each_key)
 
 
 def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
@@ -73,25 +87,6 @@ def with_paths(rows: DataFrame, paths: Mapping[str, str], source: str = "doc") -
     return parsed.withColumns(fields).drop("_parsed")
 
 
-def with_emoji_restored(value: Column, text: Column) -> Column:
-    """A `string` leaf read from the JSON `text`, without the escapes that Spark added to it.
-
-    In an array or object shown as text, Spark writes each emoji as two `\\u` escapes. A string
-    that really contains such characters has them behind a doubled backslash in `text`.
-    """
-
-    def restore(so_far: Column, pair: Column) -> Column:
-        character = F.decode(F.unhex(F.replace(pair, F.lit("\\u"))), "UTF-16BE")
-        return F.replace(so_far, pair, character)
-
-    def restore_all(shown: Column) -> Column:
-        pairs = F.array_distinct(F.regexp_extract_all(shown, F.lit(_SURROGATE_ESCAPES), 0))
-        added = shown.contains("\\uD") & ~text.contains("\\\\uD")
-        return F.when(added, F.aggregate(pairs, shown, restore)).otherwise(shown)
-
-    return given(value, restore_all)
-
-
 def may_contain(text: Column, *markers: str) -> Column:
     """False only for JSON text that holds none of `markers` and so need not be parsed.
 
@@ -112,6 +107,99 @@ def may_reach(text: Column, key: str, bound: int) -> Column:
     return F.greatest(reached, may_contain(text))
 
 
+@cache
+def _type_of(schema: str) -> DataType:
+    return DataType.fromDDL(schema)
+
+
+def _strictly(text: Column, type_: DataType) -> Column:
+    """`text` parsed in one pass. Null if it is not valid as a whole, or if any part is misshapen.
+
+    from_json ignores whatever follows the first value. So the text is put into an array, before a
+    sentinel that it cannot guess, and must leave exactly these two elements there.
+    """
+    envelope = F.concat(F.lit(f'{{"{MARK}":['), text, F.lit(f',{{"{MARK}":""}}]}}'))
+    is_struct = isinstance(type_, StructType)
+    element = StructType(list(type_)).add(MARK, "string") if is_struct else type_
+    schema = StructType().add(MARK, ArrayType(element)).add("rejected", "string")
+
+    def unwrap(parsed: Column) -> Column:
+        value, sentinel = parsed[MARK][0], parsed[MARK][1]
+        if type_ == VariantType():
+            sentinel = F.try_variant_get(sentinel, "$", f"struct<{MARK}: string>")
+        clean = parsed["rejected"].isNull() & (F.array_size(parsed[MARK]) == 2)
+        whole = F.when(sentinel[MARK].isNotNull(), value.dropFields(MARK) if is_struct else value)
+        return F.when(clean, whole)
+
+    return given(_from_json(envelope, schema), unwrap)
+
+
+def _is_object(text: Column) -> Column:
+    return _strictly(text, StructType().add(f"{MARK}_absent", "string")).isNotNull()
+
+
+def _without_long_keys(text: Column) -> Column:
+    """`text` with a stand-in for each key that the parser could refuse. No schema names those."""
+    shortened = F.regexp_replace(text, _NEXT_LONG_KEY, '$1"(overlong key)":')
+    return F.when(F.octet_length(text) > _MAX_KEY_LENGTH, shortened).otherwise(text)
+
+
+def _from_json(text: Column, type_: DataType) -> Column:
+    limits = {"maxNestingDepth": str(MAX_VARIANT_DEPTH)} if '"variant"' in type_.json() else {}
+    return F.from_json(text, type_, _PARSER_OPTIONS | limits)
+
+
+def _any_rewritten(value: Column, type_: DataType) -> Column:
+    if isinstance(type_, StructType):
+        fields = [_any_rewritten(value[field.name], field.dataType) for field in type_]
+        return F.greatest(*fields, F.lit(False))
+    if isinstance(type_, ArrayType):
+        return F.exists(value, lambda element: _any_rewritten(element, type_.elementType))
+    if isinstance(type_, MapType):
+        return F.exists(F.map_values(value), may_be_rewritten)
+    return may_be_rewritten(value) if type_ == StringType() else F.lit(False)
+
+
+def _stepwise_reader(type_: DataType) -> Callable[[Column], Column]:
+    """Reads shielded JSON a level at a time, taking each member as text before looking into it."""
+
+    def read_struct(shown: Column) -> Column:
+        def member(members: Column, field: StructField) -> Column:
+            if field.dataType == VariantType():
+                return _from_json(unshielded(shown), StructType([field]))[field.name]
+            return _stepwise_reader(field.dataType)(members[field.name])
+
+        texts = StructType([StructField(field.name, StringType()) for field in type_])
+        rebuilt = given(
+            _from_json(shown, texts),
+            lambda members: F.struct(*[member(members, own).alias(own.name) for own in type_]),
+        )
+        return F.when(shown.startswith("{"), rebuilt)
+
+    def read_array(shown: Column) -> Column:
+        elements = _from_json(F.when(shown.startswith("["), shown), ArrayType(StringType()))
+        return F.transform(elements, _stepwise_reader(type_.elementType))
+
+    def read_map(shown: Column) -> Column:
+        members = given(_from_json(shown, type_), _last_of_each_key)
+        renamed = F.transform_keys(members, lambda key, _: unshielded(key))
+        return F.transform_values(renamed, lambda _, value: unshielded(value))
+
+    readers = {StructType: read_struct, ArrayType: read_array, MapType: read_map}
+    return readers.get(type(type_), unshielded)
+
+
+def _last_of_each_key(parsed: Column) -> Column:
+    keys, distinct = F.map_keys(parsed), F.array_distinct(F.map_keys(parsed))
+
+    def last_value(key: Column) -> Column:
+        from_end = F.array_position(F.reverse(keys), key).cast("int")
+        return F.element_at(F.map_values(parsed), -from_end)
+
+    rebuilt = F.map_from_arrays(distinct, F.transform(distinct, last_value))
+    return F.when(F.array_size(distinct) < F.array_size(keys), rebuilt).otherwise(parsed)
+
+
 def _quoted(key: str) -> str:
     return "`" + key.replace("`", "``") + "`"
 

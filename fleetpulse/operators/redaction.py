@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import variants
+from fleetpulse.functions.evaluation import given
+from fleetpulse.functions.json import parse_json
+from fleetpulse.functions.spelling import with_numbers_unshielded
 from fleetpulse.operators.responses import SCRAPE_KEY
 from fleetpulse.operators.scrapes import CONFIG_WRAPPERS
 
@@ -13,9 +16,11 @@ CODE_KEYS = ("purge.fn", "tasks.rules", "contact_summary")
 _CODE_PATHS = sorted(f"{wrapper}.{key}" for wrapper in CONFIG_WRAPPERS for key in CODE_KEYS)
 
 
-def redacted(settings_doc: Column) -> Column:
-    """A settings document without its code, as JSON text."""
-    return F.to_json(variants.without(settings_doc, _CODE_PATHS))
+def redacted_settings() -> Column:
+    """An assembled scrape's settings document without its code, with numbers as they were spelt."""
+    doc = F.coalesce(parse_json(F.col("settings_shielded"), "variant"), "settings_doc")
+    written = given(doc, lambda parsed: F.to_json(variants.without(parsed, _CODE_PATHS)))
+    return given(written, with_numbers_unshielded)
 
 
 def redact_settings(scrapes: DataFrame) -> DataFrame:
@@ -28,5 +33,5 @@ def redact_settings(scrapes: DataFrame) -> DataFrame:
         F.col("settings_resource").alias("resource"),
         F.concat_ws(",", *present).alias("removed"),
         keys_left.cast("bigint").alias("n_keys"),
-        redacted(doc).alias("doc"),
+        redacted_settings().alias("doc"),
     )

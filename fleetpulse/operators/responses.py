@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import variants
-from fleetpulse.functions.json import with_json
+from fleetpulse.functions.json import is_json_object, with_json
 from fleetpulse.sources.registry import enabled_instances
 
 # A scrape is one visit to one instance. It has at most one response per resource, plus copies.
@@ -41,7 +41,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Add `doc`, the JSON object that a response holds or else null, and a `verdict`.
 
     Only the public monitoring endpoint is held to its HTTP status. The authenticated ones explain
-    a refusal in a JSON body, which later steps interpret.
+    a refusal in a JSON body, which later steps interpret. A valid object that is too large or too
+    deep for a variant has the verdict `too_large`, and fails its scrape by that name.
     """
     answered = F.col("error").isNull()
     object_text = F.when(answered & F.col("body").rlike(r"^\s*\{"), F.col("body"))
@@ -51,13 +52,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     monitoring = resource == "monitoring"
     accepted = F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
     succeeded = variants.truthy(F.col("doc"), "meta.success")
+    unparsed = F.when(is_json_object(F.col("body")), "too_large").otherwise("bad_json")
     return parsed.withColumn(
         "verdict",
         F.when(~answered, "no_answer")
         .when(resource == "ping", "ok")
         .when(monitoring & ~accepted, "http_error")
         .when(monitoring & F.col("content_type").startswith("text/html"), "no_document")
-        .when(F.col("doc").isNull(), "bad_json")
+        .when(F.col("doc").isNull(), unparsed)
         .when((resource == "datasources") & ~succeeded, "unsuccessful")
         .otherwise("ok"),
     )

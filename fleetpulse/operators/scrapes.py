@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import scalars, variants
 from fleetpulse.functions.evaluation import evaluated_once
+from fleetpulse.functions.json import parse_json
+from fleetpulse.functions.spelling import with_numbers_shielded
 from fleetpulse.operators.responses import SCRAPE_KEY, access_rules, is_allowed, parse_responses
 from fleetpulse.sources.registry import enabled_instances
 
@@ -33,6 +35,7 @@ def assemble_scrapes(responses: DataFrame, resources: Sequence[str] | None = Non
     - `users`: the live users, each with `id` and `roles`
     - `forms`: the form counts and the sum of their revisions
     - `settings_doc`, `settings_resource`: the settings document and where it came from
+    - `settings_shielded`: its text with shielded numbers, if a variant would respell any
     - `config`: the configuration inside that document
     """
     if resources is not None:
@@ -54,8 +57,13 @@ def assemble_scrapes(responses: DataFrame, resources: Sequence[str] | None = Non
 def resolve_settings(scrapes: DataFrame) -> DataFrame:
     """Choose between `settings` and `design_doc`, where older instances keep their settings."""
     sources = [F.when(F.col(name).isNotNull(), name) for name in SETTINGS_RESOURCES]
+    chosen = F.coalesce(*SETTINGS_RESOURCES)
     resolved = scrapes.withColumns(
-        {"settings_doc": F.coalesce(*SETTINGS_RESOURCES), "settings_resource": F.coalesce(*sources)}
+        {
+            "settings_doc": chosen["doc"],
+            "settings_shielded": chosen["shielded"],
+            "settings_resource": F.coalesce(*sources),
+        }
     ).drop(*SETTINGS_RESOURCES)
     doc = F.col("settings_doc")
     wrapped = [
@@ -92,7 +100,13 @@ def scrape_status(assessed: DataFrame) -> DataFrame:
 
 def _datasources(doc: Column) -> Column:
     listed = variants.array_length(doc, "data.datasources").isNotNull()
-    return F.when(listed, F.to_json(variants.get(doc, "data.datasources")))
+    as_written = parse_json(F.col("body"), "struct<data: struct<datasources: string>>")
+    return F.when(listed, as_written["data"]["datasources"])
+
+
+def _settings(doc: Column) -> Column:
+    shielded = F.nullif(with_numbers_shielded(F.col("body")), F.col("body"))
+    return F.struct(doc.alias("doc"), shielded.alias("shielded"))
 
 
 def _live_users(doc: Column) -> Column:
@@ -137,8 +151,8 @@ _DIGESTS: dict[str, Callable[[Column], Column]] = {
     "datasources": _datasources,
     "users": _live_users,
     "forms": _form_totals,
-    "settings": lambda doc: F.when(~variants.truthy(doc, "error"), doc),
-    "design_doc": lambda doc: doc,
+    "settings": lambda doc: F.when(~variants.truthy(doc, "error"), _settings(doc)),
+    "design_doc": _settings,
 }
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.algorithms import ordering
 from fleetpulse.operators.configuration import analysis_document
-from fleetpulse.operators.redaction import redacted
+from fleetpulse.operators.redaction import redacted_settings
 from fleetpulse.operators.responses import SCRAPE_KEY
 
 TIME_ORDER = ("created", "id")
@@ -28,7 +28,7 @@ def scrape_snapshots(assessed: DataFrame) -> DataFrame:
         "error": F.when(~good, F.to_json(F.struct("failure.status"))),
         "monitoring": F.when(good, F.col("monitoring")),
         "dashboard_datasource": F.when(good, F.col("datasources")),
-        "settings": F.when(configured, redacted(F.col("settings_doc"))),
+        "settings": F.when(configured, redacted_settings()),
         "analysis": F.when(configured, analysis_document()),
     }
     columns = [doc.alias(doctype) for doctype, doc in documents.items()]

@@ -14,15 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import scalars, variants
+from fleetpulse.functions import scalars
 from fleetpulse.functions.dates import utc
-from fleetpulse.functions.json import (
-    may_contain,
-    may_reach,
-    parse_json,
-    with_emoji_restored,
-    with_json,
-)
+from fleetpulse.functions.json import may_contain, may_reach, parse_json, with_json
 from fleetpulse.sources.scratch import Scratch
 
 
@@ -80,24 +74,23 @@ TASKS = DocumentKind(
     dated_by="authoredOn",
 )
 
-
-def _error_codes(errors: Column) -> Column:
-    elements = variants.get(errors, schema="array<struct<code: variant>>")
-    return F.transform(elements, lambda error: variants.text(error["code"]))
-
-
 # Documents of any type that carry errors. `error_codes` has one entry, maybe null, per error.
 FAULTY_DOCS = DocumentKind(
     name="faulty_docs",
     table="docs",
     marker='"errors"',
-    schema={"_id": "string", "type": "string", "reported_date": "string", "errors": "variant"},
-    matches=lambda doc: variants.array_length(doc["errors"]) > 0,
+    schema={
+        "_id": "string",
+        "type": "string",
+        "reported_date": "string",
+        "errors": "array<struct<code: string>>",
+    },
+    matches=lambda doc: F.array_size(doc["errors"]) > 0,
     columns=lambda doc: [
         doc["_id"].alias("doc_id"),
         doc["type"].alias("doc_type"),
         F.to_date(scalars.epoch_instant(doc["reported_date"])).alias("day"),
-        _error_codes(doc["errors"]).alias("error_codes"),
+        doc["errors"]["code"].alias("error_codes"),
     ],
     dated_by="reported_date",
 )
@@ -133,8 +126,8 @@ PURGES = DocumentKind(
     columns=lambda doc: [
         scalars.iso_instant(doc["date"]).alias("completion_date"),
         scalars.number(doc["duration"]).alias("duration_ms"),
-        with_emoji_restored(doc["skipped_contacts"], F.col("doc")).alias("skipped_contacts"),
-        with_emoji_restored(doc["error"], F.col("doc")).alias("error"),
+        doc["skipped_contacts"].alias("skipped_contacts"),
+        doc["error"].alias("error"),
     ],
 )
 
@@ -148,7 +141,7 @@ def _feedback_columns(doc: Column) -> list[Column]:
         doc["meta"]["user"]["name"].alias("username"),
         scalars.written_date(doc["meta"]["time"]).alias("reported"),
         doc["meta"]["source"].alias("source"),
-        with_emoji_restored(message, F.col("doc")).alias("message"),
+        message.alias("message"),
     ]
 
 

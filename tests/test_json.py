@@ -72,36 +72,96 @@ def test_a_path_cannot_be_both_leaf_and_parent(spark):
         with_paths(frame(spark, "doc string", []), {"x": "a", "y": "a.b"})
 
 
-_KEYS = st.sampled_from(["a", "b", "items", "closed"])
+class _Written(str):
+    """A number or a whole value, kept as JSON text."""
+
+
+class _Pairs(list):
+    """An object with all its members, repeated keys included."""
+
+
+def _compact(value) -> str:
+    if isinstance(value, _Pairs):
+        return "{" + ",".join(f"{_compact(key)}:{_compact(item)}" for key, item in value) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    return value if isinstance(value, _Written) else json.dumps(value, ensure_ascii=False)
+
+
+def _objects(values):
+    return st.lists(st.tuples(st.sampled_from("aabb0"), values), max_size=4).map(_Pairs)
+
+
+_NUMBERS = ["0.0005", "1706700000.123", "12345678.5", "3600.0", "1e400", "-1.50E+3", "7" * 30]
+_STRINGS = ["😀", "C:\\uD83D\\uDE00", '{"b":1.5}', "1.0E7"]
 _VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.text('ab"\\é{}[], \n', max_size=5),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(_KEYS, inner, max_size=3),
+    st.none()
+    | st.booleans()
+    | st.integers()
+    | st.sampled_from([*map(_Written, _NUMBERS), *_STRINGS])
+    | st.text('ab"\\é{}[]:, \n1.', max_size=5),
+    lambda inner: st.lists(inner, max_size=3) | _objects(inner),
     max_leaves=8,
 )
+_HOSTILE_TAILS = ['],"x":[1', "]}", ',{"":""}]}', '],"rejected":null,"x":[{}', ",1"]
 
 
 @st.composite
 def _documents(draw):
-    text = json.dumps({"b": draw(_VALUES), "a": draw(st.dictionaries(_KEYS, _VALUES) | _VALUES)})
+    text = _compact(draw(_objects(_objects(_VALUES) | _VALUES)))
     cut = draw(st.integers(0, len(text)))
-    return draw(st.sampled_from([text, text, text[:cut], text + text[cut:]]))
+    tail = draw(st.sampled_from(_HOSTILE_TAILS))
+    spoilt = [text[:cut], text + text[cut:], text + tail]
+    return draw(st.sampled_from([text, text, f"\n {text} ", *spoilt]))
 
 
-@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(_documents(), min_size=25, max_size=40))
 def test_paths_agree_with_the_standard_parser(spark, texts):
     def expected(text):
         try:
-            value = json.loads(text)["a"]["b"]
-        except (ValueError, TypeError, KeyError):
+            value = json.loads(text, object_pairs_hook=_Pairs, parse_float=_Written)
+        except ValueError:
             return None
-        if value is None or isinstance(value, str):
-            return value
-        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        for key in "ab":
+            value = dict(value).get(key) if isinstance(value, _Pairs) else None
+        return value if value is None or isinstance(value, str) else _compact(value)
 
     assert read_path(spark, "a.b", texts) == [expected(text) for text in texts]
 
 
+@pytest.mark.parametrize("schema", ["struct<a: string>", "map<string, string>", "variant"])
+def test_no_tail_escapes_the_envelope(spark, schema):
+    cases = {'{"a":1}' + tail: bool(tail) for tail in ["", *_HOSTILE_TAILS]}
+    assert apply_to_texts(spark, lambda text: parse_json(text, schema).isNull(), cases) == cases
+
+
+def test_the_last_repeated_key_wins_whatever_its_shape(spark):
+    cases = {
+        '{"a": {"b": 1}, "a": "x"}': None,
+        '{"a": {"b": 1}, "a": "{\\"b\\": 2}"}': None,
+        '{"a": {"b": 1}, "a": [{"b": 2}]}': None,
+        '{"a": 7, "a": {"b": 2}}': "2",
+    }
+    assert dict(zip(cases, read_path(spark, "a.b", cases))) == cases
+
+
+def test_values_keep_their_spelling(spark):
+    values = [*_NUMBERS, '{"z":1706700000.123,"r":[0.0005]}', '["😀","C:\\\\uD83D\\\\uDE00"]']
+    texts = [f'{{"k\\\\": "2.50", "a": {value}}}' for value in values]
+    assert read_path(spark, "a", texts) == values
+    members = apply_to_texts(spark, text_members, texts)
+    assert [dict(members[text]) for text in texts] == [{"k\\": "2.50", "a": v} for v in values]
+
+
+def test_size_and_depth_never_make_a_document_invalid(spark):
+    extras = [f'"x": {"[" * depth}{"]" * depth}' for depth in (1100, 200_000)]
+    extras += [f'"x": {"9" * 1200}', f'"{"k" * 60_000}": 1', '"' + "\\n😀" * 30_000 + '" : 1']
+    texts = [f'{{{extra}, "a": {a}, "a": {{"b": 1}}}}' for extra in extras for a in ("{}", 3)]
+    assert read_path(spark, "a.b", texts) == ["1"] * len(texts)
+    assert read_path(spark, "a", [f'{{"{"k" * 60_000}\\q": 1, "a": 1}}']) == [None]
+
+
 def test_members_keep_the_last_of_a_repeated_key(spark):
     cases = {
         '{"a.b": 1, "c": "x", "a.b": 2, "d": null}': '{"a.b":"2","c":"x","d":null}',
