@@ -7,14 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The working arrays for this much text take a few hundred megabytes at most.
-SLICE_BYTES = 2 << 20
+# The working arrays for this much text take about a hundred megabytes at most.
+SLICE_BYTES = 1 << 20
 
-IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+SPACES = b" \t\n\x0b\x0c\r"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_INVERSE_GAMMA = np.uint64(pow(int(GOLDEN_GAMMA), -1, 2**64))
 
 
 class Words(NamedTuple):
@@ -63,12 +64,13 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
-def split_words(texts: pa.Array, is_separator: np.ndarray = IS_SPACE) -> Words:
-    """Split texts at the bytes marked in `is_separator`, of which the space must be one."""
+def split_words(texts: pa.Array, separators: bytes = SPACES) -> Words:
+    """Split texts at the bytes in `separators`, of which the space must be one."""
     # The spaces keep texts apart, and let eight bytes be read at any place in a word.
     padding, nothing = (pa.scalar(value, pa.large_binary()) for value in (b" " * 8, b""))
     data, bounds = flat_bytes(pc.binary_join_element_wise(utf8(texts), padding, nothing))
-    changes = np.flatnonzero(np.diff(is_separator.take(data), prepend=True))
+    marks = data.tobytes().translate(bytes(byte in separators for byte in range(256)))
+    changes = np.flatnonzero(np.diff(np.frombuffer(marks, bool), prepend=True))
     starts, ends = changes[::2], changes[1::2]
     return Words(data, starts, ends - starts, np.searchsorted(starts, bounds))
 
@@ -83,21 +85,33 @@ def mix(values: np.ndarray) -> np.ndarray:
 def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of all the bytes of each word."""
     eight_bytes_at = np.ndarray(len(words.data) - 7, "<u8", words.data, strides=(1,))
-    n_blocks = (words.lengths + 7) // 8
-    skipped = 8 * ranges(0, n_blocks)
-    left = (np.repeat(words.lengths, n_blocks) - skipped).astype(np.uint64)
-    blocks = eight_bytes_at[np.repeat(words.starts, n_blocks) + skipped]
-    blocks <<= 64 - 8 * np.minimum(left, 8)
-    return np.add.reduceat(mix(mix(blocks) + left * GOLDEN_GAMMA), bounds_of(n_blocks)[:-1])
-
-
-def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the `width` elements from each place on. Those past the end count as 0."""
-    combined = hashes.copy()
-    for ahead in range(1, width):
-        combined *= GOLDEN_GAMMA
-        combined[:-ahead] += hashes[ahead:]
-    return mix(combined)
+
+    def block_hashes(starts: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        n_left = n_left.view(np.uint64)
+        blocks = eight_bytes_at[starts] << (64 - 8 * np.minimum(n_left, 8))
+        return mix(blocks + n_left * GOLDEN_GAMMA)
+
+    hashes = block_hashes(words.starts, words.lengths)
+    longer = np.flatnonzero(words.lengths > 8)
+    n_more = (words.lengths[longer] - 1) // 8
+    owner, skipped = np.repeat(longer, n_more), 8 * ranges(1, n_more)
+    more = block_hashes(words.starts[owner] + skipped, words.lengths[owner] - skipped)
+    np.add.at(hashes, owner, more)
+    return hashes
+
+
+class RollingHash:
+    """Polynomial hashes of any runs of a sequence of hashes, each from two prefix sums."""
+
+    def __init__(self, hashes: np.ndarray):
+        powers = np.full(len(hashes), GOLDEN_GAMMA).cumprod()
+        self._sums = np.insert((hashes * powers).cumsum(), 0, 0)
+        self._inverse_powers = np.full(len(hashes), _INVERSE_GAMMA).cumprod()
+
+    def of(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """The hash of each run. It does not depend on where the run lies, nor on the sequence."""
+        sums = self._sums[starts + lengths] - self._sums[starts]
+        return mix(sums * self._inverse_powers[starts])
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -21,13 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.batches import (
+    RollingHash,
     bounds_of,
     flat_bytes,
     sigmoid,
     slices,
     split_words,
     utf8,
-    window_hashes,
     word_hashes,
 )
 
@@ -193,9 +193,10 @@ def _features(texts: pa.Array) -> np.ndarray:
     row, hashes = np.repeat(np.arange(len(texts)), n_words), word_hashes(words)
     words_left = words.bounds[row + 1] - np.arange(len(row))
     repeats = [row[(hashes == np.roll(hashes, -1)) & (words_left > 1)]]
+    windows = RollingHash(hashes)
     for width in _REPEAT_WIDTHS:
-        keys = row << 40 | (window_hashes(hashes, width) >> 24).view(np.int64)
-        keys = np.sort(keys[words_left >= width])
+        starts = np.flatnonzero(words_left >= width)
+        keys = np.sort(row[starts] << 40 | (windows.of(starts, width) >> 24).view(np.int64))
         repeats.append(keys[1:][keys[1:] == keys[:-1]] >> 40)
     shares += [np.bincount(rows, minlength=len(texts)) / np.maximum(n_words, 1) for rows in repeats]
 

@@ -30,14 +30,13 @@ from pyspark.sql import functions as F
 
 from fleetpulse.algorithms.joins import lookup
 from fleetpulse.llm.batches import (
+    RollingHash,
     bounds_of,
-    mix,
     ranges,
     slices,
     split_words,
     text_slices,
     utf8,
-    window_hashes,
     word_hashes,
 )
 from fleetpulse.llm.corpus import DOCUMENT_KEY, document_key, keyed_rows, unpacked, workspace
@@ -48,6 +47,9 @@ WINDOW_WORDS = 13
 # A node's anchor is the least of this many hashes, which makes a stretch 4.5 nodes long on average.
 ANCHOR_CHOICES = 8
 
+# Half a SHA-256 keeps a chance match among 10^13 paths below one in 10^12.
+DIGEST_BYTES = 16
+
 _KEY = "doc_id bigint, version bigint"
 
 
@@ -65,7 +67,7 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     with workspace(documents.sparkSession) as scratch:
         stretches = scratch.store(_shared_stretches(texts, window))
         walks = scratch.store(texts.join(stretches, DOCUMENT_KEY))
-        junctions = scratch.store(_junctions(walks, window))
+        junctions = scratch.store(_junctions(scratch.store(_visits(walks, window))))
         paths = scratch.store(
             walks.join(junctions, DOCUMENT_KEY, "left").mapInArrow(
                 partial(_path_rows, window=window), f"{_KEY}, start int, n_words int, digest binary"
@@ -103,13 +105,17 @@ def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     return _per_document(found, F.struct("start", "n_nodes", "forks"), "stretches")
 
 
-def _junctions(walks: DataFrame, window: int) -> DataFrame:
+def _visits(walks: DataFrame, window: int) -> DataFrame:
+    """Each node of the stretches that may fork, with the `edges` by which it is entered and left."""
+    schema = f"{_KEY}, place int, node bigint, edges bigint"
+    forking = walks.where(F.array_contains("stretches.forks", True))
+    return forking.mapInArrow(partial(_visit_rows, window=window), schema)
+
+
+def _junctions(visits: DataFrame) -> DataFrame:
     """Per document, the places of the nodes that are entered or left in more than one way."""
-    visits = walks.mapInArrow(
-        partial(_visit_rows, window=window), f"{_KEY}, place int, node bigint, edges bigint"
-    )
     branching = visits.groupBy("node").agg(_varies("edges").alias("branches")).where("branches")
-    return _per_document(lookup(visits, branching, ["node"]), F.col("place"), "junctions")
+    return _per_document(lookup(visits, branching, ["node"]), F.struct("place"), "junctions")
 
 
 def _later_occurrences(paths: DataFrame) -> DataFrame:
@@ -133,104 +139,97 @@ def _per_document(rows: DataFrame, value: Column, name: str) -> DataFrame:
 
 
 class _Walks:
-    """The nodes that a batch of documents visit, numbered through from the first to the last."""
+    """The words of a batch of documents as one sequence of tokens.
 
-    def __init__(self, batch: pa.RecordBatch, window: int):
+    A node is known by the index of its first token. A 0 before and after each text stands for the
+    edge that its walk lacks there.
+    """
+
+    def __init__(self, batch: pa.RecordBatch):
         words = split_words(batch["text"])
-        self._batch = batch
-        self.node_words = window - 1
-        n_nodes = np.maximum(np.diff(words.bounds) - self.node_words + 1, 0)
-        self.bounds = bounds_of(n_nodes)
-        self.row = np.repeat(np.arange(len(batch)), n_nodes)
-        self.place = ranges(0, n_nodes)
-        # A 0 before each text stands for the edge that its walk lacks at either end.
-        self._tokens = np.insert(word_hashes(words), words.bounds[:-1], 0)
-        self._first_token = words.bounds[self.row] + self.row + 1 + self.place
-
-    def nodes(self) -> np.ndarray:
-        """A hash of each node's words."""
-        return window_hashes(self._tokens, self.node_words)[self._first_token]
-
-    def edges(self) -> np.ndarray:
-        """A hash of the two edges by which each node is entered and left."""
-        return window_hashes(self._tokens, self.node_words + 2)[self._first_token - 1]
-
-    def anchors(self) -> np.ndarray:
-        """The least hash among the shorter windows inside each node."""
-        choices = min(ANCHOR_CHOICES, self.node_words)
-        candidates = window_hashes(self._tokens, self.node_words - choices + 1)
+        self.n_words = np.diff(words.bounds)
+        self.firsts = words.bounds[:-1] + np.arange(1, len(batch) + 1)
+        self.n_tokens = len(words.starts) + len(words.bounds)
+        self.runs = RollingHash(np.insert(word_hashes(words), words.bounds, 0))
+
+    def anchors(self, node_words: int) -> np.ndarray:
+        """By index, the least hash among the shorter windows inside the node that starts there."""
+        choices = min(ANCHOR_CHOICES, node_words)
+        width = node_words - choices + 1
+        candidates = self.runs.of(np.arange(self.n_tokens - width), width)
         least = candidates.copy()
         for ahead in range(1, choices):
             np.minimum(least[:-ahead], candidates[ahead:], out=least[:-ahead])
-        return least[self._first_token]
-
-    def coordinates(self, visits: np.ndarray, name: str) -> dict[str, pa.Array]:
-        """The document key of each of `visits`, and its place there under `name`."""
-        keys = {key: self._batch[key].take(self.row[visits]) for key in DOCUMENT_KEY}
-        return {**keys, name: pa.array(self.place[visits], pa.int32())}
+        return least
 
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        walks = _Walks(batch, window)
-        anchors = walks.anchors()
-        firsts = np.flatnonzero((anchors != np.roll(anchors, 1)) | (walks.place == 0))
-        n_nodes = np.diff(firsts, append=len(anchors))
-        steps = mix(walks.edges() + ranges(0, n_nodes).astype(np.uint64))
-        yield pa.record_batch(
-            {
-                **walks.coordinates(firsts, "start"),
-                "n_nodes": n_nodes.astype(np.int32),
-                "anchor": anchors[firsts].view(np.int64),
-                "reading": np.add.reduceat(steps, firsts).view(np.int64),
-            }
+        walks = _Walks(batch)
+        nodes_per_text = np.maximum(walks.n_words - window + 2, 0)
+        nodes = ranges(walks.firsts, nodes_per_text)
+        anchors = walks.anchors(window - 1)[nodes]
+        opens = np.flatnonzero((anchors != np.roll(anchors, 1)) | (nodes != np.roll(nodes, 1) + 1))
+        first, n_nodes = nodes[opens], np.diff(opens, append=len(nodes))
+        row = np.searchsorted(walks.firsts, first, "right") - 1
+        yield _keyed_batch(
+            batch,
+            row,
+            start=(first - walks.firsts[row]).astype(np.int32),
+            n_nodes=n_nodes.astype(np.int32),
+            anchor=anchors[opens].view(np.int64),
+            reading=walks.runs.of(first - 1, n_nodes + window).view(np.int64),
         )
 
 
 def _visit_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        walks = _Walks(batch, window)
+        walks = _Walks(batch)
         row, start, n_nodes, forks = _unnest(batch["stretches"])
-        visits = ranges((walks.bounds[row] + start)[forks], n_nodes[forks])
-        yield pa.record_batch(
-            {
-                **walks.coordinates(visits, "place"),
-                "node": walks.nodes()[visits].view(np.int64),
-                "edges": walks.edges()[visits].view(np.int64),
-            }
+        row, place = np.repeat(row[forks], n_nodes[forks]), ranges(start[forks], n_nodes[forks])
+        nodes = walks.firsts[row] + place
+        yield _keyed_batch(
+            batch,
+            row,
+            place=place.astype(np.int32),
+            node=walks.runs.of(nodes, window - 1).view(np.int64),
+            edges=walks.runs.of(nodes - 1, window + 1).view(np.int64),
         )
 
 
 def _path_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Cut each walk at its junctions, and keep the paths that lie wholly in shared stretches."""
     for batch in text_slices(batches):
-        rows, starts, lengths, digests = [], [], [], []
-        owner, first_node, n_nodes, _ = _unnest(batch["stretches"])
-        bounds = np.searchsorted(owner, np.arange(len(batch) + 1))
-        junctions = batch["junctions"].to_pylist()
-        for row, text in enumerate(utf8(batch["text"]).to_pylist()):
-            words = text.split()
-            own = slice(bounds[row], bounds[row + 1])
-            unshared = np.ones(len(words) - window + 2, bool)
-            unshared[ranges(first_node[own], n_nodes[own])] = False
-            cuts = sorted({0, len(unshared) - 1, *(junctions[row] or ())})
-            for first, last in zip(cuts, cuts[1:]):
-                if not unshared[first : last + 1].any():
-                    path = words[first : last + window - 1]
-                    rows.append(row)
-                    starts.append(first)
-                    lengths.append(len(path))
-                    digests.append(sha256(b" ".join(path)).digest())
-        yield pa.record_batch(
-            {
-                **{key: batch[key].take(pa.array(rows, pa.int64())) for key in DOCUMENT_KEY},
-                "start": pa.array(starts, pa.int32()),
-                "n_words": pa.array(lengths, pa.int32()),
-                "digest": pa.array(digests, pa.binary()),
-            }
+        texts = [text.split() for text in utf8(batch["text"]).to_pylist()]
+        bounds = bounds_of(np.array([len(words) - window + 2 for words in texts]))
+        row, start, n_nodes, _ = _unnest(batch["stretches"])
+        shared = np.zeros(bounds[-1], bool)
+        shared[ranges(bounds[row] + start, n_nodes)] = True
+
+        row, place = _unnest(batch["junctions"])
+        cuts = np.unique(np.concatenate([bounds[:-1], bounds[row] + place, bounds[1:] - 1]))
+        first, last, n_shared = cuts[:-1], cuts[1:], bounds_of(shared)
+        row = np.searchsorted(bounds, first, "right") - 1
+        kept = (last < bounds[row + 1]) & (n_shared[last + 1] - n_shared[first] > last - first)
+        row, first, last = row[kept], first[kept], last[kept]
+        start, n_words = first - bounds[row], last - first + window - 1
+
+        coordinates = zip(row.tolist(), start.tolist(), (start + n_words).tolist())
+        digests = [sha256(b" ".join(texts[own][a:b])).digest() for own, a, b in coordinates]
+        yield _keyed_batch(
+            batch,
+            row,
+            start=start.astype(np.int32),
+            n_words=n_words.astype(np.int32),
+            digest=pc.binary_slice(pa.array(digests, pa.binary()), 0, DIGEST_BYTES),
         )
 
 
+def _keyed_batch(source: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:
+    """The document keys of these `rows` of `source`, followed by `columns`."""
+    return pa.record_batch({key: source[key].take(rows) for key in DOCUMENT_KEY} | columns)
+
+
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
     parts = [_cut_slice(texts[rows], spans[rows]) for rows in slices(pc.binary_length(texts))]
     return pa.concat_arrays(parts)

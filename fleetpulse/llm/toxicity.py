@@ -40,7 +40,7 @@ STEM_BYTES = 4
 # mistaken for the few telling words.
 FAMILY_BITS = 24
 
-_IS_SEPARATOR = np.array([code < 128 and not chr(code).isalnum() for code in range(256)])
+_ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pN\pM]"
 _BIAS = -1
 
@@ -123,7 +123,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row and the feature of every occurrence of a feature, and each text's number of words."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
-    words = split_words(plain, _IS_SEPARATOR)
+    words = split_words(plain, _ASCII_SEPARATORS)
     n_words = np.diff(words.bounds)
     row = np.repeat(np.arange(len(texts)), n_words)
     hashes = word_hashes(words)
