@@ -1,8 +1,32 @@
-"""Searching sorted arrays."""
+"""Searching and grouping inside sorted arrays."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.evaluation import given
+
+
+def sorted_groups(elements: Column, key: Callable[[Column], Column]) -> Column:
+    """An array's elements as arrays of those with an equal `key`, which must lead their order."""
+
+    def cut(ascending: Column) -> Column:
+        def opens(element: Column, index: Column) -> Column:
+            continues = (index > 0) & key(element).eqNullSafe(key(F.get(ascending, index - 1)))
+            return F.when(~continues, index)
+
+        def groups(starts: Column) -> Column:
+            def group(start: Column, number: Column) -> Column:
+                end = F.coalesce(F.get(starts, number + 1), F.size(ascending))
+                return F.transform(F.sequence(start, end - 1), lambda index: ascending[index])
+
+            return F.transform(starts, group)
+
+        return given(F.array_compact(F.transform(ascending, opens)), groups)
+
+    return given(F.sort_array(elements), cut)
+
 
 def count_below(ascending: Column, value: Column) -> Column:
     """How many elements of a sorted array are less than `value`, by binary search.

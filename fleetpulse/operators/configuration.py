@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import scalars, variants
+from fleetpulse.functions.arrays import sorted_groups
 from fleetpulse.functions.evaluation import given
 from fleetpulse.operators.responses import SCRAPE_KEY
 
@@ -201,27 +202,47 @@ def _size_figures() -> dict[str, Column]:
 def _permission_counts() -> Column:
     """An array of `(permission, n_users)`, from `{name: roles}` or the older `[{name, roles}]`."""
 
-    def named(name: Column, roles: Column) -> Column:
-        return F.struct(name.alias("name"), variants.strings(roles).alias("roles"))
+    def grant(name: Column, place: Column, roles: Column) -> Column:
+        granted = variants.strings(roles)
+        return F.struct(name.alias("name"), place.alias("place"), granted.alias("roles"))
 
     config = F.col("config")
     by_key = F.map_entries(variants.members(config, "permissions"))
     by_name = variants.get(config, "permissions", "array<struct<name: variant, roles: variant>>")
     grants = F.coalesce(
-        F.transform(by_key, lambda entry: named(entry["key"], entry["value"])),
-        F.transform(by_name, lambda entry: named(variants.text(entry["name"]), entry["roles"])),
+        F.transform(by_key, lambda row, at: grant(row["key"], at, row["value"])),
+        F.transform(by_name, lambda row, at: grant(variants.text(row["name"]), at, row["roles"])),
         F.array(),
     )
 
-    def count_all(listed: Column) -> Column:
-        def count_one(name: Column) -> Column:
-            last = F.element_at(F.filter(listed, lambda grant: grant["name"] == name), -1)
-            n_users = _size(F.array_remove(_holder_ids(last["roles"]), ""))
-            return F.struct(name.alias("permission"), n_users.alias("n_users"))
+    def count_all(role_sets: Column) -> Column:
+        def count_one(same_name: Column) -> Column:
+            last = F.element_at(same_name, -1)
+            holding = F.filter(role_sets, lambda own: F.arrays_overlap(own["roles"], last["roles"]))
+            n_users = F.aggregate(holding["n_users"], F.lit(0).cast("bigint"), lambda a, b: a + b)
+            return F.struct(last["name"].alias("permission"), n_users.alias("n_users"))
 
-        return F.transform(F.array_compact(F.array_distinct(listed["name"])), count_one)
+        with_name = F.filter(grants, lambda row: row["name"].isNotNull())
+        return F.transform(sorted_groups(with_name, lambda row: row["name"]), count_one)
 
-    return given(grants, count_all)
+    return given(_role_sets(), count_all)
+
+
+def _role_sets() -> Column:
+    """An array of `(roles, n_users)`. However many users there are, they have few sets of roles.
+
+    A user is a non-empty id, with the roles of all live accounts that have it.
+    """
+
+    def merged_roles(accounts: Column) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(accounts["roles"])))
+
+    def counted(alike: Column) -> Column:
+        return F.struct(alike[0].alias("roles"), _size(alike).alias("n_users"))
+
+    identified = F.filter(_users(), lambda user: user["id"] != "")
+    per_user = F.transform(sorted_groups(identified, lambda user: user["id"]), merged_roles)
+    return F.transform(sorted_groups(per_user, lambda roles: roles), counted)
 
 
 def _transition_states() -> Column:
