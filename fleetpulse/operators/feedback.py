@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.algorithms.components import component_roots
 from fleetpulse.algorithms.joins import lookup
 from fleetpulse.algorithms.ordering import with_rank
 from fleetpulse.functions.evaluation import evaluated_once
@@ -18,10 +19,14 @@ _JSON_KEY = r'"(\w++)":'
 _WORD = r"[\p{L}\p{M}]+"
 
 # Words whose presence or absence does not change which fault a message describes.
-FILLER_WORDS = ("a", "an", "are", "be", "been", "is", "the", "was", "were")
+FILLER_WORDS = ("a", "an", "are", "be", "been", "had", "has", "have", "is", "the", "was", "were")
 
-# Messages that differ by a word describe one fault only if they still share this many words.
-MIN_SHARED_WORDS = 4
+# Words whose presence always does. `t` is what remains of "can't" and "didn't".
+NEGATIONS = ("cannot", "never", "no", "not", "t", "unable", "without")
+
+# A rewording adds one phrase of up to this many words, and the rest has this share of its weight.
+PHRASE_WORDS = 3
+MIN_SHARED_WEIGHT = 0.5
 
 
 def feedback_docs(feedback: DataFrame) -> DataFrame:
@@ -41,63 +46,90 @@ def frequent_feedback_messages(feedback: DataFrame, percent: float = FREQUENT_PE
 def feedback_issue_groups(feedback: DataFrame) -> DataFrame:
     """Messages grouped by the fault they describe, and ranked by the users affected.
 
-    A message's *wording* is the set of its words without case, filler words and particulars.
-    Wordings are *near* if they differ by at most one added, dropped or replaced word. An issue is
-    all wordings that have the same most reported wording near them. Nearness is not followed any
-    further, so unrelated faults cannot chain together. `example` is the most common message.
+    See `with_issue_ids` for what counts as one fault. `example` is its most common message.
     """
     with Scratch(feedback.sparkSession) as scratch:
-        sightings = scratch.store(
-            feedback.groupBy("message", "partner_name", "username")
-            .agg(
-                F.count("*").alias("n_reports"),
-                F.min("reported").alias("first_seen"),
-                F.max("reported").alias("last_seen"),
-            )
-            .withColumn("wording", _wording(F.col("message")))
-        ).dropna(subset="message")
-        wordings = sightings.groupBy("wording").agg(F.sum("n_reports").alias("n_reports"))
-        assigned = lookup(sightings, scratch.store(_issue_ids(wordings)), ["wording"])
-        issues = materialize(_summaries(assigned))
+        sightings = feedback.groupBy("message", "partner_name", "username").agg(
+            F.count("*").alias("n_reports"),
+            F.min("reported").alias("first_seen"),
+            F.max("reported").alias("last_seen"),
+        )
+        issues = materialize(_summaries(with_issue_ids(sightings, scratch)))
     return with_rank(issues, "n_users", "rank").select("rank", *issues.columns)
 
 
+def with_issue_ids(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows that have a `message`, with the `issue_id` of its fault. Read from `scratch`.
+
+    A message's *wording* is the set of its words without case, filler words and particulars.
+    One wording *rewords* another if it only adds a phrase, such as "again", that weighs no more
+    than the rest; rarer words weigh more. Replacing a word, as "open" by "submit", makes another
+    fault. An issue is a wording with all its rewordings and theirs. Each follows only its closest
+    original, so different faults cannot chain together.
+    """
+    worded = rows.withColumn("wording", _wording(F.col("message")))
+    worded = worded.withColumn("wording_id", _wording_id(F.col("wording")))
+    worded = scratch.store(worded).dropna(subset="message")
+    orders = worded.select("wording_id", "wording", F.xxhash64("wording").alias("order_id"))
+    roots = component_roots(_originals(scratch.store(orders.distinct())), [], scratch)
+    rooted = worded.join(roots, F.col("wording_id") == F.col("node"), "left")
+    return rooted.select(*rows.columns, F.hex(F.coalesce("root", "wording_id")).alias("issue_id"))
+
+
 def _wording(message: Column) -> Column:
-    """The sorted distinct words that carry meaning; the message itself if it has none."""
+    """The distinct words that carry meaning, in order; the message itself if it has none."""
     plain = F.regexp_replace(F.lower(message), _JSON_KEY, " $1 ")
     tokens = F.split(F.regexp_replace(plain, _QUOTED, " "), r"\s+")
     general = F.array_join(F.filter(tokens, lambda token: ~token.rlike(_PARTICULAR)), " ")
     words = F.regexp_extract_all(general, F.lit(_WORD), 0)
-    meaningful = F.array_sort(F.array_except(words, F.lit(list(FILLER_WORDS))))
+    meaningful = F.array_except(words, F.lit(list(FILLER_WORDS)))
     return F.when(F.array_size(meaningful) > 0, meaningful).otherwise(F.array(F.trim(message)))
 
 
-def _issue_ids(wordings: DataFrame) -> DataFrame:
-    """Each wording's `issue_id`, found by grouping and without comparing pairs.
+def _wording_id(wording: Column) -> Column:
+    """The XOR of the words' hashes. It ignores their order, and words can be taken out of it."""
+    none = F.lit(0).cast("bigint")
+    return F.aggregate(wording, none, lambda so_far, word: so_far.bitwiseXOR(F.xxhash64(word)))
 
-    A set's fingerprint is the XOR of its words' hashes, so leaving out a word takes one step.
-    Two wordings are near if they share a fingerprint, whole or with one word left out.
+
+def _weighted_words(wordings: DataFrame) -> DataFrame:
+    """Per wording, its `words` in order, with a weight from 1 if all wordings have it towards 2."""
+    uses = wordings.select("wording_id", "order_id", F.posexplode("wording").alias("place", "word"))
+    n_wordings = wordings.agg(F.count("*")).scalar()
+    spread = uses.groupBy("word").agg(F.count("*").alias("n_uses"))
+    rarity = F.log(n_wordings / F.col("n_uses")) / F.log1p(n_wordings)
+    weighted = lookup(uses, spread.withColumn("weight", 1 + rarity), ["word"])
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word", "weight")))
+    return weighted.groupBy("wording_id", "order_id").agg(in_order.alias("words"))
+
+
+def _originals(wordings: DataFrame) -> DataFrame:
+    """Link each rewording, as `node`, to its closest original, as `neighbour`.
+
+    No pairs are compared: a wording looks up the id that is left without each of its phrases.
     """
-    hashes = F.transform("wording", lambda word: F.xxhash64(word))
-    whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda xor, one: xor.bitwiseXOR(one))
-    omissions = F.when(F.array_size("wording") > MIN_SHARED_WORDS, hashes).otherwise(F.array())
-    identified = wordings.withColumn("wording_id", F.md5(F.array_join("wording", " ")))
-    fingerprints = (
-        identified.withColumn("whole", whole)
-        .withColumn("omitted", F.explode(F.array_append(omissions, F.lit(0).cast("bigint"))))
+
+    def weight(words: Column | str) -> Column:
+        return F.aggregate(words, F.lit(0.0), lambda total, word: total + word["weight"])
+
+    phrase = F.col("phrase")
+    shortened = (
+        _weighted_words(wordings)
+        .withColumn("total", weight("words"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.array_size("words"))))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(PHRASE_WORDS))))
+        .withColumn("phrase", F.slice("words", "start", "length"))
+        .where(~F.arrays_overlap(phrase["word"], F.lit(list(NEGATIONS))))
         .select(
-            "wording_id", "n_reports", F.col("whole").bitwiseXOR(F.col("omitted")).alias("print")
+            F.col("wording_id").alias("node"),
+            F.col("wording_id").bitwiseXOR(_wording_id(phrase["word"])).alias("wording_id"),
+            (1 - weight(phrase) / F.col("total")).alias("shared"),
         )
+        .where(F.col("shared") >= MIN_SHARED_WEIGHT)
     )
-    leaders = fingerprints.groupBy("print").agg(
-        F.max(F.struct("n_reports", "wording_id")).alias("leader")
-    )
-    chosen = (
-        lookup(fingerprints, leaders, ["print"])
-        .groupBy("wording_id")
-        .agg(F.max("leader")["wording_id"].alias("issue_id"))
-    )
-    return identified.join(chosen, "wording_id").select("wording", "issue_id")
+    found = shortened.join(wordings, "wording_id", "left_semi")
+    closest = F.max(F.struct("shared", "wording_id"))["wording_id"]
+    return found.groupBy("node").agg(closest.alias("neighbour"))
 
 
 def _summaries(assigned: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Results that are estimated or learned, held to their accuracy."""
 
 from datetime import date, timedelta
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import workers
 from fleetpulse.operators.devices import approx_active_devices
-from fleetpulse.operators.feedback import feedback_issue_groups
+from fleetpulse.operators.feedback import feedback_issue_groups, with_issue_ids
 from fleetpulse.operators.lapse_risk import worker_lapse_risk
 from fleetpulse.queries import tenants
 from fleetpulse.queries.context import inputs
 from fleetpulse.queries.statements import statement
+from fleetpulse.sources.scratch import Scratch
 from tests.support import frame, ordered, rows_of, run_sql
 
 CUTOFF = date(2024, 1, 1)
@@ -101,7 +103,7 @@ def test_messages_about_one_fault_form_one_issue(spark):
     faults = [
         ["Record 1d77 was changed elsewhere"] * 2
         + ["record 9f0a changed elsewhere!", "Record c-42 was changed elsewhere "],
-        ["Upload of photo failed on slow network"] * 2 + ["Upload of video failed on slow network"],
+        ["Upload of photo failed on slow network"] * 2 + ["Upload of photo failed"],
         ['Field "age" has no value in rule 3', "Field 'first name' has no value in rule 12"],
         ["Form home_check did not open"],
         ["Form home_check did not save"],
@@ -127,6 +129,37 @@ def test_messages_about_one_fault_form_one_issue(spark):
     ]
 
 
+def test_rewordings_of_any_length_are_grouped_and_other_faults_are_not(spark):
+    # The feedback is made up for the test. Each list describes one fault.
+    faults = [
+        ["Sync timed out", "Sync has timed out", "Sync timed out again", "sync timed out (30s)"],
+        ["Database is locked", "Database locked, retrying", "Locked database"],
+        ["Could not open the pregnancy visit form", "Sorry, could not open pregnancy visit form"],
+        ["Could not submit the pregnancy visit form"],
+        ["Failed to save the contact record", "Failed to save contact record, please try later"],
+        ["Failed to delete the contact record", "Error: failed to delete contact record 17"],
+        ["The clock is not set"],
+        ["The clock was set"],
+        ["Quota exceeded", "Storage quota exceeded", "Storage quota exceeded on this device"],
+        [
+            "The app closes by itself whenever I register a new household without a signal",
+            "App suddenly closes by itself whenever I register a new household without signal",
+        ],
+        ["The app closes by itself whenever I photograph a vaccination card without a signal"],
+        ["Login failed", "Cannot sign in"],
+    ]
+    labelled = [(fault, message) for fault, messages in enumerate(faults) for message in messages]
+    messages = frame(spark, "fault int, message string", labelled)
+    issues = with_issue_ids(messages, Scratch(spark))
+    pairs = list(combinations(rows_of(issues, "fault", "issue_id"), 2))
+    recalled = [(a[0], a[1] == b[1]) for a, b in pairs if a[0] == b[0]]
+    assert all(a[0] == b[0] for a, b in pairs if a[1] == b[1])
+    assert sum(found for _, found in recalled) > 0.8 * len(recalled)
+    # Only a phrase that outweighs the rest is missed, and a wording with no word in common.
+    missed = {faults[fault][-1] for fault, found in recalled if not found}
+    assert missed == {"Storage quota exceeded on this device", "Cannot sign in"}
+
+
 def test_every_message_belongs_to_exactly_one_issue(spark, fleet_dir):
     sql = f"SELECT count(message), count(DISTINCT message) FROM ({statement('feedback_messages')})"
     issues = tenants.feedback_issue_groups(spark, fleet_dir)
