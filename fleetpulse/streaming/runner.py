@@ -2,13 +2,25 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.algorithms.joins import upserted
+from fleetpulse.session import overridden
 from fleetpulse.sources.warehouse import StoredTable, Warehouse
 
+# RocksDB, saving only each batch's changes.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -27,16 +39,34 @@ def start(
     name: str,
     write: Callable[[DataFrame], object],
     pace: Pace,
+    large_state: bool = False,
+) -> StreamingQuery:
+    """Pass each batch of new or changed `rows` to `write`, saving progress under `name`.
+
+    With `large_state` the stream's state lives on the executors' disks and not in their memory.
+    """
+    return start_numbered(rows, warehouse, name, lambda batch, _: write(batch), pace, large_state)
+
+
+def start_numbered(
+    rows: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    write: Callable[[DataFrame, int], object],
+    pace: Pace = Pace(),
+    large_state: bool = False,
 ) -> StreamingQuery:
-    """Pass each batch of new or changed `rows` to `write`, saving progress under `name`."""
+    """As `start`, but `write` also gets the batch's number, which a replay of it repeats."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return (
+    writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .foreachBatch(lambda batch, _: write(batch))
+        .foreachBatch(write)
         .trigger(**trigger)
-        .start()
     )
+    # A stream copies the session's settings as it starts, so no other may start meanwhile.
+    with _STARTING, overridden(warehouse.spark, LARGE_STATE_SETTINGS if large_state else {}):
+        return writer.start()
 
 
 def upsert_into(table: StoredTable, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.algorithms.joins import lookup
 from fleetpulse.algorithms.ordering import first_per
 from fleetpulse.functions.dates import look_back_start
 from fleetpulse.operators.availability import instance_status
 from fleetpulse.operators.checkpoints import CHECKPOINT_KEY, READING_ORDER, parse_checkpoints
 from fleetpulse.operators.tasks import tasks_by_state
-from fleetpulse.operators.workers import RECORD_KEY, WORKER_KEY, authorships, latest_syncs
+from fleetpulse.operators.workers import RECORD_KEY, WORKER_KEY, authorships
 from fleetpulse.plans.ingest import append_snapshots
 from fleetpulse.sources.documents import REPLICATIONS, TASKS, extract
 from fleetpulse.sources.registry import active_rows, require_instances
@@ -66,27 +65,26 @@ def start_instance_status(warehouse: Warehouse, pace: Pace = Pace()) -> Streamin
 def start_worker_syncs(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each worker's last sync current from submissions and replication records.
 
-    Either side may wait for the other without limit, so a stream-to-stream join would hold every
-    record in its state for ever. The two sides are kept in a narrow table instead, and each batch
-    matches only the records that it touches.
+    Either side may wait for the other without limit, and a stream-to-stream join would multiply
+    their copies. So both feed one aggregation with a row of state per record, its authors and its
+    latest day. A batch reads and emits only the records that it touches. As a worker's day can
+    only rise, a replayed batch changes nothing.
     """
-    seen, syncs = warehouse.table("record_events"), warehouse.table("worker_syncs")
-
-    def merge(events: DataFrame) -> None:
-        earlier = seen.read()
-        new = seen.append(events)
-        records = new.select(*RECORD_KEY).distinct()
-        touched = lookup(earlier, records, RECORD_KEY, "left_semi").unionByName(new)
-        latest = latest_syncs(
-            touched.where(F.col("chw_id").isNotNull()).drop("synced_on"), touched.drop("chw_id")
-        )
-        merged = syncs.read().unionByName(latest).groupBy(*WORKER_KEY)
-        syncs.replace(merged.agg(F.max("last_sync").alias("last_sync")))
+    syncs = warehouse.table("worker_syncs")
+
+    def merge(records: DataFrame) -> None:
+        matched = records.dropna().withColumn("chw_id", F.explode("authors"))
+        merged = syncs.read().unionByName(matched.select(*WORKER_KEY, "last_sync"))
+        syncs.replace(merged.groupBy(*WORKER_KEY).agg(F.max("last_sync").alias("last_sync")))
 
     authors = authorships(_tenant_stream(warehouse, "submissions", pace))
     replications = extract(_tenant_stream(warehouse, "docs", pace), REPLICATIONS).dropna()
-    events = authors.unionByName(replications, allowMissingColumns=True)
-    return start(events, warehouse, "worker_syncs", merge, pace)
+    records = (
+        authors.unionByName(replications, allowMissingColumns=True)
+        .groupBy(*RECORD_KEY)
+        .agg(F.collect_set("chw_id").alias("authors"), F.max("synced_on").alias("last_sync"))
+    )
+    return start(records, warehouse, "worker_syncs", merge, pace, large_state=True)
 
 
 def _tenant_stream(warehouse: Warehouse, name: str, pace: Pace) -> DataFrame:

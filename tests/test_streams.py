@@ -130,3 +130,21 @@ def test_a_running_stream_matches_whichever_side_arrives_first(spark, tmp_path):
         ("p", "w1", date(2024, 1, 5)),
         ("p", "w2", date(2024, 1, 20)),
     ]
+
+
+def test_a_small_batch_touches_only_its_own_records(spark, tmp_path):
+    def deliver(records):
+        info = {"type": "info", "latest_replication_date": "2024-01-05"}
+        land(tmp_path, "submissions", [("p", str(record), "w") for record in records])
+        land(tmp_path, "docs", [("p", {**info, "doc_id": str(record)}) for record in records])
+        stream = streams.start_worker_syncs(warehouse)
+        stream.awaitTermination()
+        return stream.lastProgress.stateOperators[0]
+
+    land(tmp_path, "partners", [("p", None, 1, "Active")])
+    warehouse = warehouse_at(spark, tmp_path, tmp_path)
+    deliver(range(5000))
+    state = deliver([1, 5000])
+    assert (state.numRowsUpdated, state.numRowsTotal) == (2, 5001)
+    assert state.customMetrics["rocksdbGetCount"] < 50
+    assert warehouse.table_names() == ["worker_syncs"]
