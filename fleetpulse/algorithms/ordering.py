@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.arrays import count_below
+from fleetpulse.sources.scratch import Scratch
 
 Order = Sequence[Column | str]
 
@@ -141,6 +142,20 @@ def with_total_before(
     )
 
 
+def with_row_number(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add `number`, from 0 without gaps and in no particular order. The result is in `scratch`.
+
+    Each task numbers its own rows, and storing them fixes that against retries. Only one count per
+    task is then ordered in one place.
+    """
+    places = {"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = scratch.store(rows.withColumns(places))
+    tasks = placed.groupBy("_task").agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
+    offsets = with_total_before(tasks, [], ["_task"], [], "_n")
+    number = (F.col("before") + F.col("_place") - F.col("_first")).alias("number")
+    return scratch.store(placed.join(offsets, "_task").select(*rows.columns, number))
+
+
 def with_rank(rows: DataFrame, count: str, name: str) -> DataFrame:
     """Add a rank by the column `count`, greatest first; equal counts share a rank.
 

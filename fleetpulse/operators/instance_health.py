@@ -7,7 +7,7 @@ from fleetpulse.algorithms.ordering import first_per
 from fleetpulse.functions import scalars, variants, versions
 from fleetpulse.functions.dates import MICROS_PER_SECOND
 from fleetpulse.functions.evaluation import evaluated_once
-from fleetpulse.functions.json import may_contain, parse_json, with_paths
+from fleetpulse.functions.json import parse_json
 from fleetpulse.operators.snapshots import of_doctype
 from fleetpulse.sources.registry import instances
 
@@ -18,18 +18,17 @@ RELIABLE_BACKLOG_RELEASE = (3, 12, 0)
 FAILED_AFTER_INTERVALS = 5
 
 
-def sentinel_backlog(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
+def sentinel_backlog(readings: DataFrame, urls: DataFrame) -> DataFrame:
     """Each instance's background-processing backlog at its first reading of each day.
 
     Days follow the instance's own clock. An instance without a partner is named by its URL.
     """
-    paths = {"clock": "date.current", "backlog": "sentinel.backlog", "version": "version.app"}
-    readings = (
-        with_paths(of_doctype(snapshots, "monitoring"), paths)
+    clocked = (
+        of_doctype(readings, "monitoring")
         .withColumn("clock", scalars.epoch_instant(F.col("clock")))
-        .select("url_id", F.to_date("clock").alias("reported"), "id", *paths)
+        .select("url_id", F.to_date("clock").alias("reported"), "id", "clock", "backlog", "version")
     )
-    firsts = first_per(readings, ["url_id", "reported"], ["clock", "id"])
+    firsts = first_per(clocked, ["url_id", "reported"], ["clock", "id"])
     unreliable = versions.is_plain_release_below(F.col("version"), RELIABLE_BACKLOG_RELEASE)
     return firsts.join(instances(urls), "url_id").select(
         "url_id",
@@ -39,15 +38,14 @@ def sentinel_backlog(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
     )
 
 
-def replication_limit(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
+def replication_limit(readings: DataFrame, urls: DataFrame) -> DataFrame:
     """For every snapshot, the users with too many documents to sync; 0 where it does not say."""
-    doc = F.when(may_contain(F.col("doc"), '"replication_limit"'), F.col("doc"))
-    counted = with_paths(snapshots.withColumn("doc", doc), {"users": "replication_limit.count"})
-    return counted.join(instances(urls), "url_id", "left").select(
+    users = scalars.counter(F.col("users_past_replication_limit"))
+    return readings.join(instances(urls), "url_id", "left").select(
         F.col("id").alias("snapshot_id"),
         "created",
         "partner_name",
-        scalars.counter(F.col("users")).alias("users_past_replication_limit"),
+        users.alias("users_past_replication_limit"),
     )
 
 

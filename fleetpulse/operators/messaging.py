@@ -5,39 +5,30 @@ from pyspark.sql import functions as F
 
 from fleetpulse.algorithms.ordering import first_per, last_per
 from fleetpulse.functions import scalars
-from fleetpulse.functions.json import with_paths
-from fleetpulse.operators.snapshots import DOC_COUNT_PATH, TIME_ORDER, dated, of_doctype
+from fleetpulse.operators.snapshots import MESSAGE_STATES, TIME_ORDER, dated, of_doctype
 from fleetpulse.sources.registry import instances
 
-MESSAGE_STATES = ("due", "muted", "failed", "delivered", "scheduled")
 
-_MESSAGE_PATHS = {state: f"messaging.outgoing.state.{state}" for state in MESSAGE_STATES}
-
-
-def messaging_daily(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
+def messaging_daily(readings: DataFrame, urls: DataFrame) -> DataFrame:
     """Each owner's first counters of each day. The owner is the partner, or else the URL.
 
     `delta_of_doc` is the growth since the same instance's preceding snapshot. For a day's first
-    snapshot that is the last one of an earlier day. So only two documents per instance and day
-    are parsed, however often the instance was scraped.
+    snapshot that is the last one of an earlier day, so only daily summaries have to be ordered.
     """
-    snapshot = F.struct(*TIME_ORDER, "doc")
+    counters = [*MESSAGE_STATES, "users_past_replication_limit"]
+    figures = {name: scalars.counter(F.col(name)) for name in (*counters, "doc_count")}
+    reading = F.struct(*TIME_ORDER, *figures)
     days = (
-        of_doctype(snapshots, "monitoring")
+        of_doctype(readings, "monitoring")
+        .withColumns(figures)
         .groupBy("url_id", F.to_date("created").alias("reported"))
-        .agg(F.min(snapshot).alias("opening"), F.max(snapshot)["doc"].alias("closing"))
-        .select("url_id", "reported", "opening.*", "closing")
+        .agg(F.min(reading).alias("opening"), F.max(reading)["doc_count"].alias("closing_count"))
+        .select("url_id", "reported", "opening.*", "closing_count")
     )
-    counters = {**_MESSAGE_PATHS, "users_past_replication_limit": "replication_limit.count"}
-    parsed = with_paths(days, {**counters, "opening_docs": DOC_COUNT_PATH})
-    parsed = with_paths(parsed, {"closing_docs": DOC_COUNT_PATH}, source="closing")
-    figures = [*counters, "opening_docs", "closing_docs"]
-
     by_day = Window.partitionBy("url_id").orderBy(F.asc_nulls_last("reported"))
-    growth = F.try_subtract("opening_docs", F.lag("closing_docs", 1, 0).over(by_day))
+    growth = F.try_subtract("doc_count", F.lag("closing_count", 1, 0).over(by_day))
     openings = (
-        parsed.withColumns({name: scalars.counter(F.col(name)) for name in figures})
-        .withColumn("delta_of_doc", growth)
+        days.withColumn("delta_of_doc", growth)
         .join(instances(urls), "url_id")
         .withColumn("unowned_url", F.when(F.col("partner_name").isNull(), F.col("url")))
     )
@@ -45,7 +36,7 @@ def messaging_daily(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
     return firsts.select("url_id", "partner_name", "reported", *counters, "delta_of_doc")
 
 
-def gateway_health(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
+def gateway_health(readings: DataFrame, urls: DataFrame) -> DataFrame:
     """The state of each partner's SMS gateway on each day with readable counters.
 
     `delivered` and `failed` are running totals, so a day's traffic is their rise since the
@@ -60,8 +51,9 @@ def gateway_health(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
     `last_delivered` is the latest day so far on which the partner delivered a message. The result
     can be published in the place of a gateway report from outside.
     """
-    readings = (
-        with_paths(dated(of_doctype(snapshots, "monitoring")), _MESSAGE_PATHS)
+    totals = (
+        dated(of_doctype(readings, "monitoring"))
+        .select("url_id", *TIME_ORDER, *MESSAGE_STATES)
         .withColumns({state: scalars.integer(F.col(state)) for state in MESSAGE_STATES})
         .dropna(subset=["delivered", "failed"])
         .withColumn("reported", F.to_date("created"))
@@ -71,7 +63,7 @@ def gateway_health(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
         earlier = F.lag(total).over(Window.partitionBy("url_id").orderBy("reported"))
         return F.when(earlier.isNotNull(), F.greatest(F.try_subtract(total, earlier), F.lit(0)))
 
-    closings = last_per(readings, ["url_id", "reported"], TIME_ORDER).withColumns(
+    closings = last_per(totals, ["url_id", "reported"], TIME_ORDER).withColumns(
         {"newly_delivered": rise("delivered"), "newly_failed": rise("failed")}
     )
     figures = ["due", "delivered", "scheduled", "newly_delivered", "newly_failed"]

@@ -6,18 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.algorithms import ordering
+from fleetpulse.functions.json import may_contain, with_paths
 from fleetpulse.operators.configuration import analysis_document
 from fleetpulse.operators.redaction import redacted_settings
 from fleetpulse.operators.responses import SCRAPE_KEY
 
+DOCTYPES = ("error", "monitoring", "dashboard_datasource", "settings", "analysis")
 TIME_ORDER = ("created", "id")
 
 # Where a monitoring snapshot gives the size of the instance's primary database.
 DOC_COUNT_PATH = "couchdb.main.doc_count"
 
-# One instance's hour is crowded if it exceeds both this many rows and this share of all rows.
-SEGMENT_ROWS = 10_000
-CROWDED_SHARE = 0.001
+MESSAGE_STATES = ("due", "muted", "failed", "delivered", "scheduled")
+
+# What the stored reports read from a monitoring snapshot.
+READING_PATHS = {
+    "clock": "date.current",
+    "version": "version.app",
+    "backlog": "sentinel.backlog",
+    "users_past_replication_limit": "replication_limit.count",
+    "doc_count": DOC_COUNT_PATH,
+    **{state: f"messaging.outgoing.state.{state}" for state in MESSAGE_STATES},
+}
 
 
 def scrape_snapshots(assessed: DataFrame) -> DataFrame:
@@ -39,8 +49,8 @@ def scrape_snapshots(assessed: DataFrame) -> DataFrame:
 
 
 def of_doctype(snapshots: DataFrame, doctype: str) -> DataFrame:
-    """The snapshots of one doctype, as `id, url_id, created, doc`."""
-    return snapshots.where(F.col("doctype") == doctype).select("id", "url_id", "created", "doc")
+    """The snapshots or readings of one doctype."""
+    return snapshots.where(F.col("doctype") == doctype).drop("doctype", "run_id")
 
 
 def dated(snapshots: DataFrame) -> DataFrame:
@@ -54,32 +64,33 @@ def latest(snapshots: DataFrame, doctype: str) -> DataFrame:
     return ordering.last_per(of_doctype(snapshots, doctype), ["url_id"], order)
 
 
+def readings(snapshots: DataFrame) -> DataFrame:
+    """Every snapshot with the texts at `READING_PATHS` in the place of its document.
+
+    Other doctypes than `monitoring` are parsed only if they may give a replication limit.
+    """
+    doc = F.col("doc")
+    wanted = (F.col("doctype") == "monitoring") | may_contain(doc, '"replication_limit"')
+    rows = snapshots.select("id", "url_id", "doctype", "created", F.when(wanted, doc).alias("doc"))
+    return with_paths(rows, READING_PATHS)
+
+
 class Timeline:
-    """Each instance's dated snapshots in order of time and id, cut into segments for one task.
+    """Dated snapshots in order of time and id per `keys`, cut into segments for one task each.
 
-    A segment is an hour. Where a bulk load has stamped very many snapshots with one time, that
-    instant is cut further into ranges of ids. Creating a timeline checks for this with a scan
-    that does not touch the documents.
+    The cuts are sampled quantiles of that order, so the segments are even also where a bulk load
+    has stamped most rows with one time. Sampling does not touch the documents.
     """
 
-    def __init__(self, dated_snapshots: DataFrame, segment_rows: int = SEGMENT_ROWS):
-        hour = F.floor(F.unix_seconds("created") / 3600)
-        id_span = F.max("id").cast("double") - F.min("id") + 1
-        total, busiest, ids_per_row = (
-            dated_snapshots.groupBy("url_id", hour)
-            .agg(F.count("*").alias("n"), (id_span / F.count("*")).alias("ids_per_row"))
-            .agg(F.sum("n"), F.max("n"), F.max_by("ids_per_row", "n"))
-            .first()
-        )
-        self.segments = [hour]
-        if total and busiest > max(segment_rows, total * CROWDED_SHARE):
-            id_range = F.floor(F.col("id") / (ids_per_row * segment_rows))
-            self.segments.append(F.struct("created", id_range))
+    def __init__(self, dated_snapshots: DataFrame, keys: Sequence[str] = ("url_id",)):
+        self.keys = keys
+        order = [*keys, F.unix_micros("created"), "id"]
+        self.segment = ordering.quantile_segment(dated_snapshots, order)
 
     def with_previous(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add `previous`, the `columns` of the instance's preceding one among `rows`."""
-        return ordering.with_previous(rows, ["url_id"], TIME_ORDER, self.segments, columns)
+        """Add `previous`, the `columns` of the preceding one among `rows`."""
+        return ordering.with_previous(rows, self.keys, TIME_ORDER, [self.segment], columns)
 
     def with_least_later(self, rows: DataFrame, value: str) -> DataFrame:
-        """Add `later`, the least `value` of the instance's later `rows`."""
-        return ordering.with_least_later(rows, ["url_id"], TIME_ORDER, self.segments, value)
+        """Add `later`, the least `value` of the later `rows`."""
+        return ordering.with_least_later(rows, self.keys, TIME_ORDER, [self.segment], value)

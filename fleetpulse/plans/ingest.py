@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.algorithms.ordering import with_row_number
 from fleetpulse.operators.responses import SCRAPE_KEY
 from fleetpulse.operators.scrapes import assess_scrapes
-from fleetpulse.operators.snapshots import scrape_snapshots
+from fleetpulse.operators.snapshots import DOCTYPES, scrape_snapshots
+from fleetpulse.sources.identifiers import reserve_ids
 from fleetpulse.sources.registry import enabled_instances, require_instances
 from fleetpulse.sources.scratch import Scratch
 from fleetpulse.sources.warehouse import StoredTable, Warehouse
@@ -29,25 +31,26 @@ def append_snapshots(
 
     All snapshots of a scrape go into one load, so a scrape is stored either fully or not at all.
     """
-    stored = table.read()
-    last_id, last_run = stored.agg(F.max("id"), F.max("run_id")).first()
-    # Each task numbers its rows from a range of its own above the stored ids, so ids are unique
-    # and rise from load to load without any sort across tasks.
-    new_id = F.lit(last_id or 0).cast("bigint") + 1 + F.monotonically_increasing_id()
+    key = list(SCRAPE_KEY)
     with Scratch(table.spark) as scratch:
-        if last_run is not None:
-            responses = _not_yet_stored(responses, urls, stored, scratch)
-        snapshots = scrape_snapshots(assess_scrapes(responses, urls))
-        return table.append(snapshots.withColumn("id", new_id), label)
-
-
-def _not_yet_stored(
-    responses: DataFrame, urls: DataFrame, stored: DataFrame, scratch: Scratch
+        pending = with_row_number(_pending_scrapes(responses, urls, table, scratch), scratch)
+        n_pending, first_run = pending.agg(F.count("*"), F.min("run_id")).first()
+        wanted = responses.where(F.col("run_id") >= first_run).join(pending, key, "left_semi")
+        snapshots = scrape_snapshots(assess_scrapes(wanted, urls)).join(pending, key)
+        # Each scrape gets one id per doctype, so no sort across tasks is needed.
+        slot = F.array_position(F.lit(list(DOCTYPES)), F.col("doctype")) - 1
+        offset = F.col("number") * len(DOCTYPES) + slot
+        first_id = reserve_ids(table, n_pending * len(DOCTYPES))
+        return table.append(snapshots.withColumn("id", offset + first_id), label)
+
+
+def _pending_scrapes(
+    responses: DataFrame, urls: DataFrame, table: StoredTable, scratch: Scratch
 ) -> DataFrame:
-    """The responses of pending scrapes, found from keys alone. The scan skips earlier runs."""
+    """The keys of the scrapes that are not stored. Of the table, only the landed runs are read."""
     key = list(SCRAPE_KEY)
     landed = responses.join(enabled_instances(urls), "url_id", "left_semi").select(key).distinct()
-    ingested = stored.where(F.col("run_id").isNotNull()).select(key).distinct()
-    pending = scratch.store(landed.join(ingested, key, "left_anti"))
-    [first_run] = pending.agg(F.min("run_id")).first()
-    return responses.where(F.col("run_id") >= first_run).join(pending, key, "left_semi")
+    landed = scratch.store(landed)
+    first_run, last_run = landed.agg(F.min("run_id"), F.max("run_id")).first()
+    ingested = table.read().where(F.col("run_id").between(first_run, last_run))
+    return landed.join(ingested, key, "left_anti")

@@ -2,16 +2,17 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from queue import SimpleQueue
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.dates import utc
-from fleetpulse.plans.extracts import stored_extracts
-from fleetpulse.plans.reports import REPORTS, Fleet, Report
+from fleetpulse.plans.reports import PARSED_FROM, REPORTS, Fleet, Report
 from fleetpulse.session import run_concurrently
 from fleetpulse.sources.scratch import Scratch
 from fleetpulse.sources.tables import one_row
@@ -27,28 +28,23 @@ def refresh_reports(
     as_of: datetime,
     names: Iterable[str] = tuple(REPORTS),
     label: str | None = None,
-    from_extracts: bool = False,
+    ready: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the named reports, by default all, and return those rebuilt as they are stored.
 
-    A failing report keeps its earlier contents and does not stop independent ones. What was
-    completed is logged, and then the failure is raised. A run that is repeated with the same
-    `label` rebuilds only the reports that were not logged under it yet.
+    A failing report keeps its earlier contents and does not stop independent ones; the failure
+    is raised once they have ended. A run that is repeated with the same `label` rebuilds only the
+    reports that were not logged under it yet.
 
-    With `from_extracts`, the task and record reports read the stored extracts and not `docs`.
+    `ready` holds stored inputs, such as the extracts, to be read instead of the raw tables.
     """
     reports = [REPORTS[name] for name in dict.fromkeys(names)]
     log = warehouse.history("refresh_log")
     if log.has(label):
         logged = {row.view_name for row in log.read(label).select("view_name").collect()}
         reports = [report for report in reports if report.table not in logged]
-    fleet = Fleet(warehouse.read, as_of, stored_extracts(warehouse) if from_extracts else {})
-    refresh = _Refresh(warehouse, reports)
-    try:
-        refresh.run(fleet)
-    finally:
-        if refresh.stored:
-            log.append(refresh.log_rows(as_of), label)
+    refresh = _Refresh(warehouse, reports, label)
+    refresh.run(Fleet(warehouse.read, as_of, ready or {}))
     return refresh.stored
 
 
@@ -67,55 +63,57 @@ def stored_reports(
 
 
 class _Refresh:
-    """One rebuild of several reports. It remembers which are complete and how long each took."""
+    """One rebuild of several reports, each of which is logged as soon as it is complete."""
 
-    def __init__(self, warehouse: Warehouse, reports: Sequence[Report]):
+    def __init__(self, warehouse: Warehouse, reports: Sequence[Report], label: str | None):
         self._warehouse = warehouse
         self._reports = reports
-        self._elapsed_us: dict[str, int] = {}
+        self._label = label
+        self._unlogged: SimpleQueue[Column] = SimpleQueue()
+        self._log_lock = Lock()
         self.stored: dict[str, DataFrame] = {}
 
     def run(self, fleet: Fleet) -> None:
-        """Build the reports side by side. Those that read `docs` share one pass over it."""
+        """Build the reports side by side. Those that parse one table share a pass over it."""
         names = {report.name for report in self._reports}
-        independent = [report for report in self._reports if names.isdisjoint(report.inputs)]
-        on_docs = [report for report in independent if fleet.doc_kinds([report])]
-        separate_passes = sum(len(fleet.doc_kinds([report])) for report in on_docs)
-        if separate_passes > 1:
-            others = [report for report in independent if report not in on_docs]
-            jobs = [partial(self._build_from_docs, fleet, on_docs), *self._jobs(fleet, others)]
-        else:
-            jobs = self._jobs(fleet, independent)
-        run_concurrently(self._warehouse.spark, jobs)
-
-    def log_rows(self, as_of: datetime) -> DataFrame:
-        """One row for the refresh log per completed report."""
-        entries = [
-            F.struct(F.lit(table).alias("view_name"), F.lit(micros).alias("elapsed_us"))
-            for table, micros in self._elapsed_us.items()
-        ]
-        return one_row(self._warehouse.spark).select(
-            F.inline(F.array(*entries)),
-            F.lit(REFRESHED).alias("create_or_refresh"),
-            F.lit(utc(as_of)).alias("start_date"),
-        )
-
-    def _jobs(self, fleet: Fleet, reports: Sequence[Report]) -> list[Callable[[], None]]:
-        return [partial(self._build, fleet, report) for report in reports]
-
-    def _build_from_docs(self, fleet: Fleet, reports: Sequence[Report]) -> None:
+        alone = [report for report in self._reports if names.isdisjoint(report.inputs)]
+        shared = []
+        for table in dict.fromkeys(PARSED_FROM.values()):
+            if len(fleet.parses(alone, table)) > 1:
+                readers = [report for report in alone if fleet.parses([report], table)]
+                alone = [report for report in alone if report not in readers]
+                shared.append(partial(self._build_together, fleet, readers, table))
+        run_concurrently(self._warehouse.spark, [*shared, *self._jobs(fleet, alone)])
+
+    def _jobs(
+        self, fleet: Fleet, reports: Sequence[Report], spent_ns: int = 0
+    ) -> list[Callable[[], None]]:
+        return [partial(self._build, fleet, report, spent_ns) for report in reports]
+
+    def _build_together(self, fleet: Fleet, reports: Sequence[Report], table: str) -> None:
+        started = time.monotonic_ns()
         with Scratch(self._warehouse.spark) as scratch:
-            parsed = fleet.with_docs_parsed_once(reports, scratch)
-            run_concurrently(self._warehouse.spark, self._jobs(parsed, reports))
+            parsed = fleet.with_one_pass(reports, table, scratch)
+            jobs = self._jobs(parsed, reports, time.monotonic_ns() - started)
+            run_concurrently(self._warehouse.spark, jobs)
 
-    def _build(self, fleet: Fleet, report: Report) -> None:
-        """Store one report, and then those that are built from it."""
-        started = time.monotonic_ns()
+    def _build(self, fleet: Fleet, report: Report, spent_ns: int = 0) -> None:
+        """Store one report, and then those built from it. Its time includes a shared pass."""
+        started = time.monotonic_ns() - spent_ns
         rows = store_report(self._warehouse, fleet, report.name)
-        micros = (time.monotonic_ns() - started) // 1000
-        self._elapsed_us[report.table] = micros
         self.stored[report.name] = rows
-        _logger.info("rebuilt %s in %.1f s", report.table, micros / 1e6)
+        self._log(report, fleet.as_of, (time.monotonic_ns() - started) // 1000)
         for follower in self._reports:
             if report.name in follower.inputs:
                 self._build(fleet.using({report.name: rows}), follower)
+
+    def _log(self, report: Report, as_of: datetime, micros: int) -> None:
+        """The log takes one writer at a time, who also writes the entries that have queued up."""
+        _logger.info("rebuilt %s in %.1f s", report.table, micros / 1e6)
+        log = self._warehouse.table("refresh_log")
+        entry = F.struct(*map(F.lit, (report.table, REFRESHED, utc(as_of), micros)))
+        self._unlogged.put(entry.cast(f"struct<{log.schema}>"))
+        with self._log_lock:
+            entries = [self._unlogged.get() for _ in range(self._unlogged.qsize())]
+            if entries:
+                log.append(one_row(log.spark).select(F.inline(F.array(*entries))), self._label)

@@ -16,12 +16,12 @@ from fleetpulse.operators import (
     messaging,
     records,
     replication,
+    snapshots,
     tasks,
     workers,
 )
 from fleetpulse.operators.refresh_log import REPORT_PREFIX
 from fleetpulse.sources import documents, registry
-from fleetpulse.sources.documents import DocumentKind
 from fleetpulse.sources.schemas import TENANT_SCHEMAS
 from fleetpulse.sources.scratch import Scratch
 
@@ -59,15 +59,21 @@ def _summary(operator: Callable[..., DataFrame], source: str, *key: str) -> Repo
     return Report(operator, [source], key, timed=True, short_named=True)
 
 
+READINGS = "readings"
+
+# The inputs that are parsed from a table of JSON documents.
+PARSED_FROM = {name: kind.table for name, kind in documents.KINDS.items()} | {READINGS: "snapshots"}
+
 _HISTORY = ("snapshots", "urls")
+_MONITORED = (READINGS, "urls")
 _SYNC_RECORDS = ("submissions", "replications", "logins")
 
 REPORTS = {
     report.name: report
     for report in (
-        Report(instance_health.sentinel_backlog, _HISTORY, ["url_id", "reported"]),
-        Report(messaging.messaging_daily, _HISTORY, ["reported"]),
-        Report(instance_health.replication_limit, _HISTORY, ["created"], listing=True),
+        Report(instance_health.sentinel_backlog, _MONITORED, ["url_id", "reported"]),
+        Report(messaging.messaging_daily, _MONITORED, ["reported"]),
+        Report(instance_health.replication_limit, _MONITORED, ["created"], listing=True),
         Report(instance_health.datasource_freshness, _HISTORY, ["snapshot_id"], listing=True),
         Report(workers.last_sync, _SYNC_RECORDS, ["chw_id"], timed=True),
         Report(workers.lapsed_workers, ["last_sync"], ["chw_id"], timed=True),
@@ -86,6 +92,8 @@ REPORTS = {
     )
 }
 
+TENANT_REPORTS = tuple(name for name, report in REPORTS.items() if "urls" not in report.inputs)
+
 
 @dataclass(frozen=True)
 class Fleet:
@@ -110,7 +118,7 @@ class Fleet:
         return look_back_start(self.as_of)
 
     def get(self, name: str) -> DataFrame:
-        """A report's figures, a kind of document or a table.
+        """A report's figures, a kind of document, the snapshots' readings or a table.
 
         Tenant data covers active partners only. Tasks and faulty documents are complete only from
         `since` on; `documents.extract` gives those of all time.
@@ -124,6 +132,8 @@ class Fleet:
         if name in documents.KINDS:
             kind = documents.KINDS[name]
             return documents.extract(self.get(kind.table), kind, self.since)
+        if name == READINGS:
+            return snapshots.readings(self.get("snapshots"))
         if name in TENANT_SCHEMAS:
             return registry.active_rows(self.read(name), self.partners)
         return self.read(name)
@@ -137,13 +147,14 @@ class Fleet:
         """The same fleet, reading these results instead of computing them."""
         return replace(self, ready={**self.ready, **stored})
 
-    def doc_kinds(self, reports: Iterable[Report]) -> list[DocumentKind]:
-        """The kinds of document that would have to be parsed from `docs` for these reports."""
-        wanted = {name for report in reports for name in report.inputs} - set(self.ready)
-        kinds = documents.KINDS.values()
-        return [kind for kind in kinds if kind.name in wanted and kind.table == "docs"]
-
-    def with_docs_parsed_once(self, reports: Iterable[Report], scratch: Scratch) -> "Fleet":
-        """Parse `docs`, by far the largest table, in one pass for all of `reports`."""
-        kinds = self.doc_kinds(reports)
-        return self.using(documents.extract_together(self.get("docs"), kinds, scratch, self.since))
+    def parses(self, reports: Iterable[Report], table: str) -> list[str]:
+        """The inputs of these reports, repeats included, that would be parsed from `table`."""
+        wanted = [name for report in reports for name in report.inputs if name not in self.ready]
+        return [name for name in wanted if PARSED_FROM.get(name) == table]
+
+    def with_one_pass(self, reports: Iterable[Report], table: str, scratch: Scratch) -> "Fleet":
+        """Parse the JSON of `table` in a single pass for all of `reports`."""
+        if table == "snapshots":
+            return self.using({READINGS: scratch.store(self.get(READINGS))})
+        kinds = [documents.KINDS[name] for name in dict.fromkeys(self.parses(reports, table))]
+        return self.using(documents.extract_together(self.get(table), kinds, scratch, self.since))

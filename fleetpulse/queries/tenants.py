@@ -139,5 +139,5 @@ def shared_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of task, record, sync, worker and device figures per active partner."""
     with Scratch(spark) as scratch:
-        parsed = fleet(spark, data_dir).with_docs_parsed_once(REPORTS.values(), scratch)
+        parsed = fleet(spark, data_dir).with_one_pass(REPORTS.values(), "docs", scratch)
         return materialize(scorecard.partner_scorecard(parsed.get, parsed.partners, parsed.as_of))

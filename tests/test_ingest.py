@@ -48,6 +48,19 @@ def test_reruns_add_only_new_scrapes_and_leave_the_history_alone(spark, data_roo
     assert stored.select("id").distinct().count() == stored.count()
 
 
+@pytest.mark.parametrize("stored_ids", [[7], [-(2**63), -5, 3, 2**63 - 2]])
+def test_new_ids_are_dense_and_avoid_the_stored_ones(spark, tmp_path, stored_ids):
+    land(tmp_path, "urls", [(1, "https://a.example", "p", None, True, 1)])
+    land(tmp_path, "snapshots", [(id_, 1, "error", None, "{}") for id_ in stored_ids])
+    warehouse, added = warehouse_at(spark, tmp_path, tmp_path), []
+    for runs in (range(20), range(20, 40)):
+        answer = (1, at("2024-01-30"), "monitoring", 200, None, None, "{}")
+        land(tmp_path, "responses", [(run, *answer) for run in runs])
+        added += [id_ for (id_,) in rows_of(ingest_scrape_runs(warehouse), "id")]
+    assert len({*added, *stored_ids}) == 40 + len(stored_ids)
+    assert max(added) - min(added) < 5 * 40
+
+
 def test_tasks_that_die_halfway_neither_lose_nor_double_snapshots(spark, data_root, tmp_path):
     def die_on_first_attempt(batches):
         yield from batches

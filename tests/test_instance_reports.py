@@ -14,6 +14,7 @@ from fleetpulse.operators import (
 )
 from fleetpulse.operators.checkpoints import parse_checkpoints, sync_backlog
 from fleetpulse.operators.refresh_log import refresh_staleness
+from fleetpulse.operators.snapshots import readings
 from tests.support import AS_OF, at, frame, millis, rows_of, tenant_frame
 
 
@@ -109,7 +110,7 @@ def test_sentinel_backlog_is_withheld_for_old_plain_releases(history, urls):
         (3, "2024-01-20", reading("3.9.0-beta.1", "2024-01-05")),
     )
     day = date(2024, 1, 5)
-    assert rows_of(instance_health.sentinel_backlog(snapshots, urls)) == [
+    assert rows_of(instance_health.sentinel_backlog(readings(snapshots), urls)) == [
         (1, "p", day, None),
         (2, "p", day, 7),
         (3, "https://3", day, 7),
@@ -124,7 +125,8 @@ def test_document_growth_is_per_snapshot_and_not_per_day(history, urls):
         (2, "2024-01-01T08:30", holding(5)),
         (1, "2024-01-02T08:00", holding(125)),
     )
-    found = rows_of(messaging.messaging_daily(snapshots, urls), "reported", "delta_of_doc")
+    daily = messaging.messaging_daily(readings(snapshots), urls)
+    found = rows_of(daily, "reported", "delta_of_doc")
     assert found == [(None, -5), (date(2024, 1, 1), 100), (date(2024, 1, 2), 15)]
 
 
@@ -158,7 +160,7 @@ def test_gateway_states_follow_the_counters(history, urls):
         (3, "2024-01-06", sms(0, 1, 0)),
         (1, None, sms(0, 999, 0)),
     )
-    health = messaging.gateway_health(snapshots, urls)
+    health = messaging.gateway_health(readings(snapshots), urls)
     assert rows_of(health, "reported", "gateway_state", "newly_delivered", "last_delivered") == [
         (date(2024, 1, 1), "unknown", None, None),
         (date(2024, 1, 2), "healthy", 10, date(2024, 1, 2)),

@@ -215,3 +215,21 @@ def test_snapshots_of_good_and_failed_scrapes(assessed):
     }
     # Compared as text, because Python takes False for 0 and True for 1.
     assert json.dumps(docs[1, 1, "analysis"]) == json.dumps(expected)
+
+
+def test_stored_documents_keep_their_numbers_as_written(assessed):
+    numbers = f'[1e400,3600.0,0.0005,-0,{"9" * 60},12,"1.50"]'
+    listing = f'{{"meta": {{"success": 1}}, "data": {{"datasources": {numbers}}}}}'
+    config = f'{{"settings": {{"contact_summary": 1.5, "limits": {numbers}}}}}'
+    rows = scrape(answer("datasources", listing), answer("settings", config))
+    stored = dict(rows_of(scrape_snapshots(assessed(rows)), "doctype", "doc"))
+    assert stored["dashboard_datasource"] == numbers
+    assert stored["settings"] == f'{{"settings":{{"limits":{numbers}}}}}'
+
+
+def test_a_valid_body_is_never_called_bad_json(spark):
+    nested = {depth: f'{{"x": {"[" * depth}{"]" * depth}}}' for depth in (1100, 100_000)}
+    cases = {nested[1100]: "ok", nested[100_000]: "too_large", '{"a":1}],"x":[1': "bad_json"}
+    rows = [(run, 1, at("2024-01-30"), *answer("users", body)) for run, body in enumerate(cases)]
+    verdicts = validate_responses(frame(spark, "responses", rows), frame(spark, "urls", URLS))
+    assert rows_of(verdicts, "run_id", "verdict") == list(enumerate(cases.values()))
