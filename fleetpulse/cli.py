@@ -5,21 +5,23 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from fleetpulse.operators.gauges import exposition_lines
 from fleetpulse.plans import (
     audit,
     capture,
     consolidate,
     cycle,
+    declared,
     extracts,
+    incremental,
     ingest,
     publish,
     refresh,
+    upkeep,
     views,
 )
 from fleetpulse.plans.reports import REPORTS
@@ -43,10 +45,10 @@ _STREAMS = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
+        options = _parser().parse_args(arguments)
         options.run(options)
     except (FileNotFoundError, EmptyRegistryError) as error:
         print(f"fleetpulse: {error}", file=sys.stderr)
@@ -56,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _cycle(options: argparse.Namespace) -> None:
     """Ingest, capture, refresh and publish. Repeat it with the same --as-of to resume."""
-    sizes = cycle.run_cycle(_warehouse(options), options.as_of)
+    sizes = cycle.run_cycle(_warehouse(options), options.as_of, stores=options.stores)
     sizes.orderBy("output_name").show(100, truncate=False)
 
 
@@ -73,31 +75,50 @@ def _capture(options: argparse.Namespace) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild the stored reports."""
     warehouse, names = _warehouse(options), options.only or REPORTS
-    refresh.refresh_reports(warehouse, options.as_of, names, from_extracts=options.from_extracts)
+    ready = extracts.stored_extracts(warehouse) if options.from_extracts else None
+    refresh.refresh_reports(warehouse, options.as_of, names, ready=ready)
+
+
+def _update(options: argparse.Namespace) -> None:
+    """Pick up the new files in the partners' stores and rebuild the tenant reports."""
+    incremental.refresh_incrementally(_warehouse(options), options.stores, options.as_of)
 
 
 def _publish(options: argparse.Namespace) -> None:
     """Replace the gauge samples from the stored reports."""
-    samples = publish.publish_gauges(_warehouse(options), options.as_of)
+    warehouse = _warehouse(options)
+    publish.publish_gauges(warehouse, options.as_of)
     if options.text:
-        lines = exposition_lines(samples).sortWithinPartitions("metric")
-        lines.select("line").write.text(options.text)
+        publish.publish_series(warehouse, options.as_of).select("line").write.text(options.text)
+    if options.exports:
+        failures = declared.publish_declared(warehouse, options.exports, options.as_of).failures
+        if failures:
+            sys.exit(f"fleetpulse: published all exports but {', '.join(sorted(failures))}")
 
 
 def _extract(options: argparse.Namespace) -> None:
     """Rebuild the typed extracts of tasks and of documents with errors."""
-    warehouse = _warehouse(options)
-    extracts.build_task_extract(warehouse)
-    extracts.build_error_extract(warehouse)
+    extracts.build_extracts(_warehouse(options))
 
 
 def _consolidate(options: argparse.Namespace) -> None:
     """Copy the active partners' own stores into fleet-wide tables."""
-    if options.stores:
-        stores = FolderStores(options.stores)
-    else:
-        stores = ConnectorStores(**json.loads(options.connector.read_text(encoding="utf-8")))
-    consolidate.consolidate_tenant_tables(_warehouse(options), stores)
+    consolidate.consolidate_tenant_tables(_warehouse(options), options.stores)
+
+
+def _quarantine(options: argparse.Namespace) -> None:
+    """Rebuild the table of documents that cannot be read, identified or dated."""
+    upkeep.quarantine_documents(_warehouse(options))
+
+
+def _versions(options: argparse.Namespace) -> None:
+    """Rebuild the table of snapshot versions, which holds a repeated document once."""
+    upkeep.compact_history(_warehouse(options))
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    """Rebuild a range of days in the history of worker engagement."""
+    upkeep.backfill_engagement(_warehouse(options), options.first_day, options.last_day)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -149,7 +170,11 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.source, options.warehouse)
+    return Warehouse(build_session(), options.source, options.warehouse, options.consolidated)
+
+
+def _connector(path: str) -> ConnectorStores:
+    return ConnectorStores(**json.loads(Path(path).read_text(encoding="utf-8")))
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -165,6 +190,13 @@ def _parser() -> argparse.ArgumentParser:
     shared = {
         "--source": {"required": True, "help": "folder of input tables"},
         "--warehouse": {"required": True, "help": "existing folder of stored tables"},
+        "--consolidated": {"action": "store_true", "help": "read the copied tenant tables"},
+        "--stores": {"type": FolderStores, "help": "folder of the partners' Parquet exports"},
+        "--connector": {
+            "type": _connector,
+            "dest": "stores",
+            "help": "JSON file that describes the partners' databases",
+        },
         "--as-of": {
             "type": datetime.fromisoformat,
             "default": datetime.now(timezone.utc),
@@ -182,19 +214,30 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     def job(run: Callable[[argparse.Namespace], None], *flags: str) -> argparse.ArgumentParser:
-        return command(run, "--source", "--warehouse", *flags)
+        return command(run, "--source", "--warehouse", "--consolidated", *flags)
+
+    def add_stores(sub: argparse.ArgumentParser, required: bool) -> None:
+        choice = sub.add_mutually_exclusive_group(required=required)
+        for flag in ("--stores", "--connector"):
+            choice.add_argument(flag, **shared[flag])
 
-    job(_cycle, "--as-of")
+    add_stores(job(_cycle, "--as-of"), required=False)
     job(_ingest)
     job(_capture)
     rebuild = job(_refresh, "--as-of")
     rebuild.add_argument("--only", nargs="+", choices=REPORTS, metavar="REPORT")
     rebuild.add_argument("--from-extracts", action="store_true", help="read the typed extracts")
-    job(_publish, "--as-of").add_argument("--text", help="new folder for the samples as text")
+    job(_update, "--as-of").add_argument("--stores", required=True, **shared["--stores"])
+    gauges = job(_publish, "--as-of")
+    gauges.add_argument("--text", help="new folder for the built-in series as text")
+    gauges.add_argument("--exports", type=Path, help="TOML file of further exports to publish")
     job(_extract)
-    stores = job(_consolidate).add_mutually_exclusive_group(required=True)
-    stores.add_argument("--stores", help="folder of the partners' Parquet exports")
-    stores.add_argument("--connector", type=Path, help="JSON file that describes their databases")
+    add_stores(job(_consolidate), required=True)
+    job(_quarantine)
+    job(_versions)
+    backfill = job(_backfill)
+    for day in ("first_day", "last_day"):
+        backfill.add_argument(day, type=date.fromisoformat)
     stream = job(_stream, "--as-of")
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("--interval", help="keep running, with batches this far apart: '5 minutes'")

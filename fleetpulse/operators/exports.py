@@ -16,14 +16,18 @@ def _total_per_reason(rows: DataFrame, as_of: datetime) -> DataFrame:
     return rows.groupBy(*INSTANCE_LABELS, "failure_type").agg(F.sum("count").alias("count"))
 
 
-def _all_time_peak(rows: DataFrame, as_of: datetime) -> DataFrame:
+def _peak_per_partner(rows: DataFrame) -> DataFrame:
     peak = F.max("users_past_replication_limit").alias("user_count")
-    return rows.groupBy(*INSTANCE_LABELS).agg(peak)
+    return rows.groupBy("partner_name").agg(peak)
 
 
-def _count_identical(rows: DataFrame, as_of: datetime) -> DataFrame:
+def _count_identical(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("partner_name", "reported", "source", "detail").count()
+
+
+def _total_per_text(rows: DataFrame, as_of: datetime) -> DataFrame:
     identical = rows.groupBy(*INSTANCE_LABELS, "reported", "source", "detail")
-    return identical.agg(F.count("*").alias("source_count"))
+    return identical.agg(F.sum("count").alias("source_count"))
 
 
 def _latest_purges(rows: DataFrame, as_of: datetime) -> DataFrame:
@@ -53,7 +57,8 @@ REPLICATION_LIMIT = Export(
     prefix="users_past_replication_limit",
     report="replication_limit",
     roles={"user_count": GAUGE},
-    reshape=_all_time_peak,
+    summarise=_peak_per_partner,
+    reshape=lambda rows, _: rows.distinct(),
     order=("partner_name",),
 )
 
@@ -100,12 +105,14 @@ LOW_DISK = Export(
     roles={"user_name": LABEL, "free_storage_mb": GAUGE},
     reshape=lambda rows, _: rows.distinct(),
     order=("free_storage_mb",),
+    merge=F.min,
 )
 
 OUTDATED_BROWSERS = Export(
     prefix="users_with_insufficient_chrome_version",
     report="outdated_browsers",
     roles={"user_name": LABEL, "chrome_version": GAUGE, "required_chrome_version": LABEL},
+    merge=F.min,
 )
 
 FEEDBACK = Export(
@@ -113,7 +120,8 @@ FEEDBACK = Export(
     report="feedback_docs",
     roles={"reported": LABEL, "source": LABEL, "detail": LABEL, "source_count": GAUGE},
     recent="reported",
-    reshape=_count_identical,
+    summarise=_count_identical,
+    reshape=_total_per_text,
 )
 
 LAPSED_WORKERS = Export(
@@ -125,6 +133,7 @@ LAPSED_WORKERS = Export(
         "last_sync": LABEL,
         "days_since_last_sync": GAUGE,
     },
+    merge=F.max,
 )
 
 INVALID_DOCS = Export(
@@ -181,6 +190,7 @@ RECENT_PURGES = Export(
         "error": LABEL,
     },
     reshape=_latest_purges,
+    merge=F.max,
 )
 
 EXPORTS = (

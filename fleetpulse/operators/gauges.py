@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.dates import EXPORT_DAYS, first_whole_day
 
 INSTANCE_LABELS = ("partner_name", "instance")
+SERIES_KEY = ("metric", *INSTANCE_LABELS, "labels")
 
 LABEL = "label"
 GAUGE = "gauge"
@@ -18,10 +19,14 @@ GAUGE = "gauge"
 _ESCAPES = (("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"))
 
 
+def instance_label() -> Column:
+    """The name by which the metrics system knows the instance at `url`."""
+    return F.replace(F.col("url"), F.lit("https://")).alias("instance")
+
+
 def label_instances(report: DataFrame, urls: DataFrame) -> DataFrame:
     """Repeat each row for every URL of its partner, adding that URL as `instance`."""
-    instance = F.replace(F.col("url"), F.lit("https://")).alias("instance")
-    return report.join(urls.select("partner_name", instance), "partner_name")
+    return report.join(urls.select("partner_name", instance_label()), "partner_name")
 
 
 @dataclass(frozen=True)
@@ -29,9 +34,10 @@ class Export:
     """The one declaration of a metric family: where its rows come from and what they mean.
 
     The rows of `report` get the new column names in `rename`, are kept if the date in `recent`
-    lies within the export look-back, are labelled with their instances, and pass through
-    `reshape`. `roles` lists the resulting columns, each as a LABEL or a GAUGE. In `order`, a
-    leading minus means descending.
+    lies within the export look-back, pass through `summarise`, are labelled with their instances,
+    and pass through `reshape`. `roles` lists the resulting columns, each as a LABEL or a GAUGE. In
+    `order`, a leading minus means descending. `merge` combines different rows that fall into one
+    series: counts add up, while a level such as free storage needs its worst value.
     """
 
     prefix: str
@@ -39,8 +45,10 @@ class Export:
     roles: dict[str, str]
     rename: dict[str, str] | None = None
     recent: str | None = None
+    summarise: Callable[[DataFrame], DataFrame] | None = None
     reshape: Callable[[DataFrame, datetime], DataFrame] | None = None
     order: Sequence[str] = ()
+    merge: Callable[[str], Column] = F.sum
 
     def columns(self, role: str) -> list[str]:
         """The names of the columns that have `role`."""
@@ -58,11 +66,21 @@ class Export:
         rows = self._rows(report, urls, as_of)
         return gauge_samples(rows, self.prefix, self.columns(LABEL), self.columns(GAUGE))
 
+    def series(self, report: DataFrame, urls: DataFrame, as_of: datetime) -> DataFrame:
+        """The `samples` with each series once, as a collector requires.
+
+        Copies of a row count once. Rows that differ but whose labels read alike, as a null and an
+        empty title do, are merged.
+        """
+        rows = self._rows(report, urls, as_of).distinct()
+        samples = gauge_samples(rows, self.prefix, self.columns(LABEL), self.columns(GAUGE))
+        return samples.groupBy(*SERIES_KEY).agg(self.merge("value").alias("value"))
+
     def _rows(self, report: DataFrame, urls: DataFrame, as_of: datetime) -> DataFrame:
         rows = report.withColumnsRenamed(self.rename) if self.rename else report
         if self.recent:
             rows = rows.where(F.col(self.recent) >= first_whole_day(as_of, EXPORT_DAYS))
-        rows = label_instances(rows, urls)
+        rows = label_instances(self.summarise(rows) if self.summarise else rows, urls)
         if self.reshape:
             rows = self.reshape(rows, as_of)
         dates = {name for name, type_ in rows.dtypes if type_ == "date"}
@@ -82,23 +100,23 @@ def gauge_samples(
         )
         for name in gauges
     ]
-    labelled = rows.withColumn("labels", F.concat_ws(",", *pairs))
-    samples = labelled.select(*INSTANCE_LABELS, "labels", F.inline(F.array(*readings)))
+    written = F.concat_ws(",", *pairs).alias("labels")
+    samples = rows.select(*INSTANCE_LABELS, written, F.inline(F.array(*readings)))
     return samples.select("metric", *INSTANCE_LABELS, "labels", "value")
 
 
-def exposition_lines(samples: DataFrame) -> DataFrame:
-    """Samples as `metric, line` in the Prometheus text format, which allows each series once.
+def exposition_lines(series: DataFrame) -> DataFrame:
+    """Samples, one per series, as `metric, line` in the Prometheus text format and its order.
 
-    Repeated samples of a series give its greatest value, and a series without a value is NaN.
+    Each metric is one group of lines, led by its `# TYPE` line. A series without a value is NaN.
     """
-    identity = ["metric", *INSTANCE_LABELS, "labels"]
-    series = samples.groupBy(*identity).agg(F.max("value").alias("value"))
     pairs = [_label_pair(name, "string") for name in INSTANCE_LABELS]
     labels = F.concat_ws(",", *pairs, F.nullif("labels", F.lit("")))
     value = F.coalesce(F.col("value").cast("string"), F.lit("NaN"))
-    line = F.concat("metric", F.lit("{"), labels, F.lit("} "), value)
-    return series.select("metric", line.alias("line"))
+    line = F.concat("metric", F.lit("{"), labels, F.lit("} "), value).alias("line")
+    heads = series.select("metric", F.format_string("# TYPE %s gauge", "metric")).distinct()
+    # `#` sorts before every character that a metric's name can begin with.
+    return series.select("metric", line).union(heads).orderBy("metric", "line")
 
 
 def _label_pair(name: str, type_: str) -> Column:

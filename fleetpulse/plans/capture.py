@@ -9,12 +9,16 @@ from fleetpulse.sources.registry import active_rows
 from fleetpulse.sources.warehouse import Warehouse
 
 
-def capture_sync_checkpoints(warehouse: Warehouse, label: str | None = None) -> DataFrame:
+def capture_sync_checkpoints(
+    warehouse: Warehouse, label: str | None = None, readings: DataFrame | None = None
+) -> DataFrame:
     """Insert the checkpoints that the table lacks, and return all of it.
 
     `inserted` marks rows that were captured from readings, as opposed to the imported history.
+    The `readings` are by default the active partners' rows of `progress`.
     """
-    readings = active_rows(warehouse.read("progress"), warehouse.read("partners"))
+    if readings is None:
+        readings = active_rows(warehouse.read("progress"), warehouse.read("partners"))
     table = warehouse.history("checkpoints")
     new = absent_rows(table.read(), parse_checkpoints(readings), CHECKPOINT_KEY, READING_ORDER)
     table.append(new, label)

@@ -9,25 +9,30 @@ from pyspark.sql import functions as F
 from fleetpulse.session import run_concurrently
 from fleetpulse.sources.registry import active_partners
 from fleetpulse.sources.schemas import TENANT_SCHEMAS
-from fleetpulse.sources.tenants import TenantStores
+from fleetpulse.sources.tenants import TenantStores, store_addresses
 from fleetpulse.sources.warehouse import Warehouse
 
 
-def consolidate_tenant_tables(warehouse: Warehouse, stores: TenantStores) -> DataFrame:
+def consolidate_tenant_tables(
+    warehouse: Warehouse, stores: TenantStores, label: str | None = None
+) -> DataFrame:
     """Replace the tenant tables, with a folder per partner, and return their `census`.
 
-    From then on the other jobs read these tables instead of those in the source folder. The
-    copy needs no shuffle, because every input split already belongs to a single partner.
+    Jobs read these copies through `Warehouse.reading_copies`. The copy needs no shuffle, because
+    every input split already belongs to a single partner. A run that is repeated with the same
+    `label` copies only the tables that are still missing.
     """
-    partners = active_partners(warehouse.read("partners"))
-    # One registry row per store is needed here to know which sources to open.
-    addresses = partners.select("partner_name", "port").collect()
+    partners = warehouse.read("partners")
+    addresses = store_addresses(partners)
 
     def copy(name: str) -> DataFrame:
-        return warehouse.table(name).replace(stores.read(warehouse.spark, name, addresses))
+        table = warehouse.table(name)
+        if table.has(label):
+            return table.read()
+        return table.replace(stores.read(warehouse.spark, name, addresses), label)
 
     written = run_concurrently(warehouse.spark, [partial(copy, name) for name in TENANT_SCHEMAS])
-    return census(dict(zip(TENANT_SCHEMAS, written)), partners)
+    return census(dict(zip(TENANT_SCHEMAS, written)), active_partners(partners))
 
 
 def census(tables: Mapping[str, DataFrame], partners: DataFrame) -> DataFrame:

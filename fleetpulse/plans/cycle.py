@@ -7,27 +7,43 @@ from pyspark.sql import DataFrame
 from fleetpulse.functions.dates import utc
 from fleetpulse.plans.audit import row_counts
 from fleetpulse.plans.capture import capture_sync_checkpoints
+from fleetpulse.plans.consolidate import consolidate_tenant_tables
+from fleetpulse.plans.incremental import pick_up
 from fleetpulse.plans.ingest import ingest_scrape_runs
 from fleetpulse.plans.publish import SAMPLES_TABLE, GatewayReport, publish_gauges, supplied_gateway
 from fleetpulse.plans.refresh import refresh_reports, stored_reports
 from fleetpulse.plans.views import live_views
+from fleetpulse.sources.schemas import TENANT_SCHEMAS
+from fleetpulse.sources.tenants import FolderStores, TenantStores
 from fleetpulse.sources.warehouse import Warehouse
 
 
 def run_cycle(
-    warehouse: Warehouse, as_of: datetime, gateway: GatewayReport = supplied_gateway
+    warehouse: Warehouse,
+    as_of: datetime,
+    gateway: GatewayReport = supplied_gateway,
+    stores: TenantStores | None = None,
 ) -> DataFrame:
     """Ingest, capture, refresh and publish in turn, and return the size of every output.
 
+    Every cycle reads the tenants afresh: from the source folder, or else from their own `stores`.
+    Of folder stores it takes only the files that have newly landed, and databases it copies.
+
     A failure stops the later stages. All writes are labelled with `as_of`, so running the same
     cycle again does only what is still missing.
     """
     label = f"{utc(as_of):%Y%m%dT%H%M%S.%f}"
     if not warehouse.table("snapshots").has(label):
         ingest_scrape_runs(warehouse, label)
+    ready = {}
+    if isinstance(stores, FolderStores):
+        ready = pick_up(warehouse, stores, TENANT_SCHEMAS)
+    elif stores is not None:
+        consolidate_tenant_tables(warehouse, stores, label)
+        warehouse = warehouse.reading_copies()
     if not warehouse.table("checkpoints").has(label):
-        capture_sync_checkpoints(warehouse, label)
-    refresh_reports(warehouse, as_of, label=label)
+        capture_sync_checkpoints(warehouse, label, ready.get("progress"))
+    refresh_reports(warehouse, as_of, label=label, ready=ready)
     if not warehouse.table(SAMPLES_TABLE).has(label):
         publish_gauges(warehouse, as_of, label, gateway)
     return row_counts(outputs(warehouse, as_of), "output_name")

@@ -6,36 +6,57 @@ The task and record operators, and the refresh job, accept these tables as they
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.sources.documents import FAULTY_DOCS, TASKS, DocumentKind, extract
+from fleetpulse.sources.documents import FAULTY_DOCS, TASKS, DocumentKind, extract, extract_together
 from fleetpulse.sources.registry import active_rows
-from fleetpulse.sources.warehouse import Warehouse
+from fleetpulse.sources.scratch import Scratch
+from fleetpulse.sources.warehouse import StoredTable, Warehouse
+
+_TABLE_NAMES = {TASKS.name: "task_extract", FAULTY_DOCS.name: "error_extract"}
+
+
+def extract_table(warehouse: Warehouse, name: str) -> StoredTable:
+    """The table that holds the typed rows of a kind of document or of a tenant table."""
+    return warehouse.table(_TABLE_NAMES.get(name, f"{name}_extract"))
+
+
+def laid_out(name: str, rows: DataFrame) -> DataFrame:
+    """Typed rows as their `extract_table` stores them."""
+    if name == TASKS.name:
+        # Rebalancing gathers each day into few files, and splits one that is too large for a task.
+        return rows.hint("rebalance", "day").sortWithinPartitions("day", "task")
+    if name == FAULTY_DOCS.name:
+        n_errors = F.array_size("error_codes").cast("bigint")
+        rows = rows.withColumns({"n_errors": n_errors, "codes": F.array_join("error_codes", ",")})
+    return rows.hint("rebalance")
 
 
 def build_task_extract(warehouse: Warehouse) -> DataFrame:
     """Replace the table of all tasks, with a folder per day and sorted by title within files."""
-    # Rebalancing gathers each day into few files, and splits a day that is too large for one task.
-    by_day = _documents(warehouse, TASKS).hint("rebalance", "day")
-    return warehouse.table("task_extract").replace(by_day.sortWithinPartitions("day", "task"))
+    return _replace(warehouse, TASKS, extract(_docs(warehouse), TASKS))
 
 
 def build_error_extract(warehouse: Warehouse) -> DataFrame:
     """Replace the table of all documents that carry errors."""
-    faulty = _documents(warehouse, FAULTY_DOCS).withColumns(
-        {
-            "n_errors": F.array_size("error_codes").cast("bigint"),
-            "codes": F.array_join("error_codes", ","),
-        }
-    )
-    return warehouse.table("error_extract").replace(faulty.hint("rebalance"))
+    return _replace(warehouse, FAULTY_DOCS, extract(_docs(warehouse), FAULTY_DOCS))
+
+
+def build_extracts(warehouse: Warehouse) -> None:
+    """Replace both extracts from a single pass over the documents."""
+    kinds = [TASKS, FAULTY_DOCS]
+    with Scratch(warehouse.spark) as scratch:
+        parsed = extract_together(_docs(warehouse), kinds, scratch)
+        for kind in kinds:
+            _replace(warehouse, kind, parsed[kind.name])
 
 
 def stored_extracts(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Both extracts as they were last built, by the kind of document that they hold."""
-    return {
-        TASKS.name: warehouse.read("task_extract"),
-        FAULTY_DOCS.name: warehouse.read("error_extract"),
-    }
+    return {kind: warehouse.read(table) for kind, table in _TABLE_NAMES.items()}
+
+
+def _docs(warehouse: Warehouse) -> DataFrame:
+    return active_rows(warehouse.read("docs"), warehouse.read("partners"))
 
 
-def _documents(warehouse: Warehouse, kind: DocumentKind) -> DataFrame:
-    return extract(active_rows(warehouse.read(kind.table), warehouse.read("partners")), kind)
+def _replace(warehouse: Warehouse, kind: DocumentKind, rows: DataFrame) -> DataFrame:
+    return extract_table(warehouse, kind.name).replace(laid_out(kind.name, rows))

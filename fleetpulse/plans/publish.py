@@ -1,5 +1,6 @@
 """The publish job: all metric exports, read from the stored reports, as one table of samples."""
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
@@ -7,11 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from fleetpulse.operators.exports import EXPORTS, GATEWAY_HEALTH
+from fleetpulse.operators.gauges import Export, exposition_lines
 from fleetpulse.plans.refresh import stored_reports
 from fleetpulse.plans.reports import REPORTS
 from fleetpulse.sources.warehouse import Warehouse
 
 SAMPLES_TABLE = "gauge_samples"
+SERIES_TABLE = "gauge_series"
 
 # The stored reports that publishing reads.
 EXPORTED_REPORTS = tuple(export.report for export in EXPORTS if export.report in REPORTS)
@@ -19,6 +22,8 @@ EXPORTED_REPORTS = tuple(export.report for export in EXPORTS if export.report in
 # The SMS gateway report comes from outside. This fetches it at the time of publishing.
 GatewayReport = Callable[[Warehouse], DataFrame | None]
 
+_logger = logging.getLogger(__name__)
+
 
 def supplied_gateway(warehouse: Warehouse) -> DataFrame | None:
     """The source table `gateway`, if the fleet supplies one."""
@@ -32,10 +37,30 @@ def publish_gauges(
     gateway: GatewayReport = supplied_gateway,
 ) -> DataFrame:
     """Replace the samples table and return its rows. No gateway report means no gateway gauge."""
+    samples = _all_exports(warehouse, as_of, gateway, Export.samples)
+    return warehouse.table(SAMPLES_TABLE).replace(samples, label)
+
+
+def publish_series(
+    warehouse: Warehouse, as_of: datetime, gateway: GatewayReport = supplied_gateway
+) -> DataFrame:
+    """Replace the table that holds each series once, and return it as lines for a collector."""
+    series = _all_exports(warehouse, as_of, gateway, Export.series)
+    return exposition_lines(warehouse.table(SERIES_TABLE).replace(series))
+
+
+def _all_exports(
+    warehouse: Warehouse,
+    as_of: datetime,
+    gateway: GatewayReport,
+    form: Callable[[Export, DataFrame, DataFrame, datetime], DataFrame],
+) -> DataFrame:
     reports = stored_reports(warehouse, EXPORTED_REPORTS)
-    if (gateway_report := gateway(warehouse)) is not None:
+    if (gateway_report := gateway(warehouse)) is None:
+        _logger.warning("no gateway report was supplied, so %s is left out", GATEWAY_HEALTH.prefix)
+    else:
         reports[GATEWAY_HEALTH.report] = gateway_report
     urls = warehouse.read("urls")
     available = [export for export in EXPORTS if export.report in reports]
-    samples = [export.samples(reports[export.report], urls, as_of) for export in available]
-    return warehouse.table(SAMPLES_TABLE).replace(reduce(DataFrame.union, samples), label)
+    parts = [form(export, reports[export.report], urls, as_of) for export in available]
+    return reduce(DataFrame.union, parts)

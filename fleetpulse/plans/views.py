@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from fleetpulse.operators.checkpoints import sync_backlog
 from fleetpulse.operators.refresh_log import refresh_staleness
 from fleetpulse.operators.releases import core_version
-from fleetpulse.sources.schemas import SCHEMAS
+from fleetpulse.sources.schemas import SCHEMAS, TENANT_SCHEMAS
 from fleetpulse.sources.warehouse import Warehouse
 
 
@@ -26,7 +26,9 @@ def live_views(warehouse: Warehouse, as_of: datetime) -> dict[str, DataFrame]:
 
 def register_views(warehouse: Warehouse, as_of: datetime) -> list[str]:
     """Make every source table, stored table and live view available to `spark.sql` by name."""
-    names = {*filter(warehouse.sources.has, SCHEMAS), *warehouse.table_names()}
+    landed, stored = set(filter(warehouse.sources.has, SCHEMAS)), set(warehouse.table_names())
+    with_tenants = stored if warehouse.consolidated else landed
+    names = with_tenants | (landed | stored).difference(TENANT_SCHEMAS)
     views = {**{name: warehouse.read(name) for name in names}, **live_views(warehouse, as_of)}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

@@ -1,6 +1,6 @@
 """What the queries share: their as-of instant, their inputs and a place for their outputs."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,9 @@ AS_OF_SETTING = "spark.fleetpulse.asOf"
 # Queries give the same answer whenever they run, so "now" is fixed unless the session sets it.
 DEFAULT_AS_OF = datetime(2024, 1, 31, 12, tzinfo=timezone.utc)
 
+# The day from which histories are rebuilt unless another is asked for.
+DEFAULT_FIRST_DAY = date(2023, 9, 15)
+
 
 def as_of(spark: SparkSession) -> datetime:
     """The instant that queries take as now: `spark.fleetpulse.asOf`, in ISO-8601, if it is set."""

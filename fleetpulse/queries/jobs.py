@@ -1,12 +1,29 @@
 """The batch jobs, each run once on a new warehouse."""
 
+from datetime import date
+from importlib.resources import files
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators.gauges import exposition_lines
-from fleetpulse.plans import audit, capture, cycle, extracts, ingest, publish, refresh
+from fleetpulse.functions.dates import day_of
+from fleetpulse.plans import (
+    audit,
+    capture,
+    cycle,
+    declared,
+    extracts,
+    ingest,
+    publish,
+    refresh,
+    upkeep,
+)
 from fleetpulse.plans.publish import GatewayReport, supplied_gateway
 from fleetpulse.plans.reports import REPORTS
-from fleetpulse.queries.context import as_of, new_warehouse
+from fleetpulse.queries.context import DEFAULT_FIRST_DAY, as_of, new_warehouse
+from fleetpulse.sources.warehouse import Warehouse
+
+EXAMPLE_EXPORTS = files(__package__) / "example_exports.toml"
 
 
 def ingest_scrape_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +50,25 @@ def export_gauge_samples(
     spark: SparkSession, data_dir: str, gateway: GatewayReport = supplied_gateway
 ) -> DataFrame:
     """All gauges as labelled samples, published from freshly stored reports."""
-    warehouse = new_warehouse(spark, data_dir)
-    refresh.refresh_reports(warehouse, as_of(spark), ["last_sync", *publish.EXPORTED_REPORTS])
+    warehouse = _refreshed(spark, data_dir, "last_sync", *publish.EXPORTED_REPORTS)
     return publish.publish_gauges(warehouse, as_of(spark), gateway=gateway)
 
 
-def metric_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published samples as the text lines that a metrics collector reads."""
-    return exposition_lines(export_gauge_samples(spark, data_dir))
+def metric_exposition(
+    spark: SparkSession, data_dir: str, gateway: GatewayReport = supplied_gateway
+) -> DataFrame:
+    """All gauges as the text lines that a metrics collector reads."""
+    warehouse = _refreshed(spark, data_dir, "last_sync", *publish.EXPORTED_REPORTS)
+    return publish.publish_series(warehouse, as_of(spark), gateway)
+
+
+def publish_declared_exports(
+    spark: SparkSession, data_dir: str, declarations: Path = EXAMPLE_EXPORTS
+) -> DataFrame:
+    """The samples of the exports that a file declares, published from freshly stored reports."""
+    text = declarations.read_text(encoding="utf-8")
+    warehouse = _refreshed(spark, data_dir, *[name for name in REPORTS if name in text.lower()])
+    return declared.publish_declared(warehouse, declarations, as_of(spark)).samples
 
 
 def monitoring_cycle(
@@ -58,3 +86,27 @@ def build_task_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_error_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with errors as a stored, typed table."""
     return extracts.build_error_extract(new_warehouse(spark, data_dir)).drop("error_codes")
+
+
+def quarantine_tenant_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that cannot be read, identified or dated, each with its reason."""
+    return upkeep.quarantine_documents(new_warehouse(spark, data_dir))
+
+
+def compact_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots as versions, each with the span of time for which it was valid."""
+    return upkeep.compact_history(new_warehouse(spark, data_dir))
+
+
+def backfill_worker_engagement(
+    spark: SparkSession, data_dir: str, first_day: date = DEFAULT_FIRST_DAY
+) -> DataFrame:
+    """Per partner and past day, the active, lapsed, lost, new and returning workers."""
+    warehouse = new_warehouse(spark, data_dir)
+    return upkeep.backfill_engagement(warehouse, first_day, day_of(as_of(spark)))
+
+
+def _refreshed(spark: SparkSession, data_dir: str, *reports: str) -> Warehouse:
+    warehouse = new_warehouse(spark, data_dir)
+    refresh.refresh_reports(warehouse, as_of(spark), reports)
+    return warehouse

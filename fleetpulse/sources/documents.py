@@ -175,6 +175,11 @@ KINDS = {
 }
 
 
+def kinds_in(table: str) -> list[DocumentKind]:
+    """The kinds of document that a tenant table holds; none unless it is one of JSON."""
+    return [kind for kind in KINDS.values() if kind.table == table]
+
+
 def extract(docs: DataFrame, kind: DocumentKind, since: datetime | None = None) -> DataFrame:
     """One typed row per document of `kind`. `docs` has the columns `partner_name, doc`.
 

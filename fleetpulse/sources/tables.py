@@ -10,6 +10,10 @@ from fleetpulse.sources.schemas import SCHEMAS
 # In order of preference. JSON means one object per line, the easiest for a scraper to land.
 FORMATS = ("parquet", "orc", "json")
 
+# By default a file is skipped if it was last changed a week before the newest one seen, which
+# would lose late deliveries that keep their modification time.
+STREAM_OPTIONS = {"mode": "FAILFAST", "maxFileAge": "36500d"}
+
 
 class Sources:
     """A read-only folder with one `<table>.<format>` file or folder per input table."""
@@ -31,9 +35,7 @@ class Sources:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table `name` as a stream of the files that land in it."""
         format_ = self._require(name)
-        # By default a file is skipped if it was last changed a week before the newest one seen,
-        # which would lose late deliveries that keep their modification time.
-        options = {"mode": "FAILFAST", "maxFileAge": "36500d"}
+        options = dict(STREAM_OPTIONS)
         if files_per_batch is not None:
             options["maxFilesPerTrigger"] = str(files_per_batch)
         entry = f"{name}.{format_}"

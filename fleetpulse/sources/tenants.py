@@ -1,5 +1,6 @@
 """Reading one table from the separate stores of many partners as a single DataFrame."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -10,13 +11,19 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.sources import files
+from fleetpulse.sources.registry import active_partners
 from fleetpulse.sources.schemas import SCHEMAS, TENANT_SCHEMAS
-from fleetpulse.sources.tables import existing_folder, no_rows
+from fleetpulse.sources.tables import STREAM_OPTIONS, existing_folder, no_rows
 from fleetpulse.sources.warehouse import read_partitioned
 
 _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+def store_addresses(partners: DataFrame) -> list[Row]:
+    """One registry row per active partner, from which its store is found."""
+    return active_partners(partners).select("partner_name", "port").collect()
+
+
 class TenantStores(Protocol):
     """The places where partners keep their own copies of the tenant tables."""
 
@@ -34,14 +41,31 @@ class FolderStores:
     root: str
 
     def read(self, spark: SparkSession, table: str, partners: Sequence[Row]) -> DataFrame:
-        base = f"{existing_folder(spark, self.root, 'tenant store')}/{table}"
-        wanted = {f"partner={row.partner_name or _EMPTY_FOLDER_VALUE}" for row in partners}
-        present = files.glob(spark, f"{base}/partner=*")
-        folders = [path for path in present if unquote(path.rpartition("/")[2]) in wanted]
-        if not folders:
+        base, names = self._folders(spark, table, partners)
+        if not names:
             return no_rows(spark, SCHEMAS[table])
+        folders = [f"{base}/{name}" for name in names]
         return read_partitioned(spark, base, folders, SCHEMAS[table], "partner")
 
+    def stream(self, spark: SparkSession, table: str, partners: Sequence[Row]) -> DataFrame | None:
+        """What `read` gives, as a stream of the files that land; None while there is no folder."""
+        base, names = self._folders(spark, table, partners)
+        if not names:
+            return None
+        any_of = ",".join(re.sub(r"[,}]", r"\\\g<0>", name) for name in names)
+        schema = f"{TENANT_SCHEMAS[table]}, partner string"
+        reader = spark.readStream.schema(schema).options(basePath=base, **STREAM_OPTIONS)
+        rows = reader.parquet(f"{base}/{{{any_of}}}")
+        return rows.fillna({"partner": ""}).select("partner", *rows.drop("partner").columns)
+
+    def _folders(
+        self, spark: SparkSession, table: str, partners: Sequence[Row]
+    ) -> tuple[str, list[str]]:
+        base = f"{existing_folder(spark, self.root, 'tenant store')}/{table}"
+        wanted = {f"partner={row.partner_name or _EMPTY_FOLDER_VALUE}" for row in partners}
+        present = [path.rpartition("/")[2] for path in files.glob(spark, f"{base}/partner=*")]
+        return base, [name for name in present if unquote(name) in wanted]
+
 
 @dataclass(frozen=True)
 class ConnectorStores:
@@ -49,19 +73,22 @@ class ConnectorStores:
 
     Values of `address` are reader options in which `{partner_name}`, `{port}` and `{table}` are
     filled in. `options`, such as credentials, are passed as they are. `table_options` adds to or
-    overrides both for one table: its remote name, or the bounds that read it in parallel.
+    overrides both for one table: its remote name, or the column by which it is read in parallel.
+    `partner_options` does the same per partner and table, for bounds that fit each one's size.
     """
 
     format: str
     address: Mapping[str, str]
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    partner_options: Mapping[str, Mapping[str, Mapping[str, str]]] = field(default_factory=dict)
 
     def reader_options(self, table: str, partner: Row) -> dict[str, str]:
         """The options with which one partner's table is read."""
         values = {**partner.asDict(), "table": table}
         address = {key: template.format(**values) for key, template in self.address.items()}
-        return {**address, **self.options, **self.table_options.get(table, {})}
+        own = self.partner_options.get(partner.partner_name, {}).get(table, {})
+        return {**address, **self.options, **self.table_options.get(table, {}), **own}
 
     def read(self, spark: SparkSession, table: str, partners: Sequence[Row]) -> DataFrame:
         empty = no_rows(spark, SCHEMAS[table])

@@ -39,7 +39,6 @@ LAYOUTS = {
         "app_version string",
         None,
     ),
-    "record_events": ("partner_name string, uuid string, chw_id string, synced_on date", None),
     "worker_syncs": ("partner_name string, chw_id string, last_sync date", None),
     **{name: (SCHEMAS[name], "partner") for name in TENANT_SCHEMAS},
 }
@@ -146,10 +145,17 @@ def read_partitioned(
 
 
 class Warehouse:
-    """The folder that jobs write to, together with the source folder that they read from."""
+    """The folder that jobs write to, together with the source folder that they read from.
 
-    def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str):
+    The tenant tables are read from the source folder, or with `consolidated` from the copies that
+    the last consolidation stored. The choice is explicit, because a copy does not renew itself.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source_dir: str, warehouse_dir: str, consolidated: bool = False
+    ):
         self.spark = spark
+        self.consolidated = consolidated
         self.sources = Sources(spark, source_dir)
         self.root = existing_folder(spark, warehouse_dir, "warehouse")
 
@@ -163,10 +169,18 @@ class Warehouse:
         return sorted({path.split("/")[-3] for path in markers})
 
     def read(self, name: str) -> DataFrame:
-        """An input table: the warehouse's own version once there is one, else the source's."""
+        """A tenant table from its chosen place; any other from the warehouse once it is there."""
         table = self.table(name)
+        if name in TENANT_SCHEMAS and not self.consolidated:
+            return self.sources.read(name)
+        if name in TENANT_SCHEMAS and not table.exists():
+            raise FileNotFoundError(f"{name} has not been consolidated into {self.root}")
         return table.read() if table.exists() else self.sources.read(name)
 
+    def reading_copies(self) -> "Warehouse":
+        """The same warehouse, reading the consolidated tenant tables."""
+        return Warehouse(self.spark, self.sources.root, self.root, consolidated=True)
+
     def history(self, name: str) -> StoredTable:
         """A table that jobs add to. On first use it starts as a copy of the source's, if any."""
         table = self.table(name)

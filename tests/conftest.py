@@ -5,9 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from fleetpulse.session import build_session
+from fleetpulse.session import build_session, overridden
 from tests.damage import write_damaged_fleet
-from tests.support import TABLES, land, settings
+from tests.support import TABLES, land
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def either_ansi_mode(request, spark):
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with overridden(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
 
 

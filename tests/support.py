@@ -4,7 +4,6 @@ import json
 import math
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -127,22 +126,6 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     )
 
 
-@contextmanager
-def settings(spark, values: dict):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def final_plan(result) -> str:
     """The physical plan of a DataFrame after it has run."""
     result.collect()

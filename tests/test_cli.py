@@ -8,8 +8,9 @@ import pytest
 from fleetpulse.cli import main
 from fleetpulse.queries.context import AS_OF_SETTING
 from fleetpulse.queries.statements import statement
+from fleetpulse.session import overridden
 from fleetpulse.sources.schemas import TENANT_SCHEMAS
-from tests.support import land, rows_of, run_sql, settings, warehouse_at
+from tests.support import land, rows_of, run_sql, warehouse_at
 
 
 def test_a_refreshed_report_can_be_queried_in_sql(spark, data_root, tmp_path, capsys):
@@ -31,7 +32,7 @@ def test_a_refreshed_report_can_be_queried_in_sql(spark, data_root, tmp_path, ca
 def test_a_named_query_takes_the_as_of_instant(spark, data_root, tmp_path):
     sample, output = data_root / "sf0.001", tmp_path / "output"
     options = ["--source", str(sample), "--as-of", "2024-02-10", "--output", str(output)]
-    with settings(spark, {AS_OF_SETTING: ""}):
+    with overridden(spark, {AS_OF_SETTING: ""}):
         assert main(["query", "refresh_staleness", *options]) == 0
     later = f"SELECT view_name, days_since_refresh + 10 FROM ({statement('refresh_staleness')})"
     found = rows_of(pq.read_table(output), "view_name", "days_since_refresh")
@@ -47,7 +48,7 @@ def test_stores_can_be_described_in_a_connector_file(spark, tmp_path):
     warehouse = warehouse_at(spark, tmp_path, tmp_path)
     places = ["--source", str(tmp_path), "--warehouse", warehouse.root]
     assert main(["consolidate", *places, "--connector", str(tmp_path / "connector")]) == 0
-    assert rows_of(warehouse.read("submissions")) == [("a", "r", "w")]
+    assert rows_of(warehouse.reading_copies().read("submissions")) == [("a", "r", "w")]
 
 
 def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):

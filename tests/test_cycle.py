@@ -1,5 +1,6 @@
 """Refreshing, publishing and the whole cycle, with stops and restarts."""
 
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -7,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetpulse.operators import messaging, tasks
+from fleetpulse.operators.snapshots import readings
 from fleetpulse.plans import audit, extracts, publish, refresh
 from fleetpulse.plans.cycle import run_cycle
-from fleetpulse.plans.reports import REPORTS
+from fleetpulse.plans.reports import PARSED_FROM, REPORTS, Fleet
 from fleetpulse.queries import jobs
 from fleetpulse.queries.statements import statement
 from fleetpulse.sources.warehouse import StoredTable
@@ -72,18 +74,53 @@ def test_published_samples_match_brute_force(refreshed):
     assert_same_rows(found, brute_force_samples(refreshed.sources.root))
 
 
-def test_the_gateway_report_is_optional_and_can_come_from_the_counters(refreshed):
+def test_the_gateway_report_is_optional_and_can_come_from_the_counters(refreshed, caplog):
     def from_counters(warehouse):
-        return messaging.gateway_health(warehouse.read("snapshots"), warehouse.read("urls"))
+        counters = readings(warehouse.read("snapshots"))
+        return messaging.gateway_health(counters, warehouse.read("urls"))
 
     def gateway_labels(gateway):
         samples = publish.publish_gauges(refreshed, AS_OF, gateway=gateway)
         return rows_of(samples.where("metric = 'gateway_health_due'"), "labels")
 
     assert gateway_labels(lambda _: None) == []
+    assert "no gateway report was supplied" in caplog.text
     assert any('gateway_state="healthy"' in labels for (labels,) in gateway_labels(from_counters))
 
 
+def test_the_exposition_has_every_series_once_under_its_type_line(refreshed):
+    lines = [row.line for row in publish.publish_series(refreshed, AS_OF).collect()]
+    keys = {sample[:4] for sample in brute_force_samples(refreshed.sources.root)}
+    series = Counter(metric for metric, *_ in keys)
+    expected = [[f"# TYPE {metric} gauge", *[metric] * n] for metric, n in sorted(series.items())]
+    assert len(expected) == 26
+    assert [line.partition("{")[0] for line in lines] == sum(expected, [])
+
+
+def test_a_refresh_parses_each_table_once_and_logs_as_it_goes(spark, fleets, tmp_path, monkeypatch):
+    warehouse = warehouse_at(spark, fleets["tiny"], tmp_path)
+    one_pass, store, pass_micros, logged_before = Fleet.with_one_pass, refresh.store_report, {}, {}
+
+    def timed_pass(fleet, reports, table, scratch):
+        started, parsed = time.monotonic(), one_pass(fleet, reports, table, scratch)
+        pass_micros[table] = (time.monotonic() - started) * 1e6
+        return parsed
+
+    def watched_store(warehouse, fleet, name):
+        scanned = {Path(file).stem for file in fleet.report(name).inputFiles()}
+        assert name == "datasource_freshness" or scanned.isdisjoint(PARSED_FROM.values())
+        if name == "lapsed_workers":
+            logged_before.update(rows_of(log.read("run"), "view_name", "elapsed_us"))
+        return store(warehouse, fleet, name)
+
+    log = warehouse.table("refresh_log")
+    monkeypatch.setattr(Fleet, "with_one_pass", timed_pass)
+    monkeypatch.setattr(refresh, "store_report", watched_store)
+    refresh.refresh_reports(warehouse, AS_OF, label="run")
+    assert set(pass_micros) == {"docs", "users_meta", "snapshots"}
+    assert logged_before["fleet_report_last_sync"] > pass_micros["docs"]
+
+
 def test_samples_can_be_published_straight_from_the_sources(spark, fleets):
     sample = fleets["tiny"]
     assert_same_rows(rows_of(jobs.export_gauge_samples(spark, sample)), brute_force_samples(sample))
@@ -152,9 +189,9 @@ def test_a_cycle_that_is_stopped_at_every_stage_still_stores_everything_once(
 def test_reports_can_be_built_from_the_stored_extracts(spark, data_root, tmp_path):
     sample = data_root / "sf0.001"
     warehouse = warehouse_at(spark, sample, tmp_path)
-    for _ in range(2):
-        extracts.build_task_extract(warehouse)
-        extracts.build_error_extract(warehouse)
+    extracts.build_task_extract(warehouse)
+    extracts.build_error_extract(warehouse)
+    extracts.build_extracts(warehouse)
     by_state = tasks.tasks_by_state(warehouse.read("task_extract"), AS_OF)
     assert rows_of(by_state) == rows_of(run_sql(sample, statement("stream_tasks_by_state")))
     assert "PartitionFilters: [isnotnull(day" in final_plan(by_state)
@@ -166,7 +203,8 @@ def test_reports_can_be_built_from_the_stored_extracts(spark, data_root, tmp_pat
     land(without_docs, "partners", pq.read_table(sample / "partners.parquet"))
     names = ["tasks_by_state", "tasks_by_user", "invalid_docs", "invalid_doc_errors"]
     warehouse = warehouse_at(spark, without_docs, tmp_path)
-    rebuilt = refresh.refresh_reports(warehouse, AS_OF, names, from_extracts=True)
+    ready = extracts.stored_extracts(warehouse)
+    rebuilt = refresh.refresh_reports(warehouse, AS_OF, names, ready=ready)
     for name in names:
         assert rows_of(rebuilt[name]) == rows_of(run_sql(sample, statement(name)))
 

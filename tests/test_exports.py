@@ -62,16 +62,28 @@ def test_label_values_are_escaped_and_null_gauges_kept(spark):
     ]
 
 
-def test_exposition_has_one_line_per_series(spark):
+def test_exposition_leads_each_metric_with_its_type(spark):
     schema = "metric string, partner_name string, instance string, labels string, value double"
-    samples = [("m", "p", "i", 'a="1"', 2.0), ("m", "p", "i", 'a="1"', 3.0)]
-    samples.append(("n", 'p"', "i", "", None))
-    assert rows_of(exposition_lines(frame(spark, schema, samples))) == [
-        ("m", 'm{partner_name="p",instance="i",a="1"} 3.0'),
-        ("n", 'n{partner_name="p\\"",instance="i"} NaN'),
+    samples = [("n", 'p"', "i", "", None), ("m", "p", "i", 'a="1"', 3.0)]
+    assert [row.line for row in exposition_lines(frame(spark, schema, samples)).collect()] == [
+        "# TYPE m gauge",
+        'm{partner_name="p",instance="i",a="1"} 3.0',
+        "# TYPE n gauge",
+        'n{partner_name="p\\"",instance="i"} NaN',
     ]
 
 
+def test_colliding_rows_merge_by_their_gauges_rule_and_copies_count_once(spark):
+    twice = frame(spark, "urls", [(id_, "https://a.example", "p", None, True, 1) for id_ in (1, 2)])
+    schema = "partner_name string, chw string, task string, docs int, cancelled int, completed int"
+    counts = frame(spark, schema, [("p", "w", None, 3, 1, 0), ("p", "w", "", 2, 1, 0)])
+    series = exports.TASKS_BY_USER.series(counts, twice, AS_OF)
+    assert rows_of(series, "value") == [(0.0,), (2.0,), (5.0,)]
+    schema = "partner_name string, user_name string, free_storage_mb int"
+    levels = frame(spark, schema, [("p", None, 30), ("p", "", 20)])
+    assert rows_of(exports.LOW_DISK.series(levels, twice, AS_OF), "value") == [(20.0,)]
+
+
 @pytest.mark.parametrize(
     "query, key",
     [

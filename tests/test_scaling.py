@@ -2,30 +2,34 @@
 
 import random
 import re
+import time
 from datetime import timedelta
 
 import pytest
 
+from fleetpulse.operators.configuration import permission_users
+from fleetpulse.operators.scrapes import assemble_scrapes
 from fleetpulse.operators.snapshots import Timeline
 from fleetpulse.plans.reports import REPORTS
 from fleetpulse.queries import instances, scrapes
 from fleetpulse.queries.catalog import QUERIES
 from fleetpulse.queries.context import fleet
 from fleetpulse.queries.statements import statement
-from tests.support import assert_same_rows, at, final_plan, land, rows_of, run_sql, settings
+from fleetpulse.session import overridden
+from tests.support import assert_same_rows, at, final_plan, land, rows_of, run_sql
 
 FORBIDDEN = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "SinglePartition")
 
 
 @pytest.fixture(autouse=True)
 def unabridged_plans(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield
 
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_stay_distributed_when_nothing_is_small_enough_to_broadcast(spark, fleets, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         report = fleet(spark, fleets["sample"]).report(name)
         plan = final_plan(report)
         assert not [node for node in (*FORBIDDEN, "Broadcast") if node in plan]
@@ -84,10 +88,32 @@ def bulk_loaded(tmp_path_factory):
     return str(folder)
 
 
-def test_a_crowded_instant_is_cut_into_segments(spark, bulk_loaded):
-    snapshots = fleet(spark, bulk_loaded).get("snapshots")
-    sizes = snapshots.groupBy(Timeline(snapshots, segment_rows=1000).segments[-1]).count()
-    assert max(rows_of(sizes, "count"))[0] < 1200
+@pytest.mark.parametrize(
+    "id_, second",
+    [
+        ("if(id = 0, 1000000000000, id)", "0"),
+        ("shiftleft(id div 9000, 33) + id % 9000", "0"),
+        ("if(id % 2 = 0, id, id * 1000000)", "id % 2"),
+    ],
+    ids=["an outlying id", "clusters of ids", "two crowded instants"],
+)
+def test_segments_are_even_however_ids_and_times_are_spread(spark, id_, second):
+    columns = [f"{id_} AS id", "1 AS url_id", f"timestamp_seconds({second}) AS created"]
+    snapshots = spark.range(200_000).selectExpr(*columns)
+    sizes = snapshots.withColumn("segment", Timeline(snapshots).segment).groupBy("segment").count()
+    assert max(rows_of(sizes, "count"))[0] < 200_000 / 15
+
+
+def test_permissions_do_not_cost_a_walk_over_all_users_each(spark):
+    users = [{"doc": {"_id": f"u{n % 49_000}", "roles": [f"r{n % 3}"]}} for n in range(50_000)]
+    config = {"permissions": {f"p{n}": ["r0", "r1"] for n in range(5000)}}
+    bodies = {"users": {"rows": users}, "settings": {"settings": config}}
+    rows = [(1, 1, at("2024-01-30"), name, 200, None, None, body) for name, body in bodies.items()]
+    started = time.monotonic()
+    counts = permission_users(assemble_scrapes(frame(spark, "responses", rows)))
+    holders = {user["doc"]["_id"] for user in users if user["doc"]["roles"] != ["r2"]}
+    assert rows_of(counts, "n_users") == [(len(holders),)] * 5000
+    assert time.monotonic() - started < 90
 
 
 @pytest.mark.parametrize(
@@ -99,6 +125,6 @@ def test_a_crowded_instant_keeps_its_order(spark, bulk_loaded, name):
 
 
 def test_results_do_not_depend_on_the_session_time_zone(spark, fleets):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         found = rows_of(instances.messaging_daily(spark, fleets["sample"]))
     assert found == rows_of(run_sql(fleets["sample"], statement("messaging_daily")))

@@ -102,7 +102,9 @@ def test_consolidation_reads_only_active_partners_and_can_be_repeated(spark, tmp
     warehouse = warehouse_at(spark, tmp_path, tmp_path)
     for _ in range(2):
         census = consolidate_tenant_tables(warehouse, FolderStores(str(tmp_path / "stores")))
-        assert rows_of(warehouse.read("docs")) == docs
+        assert rows_of(warehouse.reading_copies().read("docs")) == docs
+    land(tmp_path, "docs", [("a", "landed later")])
+    assert rows_of(warehouse.read("docs")) == [("a", "landed later")]
     counts = rows_of(census, "table_name", "partner_name", "n_rows", "n_distinct_rows")
     assert len(counts) == 3 * len(TENANT_SCHEMAS)
     assert [row for row in counts if row[2]] == [("docs", "a", 3, 2), ("docs", odd, 1, 1)]
@@ -131,3 +133,12 @@ def test_database_addresses_are_filled_in_and_credentials_left_alone():
         "password": "{not-a-field}",
     }
     assert "not-a-field" not in repr(stores)
+
+
+def test_each_partners_table_can_be_split_by_bounds_of_its_own():
+    split = {"partitionColumn": "id", "lowerBound": "0", "upperBound": "1000", "numPartitions": "2"}
+    large = {"upperBound": "9000000", "numPartitions": "64"}
+    stores = ConnectorStores("jdbc", {}, {}, {"docs": split}, {"large": {"docs": large}})
+    assert stores.reader_options("docs", Row(partner_name="small")) == split
+    assert stores.reader_options("docs", Row(partner_name="large")) == split | large
+    assert stores.reader_options("devices", Row(partner_name="large")) == {}
