@@ -58,7 +58,7 @@ def parse_json(text: Column, schema: str) -> Column:
         return F.when(trusted, first).otherwise(given(_without_long_keys(text), reread))
 
     def reread(short: Column) -> Column:
-        stepwise = given(shielded(F.ltrim(short, F.lit(" \t\r\n"))), _stepwise_reader(type_))
+        stepwise = given(shielded(F.regexp_replace(short, r"^\s+", "")), _stepwise_reader(type_))
         return F.when(_is_object(short), stepwise)
 
     return given(_strictly(text, type_), settle)

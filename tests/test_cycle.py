@@ -163,8 +163,9 @@ def test_a_cycle_that_is_stopped_at_every_stage_still_stores_everything_once(
             run_cycle(warehouse, AS_OF)
         return warehouse.table_names()
 
-    assert stop_at("snapshots", "append") == ["snapshots"]
-    assert stop_at("checkpoints", "append") == ["checkpoints", "snapshots"]
+    ingested = ["snapshots", "snapshots_free_ids"]
+    assert stop_at("snapshots", "append") == ingested
+    assert stop_at("checkpoints", "append") == ["checkpoints", *ingested]
     partly = stop_at("fleet_report_last_sync", "replace")
     assert "fleet_report_lapsed_workers" not in partly and "gauge_samples" not in partly
     logged_before = pq.read_table(sample / "refresh_log.parquet").num_rows

@@ -16,7 +16,7 @@ from fleetpulse.queries.catalog import QUERIES
 from fleetpulse.queries.context import fleet
 from fleetpulse.queries.statements import statement
 from fleetpulse.session import overridden
-from tests.support import assert_same_rows, at, final_plan, land, rows_of, run_sql
+from tests.support import assert_same_rows, at, final_plan, frame, land, rows_of, run_sql
 
 FORBIDDEN = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "SinglePartition")
 
