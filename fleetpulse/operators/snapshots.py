@@ -1,6 +1,6 @@
 """The snapshot history: turning scrapes into snapshots, and the usual ways to select from it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +19,19 @@ DOC_COUNT_PATH = "couchdb.main.doc_count"
 
 MESSAGE_STATES = ("due", "muted", "failed", "delivered", "scheduled")
 
-# What the stored reports read from a monitoring snapshot.
-READING_PATHS = {
-    "clock": "date.current",
-    "version": "version.app",
-    "backlog": "sentinel.backlog",
-    "users_past_replication_limit": "replication_limit.count",
-    "doc_count": DOC_COUNT_PATH,
-    **{state: f"messaging.outgoing.state.{state}" for state in MESSAGE_STATES},
+# The kinds of reading that reports take from a monitoring snapshot, with the path of each value.
+READINGS = {
+    "backlog_readings": {
+        "clock": "date.current",
+        "version": "version.app",
+        "backlog": "sentinel.backlog",
+    },
+    "limit_readings": {"users_past_replication_limit": "replication_limit.count"},
+    "message_readings": {
+        **{state: f"messaging.outgoing.state.{state}" for state in MESSAGE_STATES},
+        "users_past_replication_limit": "replication_limit.count",
+        "doc_count": DOC_COUNT_PATH,
+    },
 }
 
 
@@ -64,15 +69,15 @@ def latest(snapshots: DataFrame, doctype: str) -> DataFrame:
     return ordering.last_per(of_doctype(snapshots, doctype), ["url_id"], order)
 
 
-def readings(snapshots: DataFrame) -> DataFrame:
-    """Every snapshot with the texts at `READING_PATHS` in the place of its document.
+def readings(snapshots: DataFrame, kinds: Iterable[str] = tuple(READINGS)) -> DataFrame:
+    """Every snapshot with the texts of these kinds of `READINGS` in the place of its document.
 
     Other doctypes than `monitoring` are parsed only if they may give a replication limit.
     """
     doc = F.col("doc")
     wanted = (F.col("doctype") == "monitoring") | may_contain(doc, '"replication_limit"')
     rows = snapshots.select("id", "url_id", "doctype", "created", F.when(wanted, doc).alias("doc"))
-    return with_paths(rows, READING_PATHS)
+    return with_paths(rows, {name: path for kind in kinds for name, path in READINGS[kind].items()})
 
 
 class Timeline:

@@ -59,21 +59,23 @@ def _summary(operator: Callable[..., DataFrame], source: str, *key: str) -> Repo
     return Report(operator, [source], key, timed=True, short_named=True)
 
 
-READINGS = "readings"
-
 # The inputs that are parsed from a table of JSON documents.
-PARSED_FROM = {name: kind.table for name, kind in documents.KINDS.items()} | {READINGS: "snapshots"}
+PARSED_FROM = {
+    **{name: kind.table for name, kind in documents.KINDS.items()},
+    **dict.fromkeys(snapshots.READINGS, "snapshots"),
+}
 
 _HISTORY = ("snapshots", "urls")
-_MONITORED = (READINGS, "urls")
+_BACKLOGS = ("backlog_readings", "urls")
+_LIMITS = ("limit_readings", "urls")
 _SYNC_RECORDS = ("submissions", "replications", "logins")
 
 REPORTS = {
     report.name: report
     for report in (
-        Report(instance_health.sentinel_backlog, _MONITORED, ["url_id", "reported"]),
-        Report(messaging.messaging_daily, _MONITORED, ["reported"]),
-        Report(instance_health.replication_limit, _MONITORED, ["created"], listing=True),
+        Report(instance_health.sentinel_backlog, _BACKLOGS, ["url_id", "reported"]),
+        Report(messaging.messaging_daily, ["message_readings", "urls"], ["reported"]),
+        Report(instance_health.replication_limit, _LIMITS, ["created"], listing=True),
         Report(instance_health.datasource_freshness, _HISTORY, ["snapshot_id"], listing=True),
         Report(workers.last_sync, _SYNC_RECORDS, ["chw_id"], timed=True),
         Report(workers.lapsed_workers, ["last_sync"], ["chw_id"], timed=True),
@@ -118,7 +120,7 @@ class Fleet:
         return look_back_start(self.as_of)
 
     def get(self, name: str) -> DataFrame:
-        """A report's figures, a kind of document, the snapshots' readings or a table.
+        """A report's figures, a kind of document or of reading, or a table.
 
         Tenant data covers active partners only. Tasks and faulty documents are complete only from
         `since` on; `documents.extract` gives those of all time.
@@ -132,8 +134,8 @@ class Fleet:
         if name in documents.KINDS:
             kind = documents.KINDS[name]
             return documents.extract(self.get(kind.table), kind, self.since)
-        if name == READINGS:
-            return snapshots.readings(self.get("snapshots"))
+        if name in snapshots.READINGS:
+            return snapshots.readings(self.get("snapshots"), [name])
         if name in TENANT_SCHEMAS:
             return registry.active_rows(self.read(name), self.partners)
         return self.read(name)
@@ -154,7 +156,9 @@ class Fleet:
 
     def with_one_pass(self, reports: Iterable[Report], table: str, scratch: Scratch) -> "Fleet":
         """Parse the JSON of `table` in a single pass for all of `reports`."""
+        names = list(dict.fromkeys(self.parses(reports, table)))
         if table == "snapshots":
-            return self.using({READINGS: scratch.store(self.get(READINGS))})
-        kinds = [documents.KINDS[name] for name in dict.fromkeys(self.parses(reports, table))]
+            parsed = scratch.store(snapshots.readings(self.get(table), names))
+            return self.using(dict.fromkeys(names, parsed))
+        kinds = [documents.KINDS[name] for name in names]
         return self.using(documents.extract_together(self.get(table), kinds, scratch, self.since))

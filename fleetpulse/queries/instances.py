@@ -38,7 +38,7 @@ def datasource_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gateway_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of each partner's SMS gateway per day, and when it last delivered."""
-    return messaging.gateway_health(*inputs(spark, data_dir, "readings", "urls"))
+    return messaging.gateway_health(*inputs(spark, data_dir, "message_readings", "urls"))
 
 
 def scrape_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ WITH infos AS (
     SELECT DISTINCT partner, chw, synced_on
     FROM submissions JOIN infos USING (partner, uuid) JOIN logins USING (partner, chw)
 ), calendar AS (
-    SELECT partner, unnest(range(DATE '2023-09-15', DATE '2024-02-01', INTERVAL 1 DAY))::DATE AS day
+    SELECT partner,
+           unnest(range(DATE '2023-09-15', DATE '2024-02-01', INTERVAL 1 DAY))::DATE AS day
     FROM {{active}}
 ), gaps AS (
     SELECT partner, day, chw, day - max(synced_on) AS gap, min(synced_on) = day AS is_new,
