@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, `doc_id`, `lang`, `source`, `n_tokens` and `ids`, the last of which is the end id."""
+    """Per row, `doc_id`, `lang`, `source`, `n_tokens` and `ids`, which close with the end id."""
     coded = pieces.encode(docs, pieces.Vocabulary())
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return coded.select("doc_id", "lang", "source", n_tokens, "ids")

@@ -106,7 +106,7 @@ def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _visits(walks: DataFrame, window: int) -> DataFrame:
-    """Each node of the stretches that may fork, with the `edges` by which it is entered and left."""
+    """Each node of the stretches that may fork, with the `edges` that enter and leave it."""
     schema = f"{_KEY}, place int, node bigint, edges bigint"
     forking = walks.where(F.array_contains("stretches.forks", True))
     return forking.mapInArrow(partial(_visit_rows, window=window), schema)

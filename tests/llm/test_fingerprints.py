@@ -58,7 +58,8 @@ def test_order_and_repetition_count(spark):
 
 def test_other_columns_stay_and_no_python_runs(spark):
     schema = "value int, row string, signature string, text string"
-    signed = with_signature(frame(spark, schema, [(1, None, "old", "a b"), (None, "r", None, None)]))
+    rows = [(1, None, "old", "a b"), (None, "r", None, None)]
+    signed = with_signature(frame(spark, schema, rows))
     assert signed.columns == ["value", "row", "signature", "text"]
     found = signed.select("value", "row", written("signature").rlike("^[0-9a-f]{512}$")).collect()
     assert list(map(tuple, found)) == [(1, None, True), (None, "r", True)]

@@ -12,7 +12,8 @@ from fleetpulse.llm.pieces import Vocabulary, decode, encode
 from tests.llm.support import ODD_TEXTS, TEXTS, digest, prose, table_rows
 from tests.support import final_plan, frame
 
-FRAGMENTS = [" ", "  ", "▁", "\n", "\r", "\t", "the", "ing", "a", "=", "-", "<s>", "é", "😀", "\U000e0001"]
+ANY_ID = st.integers(0, 280) | st.integers(0, 31_999)
+FRAGMENTS = ["  ", "the", "ing", "<s>", *" ▁\n\r\ta=-é😀\U000e0001"]
 MIXED_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=80).map("".join)
 
 
@@ -40,7 +41,7 @@ def test_words_of_every_length_and_tied_scores(vocabulary, library):
 
 
 @settings(deadline=None, database=None)
-@given(ids=st.lists(st.lists(st.integers(0, 280) | st.integers(0, 31_999), max_size=12), min_size=1))
+@given(ids=st.lists(st.lists(ANY_ID, max_size=12), min_size=1))
 def test_decoding_any_ids_matches_the_library(vocabulary, library, ids):
     decoded = vocabulary.decode(pa.array(ids, pa.list_(pa.int32())))
     assert decoded.to_pylist() == [library.decode(own) for own in ids]
@@ -64,8 +65,8 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
     rows = [(None, text, "old", 1) for text in ODD_TEXTS * 2]
     documents = frame(spark, f"{TEXTS}, ids string, decoded int", rows)
     coded = decode(encode(documents, vocabulary, add_begin=True, check_every=1), vocabulary)
-    expected = [(None, text, [1, *library.encode(text or ""), 2], text or "") for _, text, *_ in rows]
-    assert list(map(tuple, coded.collect())) == expected
+    expected = [(None, text, [1, *library.encode(text or ""), 2], text or "") for text in ODD_TEXTS]
+    assert list(map(tuple, coded.collect())) == expected * 2
     assert final_plan(coded).count("token_ids(") == 1
     assert decode(encode(frame(spark, TEXTS, []), vocabulary), vocabulary).collect() == []
 
