@@ -43,17 +43,21 @@ FAMILY_BITS = 24
 _ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pN\pM]"
 _BIAS = -1
+_TYPICAL_WORDS = 256
+
+# The weights jump with every mistake, so they are averaged at this many points of the last epoch.
+_AVERAGED_POINTS = 16
 
 
 @dataclass(frozen=True)
 class Ftrl:
     """The learner's settings. A coordinate's rate is alpha / (beta + norm of its gradients)."""
 
-    alpha: float = 20.0
+    alpha: float = 30.0
     beta: float = 1.0
-    l1: float = 0.45
+    l1: float = 0.7
     l2: float = 0.0
-    epochs: int = 6
+    epochs: int = 10
 
 
 @dataclass(frozen=True)
@@ -144,10 +148,14 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _vectors(
     rows: np.ndarray, features: np.ndarray, n_words: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's distinct features, valued by the root of their frequency per word."""
+    """Each row's distinct features, valued by the root of their count.
+
+    A text's length damps the values only mildly, so that padding does not hide an abusive passage.
+    """
     keys, counts = np.unique(rows << 32 | features, return_counts=True)
     rows = keys >> 32
-    return rows, keys.astype(np.int32), np.sqrt(counts / n_words[rows]).astype(np.float32)
+    values = np.sqrt(counts / np.sqrt(n_words[rows] * _TYPICAL_WORDS))
+    return rows, keys.astype(np.int32), values.astype(np.float32)
 
 
 def _margins(texts: pa.Array, known: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
@@ -159,9 +167,31 @@ def _margins(texts: pa.Array, known: np.ndarray, weights: np.ndarray, bias: floa
 
 def _learn(examples: pa.RecordBatch, learner: Ftrl) -> pa.Table:
     """Run FTRL-proximal over one shard. Returns the bias and the weights that are not zero."""
+    known, vectors = _shard_vectors(examples["text"])
+    labels = examples["label"].to_numpy()
+    pull, norm, total = np.zeros((3, len(known)))
+    for epoch in range(1, learner.epochs + 1):
+        for stint in np.array_split(np.arange(len(labels)), _AVERAGED_POINTS):
+            for example in stint:
+                slots, values = vectors[example]
+                own_pull, own_norm = pull[slots], norm[slots]
+                weights = _proximal_weights(own_pull, own_norm, learner)
+                gradient = (sigmoid((weights * values).sum()) - labels[example]) * values
+                grown = np.sqrt(own_norm**2 + gradient**2)
+                pull[slots] = own_pull + gradient - (grown - own_norm) / learner.alpha * weights
+                norm[slots] = grown
+            if epoch == learner.epochs:
+                total += _proximal_weights(pull, norm, learner)
+    kept = (total != 0) | (known == _BIAS)
+    weights = total[kept] / _AVERAGED_POINTS
+    return pa.table({"feature": known[kept].astype(np.int64), "weight": weights})
+
+
+def _shard_vectors(texts: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """A shard's features, led by the bias, and per text its slots among them with their values."""
     vectors = []
-    for part in slices(pc.binary_length(examples["text"])):
-        rows, features, values = _vectors(*_occurrences(examples["text"][part]))
+    for part in slices(pc.binary_length(texts)):
+        rows, features, values = _vectors(*_occurrences(texts[part]))
         cuts = np.searchsorted(rows, np.arange(1, part.stop - part.start))
         vectors += zip(np.split(features, cuts), np.split(values, cuts))
     # A feature of a single example can only memorise it, and most pairs of words are such.
@@ -172,20 +202,7 @@ def _learn(examples: pa.RecordBatch, learner: Ftrl) -> pa.Table:
         slots = (np.searchsorted(known, features, "right") - 1).astype(np.int32)
         kept = known[slots] == features
         vectors[index] = np.insert(slots[kept], 0, 0), np.insert(values[kept], 0, 1)
-
-    pull, norm = np.zeros(len(known)), np.zeros(len(known))
-    labels = examples["label"].to_numpy()
-    for _ in range(learner.epochs):
-        for (slots, values), label in zip(vectors, labels):
-            own_pull, own_norm = pull[slots], norm[slots]
-            weights = _proximal_weights(own_pull, own_norm, learner)
-            gradient = (sigmoid((weights * values).sum()) - label) * values
-            grown = np.sqrt(own_norm**2 + gradient**2)
-            pull[slots] = own_pull + gradient - (grown - own_norm) / learner.alpha * weights
-            norm[slots] = grown
-    weights = _proximal_weights(pull, norm, learner)
-    kept = (weights != 0) | (known == _BIAS)
-    return pa.table({"feature": known[kept].astype(np.int64), "weight": weights[kept]})
+    return known, vectors
 
 
 def _proximal_weights(pull: np.ndarray, norm: np.ndarray, learner: Ftrl) -> np.ndarray:
