@@ -80,7 +80,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> Data
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
-    texts = documents.select("doc_id", or_empty("text").alias("text"))
+    texts = documents.select("doc_id", or_empty(F.make_valid_utf8("text")).alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 

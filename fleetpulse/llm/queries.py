@@ -1,4 +1,4 @@
-"""Each operator as one call on a folder of corpus tables, with its production settings.
+"""The operators as single calls on a folder of corpus tables, with their production settings.
 
 Large outputs such as texts and token ids are reported as SHA-256 digests, so that two runs can be
 compared cheaply. The classifiers hold one fold of the labels out, against which they can be judged.

@@ -121,7 +121,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         parts = [_margins(texts[rows], *shared.value) for rows in slices(pc.binary_length(texts))]
         return pa.array(sigmoid(np.concatenate(parts)))
 
-    return documents.withColumn("score", toxicity("text"))
+    return documents.withColumn("score", toxicity(F.make_valid_utf8("text")))
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -88,3 +88,10 @@ def test_query_is_accurate_on_the_held_out_fold(spark, data_root):
     caught = judged.count((1, 1))
     assert caught > 9 * judged.count((1, 0))
     assert caught > 9 * judged.count((0, 1))
+
+
+def test_bytes_that_are_not_utf8_only_separate_words(spark):
+    # The corrupt text is made up for the test.
+    corrupt = spark.range(1).selectExpr("id AS doc_id", "concat('a', string(X'FF'), 'b') AS text")
+    model = fit_toxicity(corrupt, frame(spark, LABELS, [(0, 1)]))
+    assert score_toxicity(corrupt, model).first().score > THRESHOLD
