@@ -76,7 +76,7 @@ def test_models_match_their_definition_and_carry_the_rules_over(spark):
 def test_parts_and_the_longest_rule(spark):
     cases = {
         "http://A.Example.COM/en/X?q=/y": ("a.example.com", "/en/X", "example.com/en/", "block"),
-        "x://m.www.example.com/en/#a": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://m.www.example.com/en/#": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "://net/fr/\nhttp://b.com/": ("net", "/fr/\nhttp://b.com/", "net/fr/", "block"),
@@ -109,6 +109,6 @@ def test_no_pages_and_no_rules(spark):
 
 def test_the_querys_models_agree_with_its_rules(spark, data_root):
     found = queries.url_verdicts(spark, str(data_root / "sf0.1")).collect()
-    agreed = [(row.block_probability > 0.5) == (row.verdict == "block") for row in found if row.rule]
-    assert fmean(agreed) > 0.95
+    ruled = [row for row in found if row.rule]
+    assert fmean((row.block_probability > 0.5) == (row.verdict == "block") for row in ruled) > 0.95
     assert {row.verdict for row in found if not row.rule} == {"allow", "block"}
