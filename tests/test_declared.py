@@ -1,7 +1,5 @@
 """Gauges that a user declares in a file."""
 
-import pytest
-
 from fleetpulse.cli import main
 from fleetpulse.plans.declared import publish_declared
 from fleetpulse.plans.refresh import refresh_reports
