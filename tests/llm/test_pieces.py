@@ -71,6 +71,11 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
     assert decode(encode(frame(spark, TEXTS, []), vocabulary), vocabulary).collect() == []
 
 
+def test_lists_without_pieces_spell_nothing(spark, vocabulary):
+    lists = spark.sql("VALUES (array(1, 2)), (array()), (NULL)").toDF("ids")
+    assert [row.decoded for row in decode(lists, vocabulary, check_every=1).collect()] == [""] * 3
+
+
 def test_a_wrong_encoding_fails_the_job(spark):
     damaged = Vocabulary()
     damaged._byte_ids.reverse()
