@@ -5,7 +5,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.plans.refresh import store_report
-from fleetpulse.plans.reports import Fleet
+from fleetpulse.plans.reports import REPORTS, Fleet
 from fleetpulse.sources.scratch import Scratch
 from fleetpulse.sources.tables import Sources
 from fleetpulse.sources.warehouse import Warehouse
@@ -41,6 +41,10 @@ def new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def stored_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Build and store one report, and return its rows."""
-    warehouse = new_warehouse(spark, data_dir)
-    return store_report(warehouse, Fleet(warehouse.sources.read, as_of(spark)), name)
+    """Build and store one report, with a single pass over `docs`, and return its rows."""
+    warehouse, known = new_warehouse(spark, data_dir), fleet(spark, data_dir)
+    involved = [REPORTS[own] for own in (name, *REPORTS[name].inputs) if own in REPORTS]
+    with Scratch(spark) as scratch:
+        if len(known.parses(involved, "docs")) > 1:
+            known = known.with_one_pass(involved, "docs", scratch)
+        return store_report(warehouse, known, name)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import exports
 from fleetpulse.operators.gauges import Export
-from fleetpulse.queries.context import as_of, inputs
+from fleetpulse.queries.context import as_of, inputs, stored_report
 
 
 def export_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,8 @@ def export_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_lapsed_workers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days since each lapsed worker's last sync, per instance."""
-    return _export(spark, data_dir, exports.LAPSED_WORKERS)
+    lapsed = stored_report(spark, data_dir, "lapsed_workers")
+    return exports.LAPSED_WORKERS.table(lapsed, *inputs(spark, data_dir, "urls"), as_of(spark))
 
 
 def export_invalid_docs(spark: SparkSession, data_dir: str) -> DataFrame:
