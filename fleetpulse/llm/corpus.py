@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.session import configure
+from fleetpulse.session import configure, overridden
 from fleetpulse.sources.scratch import Scratch
 
 SCHEMAS = {
@@ -22,12 +22,20 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Rows that agree in these are copies of one document. `version` tells apart texts with one id.
 DOCUMENT_KEY = ["doc_id", "version"]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Python workers live outside the JVM's memory limit, and need many times the size of a batch.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def prepared(spark: SparkSession) -> SparkSession:
+    """The session, configured, and with small Arrow batches unless it names a size of its own."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_SIZE))
+    return configure(spark)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables in `data_dir`, with its declared schema."""
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return prepared(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def or_empty(text: Column | str) -> Column:
@@ -71,7 +79,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> Data
     """`text` and `label` of at most `limit` labelled documents, chosen by a hash of their id.
 
     `labels` has `doc_id` and `label`. Rows with a null in either are ignored, and of several labels
-    for one id the greatest counts. The limit bounds the broadcast, which spares the texts a shuffle.
+    for one id the greatest counts. The limit bounds a broadcast, so the texts need no shuffle.
     """
     known = labels.select("doc_id", "label").dropna()
     chosen = (
@@ -87,10 +95,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> Data
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """A scratch folder for a job of many steps. A stored step frees its shuffle files at once."""
-    before = configure(spark).conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with Scratch(spark) as scratch:
-            yield scratch
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with overridden(prepared(spark), _SHUFFLE_CLEANUP), Scratch(spark) as scratch:
+        yield scratch
