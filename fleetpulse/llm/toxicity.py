@@ -8,6 +8,7 @@ Scoring needs no shuffle.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.batches import (
     GOLDEN_GAMMA,
+    SLICE_BYTES,
     mix,
     sigmoid,
     slices,
@@ -28,7 +30,7 @@ from fleetpulse.llm.corpus import labelled_sample, workspace
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 50_000
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 12 << 20
 
 # The words of a feature, by their distance from its first: a word, a bigram and two skip-grams.
 PATTERNS = ((0,), (0, 1), (0, 2), (0, 3))
@@ -84,7 +86,7 @@ def fit_toxicity(
     """
 
     def learn_shard(examples: pa.Table) -> pa.Table:
-        return _learn(examples.sort_by("order").combine_chunks().to_batches()[0], learner)
+        return _learn(examples, learner)
 
     with workspace(documents.sparkSession) as scratch:
         examples = scratch.store(labelled_sample(documents, labels, max_examples).distinct())
@@ -118,7 +120,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        parts = [_margins(texts[rows], *shared.value) for rows in slices(pc.binary_length(texts))]
+        parts = [_margins(texts[rows], *shared.value) for rows in _slices(texts)]
         return pa.array(sigmoid(np.concatenate(parts)))
 
     return documents.withColumn("score", toxicity(F.make_valid_utf8("text")))
@@ -165,13 +167,13 @@ def _margins(texts: pa.Array, known: np.ndarray, weights: np.ndarray, bias: floa
     return bias + np.bincount(rows, weights[slots] * values, len(texts))
 
 
-def _learn(examples: pa.RecordBatch, learner: Ftrl) -> pa.Table:
+def _learn(examples: pa.Table, learner: Ftrl) -> pa.Table:
     """Run FTRL-proximal over one shard. Returns the bias and the weights that are not zero."""
     known, vectors = _shard_vectors(examples["text"])
-    labels = examples["label"].to_numpy()
+    labels, order = examples["label"].to_numpy(), examples["order"].to_numpy().argsort()
     pull, norm, total = np.zeros((3, len(known)))
     for epoch in range(1, learner.epochs + 1):
-        for stint in np.array_split(np.arange(len(labels)), _AVERAGED_POINTS):
+        for stint in np.array_split(order, _AVERAGED_POINTS):
             for example in stint:
                 slots, values = vectors[example]
                 own_pull, own_norm = pull[slots], norm[slots]
@@ -187,24 +189,34 @@ def _learn(examples: pa.RecordBatch, learner: Ftrl) -> pa.Table:
     return pa.table({"feature": known[kept].astype(np.int64), "weight": weights})
 
 
-def _shard_vectors(texts: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """A shard's features, led by the bias, and per text its slots among them with their values."""
-    vectors = []
-    for part in slices(pc.binary_length(texts)):
-        rows, features, values = _vectors(*_occurrences(texts[part]))
-        cuts = np.searchsorted(rows, np.arange(1, part.stop - part.start))
-        vectors += zip(np.split(features, cuts), np.split(values, cuts))
-    # A feature of a single example can only memorise it, and most pairs of words are such.
-    seen = np.concatenate([features for features, _ in vectors])
+def _shard_vectors(texts: pa.ChunkedArray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+    """A shard's features, led by the bias, and per text its slots among them with their values.
+
+    A feature of a single example can only memorise it, and most pairs of words are such. Hashing
+    the texts twice spares holding the vectors with all of those.
+    """
+    parts = [chunk[rows] for chunk in texts.chunks for rows in _slices(chunk)]
+    seen = np.concatenate([_vectors(*_occurrences(part))[1] for part in parts])
     seen.sort()
-    known = np.concatenate([[_BIAS], np.unique(seen[1:][seen[1:] == seen[:-1]])]).astype(np.int32)
-    for index, (features, values) in enumerate(vectors):
+    known = np.insert(np.unique(seen[1:][seen[1:] == seen[:-1]]), 0, _BIAS)
+    del seen
+    vectors = []
+    for part in parts:
+        rows, features, values = _vectors(*_occurrences(part))
         slots = (np.searchsorted(known, features, "right") - 1).astype(np.int32)
         kept = known[slots] == features
-        vectors[index] = np.insert(slots[kept], 0, 0), np.insert(values[kept], 0, 1)
+        starts = np.searchsorted(rows[kept], np.arange(len(part)))
+        slots, values = np.insert(slots[kept], starts, 0), np.insert(values[kept], starts, 1)
+        cuts = (starts + np.arange(len(part)))[1:]
+        vectors += zip(np.split(slots, cuts), np.split(values, cuts))
     return known, vectors
 
 
+def _slices(texts: pa.Array) -> Iterator[slice]:
+    """Every word yields a feature per family, so these slices are that much smaller than usual."""
+    return slices(pc.binary_length(texts), SLICE_BYTES // (len(PATTERNS) + 1))
+
+
 def _proximal_weights(pull: np.ndarray, norm: np.ndarray, learner: Ftrl) -> np.ndarray:
     """The closed-form minimiser per coordinate: zero while its pull stays within the L1 term."""
     shrunk = pull - np.clip(pull, -learner.l1, learner.l1)
