@@ -74,15 +74,16 @@ def text_members(text: Column) -> Column:
     return given(parse_json(text, "map<string, string>"), _last_of_each_key)
 
 
-def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """Add the column `name`, holding `text` parsed by `parse_json`."""
-    return rows.withColumn(name, evaluated_once(parse_json(text, schema)))
+def with_json(rows: DataFrame, name: str, text: Column | str, schema: str) -> DataFrame:
+    """Add the column `name`, holding `text`, or the column of that name, parsed by `parse_json`."""
+    parsed = _parsed_column(text, schema) if isinstance(text, str) else parse_json(text, schema)
+    return rows.withColumn(name, evaluated_once(parsed))
 
 
 def with_paths(rows: DataFrame, paths: Mapping[str, str], source: str = "doc") -> DataFrame:
     """Replace the JSON column `source` by one text column per name and dotted path in `paths`."""
     steps = {name: [_quoted(key) for key in path.split(".")] for name, path in paths.items()}
-    parsed = with_json(rows, "_parsed", F.col(source), _schema_of(steps.values())).drop(source)
+    parsed = with_json(rows, "_parsed", source, _schema_of(steps.values())).drop(source)
     fields = {name: F.col(".".join(["_parsed", *keys])) for name, keys in steps.items()}
     return parsed.withColumns(fields).drop("_parsed")
 
@@ -107,6 +108,12 @@ def may_reach(text: Column, key: str, bound: int) -> Column:
     return F.greatest(reached, may_contain(text))
 
 
+@cache
+def _parsed_column(name: str, schema: str) -> Column:
+    """The expression is large, so it is built once and not again for each job or batch."""
+    return parse_json(F.col(name), schema)
+
+
 @cache
 def _type_of(schema: str) -> DataType:
     return DataType.fromDDL(schema)
@@ -164,17 +171,27 @@ def _stepwise_reader(type_: DataType) -> Callable[[Column], Column]:
     """Reads shielded JSON a level at a time, taking each member as text before looking into it."""
 
     def read_struct(shown: Column) -> Column:
-        def member(members: Column, field: StructField) -> Column:
-            if field.dataType == VariantType():
-                return _from_json(unshielded(shown), StructType([field]))[field.name]
-            return _stepwise_reader(field.dataType)(members[field.name])
+        leaves = [field.name for field in type_ if field.dataType == StringType()]
+
+        def rebuilt(members: Column) -> Column:
+            def member(restored: Column | None, field: StructField) -> Column:
+                if field.name in leaves:
+                    return restored[leaves.index(field.name)]
+                if field.dataType == VariantType():
+                    return _from_json(unshielded(shown), StructType([field]))[field.name]
+                return _stepwise_reader(field.dataType)(members[field.name])
+
+            def assembled(restored: Column | None) -> Column:
+                return F.struct(*[member(restored, field).alias(field.name) for field in type_])
+
+            if not leaves:
+                return assembled(None)
+            # Restoring the leaves together keeps the plan small.
+            together = F.array(*[members[name] for name in leaves])
+            return given(F.transform(together, unshielded), assembled)
 
         texts = StructType([StructField(field.name, StringType()) for field in type_])
-        rebuilt = given(
-            _from_json(shown, texts),
-            lambda members: F.struct(*[member(members, own).alias(own.name) for own in type_]),
-        )
-        return F.when(shown.startswith("{"), rebuilt)
+        return F.when(shown.startswith("{"), given(_from_json(shown, texts), rebuilt))
 
     def read_array(shown: Column) -> Column:
         elements = _from_json(F.when(shown.startswith("["), shown), ArrayType(StringType()))

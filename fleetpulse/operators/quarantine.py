@@ -35,7 +35,7 @@ def _faulty(rows: DataFrame, table: str, time_fault: Column) -> DataFrame:
         .when(F.col("parsed._id").isNull(), "no_id")
         .otherwise(time_fault)
     )
-    parsed = with_json(rows, "parsed", F.col("doc"), _SCHEMAS[table])
+    parsed = with_json(rows, "parsed", "doc", _SCHEMAS[table])
     columns = F.lit(table).alias("table_name"), "partner_name", "doc", reason.alias("reason")
     return parsed.select(*columns).dropna(subset="reason")
 

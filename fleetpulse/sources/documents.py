@@ -213,4 +213,4 @@ def _parse(docs: DataFrame, kinds: Sequence[DocumentKind], since: datetime | Non
     fields = ", ".join(f"`{name}`: {type_}" for name, type_ in types.items())
     text = F.col("doc")
     candidates = docs.where(reduce(operator.or_, [kind.may_match(text, since) for kind in kinds]))
-    return with_json(candidates, "parsed", text, f"struct<{fields}>")
+    return with_json(candidates, "parsed", "doc", f"struct<{fields}>")
