@@ -14,8 +14,11 @@ from fleetpulse.sources.scratch import Scratch, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that a model learnt from the folder's labels accepts. Without labels, all stay."""
-    scored = toxicity.score_toxicity(docs.select("text", packed()), toxicity_model(docs, sf_dir))
+    """The rows that a model of the folder's labelled documents accepts. Without labels, all stay.
+
+    A row's verdict depends on its text alone, whichever other rows come with it.
+    """
+    scored = toxicity.score_toxicity(docs.select("text", packed()), toxicity_model(spark, sf_dir))
     return unpacked(scored.where(F.col("score") < toxicity.THRESHOLD))
 
 

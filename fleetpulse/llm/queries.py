@@ -89,16 +89,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how likely it is toxic and whether it is rejected."""
-    documents = _texts(spark, data_dir)
-    scored = toxicity.score_toxicity(documents, toxicity_model(documents, data_dir))
+    scored = toxicity.score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir))
     return _predictions(scored, TOXICITY_HOLDOUT, toxicity.THRESHOLD)
 
 
-def toxicity_model(documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
-    """The model that `documents` and the folder's labels give, without the held-out fold."""
-    labels = read_table(documents.sparkSession, data_dir, "labels")
-    seen = labels.where(~in_fold(*TOXICITY_HOLDOUT))
-    return toxicity.fit_toxicity(documents, seen.withColumnRenamed("toxic", "label"))
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model that the folder's documents and their labels give, without the held-out fold."""
+    seen = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HOLDOUT))
+    return toxicity.fit_toxicity(_texts(spark, data_dir), seen.withColumnRenamed("toxic", "label"))
 
 
 def in_fold(n_folds: int, fold: int) -> Column:

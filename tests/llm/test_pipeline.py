@@ -65,6 +65,12 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, folder):
     assert spelt == Counter((row[0], row[1] or "") for row in mixed.elements())
 
 
+def test_toxic_documents_go_from_a_batch_that_has_no_labels_of_its_own(spark, folder):
+    batch = [(900, f"grobnik {CLEAN[1]} grobnik", None, "a", 0), (100, CLEAN[2], None, "a", 0)]
+    kept = corpus_pipeline.drop_toxic(spark, frame(spark, SCHEMAS["documents"], batch), folder)
+    assert list(map(tuple, kept.collect())) == batch[1:]
+
+
 def test_every_stage_takes_an_empty_table(spark, folder):
     results = run_stages(spark, frame(spark, SCHEMAS["documents"], []), folder)
     assert all(result.isEmpty() for result in results)
