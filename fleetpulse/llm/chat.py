@@ -34,24 +34,29 @@ _AUDIT = pa.schema(
         "loss_sha256": pa.string(),
         "formatted_chars": pa.int64(),
         "valid": pa.bool_(),
+        "complete": pa.bool_(),
     }
 )
 
 
 @dataclass(frozen=True)
 class Role:
-    """In which states a role may speak, which state that leads to, and whether it is learnt."""
+    """In which states a role may speak, which state that leads to, and whether it is learnt.
+
+    With `may_end` the machine accepts a conversation that stops after this role's turn.
+    """
 
     speaks_in: tuple[str, ...]
     leads_to: str
     learnt: bool = False
+    may_end: bool = False
 
 
 def _usual_roles() -> dict[str, Role]:
     return {
         "system": Role(speaks_in=(START,), leads_to="instructed"),
         "user": Role(speaks_in=(START, "instructed", "answered"), leads_to="asked"),
-        "assistant": Role(speaks_in=("asked",), leads_to="answered", learnt=True),
+        "assistant": Role(speaks_in=("asked",), leads_to="answered", learnt=True, may_end=True),
         "tool": Role(speaks_in=("answered",), leads_to="asked"),
     }
 
@@ -118,8 +123,9 @@ def audit_chats(formatted: DataFrame, template: Template = Template()) -> DataFr
 
     `n_turns` and `turns_sha256` cover the turns found by the markers: role and text, each followed
     by a line break. `loss_chars` and `loss_sha256` cover the unescaped text under the loss mask.
-    `valid` holds if it does for every turn. A digest has to see a conversation in order, so each
-    streams through one task, which holds a single turn at a time.
+    `valid` holds if it does for every turn, and `complete` if the last role may end a conversation.
+    A digest has to see a conversation in order, so each streams through one task, which holds a
+    single turn at a time.
     """
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
     return ordered.mapInArrow(partial(_audit_rows, template=template), from_arrow_schema(_AUDIT))
@@ -209,5 +215,6 @@ def _audit(conv_id: int | None, turns: Iterable[dict], template: Template) -> di
 
     for role, text in read_turns(output(), template):
         audit["n_turns"] += 1
+        audit["complete"] = role in template.roles and template.roles[role].may_end
         all_turns.update(f"{role}\n{text}\n".encode())
     return {**audit, "turns_sha256": all_turns.hexdigest(), "loss_sha256": under_loss.hexdigest()}
