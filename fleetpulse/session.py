@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column operation slows building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Parquet keeps no statistics of Spark's default type, so filters on a time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 CONCURRENT_JOBS = 8

@@ -1,5 +1,7 @@
 """Folder operations through Hadoop's file system API, so that any URI Spark can read works."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +11,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def exists_below(spark: SparkSession, folder: str) -> Callable[[str], bool]:
+    """As `exists`, for many paths that are relative to one `folder`."""
+    filesystem, path = _resolve(spark, folder)
+    return lambda relative: filesystem.exists(path.suffix(f"/{relative}"))
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether `location` is a folder."""
     filesystem, path = _resolve(spark, location)

@@ -9,6 +9,7 @@ and nothing is overwritten or deleted. Each table has one writer at a time.
 """
 
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,9 @@ from fleetpulse.sources import files
 from fleetpulse.sources.schemas import SCHEMAS, TENANT_SCHEMAS
 from fleetpulse.sources.tables import Sources, existing_folder, no_rows
 
-# Schema and partition column of the tables that have them declared. Reports carry their own.
+# The declared schemas, each with a partition column and perhaps an order. Reports carry their own.
 LAYOUTS = {
-    "snapshots": (f"{SCHEMAS['snapshots']}, run_id bigint", "doctype"),
+    "snapshots": (f"{SCHEMAS['snapshots']}, run_id bigint", "doctype", "created"),
     "checkpoints": (f"{SCHEMAS['checkpoints']}, observed_at timestamp", None),
     "refresh_log": (SCHEMAS["refresh_log"], None),
     "task_extract": (
@@ -53,27 +54,35 @@ class _Load:
     replaces: bool
     label: str | None
 
+    @property
+    def marker(self) -> str:
+        return f"{self.folder.rpartition('/')[2]}/_SUCCESS"
+
 
 @dataclass(frozen=True)
 class StoredTable:
     """One table: its latest complete replacement, plus the complete appends since.
 
     A write may carry a `label` that names the run or batch behind it. A restarted job asks
-    `has(label)` to learn whether that write already happened.
+    `has(label)` to learn whether that write already happened. Each file is sorted by `order_by`,
+    so that a filter on that column skips row groups and pages without a folder per value.
     """
 
     spark: SparkSession
     path: str
     schema: str | None = None
     partition_by: str | None = None
+    order_by: str | None = None
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._loads())
+        return any(self._completed(reversed(self._loads())))
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label has completed."""
-        return label is not None and any(load.label == label for load in self._loads())
+        if label is None:
+            return False
+        return any(self._completed(load for load in self._loads() if load.label == label))
 
     def read(self, label: str | None = None) -> DataFrame:
         """The table's rows, or only those that were written with `label`."""
@@ -96,16 +105,17 @@ class StoredTable:
         """Replaced and abandoned loads, which a retention policy may remove."""
         live = self._live()
         newest = live[-1].number if live else 0
-        started = self._loads(complete=False)
-        return [load.folder for load in started if load.number < newest and load not in live]
+        return [load.folder for load in self._loads() if load.number < newest and load not in live]
 
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
-        number = 1 + max((load.number for load in self._loads(complete=False)), default=0)
+        number = 1 + max((load.number for load in self._loads()), default=0)
         name = f"load={number:06d}-{mode}" + (f"-{label}" if label else "")
         if not _LOAD.fullmatch(name):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
         if self.schema is not None:
             rows = rows.to(StructType.fromDDL(self.schema))
+        if self.order_by is not None:
+            rows = rows.sortWithinPartitions(*filter(None, (self.partition_by, self.order_by)))
         folder = f"{self.path}/{name}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=self.partition_by)
@@ -116,20 +126,28 @@ class StoredTable:
             return self.spark.read.load(folders, "parquet", schema)
         return read_partitioned(self.spark, self.path, folders, schema, self.partition_by)
 
-    def _loads(self, complete: bool = True) -> list[_Load]:
-        suffix = "/_SUCCESS" if complete else ""
-        found = files.glob(self.spark, f"{self.path}/load=*{suffix}")
-        names = (path.removesuffix(suffix).rpartition("/")[2] for path in found)
+    def _loads(self) -> list[_Load]:
+        """All loads that were ever started, oldest first, from one listing."""
+        found = files.glob(self.spark, f"{self.path}/load=*")
+        names = (path.rpartition("/")[2] for path in found)
         return sorted(
             _Load(int(match[1]), f"{self.path}/{match[0]}", match[2] == "replace", match[3])
             for match in map(_LOAD.fullmatch, names)
             if match
         )
 
+    def _completed(self, loads: Iterable[_Load]) -> Iterator[_Load]:
+        """Each marker costs a request to the store, so it is looked for only when it is reached."""
+        exists = files.exists_below(self.spark, self.path)
+        return (load for load in loads if exists(load.marker))
+
     def _live(self) -> list[_Load]:
-        loads = self._loads()
-        start = max((index for index, load in enumerate(loads) if load.replaces), default=0)
-        return loads[start:]
+        newest_first = []
+        for load in self._completed(reversed(self._loads())):
+            newest_first.append(load)
+            if load.replaces:
+                break
+        return newest_first[::-1]
 
 
 def read_partitioned(

@@ -3,11 +3,13 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from fleetpulse.plans.consolidate import consolidate_tenant_tables
+from fleetpulse.sources import files
 from fleetpulse.sources.files import OwnFolder
 from fleetpulse.sources.schemas import TENANT_SCHEMAS
 from fleetpulse.sources.scratch import Scratch, shared_folder
@@ -56,6 +58,41 @@ def test_a_write_that_does_not_finish_changes_nothing(spark, table):
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
+def test_replaced_loads_cost_no_requests(spark, table, monkeypatch):
+    for number in range(1, 200):
+        folder = Path(table.path, f"load={number:06d}-replace-run{number}")
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    table.append(frame(spark, SCHEMA, [("a", 1)]))
+    asked = []
+
+    def exists(marker):
+        asked.append(int(marker[5:11]))
+        return Path(table.path, marker).exists()
+
+    monkeypatch.setattr(files, "exists_below", lambda *_: exists)
+    assert table.exists() and table.has("run7") and rows_of(table.read()) == [("a", 1)]
+    assert asked == [200, 7, 200, 199]
+
+
+def test_snapshots_are_stored_so_that_a_filter_on_time_can_skip(spark, tmp_path):
+    scrambled = spark.range(2000, numPartitions=1).selectExpr(
+        "id",
+        "1 AS url_id",
+        "if(id % 2 = 0, 'monitoring', 'error') AS doctype",
+        "timestamp_seconds(id * 7919 % 2003) AS created",
+        "'{}' AS doc",
+    )
+    snapshots = warehouse_at(spark, tmp_path, tmp_path).table("snapshots")
+    snapshots.append(scrambled)
+    parts = [pq.ParquetFile(path) for path in Path(snapshots.path).rglob("*.parquet")]
+    assert len(parts) == 2
+    for part in parts:
+        times = part.read()["created"].to_pylist()
+        column = part.metadata.row_group(0).column(part.schema.names.index("created"))
+        assert times == sorted(times) and column.statistics.max == times[-1]
+
+
 def test_a_label_cannot_leave_the_table_folder(spark, table):
     with pytest.raises(ValueError):
         table.append(frame(spark, SCHEMA, []), "../elsewhere")
