@@ -1,6 +1,7 @@
 """The snapshot history: turning scrapes into snapshots, and the usual ways to select from it."""
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +70,18 @@ def latest(snapshots: DataFrame, doctype: str) -> DataFrame:
     return ordering.last_per(of_doctype(snapshots, doctype), ["url_id"], order)
 
 
+def since(snapshots: DataFrame, doctype: str, start: datetime) -> DataFrame:
+    """The snapshots of a doctype from `start` on, and each instance's last one before that.
+
+    They suffice for every change since `start`. The earlier ones are picked without documents.
+    """
+    own = snapshots.where(F.col("doctype") == doctype)
+    earlier = own.where(F.col("created") < start)
+    lasts = ordering.last_per(earlier.select("url_id", *TIME_ORDER), ["url_id"], TIME_ORDER)
+    predecessors = earlier.join(lasts.select("id"), "id", "left_semi")
+    return own.where(F.col("created") >= start).unionByName(predecessors)
+
+
 def readings(snapshots: DataFrame, kinds: Iterable[str] = tuple(READINGS)) -> DataFrame:
     """Every snapshot with the texts of these kinds of `READINGS` in the place of its document.
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import exports
+from fleetpulse.functions.dates import EXPORT_DAYS, look_back_start
+from fleetpulse.operators import exports, snapshots
 from fleetpulse.operators.gauges import Export
-from fleetpulse.queries.context import as_of, inputs, stored_report
+from fleetpulse.queries.context import as_of, fleet, inputs, stored_report
 
 
 def export_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,11 @@ def export_replication_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_replication_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 90 days' positive document growth, per instance."""
-    return _export(spark, data_dir, exports.REPLICATION_ACTIVITY)
+    known = fleet(spark, data_dir)
+    start = look_back_start(known.as_of, EXPORT_DAYS)
+    recent = snapshots.since(known.get("snapshots"), "monitoring", start)
+    report = known.using({"snapshots": recent}).get(exports.REPLICATION_ACTIVITY.report)
+    return exports.REPLICATION_ACTIVITY.table(report, known.get("urls"), known.as_of)
 
 
 def export_initial_replications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,24 @@ def test_the_large_table_is_scanned_once(spark, fleets, query, table):
     assert not [node for node in FORBIDDEN if node in plan]
 
 
+def test_recent_growth_reads_its_look_back_and_one_predecessor_of_any_age(spark, tmp_path):
+    def snapshot(number, created, count, doctype="monitoring"):
+        return number, 1, doctype, at(created), {"couchdb": {"main": {"doc_count": count}}}
+
+    history = [
+        snapshot(9, "2019-01-01", 10),
+        snapshot(3, "2020-01-01", 20),
+        snapshot(4, "2020-01-01", 30),
+        snapshot(5, "2021-01-01", 40, "analysis"),
+        snapshot(1, "2023-11-03", 100),
+    ]
+    land(tmp_path, "snapshots", history)
+    land(tmp_path, "urls", [(1, "https://a.example", "p", None, True, 1)])
+    growth = QUERIES["export_replication_activity"](spark, str(tmp_path))
+    assert "GreaterThanOrEqual(created,2023-11-0" in final_plan(growth)
+    assert rows_of(growth) == [("p", "a.example", "2023-11-03", 70)]
+
+
 def test_the_latest_purges_are_cut_down_before_the_shuffle(spark, fleets):
     plan = final_plan(QUERIES["export_recent_purges"](spark, fleets["sample"]))
     assert re.search(r"WindowGroupLimit .*, 5, Partial", plan)
