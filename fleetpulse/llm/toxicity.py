@@ -93,9 +93,12 @@ def fit_toxicity(
         size = examples.agg(F.sum(F.octet_length("text") + 1)).first()[0]
         if size is None:
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -math.inf)
+        n_shards = math.ceil(size / shard_bytes)
         summed = (
             examples.withColumn("order", F.xxhash64("text", "label"))
-            .withColumn("shard", F.pmod("order", F.lit(math.ceil(size / shard_bytes))))
+            .withColumn("shard", F.pmod("order", F.lit(n_shards)).cast("int"))
+            # Hashing so few keys would give some tasks several shards and others none.
+            .repartitionById(n_shards, "shard")
             .groupBy("shard")
             .applyInArrow(learn_shard, "feature bigint, weight double")
             .groupBy("feature")
@@ -104,8 +107,8 @@ def fit_toxicity(
             .toArrow()
             .sort_by("feature")
         )
-    features, totals, n_shards = (column.to_numpy() for column in summed.columns)
-    weights = totals / n_shards[0]
+    features, totals, n_learners = (column.to_numpy() for column in summed.columns)
+    weights = totals / n_learners[0]
     return ToxicityModel(features[1:], weights[1:], float(weights[0]))
 
 
