@@ -4,13 +4,19 @@ Each stage takes the session, the documents that the stage before kept, and the
 tables. Its result is stored before the next begins, so a lost executor costs part of one stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import mixing, pieces, simhash, substrings, toxicity
 from fleetpulse.llm.corpus import packed, read_table, unpacked
 from fleetpulse.llm.queries import toxicity_model
+from fleetpulse.session import build_session
 from fleetpulse.sources.scratch import Scratch, materialize
+from fleetpulse.sources.tables import existing_folder
+from fleetpulse.sources.warehouse import StoredTable
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +74,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """As `run`, but every stage's result stays in `output_dir`, and all are returned by name.
+
+    A stage whose table is complete is not run again, so a job that was stopped goes on from where
+    it was. An output folder therefore belongs to one corpus: give a changed corpus a new one.
+    """
+    root = existing_folder(spark, output_dir, "output")
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        table = StoredTable(spark, f"{root}/{name}")
+        docs = table.read() if table.exists() else table.replace(stage(spark, docs, sf_dir))
+        results[name] = docs
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage has left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="an existing folder, which gets one table per stage")
+    arguments = parser.parse_args(argv)
+    for name, rows in run_into(build_session(), arguments.corpus, arguments.output).items():
+        print(f"{name}\t{rows.count()}")
+
+
+if __name__ == "__main__":
+    main()

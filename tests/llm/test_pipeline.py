@@ -3,6 +3,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -80,3 +81,22 @@ def test_run_goes_from_documents_to_tokens(spark, folder):
     encoded = corpus_pipeline.run(spark, folder).collect()
     assert set(CLEAN) <= {row.doc_id for row in encoded} <= set(TEXTS) - set(TOXIC) - {200, 203}
     assert all(row.ids[-1] == 2 and row.n_tokens == len(row.ids) for row in encoded)
+
+
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, folder, tmp_path, monkeypatch):
+    def even(spark, docs, sf_dir):
+        return docs.where("doc_id % 2 = 0")
+
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("lost").cast("string"))
+
+    def run(*stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(["first", "second"], stages)))
+        return corpus_pipeline.run_into(spark, folder, str(tmp_path))
+
+    with pytest.raises(Exception, match="lost"):
+        run(even, failing)
+    results = run(failing, corpus_pipeline.encode)
+    expected = sorted(doc_id for doc_id in TEXTS if doc_id % 2 == 0)
+    assert sorted(row.doc_id for row in results["second"].collect()) == expected
+    assert results["first"].columns == ["doc_id", "text", "lang", "source", "n_chars"]
