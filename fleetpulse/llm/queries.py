@@ -32,6 +32,29 @@ URL_RULES = (
     ("block", "net", "/fr/"),
 )
 
+# What `substring_dedup` returns, stated window by window in DuckDB SQL to test it against.
+SUBSTRING_DEDUP_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), windows AS (
+    SELECT *, count(*) OVER ahead AS width, string_agg(word, ' ') OVER ahead AS wording
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+), judged AS (
+    SELECT *, width = 13 AND min(doc_id) OVER (PARTITION BY wording) < doc_id AS repeats
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS cut
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (cut) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT cut), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that repeat an earlier document and a digest of those that stay."""

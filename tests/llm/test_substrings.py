@@ -6,7 +6,7 @@ import pytest
 from fleetpulse.llm import queries
 from fleetpulse.llm.substrings import remove_repeats, repeated_spans
 from tests.llm.support import ODD_TEXTS, TEXTS, digest, prose, table_rows, words_of
-from tests.support import frame
+from tests.support import frame, rows_of, run_sql
 
 
 def kept_by_brute_force(rows, window):
@@ -72,9 +72,10 @@ def test_tables_without_words(spark, rows):
     assert sorted(map(tuple, cleaned)) == [(*row, 0, 0) for row in rows]
 
 
-def test_query_matches_brute_force(spark, data_root):
+def test_query_matches_brute_force_and_its_sql(spark, data_root):
     folder = data_root / "sf0.01"
     rows = [(row["doc_id"], row["text"]) for row in table_rows(folder, "documents")]
     expected = [(*counts, digest(kept)) for *counts, kept in kept_by_brute_force(rows, 13)]
     found = queries.substring_dedup(spark, str(folder)).collect()
     assert sorted(map(tuple, found)) == sorted(expected)
+    assert sorted(map(tuple, found)) == rows_of(run_sql(folder, queries.SUBSTRING_DEDUP_SQL))
