@@ -30,6 +30,7 @@ from fleetpulse.llm.batches import (
     utf8,
     word_hashes,
 )
+from fleetpulse.llm.corpus import or_empty, workspace
 
 THRESHOLD = 0.3
 MAX_POSITIVES = 20_000
@@ -79,9 +80,10 @@ class QualityModel:
 
 
 def with_features(documents: DataFrame) -> DataFrame:
-    """Add `features`, statistics of the whole `text`. A null text counts as the empty one.
+    """Add `features`, statistics of the whole `text`, and `text_hash`, which its copies share.
 
-    Fitting reads them several times, so store them first.
+    A null text counts as the empty one, and columns of those names are replaced. Fitting and
+    scoring read the result several times, so store it first.
     """
 
     @F.arrow_udf("array<float>")
@@ -89,7 +91,8 @@ def with_features(documents: DataFrame) -> DataFrame:
         matrix = np.vstack([_features(texts[rows]) for rows in slices(pc.binary_length(texts))])
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * N_FEATURES, matrix.ravel())
 
-    return documents.withColumn("features", statistics("text"))
+    text_hash = F.xxhash64(or_empty("text"))
+    return documents.withColumns({"features": statistics("text"), "text_hash": text_hash})
 
 
 def fit_quality(
@@ -100,22 +103,26 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from the `features` of all `unlabelled` rows and of at most `max_positives` trusted.
 
-    The positives may be among the unlabelled rows, and are chosen by a hash. Repeated rows count
-    each time, and row order has no effect. If either table is empty, every text scores 0.5.
+    Both come from `with_features`. The positives may be among the unlabelled rows, and are chosen
+    by a hash. Copies of a text count once, so that a mass of them can neither become the norm nor
+    shift the prior. Row order and partitioning have no effect. If either table is empty, every
+    text scores 0.5.
     """
-    chosen = positives.select("features").orderBy(F.xxhash64("features")).limit(max_positives)
-    trusted, n_rows = _matrix(chosen.toArrow()["features"]), unlabelled.count()
+    example = ["text_hash", "features"]
+    chosen = positives.select(example).distinct().orderBy(example).limit(max_positives)
+    trusted = _matrix(chosen.toArrow()["features"])
     untrained = np.zeros(1 + 2 * N_FEATURES)
-    if not (len(trusted) and n_rows):
-        return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), untrained, 0.5)
-
-    # Copies travel as one row with a count, so that they cannot crowd a shard.
-    shard = F.pmod(F.xxhash64("features"), F.lit(math.ceil(n_rows / shard_rows)))
-    shards = unlabelled.groupBy("features").count().withColumn("shard", shard)
-    model = QualityModel(np.median(trusted, 0), trusted.std(0) + _LEAST_SPREAD, untrained, 0.5)
-    for _ in range(PASSES):
-        model = replace(model, weights=_averaged_descent(shards, trusted, model))
-        model = replace(model, prior=_estimated_prior(unlabelled, trusted, model))
+    with workspace(unlabelled.sparkSession) as scratch:
+        vectors = scratch.store(unlabelled.select(example).distinct())
+        n_shards = math.ceil(vectors.count() / shard_rows)
+        if not (len(trusted) and n_shards):
+            return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), untrained, 0.5)
+
+        shards = vectors.withColumn("shard", F.pmod("text_hash", F.lit(n_shards)))
+        model = QualityModel(np.median(trusted, 0), trusted.std(0) + _LEAST_SPREAD, untrained, 0.5)
+        for _ in range(PASSES):
+            model = replace(model, weights=_averaged_descent(shards, trusted, model))
+            model = replace(model, prior=_estimated_prior(vectors, trusted, model))
     return model
 
 
@@ -133,28 +140,29 @@ def _score(model: QualityModel) -> Column:
 
 
 def _averaged_descent(shards: DataFrame, trusted: np.ndarray, model: QualityModel) -> np.ndarray:
+    """Rows are sorted and weights added as decimals, so that a retried task changes no digit."""
+
     def descend_shard(rows: pa.Table) -> pa.Table:
-        counts = rows["count"].to_numpy()
-        unlabelled = model.inputs(_matrix(rows["features"]))
-        weights = _descend(model, model.inputs(trusted), unlabelled, counts / counts.sum())
+        features = _matrix(rows["features"])
+        unlabelled = model.inputs(features[np.lexsort(features.T)])
+        weights = _descend(model, model.inputs(trusted), unlabelled)
         return pa.table({"index": np.arange(len(weights)), "weight": weights})
 
     local = shards.groupBy("shard").applyInArrow(descend_shard, "index bigint, weight double")
-    averages = dict(local.groupBy("index").avg("weight").collect())
+    average = F.avg(F.col("weight").cast("decimal(24,9)")).cast("double")
+    averages = dict(local.groupBy("index").agg(average).collect())
     return np.array([averages[index] for index in range(len(averages))])
 
 
-def _descend(
-    model: QualityModel, positive: np.ndarray, unlabelled: np.ndarray, shares: np.ndarray
-) -> np.ndarray:
+def _descend(model: QualityModel, positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     """Lower the non-negative risk under the logistic loss, with per-coordinate step sizes."""
     weights, squares = model.weights.copy(), np.full_like(model.weights, 1e-4)
     positive_share = model.prior / len(positive)
     for _ in range(_STEPS):
         on_positive, on_unlabelled = positive @ weights, unlabelled @ weights
-        negative_risk = shares @ np.logaddexp(0, on_unlabelled)
+        negative_risk = np.logaddexp(0, on_unlabelled).mean()
         negative_risk -= positive_share * np.logaddexp(0, on_positive).sum()
-        gradient = (shares * sigmoid(on_unlabelled)) @ unlabelled
+        gradient = sigmoid(on_unlabelled) @ unlabelled / len(unlabelled)
         gradient -= positive_share * sigmoid(on_positive) @ positive
         if negative_risk < 0:
             gradient = -gradient

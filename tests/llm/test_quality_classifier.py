@@ -28,6 +28,22 @@ def test_prior_and_classes_are_recovered_from_positives_alone(spark, prior):
     assert np.mean([(row.score >= THRESHOLD) == (row.doc_id < n_good) for row in scored]) > 0.99
 
 
+def test_masses_of_copies_and_row_order_leave_the_model_as_it_is(spark):
+    rng = random.Random(4)
+    rows = [(doc_id, web_text(rng, doc_id < 700)) for doc_id in range(900)]
+    copies = [(-doc_id, rows[0][1]) for doc_id in range(1, 900)]
+    copies += [(doc_id, rows[-1][1]) for doc_id in range(900, 1800)]
+
+    def fit(own):
+        featured = materialize(with_features(frame(spark, TEXTS, own)))
+        return fit_quality(featured, featured.where("doc_id < 300"), shard_rows=400)
+
+    plain, crowded = fit(rows), fit(copies + rows[::-1])
+    assert crowded.prior == plain.prior
+    assert np.array_equal(crowded.centre, plain.centre)
+    assert np.array_equal(crowded.weights, plain.weights)
+
+
 def test_features_depend_on_the_whole_text_and_not_on_its_neighbours(spark):
     long = prose(random.Random(1), 30_000)
     texts = [*ODD_TEXTS, "a a", "a b a b", long, long + " #"]
