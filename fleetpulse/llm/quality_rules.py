@@ -79,7 +79,10 @@ def text_statistics(documents: DataFrame, groups: Sequence[str] = ()) -> DataFra
 def _transformed_statistics() -> list[Column]:
     """Rates that do not grow with a text's length, each divided by a difference of no account.
 
-    Roots and logarithms bring their skewed distributions near to the normal one.
+    Roots and logarithms bring their skewed distributions near to the normal one. The two shares of
+    repetition take no root: most prose has none, and a root would put one repeated line of three
+    nearly as far out as a page of them. In a group without repetition, just over half of the lines
+    or two fifths of the words reject a text by themselves. A group that repeats more allows more.
     """
 
     def rate(count: str, per: str) -> Column:
@@ -89,8 +92,8 @@ def _transformed_statistics() -> list[Column]:
         F.log(rate("word_chars", "n_words")) / 0.1,
         F.sqrt(rate("n_capitals", "word_chars")) / 0.08,
         F.sqrt(rate("n_symbols", "n_words")) / 0.06,
-        F.sqrt(rate("n_dup_lines", "n_lines")) / 0.25,
-        F.sqrt(rate("n_repeat_words", "n_words")) / 0.25,
+        rate("n_dup_lines", "n_lines") / 0.1,
+        rate("n_repeat_words", "n_words") / 0.08,
     ]
 
 
