@@ -2,14 +2,20 @@
 
 The learner is that of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Its
 per-coordinate rates let a rare insult learn as fast as a common word, and its L1 term leaves most
-weights at exactly zero, so the model is small enough to broadcast. The examples are dealt into
-shards of bounded size, each shard is learnt by one task, and Spark averages the shards' weights.
-Scoring needs no shuffle.
+weights at exactly zero, so the model is small enough to broadcast. One learner sees every example of
+a bounded sample: split between learners, the evidence for a rare insult would stay within the L1
+term of each. It reads the examples back from a temporary file, a shard at a time, so its memory is
+bounded by the number of possible features. Scoring is parallel and needs no shuffle.
 """
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from io import BufferedRandom
+from itertools import islice
+from tempfile import TemporaryFile
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +26,7 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.batches import (
     GOLDEN_GAMMA,
     SLICE_BYTES,
+    bounds_of,
     mix,
     sigmoid,
     slices,
@@ -71,6 +78,15 @@ class ToxicityModel:
     bias: float
 
 
+class _Shard(NamedTuple):
+    """Some examples. The features and values of example i lie from bounds[i] to bounds[i + 1]."""
+
+    labels: np.ndarray
+    bounds: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -82,33 +98,24 @@ def fit_toxicity(
 
     `labels` has `doc_id` and `label`, which is 1 for toxic and 0 for clean. Null labels are
     ignored, and copies of a labelled text count once. With no examples every text scores 0. The
-    model depends neither on row order nor on partitioning.
+    model depends neither on row order, nor on partitioning, nor on `shard_bytes`, which only limits
+    the text whose vectors are in memory at once.
     """
 
-    def learn_shard(examples: pa.Table) -> pa.Table:
-        return _learn(examples, learner)
+    def learn(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _learn(_hashed_shards(examples, shard_bytes), learner)
 
     with workspace(documents.sparkSession) as scratch:
         examples = scratch.store(labelled_sample(documents, labels, max_examples).distinct())
-        size = examples.agg(F.sum(F.octet_length("text") + 1)).first()[0]
-        if size is None:
+        if examples.isEmpty():
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -math.inf)
-        n_shards = math.ceil(size / shard_bytes)
-        summed = (
-            examples.withColumn("order", F.xxhash64("text", "label"))
-            .withColumn("shard", F.pmod("order", F.lit(n_shards)).cast("int"))
-            # Hashing so few keys would give some tasks several shards and others none.
-            .repartitionById(n_shards, "shard")
-            .groupBy("shard")
-            .applyInArrow(learn_shard, "feature bigint, weight double")
-            .groupBy("feature")
-            # Decimals add up to the same in any order.
-            .agg(F.sum(F.col("weight").cast("decimal(24,9)")).cast("double"), F.count("*"))
+        learnt = (
+            examples.coalesce(1)
+            .sortWithinPartitions(F.xxhash64("text", "label"))
+            .mapInArrow(learn, "feature bigint, weight double")
             .toArrow()
-            .sort_by("feature")
         )
-    features, totals, n_learners = (column.to_numpy() for column in summed.columns)
-    weights = totals / n_learners[0]
+    features, weights = (column.to_numpy() for column in learnt.columns)
     return ToxicityModel(features[1:], weights[1:], float(weights[0]))
 
 
@@ -170,49 +177,97 @@ def _margins(texts: pa.Array, known: np.ndarray, weights: np.ndarray, bias: floa
     return bias + np.bincount(rows, weights[slots] * values, len(texts))
 
 
-def _learn(examples: pa.Table, learner: Ftrl) -> pa.Table:
-    """Run FTRL-proximal over one shard. Returns the bias and the weights that are not zero."""
-    known, vectors = _shard_vectors(examples["text"])
-    labels, order = examples["label"].to_numpy(), examples["order"].to_numpy().argsort()
-    pull, norm, total = np.zeros((3, len(known)))
+def _hashed_shards(examples: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[_Shard]:
+    for batch in examples:
+        for shard in slices(pc.binary_length(batch["text"]), shard_bytes):
+            texts, parts = batch["text"][shard], []
+            for part in _slices(texts):
+                rows, features, values = _vectors(*_occurrences(texts[part]))
+                parts.append((rows + part.start, features, values))
+            rows, features, values = map(np.concatenate, zip(*parts))
+            bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+            labels = batch["label"][shard].to_numpy(zero_copy_only=False)
+            yield _Shard(labels, bounds, features, values)
+
+
+def _learn(shards: Iterator[_Shard], learner: Ftrl) -> pa.RecordBatch:
+    """The bias and the weights that are not zero, by ascending feature.
+
+    A feature of a single example in all shards can only memorise it, and is left out.
+    """
+    n_examples, n_uses = 0, np.zeros((len(PATTERNS) + 1) << FAMILY_BITS, np.uint8)
+    with TemporaryFile() as numbered:
+        with TemporaryFile() as hashed:
+            for shard in shards:
+                seen, counts = np.unique(shard.features, return_counts=True)
+                n_uses[seen] = np.minimum(n_uses[seen] + counts, 2)
+                n_examples += len(shard.labels)
+                _append(hashed, shard)
+            known = np.packbits(n_uses > 1, bitorder="little")
+            del n_uses
+            for shard in _numbered(_stored(hashed), known.view("<u8")):
+                _append(numbered, shard)
+        slots, weights = _descend(numbered, n_examples, int(np.bitwise_count(known).sum()), learner)
+    features = np.flatnonzero(np.unpackbits(known, bitorder="little"))[slots[1:] - 1]
+    return pa.record_batch({"feature": np.insert(features, 0, _BIAS), "weight": weights})
+
+
+def _numbered(shards: Iterator[_Shard], known: np.ndarray) -> Iterator[_Shard]:
+    """Keep the features whose bit is set in `known`, as slots from 1. The bias leads, in slot 0."""
+    n_before = bounds_of(np.bitwise_count(known))
+    for labels, bounds, features, values in shards:
+        bits_up_to = known[features >> 6] << (63 - (features & 63)).astype(np.uint64)
+        kept = np.flatnonzero(bits_up_to >> 63)
+        slots = (n_before[features >> 6] + np.bitwise_count(bits_up_to)).astype(np.int32)
+        bounds = np.searchsorted(kept, bounds)
+        starts = bounds[:-1]
+        slots, values = np.insert(slots[kept], starts, 0), np.insert(values[kept], starts, 1)
+        yield _Shard(labels, bounds + np.arange(len(bounds)), slots, values)
+
+
+def _descend(
+    file: BufferedRandom, n_examples: int, n_features: int, learner: Ftrl
+) -> tuple[np.ndarray, np.ndarray]:
+    """Run FTRL-proximal. Returns slot 0 and the slots that have a weight, with their weights."""
+    # A slot's pull and norm lie side by side, so that one memory access fetches both.
+    pull, norm = np.zeros((n_features + 1, 2)).T
+    points = [([0], [0.0])]
     for epoch in range(1, learner.epochs + 1):
-        for stint in np.array_split(order, _AVERAGED_POINTS):
-            for example in stint:
-                slots, values = vectors[example]
+        examples = _examples(file)
+        for stint in np.array_split(np.arange(n_examples), _AVERAGED_POINTS):
+            for label, slots, values in islice(examples, len(stint)):
                 own_pull, own_norm = pull[slots], norm[slots]
                 weights = _proximal_weights(own_pull, own_norm, learner)
-                gradient = (sigmoid((weights * values).sum()) - labels[example]) * values
+                gradient = (sigmoid((weights * values).sum()) - label) * values
                 grown = np.sqrt(own_norm**2 + gradient**2)
                 pull[slots] = own_pull + gradient - (grown - own_norm) / learner.alpha * weights
                 norm[slots] = grown
             if epoch == learner.epochs:
-                total += _proximal_weights(pull, norm, learner)
-    kept = (total != 0) | (known == _BIAS)
-    weights = total[kept] / _AVERAGED_POINTS
-    return pa.table({"feature": known[kept].astype(np.int64), "weight": weights})
+                active = np.flatnonzero((pull > learner.l1) | (pull < -learner.l1))
+                points.append((active, _proximal_weights(pull[active], norm[active], learner)))
+    slots, weights = map(np.concatenate, zip(*points))
+    slots, places = np.unique(slots, return_inverse=True)
+    return slots, np.bincount(places, weights) / _AVERAGED_POINTS
 
 
-def _shard_vectors(texts: pa.ChunkedArray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-    """A shard's features, led by the bias, and per text its slots among them with their values.
+def _examples(file: BufferedRandom) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for labels, bounds, slots, values in _stored(file):
+        for label, start, end in zip(labels, bounds, bounds[1:]):
+            yield label, slots[start:end].astype(np.intp), values[start:end]
 
-    A feature of a single example can only memorise it, and most pairs of words are such. Hashing
-    the texts twice spares holding the vectors with all of those.
-    """
-    parts = [chunk[rows] for chunk in texts.chunks for rows in _slices(chunk)]
-    seen = np.concatenate([_vectors(*_occurrences(part))[1] for part in parts])
-    seen.sort()
-    known = np.insert(np.unique(seen[1:][seen[1:] == seen[:-1]]), 0, _BIAS)
-    del seen
-    vectors = []
-    for part in parts:
-        rows, features, values = _vectors(*_occurrences(part))
-        slots = (np.searchsorted(known, features, "right") - 1).astype(np.int32)
-        kept = known[slots] == features
-        starts = np.searchsorted(rows[kept], np.arange(len(part)))
-        slots, values = np.insert(slots[kept], starts, 0), np.insert(values[kept], starts, 1)
-        cuts = (starts + np.arange(len(part)))[1:]
-        vectors += zip(np.split(slots, cuts), np.split(values, cuts))
-    return known, vectors
+
+def _append(file: BufferedRandom, shard: _Shard) -> None:
+    """An example's features ascend, so the gaps between them compress better than they do."""
+    gaps = np.diff(shard.features, prepend=np.int32(0))
+    raw = pickle.dumps((shard.labels, shard.bounds, gaps, shard.values))
+    pickle.dump((pa.compress(raw, "zstd", asbytes=True), len(raw)), file)
+
+
+def _stored(file: BufferedRandom) -> Iterator[_Shard]:
+    file.seek(0)
+    while file.peek(1):
+        labels, bounds, gaps, values = pickle.loads(pa.decompress(*pickle.load(file), "zstd"))
+        yield _Shard(labels, bounds, gaps.cumsum(dtype=np.int32), values)
 
 
 def _slices(texts: pa.Array) -> Iterator[slice]:

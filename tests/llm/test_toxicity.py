@@ -57,6 +57,18 @@ def test_row_order_repeats_and_null_labels_change_nothing(spark, examples, model
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_a_rare_insult_is_learnt_however_the_examples_are_sharded(spark, examples):
+    # The insult is made up for the test.
+    rng = random.Random(9)
+    rare = [(2000 + i, f"{prose(rng, 8)} snarfle {prose(rng, 8)}", 1) for i in range(6)]
+    whole, sharded = fit(spark, examples + rare), fit(spark, examples + rare, shard_bytes=5_000)
+    abusive, plain = scores(spark, sharded, ["what a snarfle", "what a day"])
+    assert plain < THRESHOLD <= abusive
+    assert np.array_equal(sharded.features, whole.features)
+    assert np.array_equal(sharded.weights, whole.weights)
+    assert sharded.bias == whole.bias
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     body = prose(random.Random(3), 20_000, 50)
     plain, abusive = scores(spark, model, [body, body + " grobnik" * 2000])
