@@ -24,10 +24,12 @@ FILLER_WORDS = ("a", "an", "are", "be", "been", "had", "has", "have", "is", "the
 # Words whose presence always does. `t` is what remains of "can't" and "didn't".
 NEGATIONS = ("cannot", "never", "no", "not", "t", "unable", "without")
 
-# A rewording adds one phrase of up to this many words, and the rest has this share of its weight.
-PHRASE_WORDS = 3
+# A rewording only adds words, and those of its original have at least this share of its weight.
 MIN_SHARED_WEIGHT = 0.5
 
+# Sums of weights are inexact, which must not cost a rewording that has exactly that share.
+_ROUNDING = 1e-12
+
 
 def feedback_docs(feedback: DataFrame) -> DataFrame:
     """All feedback, with the message wrapped for display as preformatted text."""
@@ -62,16 +64,17 @@ def with_issue_ids(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows that have a `message`, with the `issue_id` of its fault. Read from `scratch`.
 
     A message's *wording* is the set of its words without case, filler words and particulars.
-    One wording *rewords* another if it only adds a phrase, such as "again", that weighs no more
-    than the rest; rarer words weigh more. Replacing a word, as "open" by "submit", makes another
-    fault. An issue is a wording with all its rewordings and theirs. Each follows only its closest
-    original, so different faults cannot chain together.
+    One wording *rewords* another if it only adds words, such as "again", that weigh no more than
+    the rest, however many and wherever they stand; rarer words weigh more. Adding a negation or
+    replacing a word, as "open" by "submit", makes another fault. An issue is a wording with all its
+    rewordings and theirs. Each follows only its closest original, so that it cannot chain two
+    faults together.
     """
     worded = rows.withColumn("wording", _wording(F.col("message")))
     worded = worded.withColumn("wording_id", _wording_id(F.col("wording")))
     worded = scratch.store(worded).dropna(subset="message")
-    orders = worded.select("wording_id", "wording", F.xxhash64("wording").alias("order_id"))
-    roots = component_roots(_originals(scratch.store(orders.distinct())), [], scratch)
+    wordings = scratch.store(worded.select("wording_id", "wording").distinct())
+    roots = component_roots(_originals(scratch.store(_weighted_words(wordings))), [], scratch)
     rooted = worded.join(roots, F.col("wording_id") == F.col("node"), "left")
     return rooted.select(*rows.columns, F.hex(F.coalesce("root", "wording_id")).alias("issue_id"))
 
@@ -87,49 +90,50 @@ def _wording(message: Column) -> Column:
 
 
 def _wording_id(wording: Column) -> Column:
-    """The XOR of the words' hashes. It ignores their order, and words can be taken out of it."""
+    """The XOR of the words' hashes. It ignores their order."""
     none = F.lit(0).cast("bigint")
     return F.aggregate(wording, none, lambda so_far, word: so_far.bitwiseXOR(F.xxhash64(word)))
 
 
 def _weighted_words(wordings: DataFrame) -> DataFrame:
-    """Per wording, its `words` in order, with a weight from 1 if all wordings have it towards 2."""
-    uses = wordings.select("wording_id", "order_id", F.posexplode("wording").alias("place", "word"))
+    """Per wording, its `words`, the rarest first, and their `total` weight.
+
+    A word weighs from 1 if all wordings have it towards 2.
+    """
+    uses = wordings.select("wording_id", F.explode("wording").alias("word"))
     n_wordings = wordings.agg(F.count("*")).scalar()
     spread = uses.groupBy("word").agg(F.count("*").alias("n_uses"))
     rarity = F.log(n_wordings / F.col("n_uses")) / F.log1p(n_wordings)
     weighted = lookup(uses, spread.withColumn("weight", 1 + rarity), ["word"])
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word", "weight")))
-    return weighted.groupBy("wording_id", "order_id").agg(in_order.alias("words"))
+    by_rarity = F.sort_array(F.collect_set(F.struct("n_uses", "word", "weight")))
+    ranked = weighted.groupBy("wording_id").agg(by_rarity.alias("ranked"))
+    total = F.aggregate("ranked", F.lit(0.0), lambda so_far, word: so_far + word["weight"])
+    return ranked.select("wording_id", F.col("ranked.word").alias("words"), total.alias("total"))
 
 
-def _originals(wordings: DataFrame) -> DataFrame:
+def _originals(weighted: DataFrame) -> DataFrame:
     """Link each rewording, as `node`, to its closest original, as `neighbour`.
 
-    No pairs are compared: a wording looks up the id that is left without each of its phrases.
+    A wording is compared only with those whose rarest word is among its own rarer ones. That misses
+    none: the words before that one are all added, and they are its heaviest.
     """
-
-    def weight(words: Column | str) -> Column:
-        return F.aggregate(words, F.lit(0.0), lambda total, word: total + word["weight"])
-
-    phrase = F.col("phrase")
-    shortened = (
-        _weighted_words(wordings)
-        .withColumn("total", weight("words"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.array_size("words"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(PHRASE_WORDS))))
-        .withColumn("phrase", F.slice("words", "start", "length"))
-        .where(~F.arrays_overlap(phrase["word"], F.lit(list(NEGATIONS))))
-        .select(
-            F.col("wording_id").alias("node"),
-            F.col("wording_id").bitwiseXOR(_wording_id(phrase["word"])).alias("wording_id"),
-            (1 - weight(phrase) / F.col("total")).alias("shared"),
-        )
-        .where(F.col("shared") >= MIN_SHARED_WEIGHT)
+    originals = weighted.select(
+        F.col("wording_id").alias("neighbour"),
+        F.col("words")[0].alias("word"),
+        F.col("words").alias("original"),
+        F.col("total").alias("shared"),
+    )
+    n_rarer = F.ceil((1 - MIN_SHARED_WEIGHT) * F.array_size("words")).cast("int") + 1
+    probes = weighted.withColumn("word", F.explode(F.slice("words", 1, n_rarer)))
+    added = F.array_except("words", "original")
+    found = lookup(probes, originals, ["word"]).where(
+        (F.array_size("original") < F.array_size("words"))
+        & (F.col("shared") >= (MIN_SHARED_WEIGHT - _ROUNDING) * F.col("total"))
+        & (F.array_size("original") + F.array_size(added) == F.array_size("words"))
+        & ~F.arrays_overlap(added, F.lit(list(NEGATIONS)))
     )
-    found = shortened.join(wordings, "wording_id", "left_semi")
-    closest = F.max(F.struct("shared", "wording_id"))["wording_id"]
-    return found.groupBy("node").agg(closest.alias("neighbour"))
+    closest = F.max(F.struct("shared", "neighbour"))["neighbour"]
+    return found.groupBy(F.col("wording_id").alias("node")).agg(closest.alias("neighbour"))
 
 
 def _summaries(assigned: DataFrame) -> DataFrame:

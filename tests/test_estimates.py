@@ -160,6 +160,27 @@ def test_rewordings_of_any_length_are_grouped_and_other_faults_are_not(spark):
     assert missed == {"Storage quota exceeded on this device", "Cannot sign in"}
 
 
+def test_a_rewording_may_add_any_number_of_words_anywhere(spark):
+    # The feedback is made up for the test. Each list describes one fault.
+    faults = [
+        [
+            "Could not open the pregnancy visit form",
+            "Sorry, could not open the pregnancy visit form again",
+        ],
+        [
+            "App closes whenever I register a new household",
+            "App closes whenever I register a new household on my old phone",
+        ],
+        ["Sorry, could not submit the pregnancy visit form again"],
+        ["Sadly the app never closes whenever I register a new household"],
+        ["App closes"],
+    ]
+    labelled = [(fault, message) for fault, messages in enumerate(faults) for message in messages]
+    issues = with_issue_ids(frame(spark, "fault int, message string", labelled), Scratch(spark))
+    assigned = set(rows_of(issues, "fault", "issue_id"))
+    assert len(assigned) == len({issue for _, issue in assigned}) == len(faults)
+
+
 def test_every_message_belongs_to_exactly_one_issue(spark, fleet_dir):
     sql = f"SELECT count(message), count(DISTINCT message) FROM ({statement('feedback_messages')})"
     issues = tenants.feedback_issue_groups(spark, fleet_dir)
