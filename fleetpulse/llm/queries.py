@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import (
+    languages,
     mixing,
     pieces,
     quality_classifier,
@@ -17,12 +18,13 @@ from fleetpulse.llm import (
     toxicity,
     urls,
 )
-from fleetpulse.llm.corpus import read_table, words
+from fleetpulse.llm.corpus import read_table, words, workspace
 from fleetpulse.sources.scratch import materialize
 
 # The number of folds that the documents are dealt into, and the one whose labels stay unseen.
 QUALITY_HOLDOUT = (5, 0)
 TOXICITY_HOLDOUT = (4, 2)
+LANGUAGE_HOLDOUT = (5, 0)
 
 URL_RULES = (
     ("allow", "com", "/"),
@@ -116,6 +118,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scored, TOXICITY_HOLDOUT, toxicity.THRESHOLD)
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the language that its text is written in and how clearly so."""
+    seen = read_table(spark, data_dir, "documents").where(~in_fold(*LANGUAGE_HOLDOUT))
+    with workspace(spark) as scratch:
+        model = languages.fit_languages(seen, scratch)
+        judged = languages.identify_languages(_texts(spark, data_dir), model)
+    held_out = in_fold(*LANGUAGE_HOLDOUT).alias("held_out")
+    return judged.select("doc_id", held_out, "lang_pred", "score")
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model that the folder's documents and their labels give, without the held-out fold."""
     seen = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HOLDOUT))
