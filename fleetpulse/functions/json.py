@@ -21,10 +21,11 @@ from pyspark.sql.types import (
 )
 
 from fleetpulse.functions.evaluation import evaluated_once, given
-from fleetpulse.functions.spelling import MARK, STRING, may_be_rewritten, shielded, unshielded
+from fleetpulse.functions.folding import folded, unfolded, unfolded_key, without_long_keys
+from fleetpulse.functions.spelling import MARK, may_be_rewritten, shielded, unshielded
 
-# Variants are built by recursion, so unlike all other parsing they need a limit on depth.
-MAX_VARIANT_DEPTH = 2000
+# Variants are built by recursion, so text that is deeper than this is folded first.
+_VARIANT_DEPTH = 2000
 
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -33,12 +34,6 @@ _PARSER_OPTIONS = {
     **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
-# No option lifts the parser's limit on the length of a key.
-_VALID_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
-_LONG_KEY = rf'"{_VALID_CHARACTER}{{25000,}}+"\s*+:'
-_NEXT_LONG_KEY = rf'\G((?:[^"]++|(?!{_LONG_KEY}){STRING})*+){_LONG_KEY}'
-_MAX_KEY_LENGTH = 50_000
-
 
 def parse_json(text: Column, schema: str) -> Column:
     """Parse `text` as one JSON value of type `schema`: a struct, a map of strings or a variant.
@@ -47,26 +42,54 @@ def parse_json(text: Column, schema: str) -> Column:
     content, or any other value as compact JSON with its numbers spelt as in `text`. A `variant`
     leaf keeps the value's own type. Of a key that is repeated in an object the last counts.
 
-    A row is parsed once, unless that pass meets something odd or has rewritten a value.
+    Neither depth nor the length of a key matters, and a `string` leaf is always whole. A row is
+    parsed once, unless that pass meets something odd or has rewritten a value.
     """
     type_ = _type_of(schema)
+    if type_ == VariantType():
+        return parse_variant(text)["value"]
 
     def settle(first: Column) -> Column:
-        if type_ == VariantType():
-            return first
         trusted = first.isNotNull() & ~_any_rewritten(first, type_).eqNullSafe(True)
-        return F.when(trusted, first).otherwise(given(_without_long_keys(text), reread))
+        return F.when(trusted, first).when(is_json_object(text), given(folded(text), reread))
 
     def reread(short: Column) -> Column:
-        stepwise = given(shielded(F.regexp_replace(short, r"^\s+", "")), _stepwise_reader(type_))
-        return F.when(_is_object(short), stepwise)
+        trimmed = F.regexp_replace(short["text"], r"^\s+", "")
+        return given(shielded(trimmed), _stepwise_reader(type_, short["parts"]))
 
     return given(_strictly(text, type_), settle)
 
 
+def parse_variant(text: Column) -> Column:
+    """A struct of the `value` of `text` as a variant, and the `parts` that it could not hold.
+
+    `parts` is null unless the text had to be folded. See `folding` for putting them back.
+    """
+
+    def held(value: Column, parts: Column) -> Column:
+        return F.struct(value.alias("value"), parts.cast("array<string>").alias("parts"))
+
+    def reread(short: Column) -> Column:
+        return held(_strictly(short["text"], VariantType()), short["parts"])
+
+    def settle(first: Column) -> Column:
+        whole = F.when(first.isNotNull(), held(first, F.lit(None)))
+        return whole.when(is_json(text), given(folded(text), reread))
+
+    return given(_strictly(text, VariantType()), settle)
+
+
 def is_json_object(text: Column) -> Column:
     """Whether `text` as a whole is a valid JSON object, of whatever size and depth; never null."""
-    return _is_object(_without_long_keys(text))
+    no_fields = StructType().add(f"{MARK}_absent", "string")
+    return _strictly(without_long_keys(text), no_fields).isNotNull()
+
+
+def is_json(text: Column) -> Column:
+    """As `is_json_object`, for a value of any type: only that fits both an object and an array."""
+    frames = [('{"":', "}"), ('{"":[', "]}")]
+    framed = [F.concat(F.lit(before), text, F.lit(after)) for before, after in frames]
+    return F.forall(F.array(*framed), is_json_object)
 
 
 def text_members(text: Column) -> Column:
@@ -141,18 +164,8 @@ def _strictly(text: Column, type_: DataType) -> Column:
     return given(_from_json(envelope, schema), unwrap)
 
 
-def _is_object(text: Column) -> Column:
-    return _strictly(text, StructType().add(f"{MARK}_absent", "string")).isNotNull()
-
-
-def _without_long_keys(text: Column) -> Column:
-    """`text` with a stand-in for each key that the parser could refuse. No schema names those."""
-    shortened = F.regexp_replace(text, _NEXT_LONG_KEY, '$1"(overlong key)":')
-    return F.when(F.octet_length(text) > _MAX_KEY_LENGTH, shortened).otherwise(text)
-
-
 def _from_json(text: Column, type_: DataType) -> Column:
-    limits = {"maxNestingDepth": str(MAX_VARIANT_DEPTH)} if '"variant"' in type_.json() else {}
+    limits = {"maxNestingDepth": str(_VARIANT_DEPTH)} if '"variant"' in type_.json() else {}
     return F.from_json(text, type_, _PARSER_OPTIONS | limits)
 
 
@@ -167,8 +180,11 @@ def _any_rewritten(value: Column, type_: DataType) -> Column:
     return may_be_rewritten(value) if type_ == StringType() else F.lit(False)
 
 
-def _stepwise_reader(type_: DataType) -> Callable[[Column], Column]:
-    """Reads shielded JSON a level at a time, taking each member as text before looking into it."""
+def _stepwise_reader(type_: DataType, parts: Column) -> Callable[[Column], Column]:
+    """Reads folded and shielded JSON a level at a time, taking each member as text first."""
+
+    def read_text(shown: Column) -> Column:
+        return unfolded(unshielded(shown), parts)
 
     def read_struct(shown: Column) -> Column:
         leaves = [field.name for field in type_ if field.dataType == StringType()]
@@ -179,7 +195,7 @@ def _stepwise_reader(type_: DataType) -> Callable[[Column], Column]:
                     return restored[leaves.index(field.name)]
                 if field.dataType == VariantType():
                     return _from_json(unshielded(shown), StructType([field]))[field.name]
-                return _stepwise_reader(field.dataType)(members[field.name])
+                return _stepwise_reader(field.dataType, parts)(members[field.name])
 
             def assembled(restored: Column | None) -> Column:
                 return F.struct(*[member(restored, field).alias(field.name) for field in type_])
@@ -188,22 +204,23 @@ def _stepwise_reader(type_: DataType) -> Callable[[Column], Column]:
                 return assembled(None)
             # Restoring the leaves together keeps the plan small.
             together = F.array(*[members[name] for name in leaves])
-            return given(F.transform(together, unshielded), assembled)
+            return given(F.transform(together, read_text), assembled)
 
         texts = StructType([StructField(field.name, StringType()) for field in type_])
         return F.when(shown.startswith("{"), given(_from_json(shown, texts), rebuilt))
 
     def read_array(shown: Column) -> Column:
         elements = _from_json(F.when(shown.startswith("["), shown), ArrayType(StringType()))
-        return F.transform(elements, _stepwise_reader(type_.elementType))
+        return F.transform(elements, _stepwise_reader(type_.elementType, parts))
 
     def read_map(shown: Column) -> Column:
         members = given(_from_json(shown, type_), _last_of_each_key)
-        renamed = F.transform_keys(members, lambda key, _: unshielded(key))
-        return F.transform_values(renamed, lambda _, value: unshielded(value))
+        plain = F.transform_keys(members, lambda key, _: unshielded(key))
+        renamed = F.transform_keys(plain, lambda key, _: unfolded_key(key, parts))
+        return F.transform_values(renamed, lambda _, value: read_text(value))
 
     readers = {StructType: read_struct, ArrayType: read_array, MapType: read_map}
-    return readers.get(type(type_), unshielded)
+    return readers.get(type(type_), read_text)
 
 
 def _last_of_each_key(parsed: Column) -> Column:

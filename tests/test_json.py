@@ -162,6 +162,27 @@ def test_size_and_depth_never_make_a_document_invalid(spark):
     assert read_path(spark, "a", [f'{{"{"k" * 60_000}\\q": 1, "a": 1}}']) == [None]
 
 
+def test_deep_values_and_long_keys_are_read_whole(spark):
+    key = json.dumps("k😀\\" * 10_000, ensure_ascii=False)
+    deep = '[{"a":' * 550 + '[1.50,"} \\" ["]' + "}]" * 550
+    values = [
+        f'{{{key}:0.0005,"rest":"{"x" * 60_000}"}}',
+        f'{{"{"k" * 60_000}":[{deep},{deep}],{key}:{{{key}:{key}}}}}',
+        deep,
+        "[" * 100_000 + "]" * 100_000,
+    ]
+    texts = [f'{{"a": {value.replace(":", " : ")}}}' for value in values]
+    assert read_path(spark, "a", texts) == values
+    [members] = apply_to_texts(spark, text_members, [f"{{{key}: 1, {key} : {deep}}}"]).values()
+    assert members == [(json.loads(key), deep)]
+
+
+def test_a_variant_is_read_from_valid_text_of_any_depth(spark):
+    cases = {f'[1, {"[" * 3000}{inner}{"]" * 3000}]': n for inner, n in [("", 2), ("1 2", None)]}
+    cases[f'[{{"{"k" * 60_000}": 1}}]'] = 1
+    assert on_variants(spark, variants.array_length, cases) == cases
+
+
 def test_members_keep_the_last_of_a_repeated_key(spark):
     cases = {
         '{"a.b": 1, "c": "x", "a.b": 2, "d": null}': '{"a.b":"2","c":"x","d":null}',
