@@ -1,7 +1,7 @@
 """How each scraped instance is configured and who may do what, from assembled scrapes.
 
-A scrape's users arrive in one response and its configuration in another, so both already lie in
-one row. Matching them with array functions spares a shuffle of every user and role.
+A scrape's row holds its configuration, and its users counted by their few sets of roles. Matching
+the two with array functions spares a join of every user to every permission.
 """
 
 from functools import cache
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import scalars, variants
 from fleetpulse.functions.arrays import sorted_groups
 from fleetpulse.functions.evaluation import given
+from fleetpulse.functions.folding import unfolded, unfolded_key
 from fleetpulse.operators.responses import SCRAPE_KEY
 
 # Task rules compiled from declarative configuration contain this module marker.
@@ -45,19 +46,6 @@ PERMISSION_PREFIX = "permission."
 TRANSITION_PREFIX = "transitions."
 
 
-def role_members(scrapes: DataFrame) -> DataFrame:
-    """The distinct pairs of role and live user in each scrape."""
-
-    def memberships(user: Column) -> Column:
-        return F.transform(
-            user["roles"], lambda role: F.struct(role.alias("role"), user["id"].alias("user_id"))
-        )
-
-    identified = F.filter("users", lambda user: user["id"].isNotNull())
-    pairs = F.flatten(F.transform(identified, memberships))
-    return scrapes.select(*SCRAPE_KEY, F.inline(pairs)).distinct()
-
-
 def user_counts(scrapes: DataFrame) -> DataFrame:
     """Per configured scrape, its live users, the roles they hold and those who work offline."""
     return _per_configured_scrape(scrapes, _user_figures())
@@ -140,27 +128,28 @@ def _per_configured_scrape(scrapes: DataFrame, figures: dict[str, Column]) -> Da
     return configured.select(*SCRAPE_KEY, *[value.alias(name) for name, value in figures.items()])
 
 
-def _users() -> Column:
-    return F.coalesce("users", F.array())
+def _entries(section: str) -> Column:
+    """The members of an object in the configuration, as an array of `(key, value)`."""
 
+    def in_full(entry: Column) -> Column:
+        return entry.withField("key", unfolded_key(entry["key"], F.col("settings_parts")))
 
-def _holder_ids(roles: Column) -> Column:
-    """The distinct ids of the live users who hold any of `roles`."""
-    holders = F.filter(_users(), lambda user: F.arrays_overlap(user["roles"], roles))
-    return F.array_compact(F.array_distinct(holders["id"]))
+    return F.transform(F.map_entries(variants.members(F.col("config"), section)), in_full)
 
 
-def _size(array: Column) -> Column:
-    return F.array_size(array).cast("bigint")
+def _holders(roles: Column, count: str) -> Column:
+    """The sum of `count` over the sets of roles that have any of `roles`."""
+    holding = F.filter("users.role_sets", lambda own: F.arrays_overlap(own["roles"], roles))
+    return F.zeroifnull(F.aggregate(holding[count], F.lit(0).cast("bigint"), lambda a, b: a + b))
 
 
 def _user_figures() -> dict[str, Column]:
-    roles = variants.members(F.col("config"), "roles")
-    offline = F.map_keys(F.map_filter(roles, lambda _, role: variants.truthy(role, "offline")))
+    offline = F.filter(_entries("roles"), lambda role: variants.truthy(role["value"], "offline"))
+    held = F.array_distinct(F.flatten("users.role_sets.roles"))
     return {
-        "n_users": _size(_users()),
-        "n_roles": _size(F.array_distinct(F.flatten(_users()["roles"]))),
-        "n_offline_users": _size(given(offline, _holder_ids)),
+        "n_users": F.zeroifnull("users.n_accounts"),
+        "n_roles": F.zeroifnull(F.array_size(held)).cast("bigint"),
+        "n_offline_users": given(offline["key"], lambda roles: _holders(roles, "n_ids")),
     }
 
 
@@ -206,43 +195,23 @@ def _permission_counts() -> Column:
         granted = variants.strings(roles)
         return F.struct(name.alias("name"), place.alias("place"), granted.alias("roles"))
 
-    config = F.col("config")
-    by_key = F.map_entries(variants.members(config, "permissions"))
-    by_name = variants.get(config, "permissions", "array<struct<name: variant, roles: variant>>")
+    def named(row: Column, place: Column) -> Column:
+        name = unfolded(variants.text(row["name"]), F.col("settings_parts"))
+        return grant(name, place, row["roles"])
+
+    def count_holders(same_name: Column) -> Column:
+        last = F.element_at(same_name, -1)
+        n_users = _holders(last["roles"], "n_named")
+        return F.struct(last["name"].alias("permission"), n_users.alias("n_users"))
+
+    listed = "array<struct<name: variant, roles: variant>>"
     grants = F.coalesce(
-        F.transform(by_key, lambda row, at: grant(row["key"], at, row["value"])),
-        F.transform(by_name, lambda row, at: grant(variants.text(row["name"]), at, row["roles"])),
+        F.transform(_entries("permissions"), lambda row, at: grant(row["key"], at, row["value"])),
+        F.transform(variants.get(F.col("config"), "permissions", listed), named),
         F.array(),
     )
-
-    def count_all(role_sets: Column) -> Column:
-        def count_one(same_name: Column) -> Column:
-            last = F.element_at(same_name, -1)
-            holding = F.filter(role_sets, lambda own: F.arrays_overlap(own["roles"], last["roles"]))
-            n_users = F.aggregate(holding["n_users"], F.lit(0).cast("bigint"), lambda a, b: a + b)
-            return F.struct(last["name"].alias("permission"), n_users.alias("n_users"))
-
-        with_name = F.filter(grants, lambda row: row["name"].isNotNull())
-        return F.transform(sorted_groups(with_name, lambda row: row["name"]), count_one)
-
-    return given(_role_sets(), count_all)
-
-
-def _role_sets() -> Column:
-    """An array of `(roles, n_users)`. However many users there are, they have few sets of roles.
-
-    A user is a non-empty id, with the roles of all live accounts that have it.
-    """
-
-    def merged_roles(accounts: Column) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(accounts["roles"])))
-
-    def counted(alike: Column) -> Column:
-        return F.struct(alike[0].alias("roles"), _size(alike).alias("n_users"))
-
-    identified = F.filter(_users(), lambda user: user["id"] != "")
-    per_user = F.transform(sorted_groups(identified, lambda user: user["id"]), merged_roles)
-    return F.transform(sorted_groups(per_user, lambda roles: roles), counted)
+    with_name = F.filter(grants, lambda row: row["name"].isNotNull())
+    return F.transform(sorted_groups(with_name, lambda row: row["name"]), count_holders)
 
 
 def _transition_states() -> Column:
@@ -252,5 +221,4 @@ def _transition_states() -> Column:
         enabled = variants.truthy(entry["value"]) & ~variants.truthy(entry["value"], "disable")
         return F.struct(entry["key"].alias("transition"), enabled.alias("enabled"))
 
-    entries = F.map_entries(variants.members(F.col("config"), "transitions"))
-    return F.coalesce(F.transform(entries, state), F.array())
+    return F.coalesce(F.transform(_entries("transitions"), state), F.array())

@@ -1,11 +1,14 @@
 """Removing embedded program code from settings documents before they are stored."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import variants
 from fleetpulse.functions.evaluation import given
-from fleetpulse.functions.json import parse_json
+from fleetpulse.functions.folding import unfolded
+from fleetpulse.functions.json import parse_variant
 from fleetpulse.functions.spelling import with_numbers_unshielded
 from fleetpulse.operators.responses import SCRAPE_KEY
 from fleetpulse.operators.scrapes import CONFIG_WRAPPERS
@@ -16,10 +19,15 @@ CODE_KEYS = ("purge.fn", "tasks.rules", "contact_summary")
 _CODE_PATHS = sorted(f"{wrapper}.{key}" for wrapper in CONFIG_WRAPPERS for key in CODE_KEYS)
 
 
+@cache
 def redacted_settings() -> Column:
     """An assembled scrape's settings document without its code, with numbers as they were spelt."""
-    doc = F.coalesce(parse_json(F.col("settings_shielded"), "variant"), "settings_doc")
-    written = given(doc, lambda parsed: F.to_json(variants.without(parsed, _CODE_PATHS)))
+
+    def write(doc: Column) -> Column:
+        return unfolded(F.to_json(variants.without(doc["value"], _CODE_PATHS)), doc["parts"])
+
+    as_read = F.struct(F.col("settings_doc").alias("value"), F.col("settings_parts").alias("parts"))
+    written = given(F.coalesce(parse_variant(F.col("settings_shielded")), as_read), write)
     return given(written, with_numbers_unshielded)
 
 

@@ -1,15 +1,34 @@
 """Landed HTTP responses: which of them an instance's access allows, and whether each is usable."""
 
+from collections.abc import Sequence
+from functools import cache, reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import variants
-from fleetpulse.functions.json import is_json_object, with_json
+from fleetpulse.functions.evaluation import evaluated_once
+from fleetpulse.functions.json import is_json_object, parse_json, parse_variant
 from fleetpulse.sources.registry import enabled_instances
 
 # A scrape is one visit to one instance. It has at most one response per resource, plus copies.
 SCRAPE_KEY = ("run_id", "url_id")
 
+SETTINGS_RESOURCES = ("settings", "design_doc")
+RESOURCES = ("ping", "monitoring", "datasources", "users", "forms", *SETTINGS_RESOURCES)
+
+_ACCOUNT = "struct<_id: string, roles: variant, tombstone: variant>"
+
+# What is read of each listing. All else in its body is skipped, however large or deep.
+_LISTING_SCHEMAS = {
+    "datasources": (
+        "struct<meta: struct<success: variant>, data: struct<datasources: array<struct<id: string>>>>"
+    ),
+    "users": f"struct<rows: array<struct<doc: {_ACCOUNT}>>>",
+    "forms": "struct<rows: array<struct<id: variant, value: struct<rev: string>>>>",
+}
+
 
 def access_rules() -> dict[str, Column]:
     """Per resource, whether it is fetched from the instance whose registry columns are at hand."""
@@ -37,41 +56,43 @@ def gate_by_access(responses: DataFrame, urls: DataFrame) -> DataFrame:
     return registered.where(is_allowed()).select(*responses.columns)
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add `doc`, the JSON object that a response holds or else null, and a `verdict`.
+def parse_responses(responses: DataFrame, resources: Sequence[str] = RESOURCES) -> DataFrame:
+    """Add a `verdict`, and `doc`: a struct with what is read from the bodies of `resources`.
+
+    A listing has a typed field of its own name there. Both kinds of settings document, which are
+    stored whole, share the field `settings`, as `parse_variant` gives it.
 
     Only the public monitoring endpoint is held to its HTTP status. The authenticated ones explain
-    a refusal in a JSON body, which later steps interpret. A valid object that is too large or too
-    deep for a variant has the verdict `too_large`, and fails its scrape by that name.
+    a refusal in a JSON body, which later steps interpret.
     """
-    answered = F.col("error").isNull()
-    object_text = F.when(answered & F.col("body").rlike(r"^\s*\{"), F.col("body"))
-    parsed = with_json(responses, "doc", object_text, "variant")
+    fields = [name for name in _LISTING_SCHEMAS if name in resources]
+    read = [F.col("doc")[name].isNotNull() for name in fields]
+    if not set(SETTINGS_RESOURCES).isdisjoint(resources):
+        fields.append("settings")
+        read.append(F.col("doc.settings.value").isNotNull())
+    parsed = responses.withColumn("doc", evaluated_once(F.struct(*map(_read_body, fields))))
 
     resource = F.col("resource")
     monitoring = resource == "monitoring"
     accepted = F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
-    succeeded = variants.truthy(F.col("doc"), "meta.success")
-    unparsed = F.when(is_json_object(F.col("body")), "too_large").otherwise("bad_json")
-    return parsed.withColumn(
-        "verdict",
-        F.when(~answered, "no_answer")
+    is_object = reduce(or_, [*read, is_json_object(F.col("body"))])
+    verdict = (
+        F.when(F.col("error").isNotNull(), "no_answer")
         .when(resource == "ping", "ok")
         .when(monitoring & ~accepted, "http_error")
         .when(monitoring & F.col("content_type").startswith("text/html"), "no_document")
-        .when(F.col("doc").isNull(), unparsed)
-        .when((resource == "datasources") & ~succeeded, "unsuccessful")
-        .otherwise("ok"),
+        .when(~is_object, "bad_json")
     )
+    if "datasources" in fields:
+        succeeded = variants.truthy(F.col("doc.datasources.meta.success"))
+        verdict = verdict.when((resource == "datasources") & ~succeeded, "unsuccessful")
+    return parsed.withColumn("verdict", verdict.otherwise("ok"))
 
 
 def validate_responses(responses: DataFrame, urls: DataFrame) -> DataFrame:
     """One verdict per allowed response, and the number of items in those that are listings."""
-    resource, doc = F.col("resource"), F.col("doc")
-    n_items = F.coalesce(
-        F.when(resource == "datasources", variants.array_length(doc, "data.datasources")),
-        F.when(resource.isin("users", "forms"), variants.array_length(doc, "rows")),
-    )
+    listings = ["doc.datasources.data.datasources", "doc.users.rows", "doc.forms.rows"]
+    n_items = F.coalesce(*map(F.array_size, listings))
     verdicts = parse_responses(gate_by_access(responses, urls)).select(
         *SCRAPE_KEY,
         "resource",
@@ -79,3 +100,14 @@ def validate_responses(responses: DataFrame, urls: DataFrame) -> DataFrame:
         F.when(F.col("verdict") == "ok", n_items).cast("bigint").alias("n_items"),
     )
     return verdicts.distinct()
+
+
+@cache
+def _read_body(field: str) -> Column:
+    """The expression is large, so it is built once and not again for each job or batch."""
+    body, resource = F.col("body"), F.col("resource")
+    if field in _LISTING_SCHEMAS:
+        own, parsed = resource == field, parse_json(body, _LISTING_SCHEMAS[field])
+    else:
+        own, parsed = resource.isin(*SETTINGS_RESOURCES) & body.rlike(r"^\s*\{"), parse_variant(body)
+    return F.when(own & F.col("error").isNull(), parsed).alias(field)

@@ -10,12 +10,17 @@ from fleetpulse.functions import scalars, variants
 from fleetpulse.functions.evaluation import evaluated_once
 from fleetpulse.functions.json import parse_json
 from fleetpulse.functions.spelling import with_numbers_shielded
-from fleetpulse.operators.responses import SCRAPE_KEY, access_rules, is_allowed, parse_responses
+from fleetpulse.operators.responses import (
+    RESOURCES,
+    SCRAPE_KEY,
+    SETTINGS_RESOURCES,
+    access_rules,
+    is_allowed,
+    parse_responses,
+)
+from fleetpulse.operators.users import listed_accounts, user_digests
 from fleetpulse.sources.registry import enabled_instances
 
-SETTINGS_RESOURCES = ("settings", "design_doc")
-RESOURCES = ("ping", "monitoring", "datasources", "users", "forms", *SETTINGS_RESOURCES)
-
 # The keys under which a settings document may hold its configuration, in order of preference.
 CONFIG_WRAPPERS = ("app_settings", "settings")
 
@@ -26,30 +31,33 @@ CONTACT_FORM_PREFIX = "form:contact:"
 def assemble_scrapes(responses: DataFrame, resources: Sequence[str] | None = None) -> DataFrame:
     """One row per scrape, from all its responses or only those for `resources`.
 
-    Each body is parsed once and cut down to what later steps need before the only shuffle, in
-    which copies of a response collapse as well. Besides the key and `created`, a row has these
-    columns for the chosen resources, each null without a usable response:
+    Each body is parsed once and cut down to what later steps need before it is shuffled, and copies
+    of a response collapse. Besides the key and `created`, a row has these columns for the chosen
+    resources, each null without a usable response:
 
-    - `<resource>_answer`: the `verdict`, `http_status` and `error` of any response at all
+    - `<resource>_answer`: the `verdict`, `http_status` and `error` of any response but `users`
     - `monitoring`, `datasources`: the JSON text to be stored
-    - `users`: the live users, each with `id` and `roles`
+    - `users`: the live users, counted by their sets of roles (see `user_digests`)
     - `forms`: the form counts and the sum of their revisions
     - `settings_doc`, `settings_resource`: the settings document and where it came from
+    - `settings_parts`: what had to be folded out of it, if anything
     - `settings_shielded`: its text with shielded numbers, if a variant would respell any
     - `config`: the configuration inside that document
     """
     if resources is not None:
         responses = responses.where(F.col("resource").isin(*resources))
     chosen = RESOURCES if resources is None else resources
-    kept = {name: value for resource in chosen for name, value in _kept_of(resource).items()}
-    scrapes = (
-        parse_responses(responses)
-        .withColumns(kept)
-        .groupBy(*SCRAPE_KEY)
-        .agg(
-            F.max("fetched_at").alias("created"),
-            *[F.first(name, ignorenulls=True).alias(name) for name in kept],
-        )
+    others = [resource for resource in chosen if resource != "users"]
+    kept = [value.alias(name) for resource in others for name, value in _kept_of(resource).items()]
+    parsed = parse_responses(responses.where(~F.col("resource").eqNullSafe("users")), others)
+    digests = parsed.select(*SCRAPE_KEY, "fetched_at", *kept)
+    if "users" in chosen:
+        users = user_digests(listed_accounts(responses))
+        digests = digests.unionByName(users, allowMissingColumns=True)
+    names = [name for name in digests.columns if name not in (*SCRAPE_KEY, "fetched_at")]
+    scrapes = digests.groupBy(*SCRAPE_KEY).agg(
+        F.max("fetched_at").alias("created"),
+        *[F.first(name, ignorenulls=True).alias(name) for name in names],
     )
     return resolve_settings(scrapes) if set(SETTINGS_RESOURCES) <= set(chosen) else scrapes
 
@@ -60,7 +68,8 @@ def resolve_settings(scrapes: DataFrame) -> DataFrame:
     chosen = F.coalesce(*SETTINGS_RESOURCES)
     resolved = scrapes.withColumns(
         {
-            "settings_doc": chosen["doc"],
+            "settings_doc": chosen["value"],
+            "settings_parts": chosen["parts"],
             "settings_shielded": chosen["shielded"],
             "settings_resource": F.coalesce(*sources),
         }
@@ -99,30 +108,22 @@ def scrape_status(assessed: DataFrame) -> DataFrame:
 
 
 def _datasources(doc: Column) -> Column:
-    listed = variants.array_length(doc, "data.datasources").isNotNull()
+    listed = doc["datasources"]["data"]["datasources"].isNotNull()
     as_written = parse_json(F.col("body"), "struct<data: struct<datasources: string>>")
     return F.when(listed, as_written["data"]["datasources"])
 
 
-def _settings(doc: Column) -> Column:
+def _design_doc(doc: Column) -> Column:
     shielded = F.nullif(with_numbers_shielded(F.col("body")), F.col("body"))
-    return F.struct(doc.alias("doc"), shielded.alias("shielded"))
-
+    return doc["settings"].withField("shielded", shielded)
 
-def _live_users(doc: Column) -> Column:
-    account = "struct<_id: variant, roles: variant, tombstone: variant>"
-    accounts = variants.get(doc, "rows", f"array<struct<doc: {account}>>")["doc"]
-    live = F.filter(accounts, lambda user: user.isNotNull() & ~variants.truthy(user["tombstone"]))
 
-    def summary(user: Column) -> Column:
-        roles = variants.strings(user["roles"])
-        return F.struct(variants.text(user["_id"]).alias("id"), roles.alias("roles"))
-
-    return F.coalesce(F.transform(live, summary), F.array())
+def _settings(doc: Column) -> Column:
+    return F.when(~variants.truthy(doc["settings"]["value"], "error"), _design_doc(doc))
 
 
 def _form_totals(doc: Column) -> Column:
-    rows = variants.get(doc, "rows", "array<struct<id: variant, value: struct<rev: string>>>")
+    rows = doc["forms"]["rows"]
     named = F.transform(rows, lambda row: row.withField("id", variants.string(row["id"])))
     forms = F.filter(named, lambda row: ~row["id"].endswith(DELETED_FORM_SUFFIX))
 
@@ -149,10 +150,9 @@ def _form_totals(doc: Column) -> Column:
 _DIGESTS: dict[str, Callable[[Column], Column]] = {
     "monitoring": lambda _: F.col("body"),
     "datasources": _datasources,
-    "users": _live_users,
     "forms": _form_totals,
-    "settings": lambda doc: F.when(~variants.truthy(doc, "error"), _settings(doc)),
-    "design_doc": _settings,
+    "settings": _settings,
+    "design_doc": _design_doc,
 }
 
 
@@ -198,7 +198,12 @@ def _first_failure() -> Column:
             unusable("datasources"),
             F.format_string("crash: data source listing unusable (%s)", datasources),
         ),
-        ("users", unusable("users"), F.lit("crash: user listing unusable")),
+        ("users", needed["users"] & F.col("users").isNull(), F.lit("crash: user listing unusable")),
+        (
+            "settings",
+            lacks("settings_doc") & F.col("settings_resource").isNotNull(),
+            F.lit("crash: settings document over 128 MiB"),
+        ),
         ("settings", lacks("settings_doc"), F.lit("crash: no settings document")),
         ("forms", unusable("forms"), F.lit("crash: form listing unusable")),
         ("analysis", lacks("config"), F.lit("crash: settings hold no configuration")),

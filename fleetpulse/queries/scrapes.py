@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import configuration, redaction, responses, scrapes
-from fleetpulse.operators.scrapes import SETTINGS_RESOURCES
+from fleetpulse.operators import configuration, redaction, responses, scrapes, users
+from fleetpulse.operators.responses import SETTINGS_RESOURCES
 from fleetpulse.queries.context import inputs
 from fleetpulse.sources.registry import require_instances
 
@@ -26,7 +26,7 @@ def redact_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which live users hold which role in each scrape."""
-    return configuration.role_members(_assembled(spark, data_dir, "users"))
+    return users.role_members(users.listed_accounts(*inputs(spark, data_dir, "responses")))
 
 
 def user_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from fleetpulse.operators.redaction import redact_settings
 from fleetpulse.operators.responses import validate_responses
 from fleetpulse.operators.scrapes import assemble_scrapes, assess_scrapes, scrape_status
 from fleetpulse.operators.snapshots import scrape_snapshots
+from fleetpulse.operators.users import listed_accounts, role_members
 from tests.support import at, frame, rows_of
 
 CONFIG = {
@@ -116,9 +117,10 @@ def test_the_first_failed_step_names_the_failure(assessed):
     ]
 
 
-def test_users_roles_and_permissions(assembled):
+def test_users_roles_and_permissions(spark, assembled):
     scrapes = assembled(scrape())
-    members = rows_of(configuration.role_members(scrapes), "role", "user_id")
+    accounts = listed_accounts(frame(spark, "responses", scrape()))
+    members = rows_of(role_members(accounts), "role", "user_id")
     assert members == [("admin", "a"), ("chw", "a"), ("chw", "b")]
     assert rows_of(configuration.user_counts(scrapes)) == [(1, 1, 3, 2, 2)]
     holders = rows_of(configuration.permission_users(scrapes), "permission", "n_users")
@@ -229,7 +231,36 @@ def test_stored_documents_keep_their_numbers_as_written(assessed):
 
 def test_a_valid_body_is_never_called_bad_json(spark):
     nested = {depth: f'{{"x": {"[" * depth}{"]" * depth}}}' for depth in (1100, 100_000)}
-    cases = {nested[1100]: "ok", nested[100_000]: "too_large", '{"a":1}],"x":[1': "bad_json"}
+    cases = {nested[1100]: "ok", nested[100_000]: "ok", '{"a":1}],"x":[1': "bad_json"}
     rows = [(run, 1, at("2024-01-30"), *answer("users", body)) for run, body in enumerate(cases)]
     verdicts = validate_responses(frame(spark, "responses", rows), frame(spark, "urls", URLS))
     assert rows_of(verdicts, "run_id", "verdict") == list(enumerate(cases.values()))
+
+
+def test_deep_values_and_long_keys_cost_a_scrape_nothing(spark, assessed):
+    deep, long = "[" * 2100 + '0.50,{"a":"] "}' + "]" * 2100, "k\n" * 30_000
+
+    def padded(body: dict) -> str:
+        return json.dumps({**body, long: 1})[:-1] + f', "x": {deep.replace(",", ", ")}}}'
+
+    config = {**CONFIG, "roles": {long: {"offline": 1}}, "permissions": {long: [long]}}
+    users = [*USERS, {"doc": {"_id": "e", "roles": [long]}}]
+    bodies = {**BODIES, "users": {"rows": users}, "settings": {"settings": config}}
+    rows = scrape(*[answer(name, padded(body)) for name, body in bodies.items() if body])
+    members = role_members(listed_accounts(frame(spark, "responses", rows)))
+    assert rows_of(members, "user_id") == [("a",), ("a",), ("b",), ("e",)]
+
+    stored = dict(rows_of(scrape_snapshots(assessed(rows)), "doctype", "doc"))
+    analysis = json.loads(stored["analysis"])
+    figures = ["numberOfUsers", "numberOfOfflineUser", f"permission.{long}", "formRevs"]
+    assert [analysis[name] for name in figures] == [4, 1, 1, 8]
+    assert stored["dashboard_datasource"] == '[{"id":"x"}]'
+    settings = json.loads(stored["settings"].replace(deep, '"deep"'))
+    assert (settings["x"], settings[long], settings["settings"]["purge"]) == ("deep", 1, {"keep": 1})
+
+
+def test_a_large_listing_leaves_only_its_sets_of_roles_in_the_scrape(assembled):
+    users = [{"doc": {"_id": f"u{n}", "roles": [f"r{n % 2}"]}} for n in range(20_000)]
+    [(digest,)] = rows_of(assembled(scrape(answer("users", {"rows": users}))), "users")
+    assert digest["n_accounts"] == 20_000
+    assert [own["n_ids"] for own in digest["role_sets"]] == [10_000, 10_000]
