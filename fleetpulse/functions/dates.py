@@ -15,6 +15,8 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 DAYS_PER_MONTH = 30
 DAYS_PER_YEAR = 365.25
 
+_STAMP = "%Y%m%dT%H%M%S.%f"
+
 
 def utc(instant: datetime) -> datetime:
     """`instant` in UTC. A naive value is taken to be UTC already."""
@@ -23,6 +25,19 @@ def utc(instant: datetime) -> datetime:
     return instant.astimezone(timezone.utc)
 
 
+def stamp(as_of: datetime) -> str:
+    """`as_of` as the label of a write."""
+    return utc(as_of).strftime(_STAMP)
+
+
+def stamped_instant(label: str | None) -> datetime | None:
+    """The instant whose `stamp` is the label, or its part before a `_`; None for other labels."""
+    try:
+        return utc(datetime.strptime((label or "").partition("_")[0], _STAMP))
+    except ValueError:
+        return None
+
+
 def instant_before(as_of: datetime, days: int) -> datetime:
     """The instant exactly `days` days before `as_of`."""
     return utc(as_of) - timedelta(days=days)

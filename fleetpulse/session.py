@@ -20,6 +20,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON compresses tenfold and is costly to parse, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # Equal stages, such as the scans of many partners' stores, then share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 DEFAULT_SETTINGS = {

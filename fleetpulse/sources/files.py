@@ -29,22 +29,32 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in filesystem.globStatus(path) or [])
 
 
-def make_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder that does not exist yet, with its parents."""
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in all files below `location`."""
     filesystem, path = _resolve(spark, location)
-    if filesystem.exists(path):
-        raise FileExistsError(location)
-    if not filesystem.mkdirs(path):
-        raise OSError(f"cannot create {location}")
+    return filesystem.getContentSummary(path).getLength()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """`location` as an absolute path with its file system's scheme."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
 
 
 class OwnFolder:
     """A folder that this run has created, and therefore the only kind it may remove."""
 
     def __init__(self, spark: SparkSession, location: str):
-        make_folder(spark, location)
         self.location = location
         self._filesystem, self._path = _resolve(spark, location)
+        if self._filesystem.exists(self._path):
+            raise FileExistsError(location)
+        if not self._filesystem.mkdirs(self._path):
+            raise OSError(f"cannot create {location}")
+
+    def touch(self, name: str) -> None:
+        """Leave an empty file in the folder."""
+        self._filesystem.create(self._path.suffix(f"/{name}")).close()
 
     def remove(self) -> None:
         """Remove the folder with all that was written into it."""

@@ -1,29 +1,40 @@
 """The warehouse: Parquet tables that are appended to or replaced in one step.
 
-Each write goes to a new numbered folder, a *load*, and counts once Spark has left its `_SUCCESS`
-marker there. A job that dies halfway therefore changes nothing, readers never see half a report,
-and nothing is overwritten or deleted. Each table has one writer at a time.
+Each write goes to a new numbered folder, a *load*, and counts once its `_SUCCESS` marker
+is there. A job that dies halfway therefore changes nothing, readers never see half a report,
+and nothing is overwritten. Each table has one writer at a time.
 
     snapshots/load=000001-replace/doctype=monitoring/part-...
     snapshots/load=000002-append-20240131T120000/doctype=monitoring/part-...
+
+A `merge2` load takes the place of those from number 2 on, and a `patch` that of some days' rows.
+A run removes only replaced loads that it wrote itself. Others are left to a retention policy.
 """
 
+import math
 import re
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from fleetpulse.sources import files
+from fleetpulse.sources.buckets import read_bucketed, write_bucketed
 from fleetpulse.sources.schemas import SCHEMAS, TENANT_SCHEMAS
 from fleetpulse.sources.tables import Sources, existing_folder, no_rows
 
-# The declared schemas, each with a partition column and perhaps an order. Reports carry their own.
+# Jobs that keep appending to a table compact it once it has more loads than this.
+MAX_LOADS = 8
+SMALL_LOAD_BYTES = 128 << 20
+
+_BY_RECORD = (None, None, ("partner_name", "uuid"))
+
+# Declared schemas, each with perhaps a partition column, an order and a key for buckets.
 LAYOUTS = {
     "snapshots": (f"{SCHEMAS['snapshots']}, run_id bigint", "doctype", "created"),
-    "checkpoints": (f"{SCHEMAS['checkpoints']}, observed_at timestamp", None),
+    "checkpoints": (f"{SCHEMAS['checkpoints']}, observed_at timestamp", None, "created"),
     "refresh_log": (SCHEMAS["refresh_log"], None),
     "task_extract": (
         "partner_name string, doc_id string, authored_at timestamp, day date, task string, "
@@ -41,31 +52,76 @@ LAYOUTS = {
         None,
     ),
     "worker_syncs": ("partner_name string, chw_id string, last_sync date", None),
+    "submissions_extract": ("partner_name string, uuid string, chw string", *_BY_RECORD),
+    "replications_extract": ("partner_name string, uuid string, synced_on date", *_BY_RECORD),
+    "worker_task_days_summary": (None, None, "day"),
+    "metric_days_summary": (None, None, "period_start"),
     **{name: (SCHEMAS[name], "partner") for name in TENANT_SCHEMAS},
+    **{
+        f"{name}_feeds": (f"{SCHEMAS[name]}, number bigint, overlap boolean, feed string", "feed")
+        for name in TENANT_SCHEMAS
+    },
 }
 
-_LOAD = re.compile(r"load=(\d+)-(replace|append)(?:-([\w.-]+))?")
+_MARKER = "_SUCCESS"
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_LOAD = re.compile(r"load=(\d+)-(replace|append|patch|merge\d+)(?:\.(\d+))?(?:-([\w.-]+))?")
 
 
 @dataclass(frozen=True, order=True)
 class _Load:
     number: int
     folder: str
-    replaces: bool
+    mode: str
+    n_buckets: int
     label: str | None
 
     @property
     def marker(self) -> str:
-        return f"{self.folder.rpartition('/')[2]}/_SUCCESS"
+        return f"{self.folder.rpartition('/')[2]}/{_MARKER}"
+
+    @property
+    def since(self) -> int:
+        """The load takes the place of all earlier ones from this number on."""
+        if self.mode.startswith("merge"):
+            return int(self.mode.removeprefix("merge"))
+        return 0 if self.mode == "replace" else self.number
+
+
+class OwnLoad:
+    """A load that this run has written. No reader sees its `rows` until it is published."""
+
+    def __init__(self, folder: files.OwnFolder, rows: DataFrame, tally: Observation | None):
+        self.rows = rows
+        self.folder = folder
+        self._tally = tally
+        self._published = False
+
+    def publish(self) -> DataFrame:
+        """Make the load count, and return its rows."""
+        self.folder.touch(_MARKER)
+        self._published = True
+        return self.rows
+
+    def discard_unless_published(self) -> None:
+        """Remove a load that is not going to count."""
+        if not self._published:
+            self.folder.remove()
+
+    def count(self) -> int:
+        """The number of rows, as observed while they were written wherever that is possible."""
+        observed = self._tally.get if self._tally else {}
+        return observed["n_rows"] if observed else self.rows.count()
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """One table: its latest complete replacement, plus the complete appends since.
+    """One table: its latest complete replacement, plus the complete loads since.
 
     A write may carry a `label` that names the run or batch behind it. A restarted job asks
     `has(label)` to learn whether that write already happened. Each file is sorted by `order_by`,
-    so that a filter on that column skips row groups and pages without a folder per value.
+    so that a filter on that column skips row groups and pages without a folder per value. A table
+    with `bucket_by` keeps as many buckets as there were shuffle partitions at its last replacement.
     """
 
     spark: SparkSession
@@ -73,6 +129,8 @@ class StoredTable:
     schema: str | None = None
     partition_by: str | None = None
     order_by: str | None = None
+    bucket_by: Sequence[str] = ()
+    own_loads: dict[str, OwnLoad] = field(default_factory=dict, compare=False, repr=False)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -84,14 +142,32 @@ class StoredTable:
             return False
         return any(self._completed(load for load in self._loads() if load.label == label))
 
+    def last_label(self) -> str | None:
+        """The label of the latest complete write. Compaction keeps it."""
+        return next((load.label for load in self._completed(reversed(self._loads()))), None)
+
     def read(self, label: str | None = None) -> DataFrame:
-        """The table's rows, or only those that were written with `label`."""
-        folders = [load.folder for load in self._live() if label in (None, load.label)]
-        if folders:
-            return self._scan(folders, self.schema)
-        if self.schema is None:
-            raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        return no_rows(self.spark, self.schema)
+        """The table's rows, or only those that were written with `label` and not merged since."""
+        live = self._live()
+        if label is not None:
+            live = [load for load in live if load.label == label and "merge" not in load.mode]
+        return self._rows(live)
+
+    def read_since(self, label: str | None) -> DataFrame | None:
+        """The rows appended after the write `label`; None if it was replaced or merged with them."""
+        live = self._live()
+        places = [place for place, load in enumerate(live) if label and load.label == label]
+        if not places:
+            return None
+        later = live[places[-1] + 1 :]
+        return self._rows(later) if later else self._rows(live[-1:]).limit(0)
+
+    def count(self) -> int:
+        """The number of rows. What this run has written in one load need not be read for it."""
+        live = self._live()
+        if len(live) == 1 and live[0].folder in self.own_loads:
+            return self.own_loads[live[0].folder].count()
+        return self._rows(live).count() if live else 0
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows`, and return them as stored."""
@@ -101,40 +177,112 @@ class StoredTable:
         """Make `rows` the whole table, and return them as stored. They may be read from it."""
         return self._write(rows, "replace", label)
 
+    def patch(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Put `rows` in the place of all that share a value of `order_by` with one of them."""
+        return self._write(rows, "patch", label)
+
+    def stage(self, rows: DataFrame, label: str | None = None) -> OwnLoad:
+        """Write a replacement that takes effect only once it is published."""
+        return self._stage(rows, "replace", label)
+
+    def compact(
+        self, merge: Callable[[DataFrame], DataFrame] | None = None, beyond_loads: int = 1
+    ) -> None:
+        """If there are more than `beyond_loads`, write the newest loads as one through `merge`.
+
+        An older load joins them while it is small, or no more than twice their size. So a row is
+        rewritten, and the loads that stay are, logarithmically many in the size of the table.
+        """
+        live = self._live()
+        if len(live) <= beyond_loads:
+            return
+        chosen, total = [], 0
+        for load in reversed(live):
+            size = files.size(self.spark, load.folder)
+            if chosen and size > max(SMALL_LOAD_BYTES, 2 * total):
+                break
+            chosen, total = [load, *chosen], total + size
+        if any(load.mode == "patch" for load in chosen):
+            chosen = live
+        if len(chosen) > 1:
+            rows = self._rows(chosen)
+            gathered = rows.hint("rebalance", *filter(None, [self.partition_by]))
+            self._write(merge(rows) if merge else gathered, f"merge{chosen[0].since}", live[-1].label)
+            self.remove_own_obsolete()
+
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned loads, which a retention policy may remove."""
         live = self._live()
         newest = live[-1].number if live else 0
         return [load.folder for load in self._loads() if load.number < newest and load not in live]
 
+    def remove_own_obsolete(self) -> None:
+        """Remove the obsolete loads that this run has written. Their rows must not be in use."""
+        for folder in self.obsolete_folders():
+            if folder in self.own_loads:
+                self.own_loads.pop(folder).folder.remove()
+
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
-        number = 1 + max((load.number for load in self._loads()), default=0)
-        name = f"load={number:06d}-{mode}" + (f"-{label}" if label else "")
-        if not _LOAD.fullmatch(name):
-            raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
+        return self._stage(rows, mode, label).publish()
+
+    def _stage(self, rows: DataFrame, mode: str, label: str | None) -> OwnLoad:
+        load, tally = self._next_load(mode, label), None
+        schema = self.schema or rows.schema.toDDL()
         if self.schema is not None:
             rows = rows.to(StructType.fromDDL(self.schema))
         if self.order_by is not None:
             rows = rows.sortWithinPartitions(*filter(None, (self.partition_by, self.order_by)))
-        folder = f"{self.path}/{name}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=self.partition_by)
-        return self._scan([folder], self.schema or rows.schema.toDDL())
-
-    def _scan(self, folders: list[str], schema: str | None) -> DataFrame:
+        folder = files.OwnFolder(self.spark, load.folder)
+        if self.bucket_by:
+            write_bucketed(rows, load.folder, self.bucket_by, load.n_buckets, **_UNMARKED)
+        else:
+            # Observing would hide the order of the rows from a writer that sorts them into folders.
+            if mode == "replace" and self.partition_by is None:
+                tally = Observation()
+                rows = rows.observe(tally, F.count("*").alias("n_rows"))
+            rows.write.options(**_UNMARKED).parquet(load.folder, "append", self.partition_by)
+        self.own_loads[load.folder] = OwnLoad(folder, self._scan([load], schema), tally)
+        return self.own_loads[load.folder]
+
+    def _next_load(self, mode: str, label: str | None) -> _Load:
+        number = 1 + max((load.number for load in self._loads()), default=0)
+        name = f"load={number:06d}-{mode}"
+        if self.bucket_by:
+            kept = [] if mode == "replace" else [load.n_buckets for load in self._live()]
+            name += f".{max(kept, default=0) or self.spark.conf.get('spark.sql.shuffle.partitions')}"
+        load = self._load(f"{name}-{label}" if label else name)
+        if load is None:
+            raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
+        return load
+
+    def _rows(self, loads: Sequence[_Load]) -> DataFrame:
+        if not loads:
+            if self.schema is None:
+                raise FileNotFoundError(f"nothing has been stored in {self.path}")
+            return no_rows(self.spark, self.schema)
+        rows = self._scan(loads, self.schema)
+        patches = [load for load in loads if load.mode == "patch"]
+        return _patched(rows, self._scan(patches, self.schema), self.order_by) if patches else rows
+
+    def _scan(self, loads: Sequence[_Load], schema: str | None) -> DataFrame:
+        folders = [load.folder for load in loads]
+        if all(load.n_buckets for load in loads):
+            return read_bucketed(self.spark, folders, schema, self.bucket_by, loads[0].n_buckets)
         if self.partition_by is None:
             return self.spark.read.load(folders, "parquet", schema)
         return read_partitioned(self.spark, self.path, folders, schema, self.partition_by)
 
+    def _load(self, name: str) -> _Load | None:
+        match = _LOAD.fullmatch(name)
+        if match is None:
+            return None
+        number, mode, n_buckets, label = match.groups()
+        return _Load(int(number), f"{self.path}/{name}", mode, int(n_buckets or 0), label)
+
     def _loads(self) -> list[_Load]:
         """All loads that were ever started, oldest first, from one listing."""
         found = files.glob(self.spark, f"{self.path}/load=*")
-        names = (path.rpartition("/")[2] for path in found)
-        return sorted(
-            _Load(int(match[1]), f"{self.path}/{match[0]}", match[2] == "replace", match[3])
-            for match in map(_LOAD.fullmatch, names)
-            if match
-        )
+        return sorted(filter(None, (self._load(path.rpartition("/")[2]) for path in found)))
 
     def _completed(self, loads: Iterable[_Load]) -> Iterator[_Load]:
         """Each marker costs a request to the store, so it is looked for only when it is reached."""
@@ -142,14 +290,23 @@ class StoredTable:
         return (load for load in loads if exists(load.marker))
 
     def _live(self) -> list[_Load]:
-        newest_first = []
-        for load in self._completed(reversed(self._loads())):
-            newest_first.append(load)
-            if load.replaces:
-                break
+        exists = files.exists_below(self.spark, self.path)
+        newest_first, replaced_from = [], math.inf
+        for load in reversed(self._loads()):
+            if load.number < replaced_from and exists(load.marker):
+                newest_first.append(load)
+                replaced_from = load.since
         return newest_first[::-1]
 
 
+def _patched(rows: DataFrame, patches: DataFrame, column: str) -> DataFrame:
+    """The scanned `rows` whose value of `column` is in no later load among `patches`."""
+    load = F.regexp_extract("_metadata.file_path", r"/load=(\d+)-[^/]*/[^/]*$", 1).cast("bigint")
+    latest = patches.groupBy(F.col(column).alias("_value")).agg(F.max(load).alias("_patch"))
+    outdated = F.col(column).eqNullSafe(F.col("_value")) & (F.col("_load") < F.col("_patch"))
+    return rows.withColumn("_load", load).join(latest, outdated, "left_anti").drop("_load")
+
+
 def read_partitioned(
     spark: SparkSession, base: str, folders: list[str], schema: str, partition_by: str
 ) -> DataFrame:
@@ -176,10 +333,12 @@ class Warehouse:
         self.consolidated = consolidated
         self.sources = Sources(spark, source_dir)
         self.root = existing_folder(spark, warehouse_dir, "warehouse")
+        self._own_loads: dict[str, OwnLoad] = {}
 
     def table(self, name: str) -> StoredTable:
         """The stored table `name`, which need not exist yet."""
-        return StoredTable(self.spark, f"{self.root}/{name}", *LAYOUTS.get(name, ()))
+        layout = LAYOUTS.get(name, ())
+        return StoredTable(self.spark, f"{self.root}/{name}", *layout, own_loads=self._own_loads)
 
     def table_names(self) -> list[str]:
         """The tables to which a write has completed."""

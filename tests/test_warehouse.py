@@ -58,6 +58,33 @@ def test_a_write_that_does_not_finish_changes_nothing(spark, table):
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
+def test_compaction_leaves_a_large_load_and_what_an_earlier_run_wrote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetpulse.sources.warehouse.SMALL_LOAD_BYTES", 0)
+    earlier, table = (StoredTable(spark, str(tmp_path), "id bigint") for _ in range(2))
+    earlier.replace(spark.range(50_000), "base")
+    earlier.append(spark.range(1), "a")
+    table.append(spark.range(2), "b")
+    assert table.read_since("a").count() == 2
+    table.compact()
+    names = ["000001-replace-base", "000002-append-a", "000004-merge2-b"]
+    assert sorted(folder.name[5:] for folder in tmp_path.iterdir()) == names
+    assert table.obsolete_folders() == [f"{tmp_path}/load={names[1]}"]
+    assert (table.count(), table.last_label()) == (50_003, "b")
+    assert table.read_since("base").count() == 3 and table.read_since("b").isEmpty()
+    assert table.read_since("a") is None
+
+
+def test_a_staged_load_is_unseen_until_published_and_counted_unread(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(0))
+    candidate = table.stage(spark.range(5))
+    assert (table.count(), candidate.count()) == (0, 5)
+    candidate.publish()
+    for file in tmp_path.rglob("*.parquet"):
+        file.unlink()
+    assert table.count() == 5
+
+
 def test_replaced_loads_cost_no_requests(spark, table, monkeypatch):
     for number in range(1, 200):
         folder = Path(table.path, f"load={number:06d}-replace-run{number}")
