@@ -42,10 +42,14 @@ def approx_form_completion_times(telemetry: DataFrame) -> DataFrame:
     return approximate_percentiles(timed, ["form_name"], "edit_ms", EDIT_TIME_PERCENTILES)
 
 
+def is_new_entry() -> Column:
+    """Whether `metric` is about a form that was filled in anew, and not edited."""
+    return F.col("metric").startswith("enketo:") & F.col("metric").contains(":add:")
+
+
 def _new_entries(telemetry: DataFrame) -> DataFrame:
-    metric = F.col("metric")
-    entries = telemetry.where(metric.startswith("enketo:") & metric.contains(":add:"))
-    return entries.withColumn("form_name", F.split_part(metric, F.lit(":"), F.lit(3)))
+    form_name = F.split_part("metric", F.lit(":"), F.lit(3))
+    return telemetry.where(is_new_entry()).withColumn("form_name", form_name)
 
 
 def _edit_time() -> Column:

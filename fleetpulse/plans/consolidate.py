@@ -1,6 +1,6 @@
 """The consolidation job: the active partners' own stores become six fleet-wide tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -44,11 +44,17 @@ def census(tables: Mapping[str, DataFrame], partners: DataFrame) -> DataFrame:
     return expected.join(counts, ["table_name", "partner_name"], "left").fillna(0)
 
 
-def _counts(name: str, rows: DataFrame) -> DataFrame:
+def count_distinct_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per value of `keys`, its `n_rows` and `n_distinct_rows`. Nulls are equal to each other."""
     if "doc" in rows.columns:
         # Documents are told apart by their SHA-256 digests, which keeps them out of the shuffle.
         rows = rows.withColumn("doc", F.unhex(F.sha2("doc", 256)))
     copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return copies.groupBy(
-        F.lit(name).alias("table_name"), F.col("partner").alias("partner_name")
-    ).agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_distinct_rows"))
+    return copies.groupBy(*keys).agg(
+        F.sum("copies").alias("n_rows"), F.count("*").alias("n_distinct_rows")
+    )
+
+
+def _counts(name: str, rows: DataFrame) -> DataFrame:
+    counts = count_distinct_rows(rows, ["partner"]).withColumnRenamed("partner", "partner_name")
+    return counts.withColumn("table_name", F.lit(name))
