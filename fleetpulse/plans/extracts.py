@@ -6,13 +6,40 @@ The task and record operators, and the refresh job, accept these tables as they
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.sources.documents import FAULTY_DOCS, TASKS, DocumentKind, extract, extract_together
+from fleetpulse.operators.workers import RECORD_KEY
+from fleetpulse.sources.documents import (
+    FAULTY_DOCS,
+    LOGINS,
+    REPLICATIONS,
+    TASKS,
+    UNVERSIONED_UPLOADS,
+    DocumentKind,
+    extract,
+    extract_together,
+    kinds_in,
+)
 from fleetpulse.sources.registry import active_rows
 from fleetpulse.sources.scratch import Scratch
 from fleetpulse.sources.warehouse import StoredTable, Warehouse
 
 _TABLE_NAMES = {TASKS.name: "task_extract", FAULTY_DOCS.name: "error_extract"}
 
+# The extracts in which a repeated row means nothing, so that copies need not be stored.
+_SETS = ("submissions", LOGINS.name, UNVERSIONED_UPLOADS.name)
+
+_CENSUS_COLUMNS = ("partner_name", "day", "doc_id")
+
+
+def extract_names(table: str) -> list[str]:
+    """The extracts of a tenant table: one per kind of document, or else one of its own name."""
+    return [kind.name for kind in kinds_in(table)] or [table]
+
+
+def typed_rows(rows: DataFrame, table: str, scratch: Scratch) -> dict[str, DataFrame]:
+    """Rows of a tenant table, divided among its extracts in a single pass."""
+    kinds = kinds_in(table)
+    return extract_together(rows, kinds, scratch) if kinds else {table: rows}
+
 
 def extract_table(warehouse: Warehouse, name: str) -> StoredTable:
     """The table that holds the typed rows of a kind of document or of a tenant table."""
@@ -24,6 +51,10 @@ def laid_out(name: str, rows: DataFrame) -> DataFrame:
     if name == TASKS.name:
         # Rebalancing gathers each day into few files, and splits one that is too large for a task.
         return rows.hint("rebalance", "day").sortWithinPartitions("day", "task")
+    if name == REPLICATIONS.name:
+        return rows.dropna().groupBy(*RECORD_KEY).agg(F.max("synced_on").alias("synced_on"))
+    if name in _SETS:
+        return rows.distinct()
     if name == FAULTY_DOCS.name:
         n_errors = F.array_size("error_codes").cast("bigint")
         rows = rows.withColumns({"n_errors": n_errors, "codes": F.array_join("error_codes", ",")})
@@ -54,6 +85,16 @@ def stored_extracts(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {kind: warehouse.read(table) for kind, table in _TABLE_NAMES.items()}
 
 
+def extract_census(warehouse: Warehouse) -> DataFrame:
+    """Per extract, named after the job that builds it, partner and day: rows and distinct ids."""
+    tasks, errors = (
+        rows.select(F.lit(f"build_{_TABLE_NAMES[kind]}").alias("extract_name"), *_CENSUS_COLUMNS)
+        for kind, rows in stored_extracts(warehouse).items()
+    )
+    per_day = tasks.union(errors).groupBy("extract_name", "partner_name", "day")
+    return per_day.agg(F.count("*").alias("n_rows"), F.count_distinct("doc_id").alias("n_documents"))
+
+
 def _docs(warehouse: Warehouse) -> DataFrame:
     return active_rows(warehouse.read("docs"), warehouse.read("partners"))
 

@@ -77,6 +77,11 @@ def land(folder: Path, table: str, rows) -> None:
     (target / f".{name}").rename(target / name)
 
 
+def deliver(rows, stores: Path, table: str) -> None:
+    """Add a file to the store of each partner that has one of these rows."""
+    rows.coalesce(1).write.parquet(str(stores / table), mode="append", partitionBy="partner")
+
+
 def rows_of(result, *columns) -> list[tuple]:
     """The rows of a DataFrame or an Arrow table as tuples in a fixed order, nulls first."""
     if columns:
