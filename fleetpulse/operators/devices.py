@@ -33,28 +33,43 @@ def initial_replications(
     devices: DataFrame, partners: DataFrame, as_of: datetime, days: int = REPORT_DAYS
 ) -> DataFrame:
     """Device reports per active partner on every day of the look-back, both ends included."""
+    return on_calendar(report_counts(devices), partners, as_of, days)
+
+
+def report_counts(devices: DataFrame) -> DataFrame:
+    """Per partner and `date`, the `reports` that name a device."""
+    per_day = devices.groupBy("partner_name", F.col("period_start").alias("date"))
+    return per_day.agg(F.count("device_id").alias("reports"))
+
+
+def on_calendar(
+    counts: DataFrame, partners: DataFrame, as_of: datetime, days: int = REPORT_DAYS
+) -> DataFrame:
+    """`report_counts` summed for every active partner and day of the look-back."""
     first, last = day_of(as_of, days), day_of(as_of)
     calendar = active_partners(partners).select(
         "partner_name",
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"),
         F.lit(0).alias("reports"),
     )
-    reports = devices.where(
-        F.col("period_start").between(first, last) & F.col("device_id").isNotNull()
-    ).select("partner_name", F.col("period_start").alias("date"), F.lit(1).alias("reports"))
     return (
-        calendar.unionByName(reports)
+        calendar.unionByName(counts.where(F.col("date").between(first, last)))
         .groupBy("partner_name", "date")
         .agg(F.sum("reports").alias("count_initial_replications"))
     )
 
 
+def latest_devices(devices: DataFrame) -> DataFrame:
+    """Each user's most recent report, with the columns that `outdated_browsers` reads."""
+    order = ["period_start", "telemetry_doc_id", "user_agent"]
+    return last_per(devices.select(*USER_KEY, *order), USER_KEY, nulls_greatest(*order))
+
+
 def outdated_browsers(devices: DataFrame, unversioned_uploads: DataFrame) -> DataFrame:
     """The users whose most recent device runs an older browser than their app requires."""
-    order = ["period_start", "telemetry_doc_id", "user_agent"]
     version = F.regexp_extract("user_agent", CHROME_VERSION_PATTERN, 1).try_cast("int")
     suspects = (
-        last_per(devices.select(*USER_KEY, *order), USER_KEY, nulls_greatest(*order))
+        latest_devices(devices)
         .withColumn("chrome_version", version)
         .where(F.col("chrome_version") < max(REQUIRED_CHROME, REQUIRED_CHROME_UNVERSIONED))
     )
@@ -69,12 +84,14 @@ def outdated_browsers(devices: DataFrame, unversioned_uploads: DataFrame) -> Dat
 
 def low_disk_users(devices: DataFrame, max_mb: int = LOW_DISK_MB) -> DataFrame:
     """Each user's latest reading of at most `max_mb` free, even if they have freed space since."""
-    free_mb = F.call_function("div", scalars.integer(F.col("storage_free")), F.lit(BYTES_PER_MB))
-    low = devices.select(
-        *USER_KEY, "period_start", "telemetry_doc_id", free_mb.alias("free_storage_mb")
-    ).where(F.col("free_storage_mb") <= max_mb)
-    order = [*nulls_greatest("period_start", "telemetry_doc_id"), -F.col("free_storage_mb")]
-    return last_per(low, USER_KEY, order).select(*USER_KEY, "free_storage_mb")
+    return latest_low_readings(devices, max_mb).select(*USER_KEY, _free_mb().alias("free_storage_mb"))
+
+
+def latest_low_readings(devices: DataFrame, max_mb: int = LOW_DISK_MB) -> DataFrame:
+    """The report behind each row of `low_disk_users`, with the columns that it reads."""
+    order = ["period_start", "telemetry_doc_id"]
+    low = devices.select(*USER_KEY, *order, "storage_free").where(_free_mb() <= max_mb)
+    return last_per(low, USER_KEY, [*nulls_greatest(*order), -_free_mb()])
 
 
 def approx_active_devices(devices: DataFrame) -> DataFrame:
@@ -113,6 +130,10 @@ def shared_device_groups(devices: DataFrame) -> DataFrame:
         return materialize(_user_groups(scratch.store(uses), scratch))
 
 
+def _free_mb() -> Column:
+    return F.call_function("div", scalars.integer(F.col("storage_free")), F.lit(BYTES_PER_MB))
+
+
 def _user_groups(uses: DataFrame, scratch: Scratch) -> DataFrame:
     identified = uses.dropna(subset="device_id")
     anchors = identified.groupBy(*DEVICE_KEY).agg(F.min("user_name").alias("neighbour"))

@@ -10,19 +10,31 @@ from fleetpulse.functions.dates import REPORT_DAYS, day_of, instant_before
 
 def invalid_docs(faulty_docs: DataFrame, as_of: datetime, days: int = REPORT_DAYS) -> DataFrame:
     """Recently submitted records with validation errors, per partner and day."""
-    return (
-        _recent_records(faulty_docs, as_of, days)
-        .groupBy("partner_name", "day")
-        .agg(F.count("doc_id").alias("invalid_doc_count"))
-    )
+    return invalid_counts(recent(faulty_docs, as_of, days))
 
 
 def invalid_doc_errors(
     faulty_docs: DataFrame, as_of: datetime, days: int = REPORT_DAYS
 ) -> DataFrame:
     """Recent validation errors per partner, day and code. Errors without a code count as 0."""
+    return error_counts(recent(faulty_docs, as_of, days))
+
+
+def recent(rows: DataFrame, as_of: datetime, days: int = REPORT_DAYS) -> DataFrame:
+    """Records or their counts in the look-back, without the day on which that starts."""
+    return rows.where(F.col("day") > day_of(as_of, days))
+
+
+def invalid_counts(faulty_docs: DataFrame) -> DataFrame:
+    """`invalid_docs` for all days."""
+    per_day = _records(faulty_docs).groupBy("partner_name", "day")
+    return per_day.agg(F.count("doc_id").alias("invalid_doc_count"))
+
+
+def error_counts(faulty_docs: DataFrame) -> DataFrame:
+    """`invalid_doc_errors` for all days."""
     return (
-        _recent_records(faulty_docs, as_of, days)
+        _records(faulty_docs)
         .select("partner_name", "day", F.explode("error_codes").alias("code"))
         .groupBy("partner_name", "day", "code")
         .agg(F.count("code").alias("count"))
@@ -41,7 +53,5 @@ def purge_logs(purges: DataFrame, as_of: datetime, days: int = REPORT_DAYS) -> D
     )
 
 
-def _recent_records(faulty_docs: DataFrame, as_of: datetime, days: int) -> DataFrame:
-    """The look-back excludes the whole of the day on which it starts."""
-    recent = F.col("day") > day_of(as_of, days)
-    return faulty_docs.where((F.col("doc_type") == "data_record") & recent)
+def _records(faulty_docs: DataFrame) -> DataFrame:
+    return faulty_docs.where(F.col("doc_type") == "data_record")

@@ -1,5 +1,6 @@
 """What became of the tasks given to field workers. Input rows are those of the task extract."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,17 +13,33 @@ TASK_STATES = ("Ready", "Draft", "Cancelled", "Completed", "Failed")
 
 def tasks_by_state(tasks: DataFrame, as_of: datetime, days: int = REPORT_DAYS) -> DataFrame:
     """Recent tasks in each state per partner, day and title. It runs on a stream as well."""
-    recent = _recent(tasks, as_of, days)
-    return recent.groupBy("partner_name", "day", "task").agg(*map(_count_in, TASK_STATES))
+    return state_counts(recent(tasks, as_of, days))
 
 
 def tasks_by_user(tasks: DataFrame, as_of: datetime, days: int = REPORT_DAYS) -> DataFrame:
     """Recent tasks per worker and title, and the percentages cancelled and completed."""
-    counts = (
-        _recent(tasks, as_of, days)
-        .groupBy("partner_name", "chw", "task")
-        .agg(F.count("state").alias("docs"), _count_in("Cancelled"), _count_in("Completed"))
+    return with_percentages(worker_counts(recent(tasks, as_of, days)))
+
+
+def recent(rows: DataFrame, as_of: datetime, days: int = REPORT_DAYS) -> DataFrame:
+    """Tasks or their counts in the look-back, with the whole of the day on which that starts."""
+    return rows.where(F.col("day") >= day_of(as_of, days))
+
+
+def state_counts(tasks: DataFrame) -> DataFrame:
+    """The tasks in each state per partner, day and title."""
+    return tasks.groupBy("partner_name", "day", "task").agg(*map(_count_in, TASK_STATES))
+
+
+def worker_counts(tasks: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """All, cancelled and completed tasks per worker, title and the columns `per`."""
+    return tasks.groupBy("partner_name", "chw", "task", *per).agg(
+        F.count("state").alias("docs"), _count_in("Cancelled"), _count_in("Completed")
     )
+
+
+def with_percentages(counts: DataFrame) -> DataFrame:
+    """Add the shares cancelled and completed to `worker_counts`, rounded half to even."""
     return counts.withColumns(
         {
             f"{name}_perc": F.rint(F.try_divide(name, "docs") * 100).cast("int")
@@ -31,10 +48,5 @@ def tasks_by_user(tasks: DataFrame, as_of: datetime, days: int = REPORT_DAYS) ->
     )
 
 
-def _recent(tasks: DataFrame, as_of: datetime, days: int) -> DataFrame:
-    """The look-back includes the whole of the day on which it starts."""
-    return tasks.where(F.col("day") >= day_of(as_of, days))
-
-
 def _count_in(state: str) -> Column:
     return F.count_if(F.col("state") == state).alias(state.lower())

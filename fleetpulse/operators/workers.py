@@ -35,11 +35,26 @@ def latest_syncs(authors: DataFrame, replications: DataFrame) -> DataFrame:
     return matched.groupBy(*WORKER_KEY).agg(F.max("synced_on").alias("last_sync"))
 
 
+def matched_syncs(submissions: DataFrame, replications: DataFrame) -> DataFrame:
+    """As `latest_syncs` for stored extracts, which hold few copies and are bucketed by record."""
+    matched = authorships(submissions).join(replications.dropna(), list(RECORD_KEY))
+    return latest_per_worker(matched.withColumnRenamed("synced_on", "last_sync"))
+
+
+def latest_per_worker(syncs: DataFrame) -> DataFrame:
+    """Each worker's greatest `last_sync`."""
+    return syncs.groupBy(*WORKER_KEY).agg(F.max("last_sync").alias("last_sync"))
+
+
 def last_sync(
     submissions: DataFrame, replications: DataFrame, logins: DataFrame, as_of: datetime
 ) -> DataFrame:
     """The last sync of each worker who has a login, once per login name."""
-    syncs = latest_syncs(authorships(submissions), replications)
+    return with_logins(latest_syncs(authorships(submissions), replications), logins, as_of)
+
+
+def with_logins(syncs: DataFrame, logins: DataFrame, as_of: datetime) -> DataFrame:
+    """The `last_sync` report, from one row per worker as `latest_syncs` gives it."""
     names = logins.dropna(subset="chw_id").distinct()
     return lookup(names, syncs, WORKER_KEY).select(
         *WORKER_KEY,

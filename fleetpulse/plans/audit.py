@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.integrity import duplicate_keys
@@ -21,13 +21,14 @@ def report_key_violations(reports: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, checks)
 
 
-def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
-    """The number of rows, `n_rows`, of each named table, also of an empty one."""
-    tallies = [
-        rows.select(F.lit(name).alias(name_column), F.lit(1).alias("n"))
-        for name, rows in tables.items()
-    ]
-    names = F.explode(F.lit(list(tables))).alias(name_column)
-    zeros = one_row(tallies[0].sparkSession).select(names, F.lit(0).alias("n"))
-    everything = reduce(DataFrame.union, tallies, zeros)
-    return everything.groupBy(name_column).agg(F.sum("n").alias("n_rows"))
+def row_counts(
+    spark: SparkSession, tables: Mapping[str, DataFrame | int], name_column: str
+) -> DataFrame:
+    """The number of rows, `n_rows`, of each named table. One that is known stands for itself."""
+    known = {name: n if isinstance(n, int) else 0 for name, n in tables.items()}
+    pairs = F.arrays_zip(F.lit(list(known)), F.lit(list(known.values())))
+    tallies = [one_row(spark).select(F.inline(pairs).alias(name_column, "n"))]
+    for name, rows in tables.items():
+        if isinstance(rows, DataFrame):
+            tallies.append(rows.select(F.lit(name), F.lit(1)))
+    return reduce(DataFrame.union, tallies).groupBy(name_column).agg(F.sum("n").alias("n_rows"))

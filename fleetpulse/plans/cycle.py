@@ -4,15 +4,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from fleetpulse.functions.dates import utc
+from fleetpulse.functions.dates import stamp
 from fleetpulse.plans.audit import row_counts
 from fleetpulse.plans.capture import capture_sync_checkpoints
 from fleetpulse.plans.consolidate import consolidate_tenant_tables
-from fleetpulse.plans.incremental import pick_up
+from fleetpulse.plans.guard import refresh_guarded
 from fleetpulse.plans.ingest import ingest_scrape_runs
+from fleetpulse.plans.pickup import absorb_feeds, pick_up
 from fleetpulse.plans.publish import SAMPLES_TABLE, GatewayReport, publish_gauges, supplied_gateway
-from fleetpulse.plans.refresh import refresh_reports, stored_reports
+from fleetpulse.plans.pull import UnreadableSourcesError, pull_databases
+from fleetpulse.plans.refresh import refresh_reports
+from fleetpulse.plans.reports import REPORTS
+from fleetpulse.plans.summaries import store_or_extend, summarised_inputs
 from fleetpulse.plans.views import live_views
+from fleetpulse.session import run_concurrently
+from fleetpulse.sources.databases import Databases
 from fleetpulse.sources.schemas import TENANT_SCHEMAS
 from fleetpulse.sources.tenants import FolderStores, TenantStores
 from fleetpulse.sources.warehouse import Warehouse
@@ -23,34 +29,57 @@ def run_cycle(
     as_of: datetime,
     gateway: GatewayReport = supplied_gateway,
     stores: TenantStores | None = None,
+    guarded: bool = False,
 ) -> DataFrame:
     """Ingest, capture, refresh and publish in turn, and return the size of every output.
 
     Every cycle reads the tenants afresh: from the source folder, or else from their own `stores`.
-    Of folder stores it takes only the files that have newly landed, and databases it copies.
+    Of folders and of numbered databases it takes only what is new, and other stores it copies. If
+    it is `guarded`, a report with a repeated key keeps its earlier version.
 
-    A failure stops the later stages. All writes are labelled with `as_of`, so running the same
+    A failure stops the later stages, except that an unreadable database is raised only once the
+    cycle is through for the others. All writes are labelled with `as_of`, so running the same
     cycle again does only what is still missing.
     """
-    label = f"{utc(as_of):%Y%m%dT%H%M%S.%f}"
+    label = stamp(as_of)
     if not warehouse.table("snapshots").has(label):
         ingest_scrape_runs(warehouse, label)
-    ready = {}
+    extracts, unreadable = {}, None
     if isinstance(stores, FolderStores):
-        ready = pick_up(warehouse, stores, TENANT_SCHEMAS)
+        extracts = pick_up(warehouse, stores, TENANT_SCHEMAS)
+    elif isinstance(stores, Databases):
+        try:
+            pull_databases(warehouse, stores, as_of)
+        except UnreadableSourcesError as error:
+            unreadable = error
+        extracts = absorb_feeds(warehouse, TENANT_SCHEMAS)
     elif stores is not None:
         consolidate_tenant_tables(warehouse, stores, label)
         warehouse = warehouse.reading_copies()
     if not warehouse.table("checkpoints").has(label):
-        capture_sync_checkpoints(warehouse, label, ready.get("progress"))
-    refresh_reports(warehouse, as_of, label=label, ready=ready)
+        capture_sync_checkpoints(warehouse, label, extracts.get("progress"))
+
+    ready = summarised_inputs(warehouse, extracts, as_of) if extracts else {}
+    if guarded:
+        refresh_guarded(warehouse, as_of, label=label, ready=ready)
+    else:
+        store = store_or_extend if extracts else None
+        refresh_reports(warehouse, as_of, label=label, ready=ready, store=store)
     if not warehouse.table(SAMPLES_TABLE).has(label):
         publish_gauges(warehouse, as_of, label, gateway)
-    return row_counts(outputs(warehouse, as_of), "output_name")
+    if unreadable:
+        raise unreadable
+    return output_sizes(warehouse, as_of)
 
 
-def outputs(warehouse: Warehouse, as_of: datetime) -> dict[str, DataFrame]:
-    """All that dashboards read: the stored tables and reports, and the views over them."""
-    tables = ("snapshots", "checkpoints", "refresh_log", SAMPLES_TABLE)
-    stored = {name: warehouse.table(name).read() for name in tables}
-    return {**stored, **stored_reports(warehouse), **live_views(warehouse, as_of)}
+def output_sizes(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """The rows of all that dashboards read. Reports and samples were counted as they were written."""
+    replaced = {name: report.table for name, report in REPORTS.items()}
+    replaced[SAMPLES_TABLE] = SAMPLES_TABLE
+    counters = [warehouse.table(table).count for table in replaced.values()]
+    outputs = {
+        **{name: warehouse.table(name).read() for name in ("snapshots", "checkpoints", "refresh_log")},
+        **dict(zip(replaced, run_concurrently(warehouse.spark, counters))),
+        **live_views(warehouse, as_of),
+    }
+    return row_counts(warehouse.spark, outputs, "output_name")

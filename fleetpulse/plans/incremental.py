@@ -1,28 +1,24 @@
 """The incremental refresh: only what has newly landed in the partners' stores is read and parsed.
 
-Each tenant table is a stream of files, whose rows are appended in typed form to extracts. The
-reports are then rebuilt from those, because their look-back moves with every cycle.
+New rows are appended in typed form to the extracts (see `pickup`), and reduced from there to partial
+aggregates (see `summaries`). The reports are put together from those, so a cycle costs its own rows
+and the aggregates.
 """
 
-from collections.abc import Iterable
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.plans.extracts import extract_table, laid_out
+from fleetpulse.plans.pickup import pick_up
 from fleetpulse.plans.refresh import refresh_reports
 from fleetpulse.plans.reports import TENANT_REPORTS
-from fleetpulse.session import run_concurrently
-from fleetpulse.sources.documents import FAULTY_DOCS, TASKS, extract, extract_together, kinds_in
-from fleetpulse.sources.registry import active_partners, active_rows
-from fleetpulse.sources.schemas import SCHEMAS
-from fleetpulse.sources.scratch import Scratch
-from fleetpulse.sources.tables import no_rows
-from fleetpulse.sources.tenants import FolderStores, store_addresses
+from fleetpulse.plans.summaries import store_or_extend, summarised_inputs
+from fleetpulse.sources.documents import FAULTY_DOCS, TASKS
+from fleetpulse.sources.registry import active_partners
+from fleetpulse.sources.tenants import FolderStores
 from fleetpulse.sources.warehouse import Warehouse
-from fleetpulse.streaming.runner import start_numbered
 
 REPORTED_TABLES = ("docs", "users_meta", "telemetry", "devices", "submissions")
 
@@ -43,16 +39,16 @@ CONTROL_COLUMNS = (
 
 
 def refresh_incrementally(warehouse: Warehouse, stores: FolderStores, as_of: datetime) -> DataFrame:
-    """Pick up new files and rebuild the tenant reports. Returns control totals of the outputs.
+    """Pick up new files and update the tenant reports. Returns control totals of the outputs.
 
     There is one row per output and active partner, with its `n_rows` and the `total` of its
     control column, both 0 without rows.
     """
-    ready = pick_up(warehouse, stores, REPORTED_TABLES)
+    ready = summarised_inputs(warehouse, pick_up(warehouse, stores, REPORTED_TABLES), as_of)
     outputs = {
         "build_task_extract": ready[TASKS.name],
         "build_error_extract": ready[FAULTY_DOCS.name],
-        **refresh_reports(warehouse, as_of, TENANT_REPORTS, ready=ready),
+        **refresh_reports(warehouse, as_of, TENANT_REPORTS, ready=ready, store=store_or_extend),
     }
     names = F.explode(F.lit(list(outputs))).alias("output_name")
     expected = active_partners(warehouse.read("partners")).select(names, "partner_name")
@@ -63,58 +59,6 @@ def refresh_incrementally(warehouse: Warehouse, stores: FolderStores, as_of: dat
     return expected.join(totals, expected.columns, "left").fillna(0)
 
 
-def pick_up(
-    warehouse: Warehouse, stores: FolderStores, tables: Iterable[str]
-) -> dict[str, DataFrame]:
-    """Add the new files of `tables` to their extracts, and return those as inputs for reports.
-
-    Only active partners' stores are opened. A partner who becomes active is read from its first
-    file on, and one who no longer is stays stored but is left out of the result. The first pick-up
-    replaces extracts that were built in another way, which must not be done again afterwards.
-    """
-    spark, partners = warehouse.spark, warehouse.read("partners")
-    addresses = store_addresses(partners)
-
-    def catch_up(table: str) -> dict[str, DataFrame]:
-        landing = stores.stream(spark, table, addresses)
-        if landing is not None:
-            write = partial(_store_batch, warehouse, table)
-            start_numbered(landing, warehouse, f"pick_up_{table}", write).awaitTermination()
-        return _extracts_of(warehouse, table)
-
-    parts = run_concurrently(spark, [partial(catch_up, table) for table in tables])
-    return {name: active_rows(rows, partners) for part in parts for name, rows in part.items()}
-
-
-def _store_batch(warehouse: Warehouse, table: str, batch: DataFrame, number: int) -> None:
-    """Each write carries the batch's number, so a replay adds only what is still missing."""
-    rows, label = batch.withColumnRenamed("partner", "partner_name"), f"batch-{number}"
-
-    def store(name: str, typed: DataFrame) -> None:
-        target = extract_table(warehouse, name)
-        if not target.has(label):
-            write = target.append if number else target.replace
-            write(laid_out(name, typed), label)
-
-    with Scratch(warehouse.spark) as scratch:
-        kinds = kinds_in(table)
-        parts = extract_together(rows, kinds, scratch) if kinds else {table: rows}
-        run_concurrently(warehouse.spark, [partial(store, *part) for part in parts.items()])
-
-
-def _extracts_of(warehouse: Warehouse, table: str) -> dict[str, DataFrame]:
-    """The extracts of one tenant table, which are empty until its first file has landed."""
-    nothing = no_rows(warehouse.spark, SCHEMAS[table]).withColumnRenamed("partner", "partner_name")
-    extracts = {}
-    for name, kind in ({kind.name: kind for kind in kinds_in(table)} or {table: None}).items():
-        stored = extract_table(warehouse, name)
-        if stored.exists():
-            extracts[name] = stored.read()
-        else:
-            extracts[name] = extract(nothing, kind) if kind else nothing
-    return extracts
-
-
 def _figures(name: str, rows: DataFrame) -> DataFrame:
     figure = next((F.col(own) for own in rows.columns if own in CONTROL_COLUMNS), F.lit(0))
     columns = F.lit(name).alias("output_name"), "partner_name", figure.cast("long").alias("figure")

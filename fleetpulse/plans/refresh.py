@@ -11,7 +11,7 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.dates import utc
+from fleetpulse.functions.dates import stamp, utc
 from fleetpulse.plans.reports import PARSED_FROM, REPORTS, Fleet, Report
 from fleetpulse.session import run_concurrently
 from fleetpulse.sources.scratch import Scratch
@@ -20,15 +20,27 @@ from fleetpulse.sources.warehouse import Warehouse
 
 REFRESHED = "R"
 
+# Builds and stores the named report, and returns its rows.
+Store = Callable[[Warehouse, Fleet, str], DataFrame]
+
 _logger = logging.getLogger(__name__)
 
 
+class ReportRefused(Exception):
+    """Raised by a `Store` that keeps a report's earlier version. Others may build on `candidate`."""
+
+    def __init__(self, candidate: DataFrame):
+        super().__init__()
+        self.candidate = candidate
+
+
 def refresh_reports(
     warehouse: Warehouse,
     as_of: datetime,
     names: Iterable[str] = tuple(REPORTS),
     label: str | None = None,
     ready: Mapping[str, DataFrame] | None = None,
+    store: Store | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the named reports, by default all, and return those rebuilt as they are stored.
 
@@ -36,14 +48,15 @@ def refresh_reports(
     is raised once they have ended. A run that is repeated with the same `label` rebuilds only the
     reports that were not logged under it yet.
 
-    `ready` holds stored inputs, such as the extracts, to be read instead of the raw tables.
+    `ready` holds stored inputs, such as the extracts, to be read instead of the raw tables. `store`
+    takes the place of `store_report`.
     """
     reports = [REPORTS[name] for name in dict.fromkeys(names)]
     log = warehouse.history("refresh_log")
     if log.has(label):
         logged = {row.view_name for row in log.read(label).select("view_name").collect()}
         reports = [report for report in reports if report.table not in logged]
-    refresh = _Refresh(warehouse, reports, label)
+    refresh = _Refresh(warehouse, reports, label, store or store_report)
     refresh.run(Fleet(warehouse.read, as_of, ready or {}))
     return refresh.stored
 
@@ -51,7 +64,7 @@ def refresh_reports(
 def store_report(warehouse: Warehouse, fleet: Fleet, name: str) -> DataFrame:
     """Replace one stored report in full and return its rows."""
     report, rows = REPORTS[name], fleet.report(name)
-    return warehouse.table(report.table).replace(rows.hint("rebalance") if report.listing else rows)
+    return warehouse.table(report.table).replace(report.laid_out(rows), stamp(fleet.as_of))
 
 
 def stored_reports(
@@ -65,7 +78,10 @@ def stored_reports(
 class _Refresh:
     """One rebuild of several reports, each of which is logged as soon as it is complete."""
 
-    def __init__(self, warehouse: Warehouse, reports: Sequence[Report], label: str | None):
+    def __init__(
+        self, warehouse: Warehouse, reports: Sequence[Report], label: str | None, store: Store
+    ):
+        self._store = store
         self._warehouse = warehouse
         self._reports = reports
         self._label = label
@@ -100,9 +116,13 @@ class _Refresh:
     def _build(self, fleet: Fleet, report: Report, spent_ns: int = 0) -> None:
         """Store one report, and then those built from it. Its time includes a shared pass."""
         started = time.monotonic_ns() - spent_ns
-        rows = store_report(self._warehouse, fleet, report.name)
-        self.stored[report.name] = rows
-        self._log(report, fleet.as_of, (time.monotonic_ns() - started) // 1000)
+        try:
+            rows = self._store(self._warehouse, fleet, report.name)
+        except ReportRefused as refusal:
+            rows = refusal.candidate
+        else:
+            self.stored[report.name] = rows
+            self._log(report, fleet.as_of, (time.monotonic_ns() - started) // 1000)
         for follower in self._reports:
             if report.name in follower.inputs:
                 self._build(fleet.using({report.name: rows}), follower)

@@ -53,6 +53,10 @@ class Report:
         """The name under which the report is stored and logged."""
         return f"{REPORT_PREFIX}_{self.name}"
 
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """The report's rows as they are to be stored."""
+        return rows.hint("rebalance") if self.listing else rows
+
 
 def _summary(operator: Callable[..., DataFrame], source: str, *key: str) -> Report:
     """The most common form of report: one tenant input, summed over the look-back."""

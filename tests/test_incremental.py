@@ -2,26 +2,30 @@
 
 from collections import Counter
 from datetime import timedelta
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from fleetpulse.operators.workers import matched_syncs
 from fleetpulse.plans.cycle import run_cycle
-from fleetpulse.plans.incremental import (
-    CONTROL_COLUMNS,
-    REPORTED_TABLES,
-    pick_up,
-    refresh_incrementally,
-)
+from fleetpulse.plans.extracts import extract_table
+from fleetpulse.plans.incremental import CONTROL_COLUMNS, REPORTED_TABLES, refresh_incrementally
+from fleetpulse.plans.pickup import pick_up
 from fleetpulse.plans.reports import REPORTS, TENANT_REPORTS
 from fleetpulse.queries.statements import statement
+from fleetpulse.session import overridden
+from fleetpulse.sources.databases import Databases
 from fleetpulse.sources.schemas import SCHEMAS, TENANT_SCHEMAS
 from fleetpulse.sources.tenants import ConnectorStores, FolderStores
 from fleetpulse.sources.warehouse import StoredTable
 from tests.support import (
     AS_OF,
     assert_same_rows,
+    at,
+    deliver,
+    final_plan,
     frame,
     land,
     millis,
@@ -31,10 +35,6 @@ from tests.support import (
 )
 
 
-def deliver(rows, stores: Path, table: str) -> None:
-    rows.coalesce(1).write.parquet(str(stores / table), mode="append", partitionBy="partner")
-
-
 def test_deliveries_and_a_crash_end_in_the_batch_results(spark, fleets, tmp_path, monkeypatch):
     source, stores = fleets["damaged"], tmp_path / "stores"
     warehouse, write = warehouse_at(spark, source, tmp_path), StoredTable._write
@@ -91,12 +91,13 @@ def test_only_new_files_of_active_partners_are_read(spark, tmp_path):
     assert cycle(2, "a", "007") == [("007", "r1"), ("007", "r2"), ("a", "r1"), ("a", "r2")]
 
 
-@pytest.mark.parametrize("kind", ["folders", "connector"])
+@pytest.mark.parametrize("kind", ["folders", "connector", "numbered"])
 def test_a_row_that_lands_between_two_cycles_shows_in_the_second(spark, tmp_path, kind):
     root = tmp_path / "stores"
     stores = {
         "folders": FolderStores(str(root)),
         "connector": ConnectorStores("parquet", {"path": f"{root}/{{table}}/partner=p"}),
+        "numbered": Databases("parquet", {"path": f"{root}/{{table}}/partner=p"}),
     }[kind]
     for table in TENANT_SCHEMAS:
         (root / table / "partner=p").mkdir(parents=True)
@@ -107,9 +108,68 @@ def test_a_row_that_lands_between_two_cycles_shows_in_the_second(spark, tmp_path
     task = {"type": "task", "state": "Ready", "authoredOn": millis("2024-01-30")}
     for number in (1, 2):
         as_of = AS_OF + timedelta(days=number)
-        deliver(frame(spark, "docs", [("p", task)]), root, "docs")
-        deliver(frame(spark, "progress", [("p", "5-a", "host/main", as_of)]), root, "progress")
+        for table, row in {"docs": ("p", task), "progress": ("p", "5-a", "h/main", as_of)}.items():
+            deliver(frame(spark, table, [row]).withColumn("row_id", F.lit(number)), root, table)
         run_cycle(warehouse, as_of, stores=stores)
         ready = warehouse.read("gauge_samples").where("metric = 'tasks_by_state_ready'")
         assert rows_of(ready, "value") == [(number,)]
         assert warehouse.read("checkpoints").count() == number
+
+
+def test_a_later_cycle_reads_only_its_own_rows_and_the_summaries(spark, tmp_path):
+    stores, root = FolderStores(str(tmp_path / "stores")), tmp_path / "warehouse"
+
+    def cycle(number, day, *active):
+        land(tmp_path / str(number), "partners", [(name, None, 1, "Active") for name in active])
+        task = {"type": "task", "state": "Ready", "user": "w", "authoredOn": millis(day)}
+        landed = {
+            "docs": [(task,)],
+            "users_meta": [({"type": "feedback", "_id": f"f{number}"},)],
+            "telemetry": [(at(day).date(), "enketo:x:visit:add:save", 2, None)],
+            "devices": [("t", at(day).date(), "w", "d", None, f"{number}000000")],
+        }
+        for table, rows in landed.items():
+            both = [(partner, *row) for partner in "pq" for row in rows]
+            deliver(frame(spark, table, both), tmp_path / "stores", table)
+        warehouse = warehouse_at(spark, tmp_path / str(number), tmp_path)
+        refresh_incrementally(warehouse, stores, at(day))
+        return lambda name, *columns: rows_of(warehouse.read(REPORTS[name].table), *columns)
+
+    cycle(1, "2024-01-01", "p", "q")
+    feedback_files = set(root.glob("fleet_report_feedback_docs/*/*.parquet"))
+    for extract in ("task", "error", "telemetry", "devices"):
+        for file in root.glob(f"{extract}_extract/**/*.parquet"):
+            # Deliberately corrupted for the test: the footer stays, but no row can be read.
+            content = file.read_bytes()
+            footer = int.from_bytes(content[-8:-4], "little") + 8
+            file.write_bytes(b"\xff" * (len(content) - footer) + content[-footer:])
+            file.with_name(f".{file.name}.crc").unlink()
+
+    report = cycle(2, "2024-02-01", "p", "q")
+    assert report("tasks_by_user", "docs") == [(2,), (2,)]
+    assert report("form_completions", "complete_count") == [(4,), (4,)]
+    assert report("low_disk_users", "free_storage_mb") == [(2,), (2,)]
+    assert report("feedback_docs", "uuid") == [("f1",), ("f1",), ("f2",), ("f2",)]
+    added = set(root.glob("fleet_report_feedback_docs/*/*.parquet")) - feedback_files
+    assert sum(pq.ParquetFile(file).metadata.num_rows for file in added) == 2
+
+    # The first day leaves the look-back, and one partner the fleet.
+    report = cycle(3, "2024-03-15", "p")
+    assert report("tasks_by_user", "partner_name", "docs") == [("p", 2)]
+    assert report("feedback_docs", "uuid") == [("f1",), ("f2",), ("f3",)]
+
+
+def test_stored_submissions_and_replications_are_joined_without_a_shuffle(spark, tmp_path):
+    warehouse, day = warehouse_at(spark, tmp_path, tmp_path), AS_OF.date()
+    authors, syncs = (extract_table(warehouse, name) for name in ("submissions", "replications"))
+    for load, partitions in enumerate(["4", "7"]):
+        with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
+            own = [("p", f"r{load}-{n}", f"w{load}-{n}") for n in range(20)]
+            authors.append(frame(spark, authors.schema, own))
+            other = [("p", f"r{1 - load}-{n}", day) for n in range(20)]
+            syncs.append(frame(spark, syncs.schema, other))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        matched = matched_syncs(authors.read(), syncs.read())
+        below_join = final_plan(matched).partition("SortMergeJoin")[2]
+    assert below_join.count("Bucketed: true") == 4 and "Exchange" not in below_join
+    assert matched.count() == 40 and not spark.catalog.listTables(pattern="fleetpulse_*")
