@@ -1,5 +1,7 @@
 """The folder of input tables, read in batch or as streams."""
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,21 @@ class Sources:
             entry = "{" + entry + "}"
         return self.spark.readStream.load(f"{self.root}/{entry}", format_, SCHEMAS[name], **options)
 
+    def delivered(self, name: str, after: int, at_most: int) -> tuple[int, DataFrame]:
+        """The last of the next manifests of `name` that are there, and the rows that they list.
+
+        Manifests are asked for by number, so no folder is listed.
+        """
+        folder = f"{self.root}/{name}.manifests"
+        wanted = (f"{number}.txt" for number in range(after + 1, after + 1 + at_most))
+        present = list(takewhile(files.exists_below(self.spark, folder), wanted))
+        lines = self.spark.read.text([f"{folder}/{own}" for own in present]).collect()
+        listed = sorted({f"{self.root}/{line.value}" for line in lines if line.value})
+        rows = no_rows(self.spark, SCHEMAS[name])
+        if listed:
+            rows = self.spark.read.load(listed, self._require(name), SCHEMAS[name], mode="FAILFAST")
+        return after + len(present), rows
+
     def _find(self, name: str) -> str | None:
         for format_ in FORMATS:
             if files.exists(self.spark, f"{self.root}/{name}.{format_}"):

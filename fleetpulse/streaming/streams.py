@@ -15,6 +15,7 @@ from fleetpulse.operators.workers import RECORD_KEY, WORKER_KEY, authorships
 from fleetpulse.plans.ingest import append_snapshots
 from fleetpulse.sources.documents import REPLICATIONS, TASKS, extract
 from fleetpulse.sources.registry import active_rows, require_instances
+from fleetpulse.sources.scratch import Scratch
 from fleetpulse.sources.warehouse import Warehouse
 from fleetpulse.streaming.runner import Pace, start, upsert_into
 
@@ -37,12 +38,18 @@ def start_snapshots(
 def start_checkpoints(warehouse: Warehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each day's earliest sync position, however late that reading arrives.
 
-    Imported checkpoints have no `observed_at`. Null sorts first, so they are never displaced.
+    Imported checkpoints have no `observed_at`. Null sorts first, so they are never displaced. A
+    batch rewrites only the days that it touches, and all others keep their files.
     """
     table = warehouse.history("checkpoints")
 
     def merge(readings: DataFrame) -> None:
-        table.replace(first_per(table.read().unionByName(readings), CHECKPOINT_KEY, READING_ORDER))
+        with Scratch(warehouse.spark) as scratch:
+            firsts = scratch.store(first_per(readings, CHECKPOINT_KEY, READING_ORDER))
+            span = firsts.agg(F.min("created"), F.max("created")).first()
+            nearby = table.read().where(F.col("created").between(*span))
+            touched = nearby.join(firsts.select("created").distinct(), "created", "left_semi")
+            table.patch(first_per(touched.unionByName(firsts), CHECKPOINT_KEY, READING_ORDER))
 
     readings = parse_checkpoints(_tenant_stream(warehouse, "progress", pace))
     return start(readings, warehouse, "checkpoints", merge, pace)

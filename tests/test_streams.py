@@ -1,5 +1,6 @@
 """Streams give the batch result, whatever the arrival order, batch sizes and restarts."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetpulse.plans.deliveries import ingest_deliveries
 from fleetpulse.queries import streams as stream_queries
 from fleetpulse.queries.statements import statement
 from fleetpulse.sources.tables import Sources
@@ -15,7 +17,7 @@ from fleetpulse.sources.warehouse import StoredTable
 from fleetpulse.streaming import streams
 from fleetpulse.streaming.runner import Pace
 from tests.brute_force import comparable, expected_snapshots
-from tests.support import AS_OF, assert_same_rows, land, rows_of, run_sql, warehouse_at
+from tests.support import AS_OF, assert_same_rows, at, land, rows_of, run_sql, warehouse_at
 
 
 def copy_tables(source: str, target: Path, *names: str) -> None:
@@ -148,3 +150,50 @@ def test_a_small_batch_touches_only_its_own_records(spark, tmp_path):
     assert (state.numRowsUpdated, state.numRowsTotal) == (2, 5001)
     assert state.customMetrics["rocksdbGetCount"] < 50
     assert warehouse.table_names() == ["worker_syncs"]
+
+
+def test_a_batch_rewrites_only_its_days_and_a_late_reading_wins(spark, tmp_path):
+    def deliver(*readings):
+        land(tmp_path, "progress", [("p", seq, "h/main", at(time)) for seq, time in readings])
+        streams.start_checkpoints(warehouse).awaitTermination()
+        return [seq for _, seq in rows_of(warehouse.read("checkpoints"), "created", "seq")]
+
+    land(tmp_path, "partners", [("p", None, 1, "Active")])
+    land(tmp_path, "checkpoints", [("p", date(2024, 1, 1), 1, "main")])
+    warehouse = warehouse_at(spark, tmp_path, tmp_path)
+    assert deliver(("25", "2024-01-02T12:00"), ("30", "2024-01-03T12:00")) == [1, 25, 30]
+    before = set(warehouse.read("checkpoints").inputFiles())
+    assert deliver(("20", "2024-01-02T08:00")) == [1, 20, 30]
+    after = set(warehouse.read("checkpoints").inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 1
+    assert deliver(("junk", "2024-01-03T08:00")) == [1, 20, 30]
+    warehouse.table("checkpoints").compact()
+    assert rows_of(warehouse.read("checkpoints"), "seq") == [(1,), (20,), (30,)]
+
+
+def test_announced_deliveries_are_ingested_once_however_old(spark, tmp_path, monkeypatch):
+    def announce(number, run):
+        land(tmp_path, "responses", [(run, 1, AS_OF, "ping", None, None, "ETIMEDOUT", None)])
+        file = max((tmp_path / "responses.parquet").iterdir())
+        os.utime(file, (0, 0))
+        (manifests / f"{number}.txt").write_text(f"{file.relative_to(tmp_path)}\n")
+        return file
+
+    def stop(*_):
+        raise InterruptedError
+
+    manifests = tmp_path / "responses.manifests"
+    manifests.mkdir()
+    land(tmp_path, "urls", [(1, "https://a.example", "p", None, True, 1)])
+    warehouse = warehouse_at(spark, tmp_path, tmp_path)
+    first, _ = announce(1, run=10), announce(3, run=30)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "replace", stop)
+        ingest_deliveries(warehouse)
+    assert ingest_deliveries(warehouse) == 1
+
+    # Deliberately corrupted for the test: reading the file again would fail.
+    first.write_text("not Parquet")
+    announce(2, run=20)
+    assert ingest_deliveries(warehouse) == ingest_deliveries(warehouse) == 3
+    assert rows_of(warehouse.read("snapshots"), "run_id") == [(10,), (20,), (30,)]
