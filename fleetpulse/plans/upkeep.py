@@ -1,4 +1,4 @@
-"""Jobs that are run now and then, beside the cycle: quarantine, compaction and backfill."""
+"""Jobs that are run now and then, beside the cycle: audits, compaction and backfill."""
 
 from datetime import date
 
@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.engagement import worker_engagement
+from fleetpulse.operators.ledger import record_ledger
+from fleetpulse.operators.profiling import field_profile
 from fleetpulse.operators.quarantine import quarantined_documents
 from fleetpulse.operators.versioning import snapshot_versions
 from fleetpulse.operators.workers import authorships, sync_days
-from fleetpulse.sources.documents import LOGINS, REPLICATIONS, extract_together
+from fleetpulse.sources.documents import INFOS, LOGINS, RECORDS, REPLICATIONS, extract_together
 from fleetpulse.sources.registry import active_rows
 from fleetpulse.sources.scratch import Scratch
 from fleetpulse.sources.warehouse import Warehouse
@@ -21,6 +23,22 @@ def quarantine_documents(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("quarantine").replace(faulty)
 
 
+def reconcile_records(warehouse: Warehouse) -> DataFrame:
+    """Replace the ledger that traces every submitted form, from one pass over the documents."""
+    with Scratch(warehouse.spark) as scratch:
+        kinds = [RECORDS, INFOS, LOGINS]
+        records, infos, logins = extract_together(_active(warehouse, "docs"), kinds, scratch).values()
+        ledger = record_ledger(records, infos, _active(warehouse, "submissions"), logins)
+        return warehouse.table("record_ledger").replace(ledger)
+
+
+def profile_fields(warehouse: Warehouse) -> DataFrame:
+    """Replace the profile of the fields that the tenants' documents and the snapshots hold."""
+    tenants = [_active(warehouse, name) for name in ("docs", "users_meta")]
+    profile = field_profile(*tenants, warehouse.read("snapshots"), warehouse.read("urls"))
+    return warehouse.table("field_profile").replace(profile)
+
+
 def compact_history(warehouse: Warehouse) -> DataFrame:
     """Replace the table of snapshot versions. The snapshots stay as they are."""
     with Scratch(warehouse.spark) as scratch:

@@ -6,13 +6,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.functions.dates import day_of
+from fleetpulse.functions.dates import day_of, instant_before
 from fleetpulse.plans import (
     audit,
     capture,
     cycle,
     declared,
     extracts,
+    guard,
     ingest,
     publish,
     refresh,
@@ -40,10 +41,17 @@ def capture_sync_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the 18 dashboard reports; returns each one's new log row and its size."""
     warehouse, label = new_warehouse(spark, data_dir), "full-refresh"
-    rebuilt = refresh.refresh_reports(warehouse, as_of(spark), label=label)
-    tables = {REPORTS[name].table: rows for name, rows in rebuilt.items()}
+    refresh.refresh_reports(warehouse, as_of(spark), label=label)
+    sizes = {report.table: warehouse.table(report.table).count() for report in REPORTS.values()}
     logged = warehouse.table("refresh_log").read(label).drop("elapsed_us")
-    return logged.join(audit.row_counts(tables, "view_name"), "view_name")
+    return logged.join(audit.row_counts(spark, sizes, "view_name"), "view_name")
+
+
+def guarded_report_refresh(spark: SparkSession, data_dir: str, days_back: int = 7) -> DataFrame:
+    """Refresh the reports of a week ago, refusing those with a repeated key; returns each outcome."""
+    warehouse = new_warehouse(spark, data_dir)
+    refresh.refresh_reports(warehouse, instant_before(as_of(spark), days_back))
+    return guard.refresh_guarded(warehouse, as_of(spark))
 
 
 def export_gauge_samples(
@@ -93,6 +101,16 @@ def quarantine_tenant_documents(spark: SparkSession, data_dir: str) -> DataFrame
     return upkeep.quarantine_documents(new_warehouse(spark, data_dir))
 
 
+def reconcile_submitted_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per submitted form, which of its three traces are there and how long it took to sync."""
+    return upkeep.reconcile_records(new_warehouse(spark, data_dir))
+
+
+def profile_document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and JSON type in each partner's documents, with how often it occurs."""
+    return upkeep.profile_fields(new_warehouse(spark, data_dir))
+
+
 def compact_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots as versions, each with the span of time for which it was valid."""
     return upkeep.compact_history(new_warehouse(spark, data_dir))

@@ -169,6 +169,32 @@ UNVERSIONED_UPLOADS = DocumentKind(
     columns=lambda doc: [doc["_id"].alias("telemetry_doc_id")],
 )
 
+RECORDS = DocumentKind(
+    name="records",
+    table="docs",
+    marker='"data_record"',
+    schema=dict.fromkeys(["_id", "type", "reported_date"], "string"),
+    matches=lambda doc: doc["type"] == "data_record",
+    columns=lambda doc: [
+        doc["_id"].alias("record_id"),
+        scalars.epoch_instant(doc["reported_date"]).alias("reported_at"),
+    ],
+)
+
+# Every replication note, dated or not, with its instant where `REPLICATIONS` has the written day.
+INFOS = DocumentKind(
+    name="infos",
+    table="docs",
+    marker='"info"',
+    schema=REPLICATIONS.schema,
+    matches=lambda doc: doc["type"] == "info",
+    columns=lambda doc: [
+        doc["doc_id"].alias("record_id"),
+        scalars.iso_instant(doc["latest_replication_date"]).alias("synced_at"),
+    ],
+)
+
+# The kinds that reports are built from.
 KINDS = {
     kind.name: kind
     for kind in (TASKS, FAULTY_DOCS, REPLICATIONS, LOGINS, PURGES, FEEDBACK, UNVERSIONED_UPLOADS)

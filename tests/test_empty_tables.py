@@ -28,4 +28,5 @@ def test_queries_cope_with_empty_tables(request, results, idle_fleet, name):
     if name == "key_violations":
         assert n_rows == run_sql(idle_fleet, statement(name)).num_rows
     else:
-        assert n_rows == {"refresh_all_reports": 18, "monitoring_cycle": 25}.get(name, 0)
+        fixed = {"refresh_all_reports": 18, "guarded_report_refresh": 18, "monitoring_cycle": 25}
+        assert n_rows == fixed.get(name, 0)
