@@ -16,10 +16,14 @@ from fleetpulse.plans import (
     consolidate,
     cycle,
     declared,
+    deliveries,
     extracts,
+    guard,
     incremental,
     ingest,
+    pickup,
     publish,
+    pull,
     refresh,
     upkeep,
     views,
@@ -28,7 +32,9 @@ from fleetpulse.plans.reports import REPORTS
 from fleetpulse.queries.catalog import QUERIES
 from fleetpulse.queries.context import AS_OF_SETTING
 from fleetpulse.session import build_session
+from fleetpulse.sources.databases import Databases
 from fleetpulse.sources.registry import EmptyRegistryError
+from fleetpulse.sources.schemas import TENANT_SCHEMAS
 from fleetpulse.sources.tenants import ConnectorStores, FolderStores
 from fleetpulse.sources.warehouse import Warehouse
 from fleetpulse.streaming import streams
@@ -50,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         options = _parser().parse_args(arguments)
         options.run(options)
-    except (FileNotFoundError, EmptyRegistryError) as error:
+    except (FileNotFoundError, EmptyRegistryError, pull.UnreadableSourcesError) as error:
         print(f"fleetpulse: {error}", file=sys.stderr)
         return 1
     return 0
@@ -58,13 +64,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _cycle(options: argparse.Namespace) -> None:
     """Ingest, capture, refresh and publish. Repeat it with the same --as-of to resume."""
-    sizes = cycle.run_cycle(_warehouse(options), options.as_of, stores=options.stores)
+    warehouse, stores = _warehouse(options), options.stores
+    sizes = cycle.run_cycle(warehouse, options.as_of, stores=stores, guarded=options.guarded)
     sizes.orderBy("output_name").show(100, truncate=False)
 
 
 def _ingest(options: argparse.Namespace) -> None:
     """Append the snapshots of newly landed responses."""
-    ingest.ingest_scrape_runs(_warehouse(options))
+    run = deliveries.ingest_deliveries if options.manifests else ingest.ingest_scrape_runs
+    run(_warehouse(options))
 
 
 def _capture(options: argparse.Namespace) -> None:
@@ -76,11 +84,26 @@ def _refresh(options: argparse.Namespace) -> None:
     """Rebuild the stored reports."""
     warehouse, names = _warehouse(options), options.only or REPORTS
     ready = extracts.stored_extracts(warehouse) if options.from_extracts else None
-    refresh.refresh_reports(warehouse, options.as_of, names, ready=ready)
+    if options.guarded:
+        guard.refresh_guarded(warehouse, options.as_of, names, ready=ready).show(truncate=False)
+    else:
+        refresh.refresh_reports(warehouse, options.as_of, names, ready=ready)
+
+
+def _pull(options: argparse.Namespace) -> None:
+    """Fetch the new rows that monitoring needs from the partners' numbered databases."""
+    if not isinstance(options.stores, Databases):
+        sys.exit("fleetpulse: the connector file names no number_column")
+    pull.pull_databases(_warehouse(options), options.stores, options.as_of)
+
+
+def _pickup(options: argparse.Namespace) -> None:
+    """Add the new files in the partners' stores to the extracts, or rebuild those from all files."""
+    pickup.pick_up(_warehouse(options), options.stores, options.tables, options.rebuild)
 
 
 def _update(options: argparse.Namespace) -> None:
-    """Pick up the new files in the partners' stores and rebuild the tenant reports."""
+    """Pick up the new files in the partners' stores and update the tenant reports."""
     incremental.refresh_incrementally(_warehouse(options), options.stores, options.as_of)
 
 
@@ -111,6 +134,16 @@ def _quarantine(options: argparse.Namespace) -> None:
     upkeep.quarantine_documents(_warehouse(options))
 
 
+def _reconcile(options: argparse.Namespace) -> None:
+    """Rebuild the ledger that traces each submitted form and shows what is missing of it."""
+    upkeep.reconcile_records(_warehouse(options))
+
+
+def _profile(options: argparse.Namespace) -> None:
+    """Rebuild the profile of the fields and JSON types that documents hold."""
+    upkeep.profile_fields(_warehouse(options))
+
+
 def _versions(options: argparse.Namespace) -> None:
     """Rebuild the table of snapshot versions, which holds a repeated document once."""
     upkeep.compact_history(_warehouse(options))
@@ -141,11 +174,14 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite a table that has had many appends as a single load."""
-    table = _warehouse(options).table(options.table)
-    if not table.exists():
-        raise FileNotFoundError(f"nothing has been stored in {table.path}")
-    table.replace(table.read())
+    """Merge the small loads of a table that has had many appends, or of all extracts."""
+    warehouse = _warehouse(options)
+    if options.table is None:
+        pickup.compact_extracts(warehouse, TENANT_SCHEMAS)
+    elif warehouse.table(options.table).exists():
+        warehouse.table(options.table).compact()
+    else:
+        raise FileNotFoundError(f"no table {options.table} in {warehouse.root}")
 
 
 def _obsolete(options: argparse.Namespace) -> None:
@@ -202,6 +238,7 @@ def _parser() -> argparse.ArgumentParser:
             "default": datetime.now(timezone.utc),
             "help": "ISO-8601 instant that counts as now (default: the clock)",
         },
+        "--guarded": {"action": "store_true", "help": "refuse reports that have a repeated key"},
         "--output": {"help": "new Parquet folder for all rows (default: print the first ones)"},
     }
 
@@ -221,19 +258,26 @@ def _parser() -> argparse.ArgumentParser:
         for flag in ("--stores", "--connector"):
             choice.add_argument(flag, **shared[flag])
 
-    add_stores(job(_cycle, "--as-of"), required=False)
-    job(_ingest)
+    add_stores(job(_cycle, "--as-of", "--guarded"), required=False)
+    job(_ingest).add_argument("--manifests", action="store_true", help="read announced files only")
     job(_capture)
-    rebuild = job(_refresh, "--as-of")
+    rebuild = job(_refresh, "--as-of", "--guarded")
     rebuild.add_argument("--only", nargs="+", choices=REPORTS, metavar="REPORT")
     rebuild.add_argument("--from-extracts", action="store_true", help="read the typed extracts")
     job(_update, "--as-of").add_argument("--stores", required=True, **shared["--stores"])
+    job(_pull, "--as-of").add_argument("--connector", required=True, **shared["--connector"])
+    live = job(_pickup)
+    live.add_argument("--stores", required=True, **shared["--stores"])
+    live.add_argument("--tables", nargs="+", choices=TENANT_SCHEMAS, default=list(TENANT_SCHEMAS))
+    live.add_argument("--rebuild", action="store_true", help="start again from all landed files")
     gauges = job(_publish, "--as-of")
     gauges.add_argument("--text", help="new folder for the built-in series as text")
     gauges.add_argument("--exports", type=Path, help="TOML file of further exports to publish")
     job(_extract)
     add_stores(job(_consolidate), required=True)
     job(_quarantine)
+    job(_reconcile)
+    job(_profile)
     job(_versions)
     backfill = job(_backfill)
     for day in ("first_day", "last_day"):
@@ -244,7 +288,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
     job(_check, "--output")
     job(_sql, "--as-of", "--output").add_argument("statement")
-    job(_compact).add_argument("table")
+    job(_compact).add_argument("table", nargs="?")
     job(_obsolete)
     query = command(_query, "--source", "--as-of", "--output")
     query.add_argument("name", choices=QUERIES, metavar="NAME")

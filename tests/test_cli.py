@@ -21,12 +21,15 @@ def test_a_refreshed_report_can_be_queried_in_sql(spark, data_root, tmp_path, ca
     as_of = ["--as-of", "2024-01-31T12:00Z"]
 
     assert main(["refresh", *places, *as_of, "--only", "form_completions"]) == 0
+    stored = warehouse_at(spark, sample, tmp_path).table(table)
+    stored.append(stored.read().limit(0))
     assert main(["compact", *places, table]) == 0
     assert main(["sql", *places, "--output", str(output), f"SELECT * FROM {table}"]) == 0
     assert rows_of(pq.read_table(output)) == rows_of(run_sql(sample, statement("form_completions")))
 
     assert main(["obsolete", *places]) == 0
-    assert capsys.readouterr().out.split() == [f"{tmp_path}/warehouse/{table}/load=000001-replace"]
+    merged = [f"{stored.path}/load=000001-replace", f"{stored.path}/load=000002-append"]
+    assert capsys.readouterr().out.split() == merged
 
 
 def test_a_named_query_takes_the_as_of_instant(spark, data_root, tmp_path):
