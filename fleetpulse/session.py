@@ -24,6 +24,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# By default a table with many folders is listed in one task for each, however little it holds.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 DEFAULT_SETTINGS = {
     "spark.app.name": "fleetpulse",
     "spark.ui.enabled": "false",
@@ -42,7 +45,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session, and the preferred ones that it leaves open."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in PREFERRED_SETTINGS.items():
+    listing = {_LISTING_TASKS: spark.conf.get("spark.sql.shuffle.partitions")}
+    for key, value in (PREFERRED_SETTINGS | listing).items():
         spark.conf.set(key, spark.conf.get(key, value))
     return spark
 

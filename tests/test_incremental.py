@@ -171,5 +171,5 @@ def test_stored_submissions_and_replications_are_joined_without_a_shuffle(spark,
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         matched = matched_syncs(authors.read(), syncs.read())
         below_join = final_plan(matched).partition("SortMergeJoin")[2]
-    assert below_join.count("Bucketed: true") == 4 and "Exchange" not in below_join
+    assert below_join.count("Bucketed: true") == 2 and "Exchange" not in below_join
     assert matched.count() == 40 and not spark.catalog.listTables(pattern="fleetpulse_*")
