@@ -6,19 +6,25 @@ back to shorter and shorter ones. A text gets the language with the best mean ov
 
 The model counts every word of every labelled text, and stays a table. Its most frequent words are
 broadcast, up to a fixed size, and settle most of a text where it is read. The others are counted
-per document and joined, and an unseen word is taken apart once however often it occurs. Texts are
-never shuffled, and everything is a built-in expression.
+per document and joined, and an unseen word is taken apart once however often it occurs. Tasks split
+and count whole Arrow batches, so neither texts nor single occurrences are ever shuffled.
 """
 
+import unicodedata
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.algorithms.joins import lookup
 from fleetpulse.algorithms.ordering import last_per
 from fleetpulse.functions.evaluation import evaluated_once
-from fleetpulse.llm.corpus import DOCUMENT_KEY, document_key, workspace
+from fleetpulse.llm.batches import SLICE_BYTES, bounds_of, slices, text_slices
+from fleetpulse.llm.corpus import DOCUMENT_KEY, document_key, or_empty, prepared, workspace
 from fleetpulse.sources.scratch import Scratch, materialize
 
 UNDETERMINED = "und"
@@ -31,7 +37,10 @@ UNSEEN_COUNT = 0.5
 BROADCAST_BYTES = 16 << 20
 _BROADCAST_WORD_BYTES = 48
 
-_LETTER_RUN = r"\p{L}[\p{L}\p{M}]*+"
+# A task adds up its counts whenever it holds this many.
+_HELD_COUNTS = 1 << 20
+
+_SPACE = ord(" ")
 
 # Log frequencies are held as integers, so that their sums do not depend on the order of rows.
 _UNITS_PER_NAT = 10_000
@@ -56,12 +65,13 @@ def fit_languages(labelled: DataFrame, scratch: Scratch) -> LanguageModel:
     Repeated rows count each time. A language is learnt once one of its texts has a letter, so an
     empty table gives a model without languages. Only the languages' names reach the driver.
     """
-    uses = labelled.dropna(subset="lang").select("lang", F.explode(_words()).alias("feature"))
-    words = scratch.store(uses.groupBy("lang", "feature").agg(F.count("*").alias("n")))
+    prepared(labelled.sparkSession)
+    counts = "lang string, feature string, n bigint"
+    texts = labelled.dropna(subset="lang").select("lang", _text())
+    words = scratch.store(_totals(texts.mapInArrow(_count_words, counts)))
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang")
     languages = [row.lang for row in sizes.collect()]
-    spelt = words.select("lang", "n", F.explode(_grams(F.col("feature"))).alias("feature"))
-    grams = scratch.store(spelt.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
+    grams = scratch.store(_totals(words.mapInArrow(_count_grams, counts)))
     return LanguageModel(
         languages,
         scratch.store(_gains(words.withColumn("order", F.lit(0)), languages)),
@@ -90,30 +100,98 @@ def identify_languages(
         settled = tallies.where(F.col("feature").isNull())
         open_ = tallies.dropna(subset="feature").drop("gains")
         rare = _score_words(scratch.store(open_.select("feature").distinct()), model, scratch)
-        weighted = F.transform("gains", lambda gain: gain * F.col("n"))
-        joined = lookup(open_, rare, ["feature"], "left").withColumn("gains", weighted)
+        joined = _weighted(lookup(open_, rare, ["feature"], "left"), model)
         totals = (
             settled.unionByName(joined)
             .groupBy(DOCUMENT_KEY)
             .agg(F.sum("n").alias("n"), _summed_gains(model))
+            .where(F.col("n") > 0)
         )
         judged = lookup(rows, _verdicts(totals, model), DOCUMENT_KEY, "left")
         filled = judged.withColumn("verdict", F.coalesce("verdict", undetermined))
         return materialize(filled.select("doc_id", "verdict.*"))
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(_LETTER_RUN), 0)
+def _text() -> Column:
+    return or_empty(F.make_valid_utf8("text")).alias("text")
+
+
+def _spelt_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts with a space on either side of each, and where each begins."""
+    joined = " ".join(["", *texts.to_pylist(), ""])
+    starts = bounds_of(pc.utf8_length(texts).to_numpy() + 1)
+    return np.frombuffer(joined.encode("utf-32-le"), "<u4"), starts
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words, which are letters with their marks in lower case, and the row of each."""
+    points, starts = _spelt_out(texts)
+    lowered = np.full(points.max() + 1, _SPACE, "<u4")
+    is_mark = np.zeros(len(lowered), bool)
+    for point in np.flatnonzero(np.bincount(points)).tolist():
+        kind = unicodedata.category(chr(point))[0]
+        if kind in "LM":
+            lowered[point], is_mark[point] = ord(chr(point).lower()[0]), kind == "M"
+    plain = lowered.take(points)
+    if is_mark.any():
+        bearer = np.maximum.accumulate(np.where(is_mark[points], 0, np.arange(len(points))))
+        plain[plain[bearer] == _SPACE] = _SPACE
+    in_word = plain != _SPACE
+    n_words = np.diff(np.flatnonzero(in_word[1:] > in_word[:-1]).searchsorted(starts))
+    spaced = pa.array([plain.tobytes().decode("utf-32-le").strip(" ")])
+    words = pc.ascii_split_whitespace(spaced).values[: n_words.sum()]
+    return words, np.repeat(np.arange(len(texts)), n_words)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def occurrences(batch: pa.RecordBatch) -> pa.Table:
+        words, rows = _split(batch["text"])
+        return pa.table({"lang": batch["lang"].take(rows), "feature": words, "n": np.ones_like(rows)})
+
+    return _combined(map(occurrences, text_slices(batches)))
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words as counts of their n-grams, in which a space marks a word's two ends."""
+
+    def occurrences(words: pa.RecordBatch, length: int) -> pa.Table:
+        points, starts = _spelt_out(words["feature"])
+        rows = np.repeat(np.arange(len(words)), np.diff(starts))
+        fits = np.arange(len(rows)) + length <= starts[rows + 1] + 1
+        firsts = np.flatnonzero(fits if length > 1 else points[:-1] != _SPACE)
+        grams = points[firsts[:, None] + np.arange(length)].view(f"<U{length}").ravel()
+        counts = pa.table(words.drop_columns("feature").take(rows[firsts]))
+        return counts.add_column(1, "feature", pa.array(grams, pa.string()))
+
+    return _combined(
+        occurrences(batch[part], length)
+        for batch in batches
+        for part in slices(pc.binary_length(batch["feature"]), SLICE_BYTES // LONGEST_GRAM)
+        for length in range(1, LONGEST_GRAM + 1)
+    )
+
+
+def _combined(parts: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Counts with `n` added up for equal keys, as far as a bounded memory allows."""
+    held = []
+    for part in parts:
+        held.append(_added_up(part))
+        if sum(map(len, held)) > _HELD_COUNTS:
+            held = [_added_up(pa.concat_tables(held))]
+            if len(held[0]) > _HELD_COUNTS // 2:
+                yield from held.pop().to_batches()
+    if held:
+        yield from _added_up(pa.concat_tables(held)).to_batches()
 
 
-def _grams(word: Column) -> Column:
-    """A word's letters and its longer n-grams, in which a space marks its beginning and end."""
-    padded = F.concat(F.lit(" "), word, F.lit(" "))
-    by_length = [
-        F.regexp_extract_all(padded if length > 1 else word, F.lit(f"(?=(.{{{length}}}))."), 1)
-        for length in range(1, LONGEST_GRAM + 1)
-    ]
-    return F.concat(*by_length)
+def _added_up(counts: pa.Table) -> pa.Table:
+    keys = counts.column_names[:-1]
+    summed = counts.group_by(keys, use_threads=False).aggregate([("n", "sum")])
+    return summed.select([*keys, "n_sum"]).rename_columns(counts.column_names)
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("lang", "feature").agg(F.sum("n").alias("n"))
 
 
 def _gains(counts: DataFrame, languages: list[str]) -> DataFrame:
@@ -141,28 +219,47 @@ def _tally_words(documents: DataFrame, model: LanguageModel, broadcast_bytes: in
         model.words.where(F.octet_length("feature") <= _BROADCAST_WORD_BYTES)
         .orderBy(F.desc("n"), "feature")
         .limit(n_frequent)
-        .drop("n")
-    )
-    uses = documents.select(*document_key(), "text").withColumn("feature", F.explode(_words()))
-    rare = F.when(F.col("gains").isNull(), F.col("feature")).alias("feature")
-    return (
-        uses.join(F.broadcast(frequent), "feature", "left")
-        .groupBy(*DOCUMENT_KEY, rare)
-        .agg(F.count("*").alias("n"), _summed_gains(model))
+        .toArrow()
     )
+    matrix = pc.list_flatten(frequent["gains"]).to_numpy().reshape(-1, len(model.languages))
+    shared = documents.sparkSession.sparkContext.broadcast((frequent["feature"], matrix.T.copy()))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _tally_batch(batch, *shared.value).to_batches()
+
+    columns = "doc_id bigint, version bigint, feature string, n bigint, gains array<bigint>"
+    return documents.select(*document_key(), _text()).mapInArrow(tally, columns)
+
+
+def _tally_batch(batch: pa.RecordBatch, frequent: pa.ChunkedArray, gains: np.ndarray) -> pa.Table:
+    words, rows = _split(batch["text"])
+    slots = pc.index_in(words, frequent).fill_null(-1).to_numpy()
+    known, rare = slots[slots >= 0], np.flatnonzero(slots < 0)
+    bounds = rows[slots >= 0].searchsorted(np.arange(len(batch) + 1))
+    sums = np.column_stack([np.diff(bounds_of(own[known])[bounds]) for own in gains])
+    settled = {
+        "row": np.arange(len(batch)),
+        "n": np.diff(bounds),
+        "gains": pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(gains), sums.ravel()),
+    }
+    uses = pa.table({"row": rows[rare], "feature": words.take(rare), "n": np.ones_like(rare)})
+    both = pa.concat_tables([_added_up(uses), pa.table(settled)], promote_options="default")
+    keys = batch.select(DOCUMENT_KEY).take(both["row"].to_numpy())
+    return pa.table([*keys.columns, *both.columns[1:]], [*DOCUMENT_KEY, *both.column_names[1:]])
 
 
 def _score_words(words: DataFrame, model: LanguageModel, scratch: Scratch) -> DataFrame:
     """The `gains` of distinct words: their own, or else those of their longest known n-grams."""
     looked_up = scratch.store(words.join(model.words.drop("n"), "feature", "left"))
-    grams = looked_up.where(F.col("gains").isNull()).select(
-        F.xxhash64("feature").alias("word"), "feature"
+    unseen = looked_up.where(F.col("gains").isNull()).select(
+        F.xxhash64("feature").alias("word"), "feature", F.lit(1).alias("n")
     )
-    grams = grams.withColumn("feature", F.explode(_grams(F.col("feature"))))
+    grams = unseen.mapInArrow(_count_grams, "word bigint, feature string, n bigint")
     by_order = (
-        lookup(grams, model.grams.drop("n"), ["feature"])
+        _weighted(lookup(grams, model.grams.drop("n"), ["feature"]), model)
         .groupBy("word", F.length("feature").alias("order"))
-        .agg(F.count("*").alias("n"), _summed_gains(model))
+        .agg(F.sum("n").alias("n"), _summed_gains(model))
     )
     means = F.transform("gains", lambda gain: F.call_function("div", gain, F.col("n")))
     guessed = last_per(by_order, ["word"], ["order"]).select("word", means.alias("guessed"))
@@ -170,6 +267,11 @@ def _score_words(words: DataFrame, model: LanguageModel, scratch: Scratch) -> Da
     return scratch.store(completed.select("feature", F.coalesce("gains", "guessed").alias("gains")))
 
 
+def _weighted(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    gains = [F.col("gains")[index] * F.col("n") for index in range(len(model.languages))]
+    return rows.withColumn("gains", F.array(*gains))
+
+
 def _summed_gains(model: LanguageModel) -> Column:
     sums = [F.zeroifnull(F.sum(F.col("gains")[index])) for index in range(len(model.languages))]
     return F.array(*sums).alias("gains")

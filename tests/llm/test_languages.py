@@ -30,7 +30,7 @@ TRAINING = [
 
 
 def words_of(text):
-    return regex.findall(r"\p{L}[\p{L}\p{M}]*", (text or "").lower())
+    return regex.findall(r"\p{L}[\p{L}\p{M}]*", "".join(own.lower()[0] for own in text or ""))
 
 
 def features_of(word, order):
@@ -74,6 +74,7 @@ def model(spark):
 
 def test_verdicts_match_the_plain_model_whatever_is_broadcast(spark, model):
     texts = [*ODD_TEXTS, "THE Wald", "thinking", "Wetterkinder und", "лесной", "ê", "漢字", "4 %"]
+    texts += ["\u0301 4", "\u0301fore\u0302t"]
     documents = frame(spark, TEXTS, enumerate(texts))
     found = rows_of(identify_languages(documents, model))
     for (_, lang, score), text in zip(found, texts, strict=True):
