@@ -2,6 +2,10 @@
 
 Replacing a letter takes one away and adds one, and deleting it only takes one away. So the counts
 of words that are one edit apart lie within an L1 distance of two, at most one in each direction.
+
+A count is written in unary, as a tally of bits. The distance from a point to a box is then a count
+of bits too: those of the point that its upper corner lacks, and those of its lower corner that the
+point lacks.
 """
 
 from collections.abc import Iterator
@@ -10,21 +14,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from fleetpulse.llm.batches import ranges, slices
+from fleetpulse.llm.batches import flat_bytes, ranges, slices, utf8
 
 # Letters are counted by their code point modulo this, which keeps a to z apart. Sharing an axis,
 # like the limit on a count, can only bring words nearer together, so it loses no pair.
 AXES = 32
-_MAX_COUNT = 127
+_MAX_COUNT = 4
+BITS = AXES * _MAX_COUNT
 
 # The pairs that a search holds in one array.
-_STEP_PAIRS = 1 << 16
+_STEP_PAIRS = 1 << 15
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
 class LetterTree(NamedTuple):
-    """Node i is the box from `low[i]` to `high[i]`. The leaves' boxes divide up the whole space.
+    """Node i is the box from `low[:, i]` to `high[:, i]`, whose bits are packed into integers.
 
     Its children are the nodes `child[i]` and the next; a leaf has 0 there. Its points are the
     `size[i]` entries of `order` from `start[i]` on.
@@ -40,77 +45,101 @@ class LetterTree(NamedTuple):
 
 def code_points(words: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
     """Words of one length as a matrix with a row each."""
-    spelt = "".join(words.to_pylist()).encode("utf-32-le")
-    return np.frombuffer(spelt, "<u4").reshape(len(words), length)
+    chunks = words.chunks if isinstance(words, pa.ChunkedArray) else [words]
+    spelt = b"".join(flat_bytes(utf8(chunk))[0] for chunk in chunks if len(chunk))
+    return np.frombuffer(spelt.decode().encode("utf-32-le"), "<u4").reshape(len(words), length)
 
 
 def letter_counts(letters: np.ndarray) -> np.ndarray:
-    """The vector of each row of code points."""
+    """The vector of each row of code points, as `BITS` booleans."""
     slots = np.arange(len(letters))[:, None] * AXES + letters % AXES
     counts = np.bincount(slots.ravel(), minlength=len(letters) * AXES)
-    return np.minimum(counts, _MAX_COUNT).astype(np.int8).reshape(-1, AXES)
+    return (counts[:, None] > np.arange(_MAX_COUNT)).reshape(-1, BITS)
+
+
+def distinct_vectors(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct vectors, and which of them each row is. Anagrams share one."""
+    keys = np.packbits(vectors, axis=1).view(f"V{BITS // 8}").ravel()
+    _, first, numbers = np.unique(keys, return_index=True, return_inverse=True)
+    return vectors[first], numbers
 
 
-def grow_tree(points: np.ndarray, leaf_size: int) -> LetterTree:
-    """Cut each box at the mean of its widest axis, until its points are few or all equal."""
+def grow_tree(points: np.ndarray, leaf_size: int, covering: bool = False) -> LetterTree:
+    """Cut each box at the letter and count that divide its points most evenly, until they are few.
+
+    Boxes fit their points tightly, unless the leaves are to be `covering` the whole space.
+    """
     order = np.arange(len(points))
-    nodes = [(np.zeros(AXES, np.int8), np.full(AXES, _MAX_COUNT, np.int8), 0, len(points))]
-    children = []
+    nodes, children = [[np.zeros(BITS, bool), np.ones(BITS, bool), 0, len(points)]], []
     while len(children) < len(nodes):
-        low, high, start, size = nodes[len(children)]
+        node = nodes[len(children)]
+        low, high, start, size = node
         members = order[start : start + size]
-        spread = points[members].var(axis=0) if size > leaf_size else np.zeros(1)
-        if not spread.any():
+        n_reaching = points[members].sum(axis=0)
+        if not covering:
+            node[:2] = n_reaching == size, n_reaching > 0
+        cut = np.abs(2 * n_reaching - size).argmin()
+        n_below = size - int(n_reaching[cut])
+        if size <= leaf_size or n_below in (0, size):
             children.append(0)
             continue
-        axis = spread.argmax()
-        cut = int(points[members, axis].mean())
-        below = points[members, axis] <= cut
-        n_below = int(below.sum())
-        members[:] = np.concatenate([members[below], members[~below]])
-        up_to_cut, beyond_cut = high.copy(), low.copy()
-        up_to_cut[axis], beyond_cut[axis] = cut, cut + 1
+        members[:] = members[np.argsort(points[members, cut], kind="stable")]
+        at_cut = np.arange(BITS) == cut
         children.append(len(nodes))
-        nodes.append((low, up_to_cut, start, n_below))
-        nodes.append((beyond_cut, high, start + n_below, size - n_below))
-    return LetterTree(*map(np.array, zip(*nodes)), np.array(children), order)
+        nodes.append([low, high & ~at_cut, start, n_below])
+        nodes.append([low | at_cut, high, start + n_below, size - n_below])
+    low, high, start, size = map(np.array, zip(*nodes))
+    return LetterTree(_packed(low), _packed(high), start, size, np.array(children), order)
 
 
-def leaves_in_reach(tree: LetterTree, queries: np.ndarray, taken: int, added: int) -> Iterator[Pairs]:
+def leaves_in_reach(
+    tree: LetterTree, queries: np.ndarray, taken: int, added: int
+) -> Iterator[Pairs]:
     """Pairs of a query and a leaf that it reaches with so many letters `taken` and `added`."""
+    asked = _packed(queries)
     pending = [(np.arange(len(queries)), np.zeros(len(queries), np.intp))]
     while pending:
         query, node = pending.pop()
         if len(query) > _STEP_PAIRS:
             pending.extend(zip(np.array_split(query, 2), np.array_split(node, 2)))
             continue
-        reached = _reaches(queries[query], tree.low[node], tree.high[node], taken, added)
+        box = tree.low.take(node, axis=1), tree.high.take(node, axis=1)
+        reached = _reaching(asked.take(query, axis=1), *box, taken, added)
         query, node = query[reached], node[reached]
         child = tree.child[node]
         inner = child > 0
         if not inner.all():
             yield query[~inner], node[~inner]
         if inner.any():
-            pending.append((query[inner].repeat(2), (child[inner, None] + [0, 1]).ravel()))
+            child = child[inner]
+            pending.append((np.tile(query[inner], 2), np.concatenate([child, child + 1])))
 
 
 def points_in_reach(
     tree: LetterTree, points: np.ndarray, queries: np.ndarray, taken: int, added: int
 ) -> Iterator[Pairs]:
     """As `leaves_in_reach`, for the `points` that the tree was grown from."""
+    asked, held = _packed(queries), _packed(points[tree.order])
     for queried, leaves in leaves_in_reach(tree, queries, taken, added):
-        for part in slices(pa.array(tree.size[leaves]), _STEP_PAIRS):
-            sizes = tree.size[leaves[part]]
-            query = queried[part].repeat(sizes)
-            point = tree.order[ranges(tree.start[leaves[part]], sizes)]
-            corner = points[point]
-            reached = _reaches(queries[query], corner, corner, taken, added)
-            yield query[reached], point[reached]
+        for query, place in with_ranges(queried, tree.start[leaves], tree.size[leaves]):
+            corner = held.take(place, axis=1)
+            reached = _reaching(asked.take(query, axis=1), corner, corner, taken, added)
+            yield query[reached], tree.order[place[reached]]
+
+
+def with_ranges(owners: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[Pairs]:
+    """Each owner paired with every number of its range, a bounded number of pairs at a time."""
+    for part in slices(pa.array(sizes), _STEP_PAIRS):
+        yield owners[part].repeat(sizes[part]), ranges(starts[part], sizes[part])
+
+
+def _packed(vectors: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(np.packbits(vectors, axis=1).view(np.uint64).T)
 
 
-def _reaches(
-    counts: np.ndarray, low: np.ndarray, high: np.ndarray, taken: int, added: int
+def _reaching(
+    vectors: np.ndarray, low: np.ndarray, high: np.ndarray, taken: int, added: int
 ) -> np.ndarray:
-    surplus = np.maximum(counts - high, 0).sum(axis=1, dtype=np.int16)
-    shortfall = np.maximum(low - counts, 0).sum(axis=1, dtype=np.int16)
-    return (surplus <= taken) & (shortfall <= added)
+    surplus = sum(np.bitwise_count(vectors & ~high))
+    shortfall = sum(np.bitwise_count(low & ~vectors))
+    return np.flatnonzero((surplus <= taken) & (shortfall <= added))

@@ -22,16 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.algorithms.joins import lookup
-from fleetpulse.llm.batches import SLICE_BYTES
+from fleetpulse.llm.batches import GOLDEN_GAMMA, SLICE_BYTES, bounds_of, mix
 from fleetpulse.llm.corpus import workspace
 from fleetpulse.llm.letter_trees import (
-    AXES,
+    BITS,
     LetterTree,
+    Pairs,
     code_points,
+    distinct_vectors,
     grow_tree,
     leaves_in_reach,
     letter_counts,
     points_in_reach,
+    with_ranges,
 )
 from fleetpulse.sources.scratch import Scratch, materialize
 
@@ -42,15 +45,15 @@ MIN_COUNT = 3
 # A word's form is at least this many times as frequent, so a chain of forms is short.
 FORM_RATIO = 2
 
-CELL_WORDS = 10_000
+CELL_WORDS = 20_000
 MAX_SAMPLE = 500_000
 
 _SAMPLED_PER_CELL = 32
 _SAMPLED_LENGTH = 64
-_LEAF_WORDS = 8
+_LEAF_VECTORS = 16
 
 # A cell is divided further if it holds and receives more than this many times its share of words.
-_CROWDED = 32
+_CROWDED = 16
 
 # How a word visits a tree: by how much that tree's words are shorter, and the letters that may be
 # taken from the word and added to it.
@@ -67,19 +70,18 @@ def letter_runs(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame
     Whole texts are read, at a cost in proportion to their length. A null or empty text has no
     runs, repeated rows give theirs each time, and other columns are ignored.
     """
-    runs = F.regexp_extract_all("text", F.lit(f"{LETTERS}{{{min_length},}}+"), 0)
-    # Translating is slow, so it is kept for the few words that have a capital.
-    translated = F.translate("word", ascii_uppercase, ascii_lowercase)
-    lowered = F.when(F.col("word").rlike("[A-Z]"), translated).otherwise(F.col("word"))
-    return documents.select("doc_id", F.explode(runs).alias("word")).withColumn("word", lowered)
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    runs = F.regexp_extract_all(lowered, F.lit(f"{LETTERS}{{{min_length},}}+"), 0)
+    return documents.select("doc_id", F.explode(runs).alias("word"))
 
 
 def count_words(
     occurrences: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT
 ) -> DataFrame:
     """Each `word` that is long and frequent enough, with its number of rows `n`."""
-    long_enough = occurrences.where(F.length("word") >= min_length)
-    return long_enough.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+    counts = occurrences.groupBy("word").agg(F.count("*").alias("n"))
+    # As one condition, the test of length is not pushed down to every single occurrence.
+    return counts.where(F.when(F.col("n") >= min_count, F.length("word")) >= min_length)
 
 
 def group_variants(vocabulary: DataFrame, cell_words: int = CELL_WORDS) -> DataFrame:
@@ -130,7 +132,7 @@ def _tree_tops(words: DataFrame, cell_words: int) -> dict[int, tuple]:
     stride = max(cell_words // _SAMPLED_PER_CELL, math.ceil(short.count() / MAX_SAMPLE), 1)
     sample = short.where(F.xxhash64("word") % stride == 0).limit(MAX_SAMPLE).toArrow()
     return {
-        length: tuple(grow_tree(counts, max(cell_words // stride, 1)))
+        length: tuple(grow_tree(counts, max(cell_words // stride, 1), covering=True))
         for length, _, counts in _by_length(sample)
     }
 
@@ -144,7 +146,7 @@ def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarra
 
 
 def _visits(words: pa.RecordBatch, trees: dict[int, LetterTree]) -> Iterator[pa.RecordBatch]:
-    single_cell = grow_tree(np.zeros((0, AXES), np.int8), 1)
+    single_cell = grow_tree(np.zeros((0, BITS), bool), 1, covering=True)
     for length, rows, counts in _by_length(words):
         for visit, (shorter, taken, added) in _VISITS.items():
             tree = trees.get(length - shorter, single_cell)
@@ -173,21 +175,56 @@ def _with_part(visits: DataFrame, part_rows: int) -> DataFrame:
 def _search_cell(visits: pa.Table) -> pa.Table:
     length = visits["length"][0].as_py()
     residents = visits.filter(pc.equal(visits["visit"], _HOME))
+    if not len(residents):
+        return _LINK.empty_table()
     letters = code_points(residents["word"], length)
-    points = letter_counts(letters)
-    tree = grow_tree(points, _LEAF_WORDS)
-    links = [_LINK.empty_table()]
+    points, point_of = distinct_vectors(letter_counts(letters))
+    tree, links = grow_tree(points, _LEAF_VECTORS), []
     for visit in (_REPLACE, _DELETE):
         shorter, taken, added = _VISITS[visit]
         guests = visits.filter(pc.equal(visits["visit"], visit))
         asked = code_points(guests["word"], length + shorter)
-        for query, point in points_in_reach(tree, points, letter_counts(asked), taken, added):
-            near = _one_edit_apart(asked, letters, query, point)
-            sides = guests.take(query[near]), residents.take(point[near])
-            pairs = pa.table([side[name] for side in sides for name in ("word", "n")], schema=_LINK)
-            # Words of one length find each other, and themselves.
-            links.append(pairs if shorter else pairs.filter(pc.less(pairs["word"], pairs["near"])))
-    return pa.concat_tables(links).combine_chunks()
+        queries, query_of = distinct_vectors(letter_counts(asked))
+        found, near = points_in_reach(tree, points, queries, taken, added), [np.zeros((2, 0), int)]
+        for pairs in _sharing_a_half(found, asked, query_of, letters, point_of):
+            near.append(np.stack(pairs)[:, _one_edit_apart(asked, letters, *pairs)])
+        sides = [side.take(rows) for side, rows in zip((guests, residents), np.hstack(near))]
+        linked = pa.table([side[name] for side in sides for name in ("word", "n")], schema=_LINK)
+        # Words of one length find each other, and themselves.
+        links.append(linked if shorter else linked.filter(pc.less(linked["word"], linked["near"])))
+    return pa.concat_tables(links)
+
+
+def _sharing_a_half(
+    found: Iterator[Pairs],
+    asked: np.ndarray,
+    query_of: np.ndarray,
+    letters: np.ndarray,
+    point_of: np.ndarray,
+) -> Iterator[Pairs]:
+    """The words behind the pairs of vectors `found` that begin or end alike.
+
+    They are looked up by their halves, so two sets of anagrams never meet pair by pair.
+    """
+    length = letters.shape[1]
+    factors = mix(np.arange(1, length + 1, dtype=np.uint64))
+    indexes = []
+    for half in (slice(length // 2), slice(length // 2 - length, None)):
+        keys = letters[:, half] @ factors[half] + point_of.astype(np.uint64) * GOLDEN_GAMMA
+        order = np.argsort(keys)
+        indexes.append((asked[:, half] @ factors[half], keys[order], order))
+    n_words = np.bincount(query_of)
+    by_query, bounds = np.argsort(query_of), bounds_of(n_words)
+    for queries, points in found:
+        for point, place in with_ranges(points, bounds[queries], n_words[queries]):
+            word, offset = by_query[place], point.astype(np.uint64) * GOLDEN_GAMMA
+            for halves, keys, order in indexes:
+                wanted = halves[word] + offset
+                first = keys.searchsorted(wanted)
+                hit = keys.take(first, mode="clip") == wanted
+                sizes = keys.searchsorted(wanted[hit], "right") - first[hit]
+                for ours, theirs in with_ranges(word[hit], first[hit], sizes):
+                    yield ours, order[theirs]
 
 
 def _one_edit_apart(

@@ -82,10 +82,11 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_a_range_search_prunes_most_boxes_and_misses_no_point():
-    points = letter_counts(np.random.default_rng(5).integers(97, 123, (20_000, 6)))
+    letters = np.random.default_rng(5).integers(97, 123, (20_000, 6))
+    points, counts = letter_counts(letters), np.eye(26, dtype=np.int8)[letters - 97].sum(1, np.int8)
     queries, tree = points[:200], grow_tree(points, 8)
     found = {pair for part in points_in_reach(tree, points, queries, 1, 1) for pair in zip(*part)}
-    distances = np.abs(queries[:, None, :] - points[None, :, :]).sum(axis=2)
+    distances = np.abs(counts[:200, None, :] - counts[None, :, :]).sum(axis=2)
     assert found == set(zip(*np.nonzero(distances <= 2)))
     visited = sum(tree.size[leaf].sum() for _, leaf in leaves_in_reach(tree, queries, 1, 1))
     assert visited < 0.03 * distances.size
