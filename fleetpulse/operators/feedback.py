@@ -1,5 +1,7 @@
 """User feedback and crash reports: the flat list, the most frequent texts, and shared faults."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,14 @@ _WORD = r"[\p{L}\p{M}]+"
 # Words whose presence or absence does not change which fault a message describes.
 FILLER_WORDS = ("a", "an", "are", "be", "been", "had", "has", "have", "is", "the", "was", "were")
 
-# Words whose presence always does. `t` is what remains of "can't" and "didn't".
-NEGATIONS = ("cannot", "never", "no", "not", "t", "unable", "without")
+# Words whose presence always does.
+NEGATIONS = ("never", "no", "not", "without")
+
+# The ways to say that something did not happen, which all read as "not".
+_NOT = (
+    r"\b(?:(?:(?:can|could|did|do|does|will|would)\s*+)?not|\p{L}+n['’]t|unable(?:\s++to)?"
+    r"|fail(?:ed|s)?\s++to)(?:\s++able\s++to)?\b"
+)
 
 # A rewording only adds words, and those of its original have at least this share of its weight.
 MIN_SHARED_WEIGHT = 0.5
@@ -30,6 +38,9 @@ MIN_SHARED_WEIGHT = 0.5
 # Sums of weights are inexact, which must not cost a rewording that has exactly that share.
 _ROUNDING = 1e-12
 
+# Wordings are looked up by more and more of their words until this few are left to compare with.
+_CROWDED = 8
+
 
 def feedback_docs(feedback: DataFrame) -> DataFrame:
     """All feedback, with the message wrapped for display as preformatted text."""
@@ -63,7 +74,8 @@ def feedback_issue_groups(feedback: DataFrame) -> DataFrame:
 def with_issue_ids(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows that have a `message`, with the `issue_id` of its fault. Read from `scratch`.
 
-    A message's *wording* is the set of its words without case, filler words and particulars.
+    A message's *wording* is the set of its words without case, filler words and particulars, and
+    with one word for "could not", "couldn't", "unable to" and the like.
     One wording *rewords* another if it only adds words, such as "again", that weigh no more than
     the rest, however many and wherever they stand; rarer words weigh more. Adding a negation or
     replacing a word, as "open" by "submit", makes another fault. An issue is a wording with all its
@@ -74,7 +86,8 @@ def with_issue_ids(rows: DataFrame, scratch: Scratch) -> DataFrame:
     worded = worded.withColumn("wording_id", _wording_id(F.col("wording")))
     worded = scratch.store(worded).dropna(subset="message")
     wordings = scratch.store(worded.select("wording_id", "wording").distinct())
-    roots = component_roots(_originals(scratch.store(_weighted_words(wordings))), [], scratch)
+    candidates = _candidates(scratch.store(_weighted_words(wordings)), scratch)
+    roots = component_roots(_originals(candidates), [], scratch)
     rooted = worded.join(roots, F.col("wording_id") == F.col("node"), "left")
     return rooted.select(*rows.columns, F.hex(F.coalesce("root", "wording_id")).alias("issue_id"))
 
@@ -84,7 +97,7 @@ def _wording(message: Column) -> Column:
     plain = F.regexp_replace(F.lower(message), _JSON_KEY, " $1 ")
     tokens = F.split(F.regexp_replace(plain, _QUOTED, " "), r"\s+")
     general = F.array_join(F.filter(tokens, lambda token: ~token.rlike(_PARTICULAR)), " ")
-    words = F.regexp_extract_all(general, F.lit(_WORD), 0)
+    words = F.regexp_extract_all(F.regexp_replace(general, _NOT, "not"), F.lit(_WORD), 0)
     meaningful = F.array_except(words, F.lit(list(FILLER_WORDS)))
     return F.when(F.array_size(meaningful) > 0, meaningful).otherwise(F.array(F.trim(message)))
 
@@ -111,22 +124,40 @@ def _weighted_words(wordings: DataFrame) -> DataFrame:
     return ranked.select("wording_id", F.col("ranked.word").alias("words"), total.alias("total"))
 
 
-def _originals(weighted: DataFrame) -> DataFrame:
-    """Link each rewording, as `node`, to its closest original, as `neighbour`.
+def _candidates(weighted: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each wording beside every one that it may contain: `neighbour`, `original` and `shared`.
 
-    A wording is compared only with those whose rarest word is among its own rarer ones. That misses
-    none: the words before that one are all added, and they are its heaviest.
+    An original is filed under its rarest word. While that key is crowded, its next word is added to
+    the key. A wording looks under the keys that its own words spell, and extends only the crowded
+    ones. So it misses no original that it contains, and meets just a few under each key.
     """
-    originals = weighted.select(
-        F.col("wording_id").alias("neighbour"),
-        F.col("words")[0].alias("word"),
-        F.col("words").alias("original"),
-        F.col("total").alias("shared"),
-    )
-    n_rarer = F.ceil((1 - MIN_SHARED_WEIGHT) * F.array_size("words")).cast("int") + 1
-    probes = weighted.withColumn("word", F.explode(F.slice("words", 1, n_rarer)))
+    probes = weighted.withColumns({"key": F.lit(0).cast("bigint"), "place": F.lit(-1)})
+    originals = probes.drop("place").toDF("neighbour", "original", "shared", "key")
+    found = []
+    while True:
+        depth = len(found)
+        filed = originals.withColumn("key", F.xxhash64("key", F.get("original", depth)))
+        asking = (
+            probes.select("*", F.posexplode("words").alias("next", "word"))
+            .where(F.col("next") > F.col("place"))
+            .withColumns({"key": F.xxhash64("key", "word"), "place": F.col("next")})
+            .drop("next", "word")
+        )
+        has_more = F.array_size("original") > depth + 1
+        sizes = filed.where(has_more).groupBy(F.col("key").alias("crowded")).count()
+        crowded = scratch.store(sizes.where(F.col("count") > _CROWDED).select("crowded"))
+        is_crowded = F.col("key") == F.col("crowded")
+        found.append(lookup(asking, filed.join(crowded, is_crowded & has_more, "left_anti"), ["key"]))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, found)
+        originals = scratch.store(filed.join(crowded, is_crowded & has_more, "left_semi"))
+        probes = scratch.store(asking.join(crowded, is_crowded, "left_semi"))
+
+
+def _originals(candidates: DataFrame) -> DataFrame:
+    """Link each rewording, as `node`, to its closest original, as `neighbour`."""
     added = F.array_except("words", "original")
-    found = lookup(probes, originals, ["word"]).where(
+    found = candidates.where(
         (F.array_size("original") < F.array_size("words"))
         & (F.col("shared") >= (MIN_SHARED_WEIGHT - _ROUNDING) * F.col("total"))
         & (F.array_size("original") + F.array_size(added) == F.array_size("words"))

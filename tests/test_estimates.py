@@ -1,12 +1,13 @@
 """Results that are estimated or learned, held to their accuracy."""
 
+import random
 from datetime import date, timedelta
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.operators import workers
+from fleetpulse.operators import feedback, workers
 from fleetpulse.operators.devices import approx_active_devices
 from fleetpulse.operators.feedback import feedback_issue_groups, with_issue_ids
 from fleetpulse.operators.lapse_risk import worker_lapse_risk
@@ -181,6 +182,28 @@ def test_a_rewording_may_add_any_number_of_words_anywhere(spark):
     assert len(assigned) == len({issue for _, issue in assigned}) == len(faults)
 
 
+def test_all_ways_to_say_not_describe_one_fault(spark):
+    # The feedback is made up for the test.
+    openings = ["Could not", "Couldn't", "Unable to", "Can’t", "Failed to", "Wasn't able to"]
+    labelled = [(verb, f"{own} {verb} the visit form") for own in openings for verb in ("open", "submit")]
+    labelled.append(("none", "Open the visit form"))
+    issues = with_issue_ids(frame(spark, "fault string, message string", labelled), Scratch(spark))
+    assigned = set(rows_of(issues, "fault", "issue_id"))
+    assert len(assigned) == len({issue for _, issue in assigned}) == 3
+
+
+def test_wordings_of_common_words_have_few_candidates_and_lose_no_original(spark):
+    rng, vocabulary = random.Random(2), [f"w{n}" for n in range(300)]
+    wordings = [rng.sample(vocabulary, rng.randint(5, 8)) for _ in range(20_000)]
+    wordings += [words[1:] for words in wordings[:500]]
+    texts = frame(spark, "wording_id bigint, text string", enumerate(map(" ".join, wordings)))
+    with Scratch(spark) as scratch:
+        weighted = feedback._weighted_words(texts.withColumn("wording", F.split("text", " ")))
+        pairs = rows_of(feedback._candidates(scratch.store(weighted), scratch), "wording_id", "neighbour")
+    assert len(pairs) < 25 * len(wordings)
+    assert {(n, 20_000 + n) for n in range(500)} <= set(pairs)
+
+
 def test_every_message_belongs_to_exactly_one_issue(spark, fleet_dir):
     sql = f"SELECT count(message), count(DISTINCT message) FROM ({statement('feedback_messages')})"
     issues = tenants.feedback_issue_groups(spark, fleet_dir)
