@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.arrays import count_below
 from fleetpulse.functions.evaluation import evaluated_once, given
-from fleetpulse.llm.corpus import words
+from fleetpulse.llm.corpus import or_empty
 
 KMER_WORDS = 2
 TUPLE_KMERS = 2
 SLOTS = 64
 
+# A run too long for a word, as in scripts without spaces, is read as overlapping pieces of six
+# characters. An edit there then changes a few k-mers, and not the only one.
+_WHOLE_WORD = r"(?<!\S)\S{1,24}+(?!\S)"
+_TOKEN = rf"(?=({_WHOLE_WORD}|\S{{1,6}}+))(?:{_WHOLE_WORD}|\S)"
+
 # Plain numbers sort far faster than structs, so a k-mer is one: its hash above its place.
 _HALF = 32
 _LOW = (1 << _HALF) - 1
@@ -37,10 +42,13 @@ def with_signature(
 
     It depends on the words alone, and replaces a column of that name. The last k-mers of a text
     are cut short, so one word is enough. Null texts and those without words share one signature.
+    Repeated rows get the same, and an empty table stays empty. A long text costs two sorts of its
+    k-mers, at eight bytes each.
     """
     so_far = F.col(name)
     kmers, tuples = _kmers(so_far, kmer_words), _tuples(so_far, tuple_kmers, slots)
-    for step in (words(text), kmers, _ring(so_far), tuples):
+    tokens = F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 1)
+    for step in (tokens, kmers, _ring(so_far), tuples):
         documents = documents.withColumn(name, evaluated_once(step))
     return documents
 

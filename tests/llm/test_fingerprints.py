@@ -12,7 +12,9 @@ from tests.support import final_plan, frame
 
 def tuples_by_definition(text):
     """Per slot, the two numbered word pairs that come first in its order, as the text has them."""
-    words, seen, ranked = words_of(text), Counter(), []
+    words, seen, ranked = [], Counter(), []
+    for run in words_of(text):
+        words += [run] if len(run) <= 24 else [run[at : at + 6] for at in range(len(run))]
     for place in range(len(words)):
         kmer = 42
         for word in words[place : place + 2]:
@@ -47,6 +49,14 @@ def test_likeness_falls_with_the_edit_distance(spark):
     assert same == 1 > slight > 0.6 > heavy > 0.1 > unrelated
 
 
+def test_likeness_follows_edits_in_text_without_spaces(spark):
+    rng = random.Random(8)
+    text, other = ("".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(2000)) for _ in range(2))
+    edits = [text, f"{text[:900]}x{text[901:]}", text[:1300] + other[1300:], other]
+    _, slight, heavy, unrelated = likeness_to_first(spark, edits)
+    assert slight > 0.9 > heavy > 0.1 > unrelated
+
+
 def test_order_and_repetition_count(spark):
     rng = random.Random(7)
     first, second = prose(rng, 500), prose(rng, 500)
