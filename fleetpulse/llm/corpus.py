@@ -78,10 +78,12 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
 def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """`text` and `label` of at most `limit` labelled documents, chosen by a hash of their id.
 
-    `labels` has `doc_id` and `label`. Rows with a null in either are ignored, and of several labels
-    for one id the greatest counts. The limit bounds a broadcast, so the texts need no shuffle.
+    `labels` has `doc_id` and `label`. Rows with a null in either or without a document are ignored,
+    and of several labels for one id the greatest counts. The limit bounds a broadcast, so the texts
+    need no shuffle.
     """
-    known = labels.select("doc_id", "label").dropna()
+    present = labels.join(documents.select("doc_id"), "doc_id", "left_semi")
+    known = present.select("doc_id", "label").dropna()
     chosen = (
         known.groupBy("doc_id")
         .agg(F.max("label").alias("label"))

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from fleetpulse.llm import queries
+from fleetpulse.llm.corpus import labelled_sample
 from fleetpulse.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, TEXTS, prose, table_rows
 from tests.support import frame
@@ -107,3 +108,9 @@ def test_bytes_that_are_not_utf8_only_separate_words(spark):
     corrupt = spark.range(1).selectExpr("id AS doc_id", "concat('a', string(X'FF'), 'b') AS text")
     model = fit_toxicity(corrupt, frame(spark, LABELS, [(0, 1)]))
     assert score_toxicity(corrupt, model).first().score > THRESHOLD
+
+
+def test_labels_without_a_document_use_up_no_room_and_the_greater_label_counts(spark):
+    documents = frame(spark, TEXTS, [(doc_id, "text") for doc_id in range(100)])
+    labels = frame(spark, LABELS, [(doc_id, label) for doc_id in range(1000) for label in (0, 1)])
+    assert [row.label for row in labelled_sample(documents, labels, 100).collect()] == [1] * 100
