@@ -6,13 +6,16 @@ negative, which is where overfitting would take it (Kiryo et al., 2017). The pri
 the scores themselves, as the least ratio of unlabelled to positive mass above any threshold, and
 the two steps alternate (Garg et al., 2021).
 
-The texts are read once, into a few numbers each. The positives are a bounded sample, but every
-document takes part as unlabelled: shards of them descend the risk side by side, and Spark averages
-their weights after each pass.
+The texts are read once, into a few numbers each: statistics of their form, and the shares of their
+hashed character n-grams and words that trusted texts never use. The positives are a bounded sample,
+but every document takes part as unlabelled. There is one risk at every size: each pass sums its
+value, gradient and curvature over all partitions, in exact arithmetic, for one Newton step.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +24,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.batches import (
+    GOLDEN_GAMMA,
     RollingHash,
+    Words,
     bounds_of,
     flat_bytes,
+    ranges,
     sigmoid,
     slices,
     split_words,
+    text_slices,
     utf8,
     word_hashes,
 )
-from fleetpulse.llm.corpus import or_empty, workspace
+from fleetpulse.llm.corpus import or_empty, prepared, workspace
 
 THRESHOLD = 0.3
 MAX_POSITIVES = 20_000
-SHARD_ROWS = 25_000
-PASSES = 3
+MAX_PASSES = 25
 
 # Kinds of byte whose share of a text is a feature: capitals, digits, line breaks, sentence marks,
 # exclamations, markup symbols, other punctuation, and the first bytes of non-ASCII characters.
@@ -50,13 +56,31 @@ _BYTE_KINDS = (
     bytes(range(0xC0, 0x100)),
 )
 _REPEAT_WIDTHS = (1, 2, 3, 8)
-N_FEATURES = len(_BYTE_KINDS) + len(_REPEAT_WIDTHS) + 3
 
-_STEPS = 400
-_STEP_SIZE = 1.0
+# The lexicon has a range of slots for the byte n-grams of each of these lengths, and one for words.
+_GRAM_BYTES = (3, 5)
+_FAMILIES = len(_GRAM_BYTES) + 1
+_SLOT_BITS = 21
+
+N_FEATURES = len(_BYTE_KINDS) + len(_REPEAT_WIDTHS) + 3 + _FAMILIES
+
+# Weights decay towards this, so being unlike the trusted texts is bad until the data says otherwise.
+_PRESUMED_WEIGHT = -6.0
 _WEIGHT_DECAY = 1e-4
 _LEAST_SPREAD = 0.02
 _SCORE_BINS = 1000
+_TOLERANCE = 1e-4
+
+# Inputs and per-row terms are rounded to these many bits, so that sums over a slice are exact.
+_INPUT_BITS, _TERM_BITS, _SLICE_ROWS = 8, 20, 4096
+
+
+class _Loss(NamedTuple):
+    """A mean loss at some weights, with its derivatives."""
+
+    value: float
+    gradient: np.ndarray
+    curvature: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -72,34 +96,62 @@ class QualityModel:
         """A constant, and each feature's excess on either side, which levels off at 1."""
         standard = (features - self.centre) / self.spread
         excess = np.maximum(np.hstack([standard, -standard]) - 1, 0)
-        return np.insert(np.tanh(excess / 4), 0, 1, axis=1)
+        return np.insert(_rounded(np.tanh(excess / 4), _INPUT_BITS), 0, 1, axis=1)
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """The probability that each row of features is that of a good text."""
         return sigmoid(self.inputs(features) @ self.weights)
 
 
-def with_features(documents: DataFrame) -> DataFrame:
+def fit_lexicon(positives: DataFrame, max_positives: int = MAX_POSITIVES) -> np.ndarray:
+    """The hashed n-grams and words of at most `max_positives` trusted texts, as 1.5 MB of bits.
+
+    The texts are split into two halves by their hash, and every text is later compared with the
+    half that it cannot be in. Otherwise the sample would look more familiar than other good texts.
+    """
+    prepared(positives.sparkSession)
+    texts = positives.select(or_empty("text").alias("text")).withColumn("hash", F.xxhash64("text"))
+    chosen = texts.select("hash").distinct().orderBy("hash").limit(max_positives)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = np.zeros(2 * _FAMILIES << _SLOT_BITS, bool)
+        for batch in text_slices(batches):
+            for slots, _ in _slots(split_words(batch["text"]), batch["hash"].to_numpy() & 1):
+                used[slots] = True
+        bits = np.packbits(used).view(np.int64)
+        yield pa.record_batch({"index": np.flatnonzero(bits), "bits": bits[bits != 0]})
+
+    marked = texts.join(F.broadcast(chosen), "hash").mapInArrow(mark, "index bigint, bits bigint")
+    merged = marked.groupBy("index").agg(F.bit_or("bits").alias("bits")).toArrow()
+    lexicon = np.zeros(2 * _FAMILIES << _SLOT_BITS >> 6, np.int64)
+    lexicon[merged["index"].to_numpy()] = merged["bits"].to_numpy()
+    return lexicon.view(np.uint8)
+
+
+def with_features(documents: DataFrame, lexicon: np.ndarray | None = None) -> DataFrame:
     """Add `features`, statistics of the whole `text`, and `text_hash`, which its copies share.
 
-    A null text counts as the empty one, and columns of those names are replaced. Fitting and
-    scoring read the result several times, so store it first.
+    Without a `lexicon` they describe only the text's form. A null text counts as the empty one, a
+    long one needs some tens of times its size in memory, and columns of those names are replaced.
+    Fitting and scoring read the result several times, so store it first.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(lexicon)
 
     @F.arrow_udf("array<float>")
-    def statistics(texts: pa.Array) -> pa.Array:
-        matrix = np.vstack([_features(texts[rows]) for rows in slices(pc.binary_length(texts))])
+    def statistics(texts: pa.Array, hashes: pa.Array) -> pa.Array:
+        used = None if shared.value is None else np.unpackbits(shared.value)
+        other_half = ~hashes.to_numpy() & 1
+        parts = slices(pc.binary_length(texts))
+        matrix = np.vstack([_features(texts[rows], other_half[rows], used) for rows in parts])
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * N_FEATURES, matrix.ravel())
 
     text_hash = F.xxhash64(or_empty("text"))
-    return documents.withColumns({"features": statistics("text"), "text_hash": text_hash})
+    features = statistics("text", text_hash)
+    return documents.withColumns({"features": features, "text_hash": text_hash})
 
 
 def fit_quality(
-    unlabelled: DataFrame,
-    positives: DataFrame,
-    max_positives: int = MAX_POSITIVES,
-    shard_rows: int = SHARD_ROWS,
+    unlabelled: DataFrame, positives: DataFrame, max_positives: int = MAX_POSITIVES
 ) -> QualityModel:
     """Learn from the `features` of all `unlabelled` rows and of at most `max_positives` trusted.
 
@@ -111,19 +163,12 @@ def fit_quality(
     example = ["text_hash", "features"]
     chosen = positives.select(example).distinct().orderBy(example).limit(max_positives)
     trusted = _matrix(chosen.toArrow()["features"])
-    untrained = np.zeros(1 + 2 * N_FEATURES)
     with workspace(unlabelled.sparkSession) as scratch:
-        vectors = scratch.store(unlabelled.select(example).distinct())
-        n_shards = math.ceil(vectors.count() / shard_rows)
-        if not (len(trusted) and n_shards):
+        vectors = scratch.store(unlabelled.select(example).distinct().select("features"))
+        if not len(trusted) or vectors.isEmpty():
+            untrained = np.zeros(1 + 2 * N_FEATURES)
             return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), untrained, 0.5)
-
-        shards = vectors.withColumn("shard", F.pmod("text_hash", F.lit(n_shards)))
-        model = QualityModel(np.median(trusted, 0), trusted.std(0) + _LEAST_SPREAD, untrained, 0.5)
-        for _ in range(PASSES):
-            model = replace(model, weights=_averaged_descent(shards, trusted, model))
-            model = replace(model, prior=_estimated_prior(vectors, trusted, model))
-    return model
+        return _minimise(trusted, lambda model: _sums_over(vectors, model))
 
 
 def score_quality(featured: DataFrame, model: QualityModel) -> DataFrame:
@@ -139,49 +184,110 @@ def _score(model: QualityModel) -> Column:
     return quality("features")
 
 
-def _averaged_descent(shards: DataFrame, trusted: np.ndarray, model: QualityModel) -> np.ndarray:
-    """Rows are sorted and weights added as decimals, so that a retried task changes no digit."""
-
-    def descend_shard(rows: pa.Table) -> pa.Table:
-        features = _matrix(rows["features"])
-        unlabelled = model.inputs(features[np.lexsort(features.T)])
-        weights = _descend(model, model.inputs(trusted), unlabelled)
-        return pa.table({"index": np.arange(len(weights)), "weight": weights})
-
-    local = shards.groupBy("shard").applyInArrow(descend_shard, "index bigint, weight double")
-    average = F.avg(F.col("weight").cast("decimal(24,9)")).cast("double")
-    averages = dict(local.groupBy("index").agg(average).collect())
-    return np.array([averages[index] for index in range(len(averages))])
-
-
-def _descend(model: QualityModel, positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    """Lower the non-negative risk under the logistic loss, with per-coordinate step sizes."""
-    weights, squares = model.weights.copy(), np.full_like(model.weights, 1e-4)
-    positive_share = model.prior / len(positive)
-    for _ in range(_STEPS):
-        on_positive, on_unlabelled = positive @ weights, unlabelled @ weights
-        negative_risk = np.logaddexp(0, on_unlabelled).mean()
-        negative_risk -= positive_share * np.logaddexp(0, on_positive).sum()
-        gradient = sigmoid(on_unlabelled) @ unlabelled / len(unlabelled)
-        gradient -= positive_share * sigmoid(on_positive) @ positive
-        if negative_risk < 0:
-            gradient = -gradient
-        else:
-            gradient -= positive_share * sigmoid(-on_positive) @ positive
-        gradient += _WEIGHT_DECAY * weights
-        squares += gradient**2
-        weights -= _STEP_SIZE * gradient / np.sqrt(squares)
-    return weights
-
-
-def _estimated_prior(unlabelled: DataFrame, trusted: np.ndarray, model: QualityModel) -> float:
+def _minimise(trusted: np.ndarray, sums_at: Callable[[QualityModel], np.ndarray]) -> QualityModel:
+    """Newton steps on the risk, each with a new prior. A step that raises the risk is halved."""
+    start = np.zeros(1 + 2 * N_FEATURES)
+    model = QualityModel(np.median(trusted, 0), trusted.std(0) + _LEAST_SPREAD, start, 0.5)
+    positive = model.inputs(trusted)
+    unlabelled, _ = _unpacked(sums_at(model))
+    share = 1.0
+    for _ in range(MAX_PASSES):
+        sides = _risk_sides(model, positive, unlabelled)
+        weights = _rounded(model.weights + share * _newton_step(*sides), _TERM_BITS)
+        trial = replace(model, weights=weights)
+        reached, histogram = _unpacked(sums_at(trial))
+        after = max(side.value for side in _risk_sides(trial, positive, reached))
+        gain = max(side.value for side in sides) - after
+        if gain < -_TOLERANCE:
+            share /= 2
+            continue
+        model = replace(trial, prior=_estimated_prior(histogram, _histogram(trial.scores(trusted))))
+        unlabelled, share = reached, min(2 * share, 1.0)
+        if gain < _TOLERANCE:
+            break
+    return model
+
+
+def _risk_sides(model: QualityModel, positive: np.ndarray, unlabelled: _Loss) -> list[_Loss]:
+    """The regularised risk with its negative part at zero, and with that part as it is estimated.
+
+    The non-negative risk is the greater of the two. Under the logistic loss both are convex.
+    """
+    margins, share = positive @ model.weights, model.prior / len(positive)
+    missed = sigmoid(-margins)
+    clipped = _Loss(
+        share * np.logaddexp(0, -margins).sum(),
+        -share * missed @ positive,
+        share * (positive.T * missed * (1 - missed)) @ positive,
+    )
+    unbiased = _Loss(
+        unlabelled.value - share * margins.sum(),
+        unlabelled.gradient - share * positive.sum(axis=0),
+        unlabelled.curvature,
+    )
+    offset = model.weights - _PRESUMED_WEIGHT * (np.arange(len(model.weights)) > 0)
+    decay = offset @ offset / 2, offset, np.eye(len(offset))
+    return [
+        _Loss(*[own + _WEIGHT_DECAY * extra for own, extra in zip(side, decay)])
+        for side in (clipped, unbiased)
+    ]
+
+
+def _newton_step(first: _Loss, second: _Loss) -> np.ndarray:
+    """The step that most lowers the greater of two quadratics, by bisection on their mixture."""
+    low, high = 0.0, 1.0
+    for _ in range(40):
+        mixed = (low + high) / 2
+        _, gradient, curvature = (mixed * a + (1 - mixed) * b for a, b in zip(first, second))
+        step = -np.linalg.solve(curvature, gradient)
+        ours, theirs = (v + g @ step + step @ c @ step / 2 for v, g, c in (first, second))
+        low, high = (mixed, high) if ours > theirs else (low, mixed)
+    return step
+
+
+def _sums_over(vectors: DataFrame, model: QualityModel) -> np.ndarray:
+    """`_sums` over all partitions. They are integers, so their order changes no digit."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _SLICE_ROWS):
+                sums = _sums(_matrix(batch["features"][first : first + _SLICE_ROWS]), model)
+                yield pa.record_batch({"index": np.arange(len(sums)), "sum": sums})
+
+    parts = vectors.mapInArrow(partial_sums, "index bigint, sum bigint")
+    total = F.sum(F.col("sum").cast("decimal(28,0)")).cast("double").alias("sum")
+    return parts.groupBy("index").agg(total).toArrow().sort_by("index")["sum"].to_numpy()
+
+
+def _sums(features: np.ndarray, model: QualityModel) -> np.ndarray:
+    """The loss of calling these rows negative, its derivatives, and a histogram of their scores."""
+    inputs = model.inputs(features)
+    margins = inputs @ model.weights
+    scores, whole = sigmoid(margins), inputs * 2**_INPUT_BITS
+    terms = np.logaddexp(0, margins), scores, scores * (1 - scores)
+    losses, slopes, bends = (np.rint(term * 2**_TERM_BITS) for term in terms)
+    parts = [losses.sum()], slopes @ whole, ((whole.T * bends) @ whole).ravel(), _histogram(scores)
+    return np.concatenate(parts).astype(np.int64)
+
+
+def _unpacked(sums: np.ndarray) -> tuple[_Loss, np.ndarray]:
+    size = 1 + 2 * N_FEATURES
+    loss, gradient, curvature, histogram = np.split(sums, np.cumsum([1, size, size * size]))
+    unit, step = 1 / (histogram.sum() * 2.0**_TERM_BITS), 2.0**-_INPUT_BITS
+    square = curvature.reshape(size, size) * unit * step**2
+    return _Loss(loss[0] * unit, gradient * unit * step, square), histogram
+
+
+def _rounded(values: np.ndarray, bits: int) -> np.ndarray:
+    return np.rint(values * 2**bits) / 2**bits
+
+
+def _histogram(scores: np.ndarray) -> np.ndarray:
+    return np.bincount((scores * _SCORE_BINS).astype(int), minlength=_SCORE_BINS + 1)
+
+
+def _estimated_prior(*histograms: np.ndarray) -> float:
     """The ratio of unlabelled to positive mass above the threshold with the best upper bound."""
-    of_unlabelled = np.zeros(_SCORE_BINS + 1)
-    binned = unlabelled.select(F.floor(_score(model) * _SCORE_BINS).alias("bin"))
-    for score_bin, count in binned.groupBy("bin").count().collect():
-        of_unlabelled[score_bin] = count
-    bins = (model.scores(trusted) * _SCORE_BINS).astype(int)
-    histograms = of_unlabelled, np.bincount(bins, minlength=_SCORE_BINS + 1)
     above, positive_above = (np.cumsum(counts[::-1]) / counts.sum() for counts in histograms)
     noise = sum(math.sqrt(2 / counts.sum()) for counts in histograms)
     reached = positive_above > 0
@@ -189,7 +295,18 @@ def _estimated_prior(unlabelled: DataFrame, trusted: np.ndarray, model: QualityM
     return float(above[reached][best] / positive_above[reached][best])
 
 
-def _features(texts: pa.Array) -> np.ndarray:
+def _slots(words: Words, halves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per family, the slot of every occurrence in its text's half, and the bounds of the texts."""
+    eight_bytes_at = np.ndarray(len(words.data) - 7, "<u8", words.data, strides=(1,))
+    starts, per_text = ranges(words.starts, words.lengths), bounds_of(words.lengths)[words.bounds]
+    ahead = eight_bytes_at[starts]
+    families = [((ahead & (256**length - 1)) * GOLDEN_GAMMA, per_text) for length in _GRAM_BYTES]
+    for family, (hashes, bounds) in enumerate([*families, (word_hashes(words), words.bounds)]):
+        first = np.repeat((halves * _FAMILIES + family) << _SLOT_BITS, np.diff(bounds))
+        yield first + (hashes >> (64 - _SLOT_BITS)).view(np.int64), bounds
+
+
+def _features(texts: pa.Array, halves: np.ndarray, used: np.ndarray | None) -> np.ndarray:
     data, bounds = flat_bytes(utf8(texts))
     words = split_words(texts)
     n_bytes, n_words = np.maximum(np.diff(bounds), 1), np.diff(words.bounds)
@@ -208,8 +325,14 @@ def _features(texts: pa.Array) -> np.ndarray:
         repeats.append(keys[1:][keys[1:] == keys[:-1]] >> 40)
     shares += [np.bincount(rows, minlength=len(texts)) / np.maximum(n_words, 1) for rows in repeats]
 
+    strange = []
+    for slots, ends in _slots(words, halves):
+        n_known = 0 if used is None else np.diff(bounds_of(used[slots])[ends])
+        strange.append(1 - n_known / np.maximum(np.diff(ends), 1))
+
     word_bytes = np.diff(bounds_of(words.lengths)[words.bounds]) / np.maximum(n_words, 1)
-    columns = [*np.sqrt(shares), np.log1p(n_words), np.log1p(word_bytes)]
+    # Good texts have some strange names and quotations. A power keeps those far from gibberish.
+    columns = [*np.sqrt(shares), *np.power(strange, 3), np.log1p(n_words), np.log1p(word_bytes)]
     return np.column_stack(columns).astype(np.float32)
 
 

@@ -74,11 +74,14 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how likely it is good, learnt from the good labels alone."""
-    featured = materialize(quality_classifier.with_features(_texts(spark, data_dir)).drop("text"))
-    labels = read_table(spark, data_dir, "labels")
+    texts, labels = _texts(spark, data_dir), read_table(spark, data_dir, "labels")
     trusted = labels.where((F.col("quality") == 1) & ~in_fold(*QUALITY_HOLDOUT))
-    model = quality_classifier.fit_quality(featured, featured.join(trusted, "doc_id", "left_semi"))
-    scored = quality_classifier.score_quality(featured, model)
+    with workspace(spark) as scratch:
+        lexicon = quality_classifier.fit_lexicon(texts.join(trusted, "doc_id", "left_semi"))
+        featured = scratch.store(quality_classifier.with_features(texts, lexicon).drop("text"))
+        positives = featured.join(trusted, "doc_id", "left_semi")
+        model = quality_classifier.fit_quality(featured, positives)
+        scored = materialize(quality_classifier.score_quality(featured, model).drop("features"))
     return _predictions(scored, QUALITY_HOLDOUT, quality_classifier.THRESHOLD)
 
 

@@ -4,8 +4,16 @@ import zlib
 import numpy as np
 import pytest
 
-from fleetpulse.llm import queries
-from fleetpulse.llm.quality_classifier import THRESHOLD, fit_quality, score_quality, with_features
+from fleetpulse.llm import quality_classifier, queries
+from fleetpulse.llm.quality_classifier import (
+    N_FEATURES,
+    THRESHOLD,
+    QualityModel,
+    fit_lexicon,
+    fit_quality,
+    score_quality,
+    with_features,
+)
 from fleetpulse.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, TEXTS, prose, table_rows
 from tests.support import frame
@@ -22,7 +30,7 @@ def test_prior_and_classes_are_recovered_from_positives_alone(spark, prior):
     rng, n_good = random.Random(3), round(prior * 1500)
     rows = [(doc_id, web_text(rng, doc_id < n_good)) for doc_id in range(1500)]
     featured = materialize(with_features(frame(spark, TEXTS, rows)))
-    model = fit_quality(featured, featured.where("doc_id < 400"), max_positives=300, shard_rows=600)
+    model = fit_quality(featured, featured.where("doc_id < 400"), max_positives=300)
     assert model.prior == pytest.approx(prior, abs=0.03)
     scored = score_quality(featured, model).collect()
     assert np.mean([(row.score >= THRESHOLD) == (row.doc_id < n_good) for row in scored]) > 0.99
@@ -36,7 +44,7 @@ def test_masses_of_copies_and_row_order_leave_the_model_as_it_is(spark):
 
     def fit(own):
         featured = materialize(with_features(frame(spark, TEXTS, own)))
-        return fit_quality(featured, featured.where("doc_id < 300"), shard_rows=400)
+        return fit_quality(featured, featured.where("doc_id < 300"))
 
     plain, crowded = fit(rows), fit(copies + rows[::-1])
     assert crowded.prior == plain.prior
@@ -55,8 +63,9 @@ def test_features_depend_on_the_whole_text_and_not_on_its_neighbours(spark):
 
 
 def test_odd_rows_and_old_columns(spark):
-    rows = [(None, text, "old", "old") for text in ODD_TEXTS * 2]
-    featured = with_features(frame(spark, f"{TEXTS}, score string, count string", rows))
+    rows = [(None, text, "old", "old", "old", "old") for text in ODD_TEXTS * 2]
+    clashing = "score string, count string, features string, text_hash string"
+    featured = with_features(frame(spark, f"{TEXTS}, {clashing}", rows))
     scored = score_quality(featured, fit_quality(featured, featured.where("text = 'one'")))
     scores = [row.score for row in scored.collect()]
     assert scores[: len(ODD_TEXTS)] == pytest.approx(scores[len(ODD_TEXTS) :])
@@ -77,3 +86,44 @@ def test_query_is_accurate_on_the_held_out_fold(spark, data_root):
     for label in (0, 1):
         own = [row for row in found if row.held_out and truth.get(row.doc_id) == label]
         assert np.mean([row.predicted == label for row in own]) > 0.97
+
+
+def test_summed_parts_give_the_plain_risk_and_its_gradient():
+    rng = np.random.default_rng(7)
+    trusted, unlabelled = rng.normal(size=(200, N_FEATURES)), rng.normal(0, 3, (900, N_FEATURES))
+
+    def model_at(weights):
+        return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), weights, 0.6)
+
+    def plain_risk(weights):
+        ours, theirs = (model_at(weights).scores(rows) for rows in (trusted, unlabelled))
+        negative = -np.log(1 - theirs).mean() + 0.6 * np.log(1 - ours).mean()
+        decay = 1e-4 / 2 * (weights[0] ** 2 + ((weights[1:] + 6) ** 2).sum())
+        return -0.6 * np.log(ours).mean() + max(negative, 0) + decay
+
+    for slope in (0.25, -2.0):
+        model = model_at(np.insert(np.full(2 * N_FEATURES, slope), 0, 1))
+        whole = quality_classifier._sums(unlabelled, model)
+        parts = [quality_classifier._sums(own, model) for own in np.array_split(unlabelled[::-1], 7)]
+        assert np.array_equal(sum(parts), whole)
+        loss, _ = quality_classifier._unpacked(whole)
+        sides = quality_classifier._risk_sides(model, model.inputs(trusted), loss)
+        risk = max(sides, key=lambda side: side.value)
+        nudged = [plain_risk(model.weights + 1e-6 * axis) for axis in np.eye(len(model.weights))]
+        assert risk.value == pytest.approx(plain_risk(model.weights), abs=1e-5)
+        assert risk.gradient == pytest.approx((nudged - plain_risk(model.weights)) / 1e-6, abs=1e-4)
+
+
+def test_gibberish_of_the_right_form_is_rejected(spark):
+    rng = random.Random(5)
+    texts = frame(spark, TEXTS, [(doc_id, web_text(rng, doc_id < 700)) for doc_id in range(900)])
+    lexicon = fit_lexicon(texts.where("doc_id < 400"))
+    featured = materialize(with_features(texts, lexicon))
+    model = fit_quality(featured, featured.where("doc_id < 400"))
+    # Deliberately corrupted text, made up for the test.
+    good = prose(rng, 120)
+    scrambled = "".join(own if own == " " else chr(rng.randint(97, 122)) for own in good)
+    numbers = " ".join(str(rng.randrange(10**8)) for _ in range(120))
+    probes = frame(spark, TEXTS, enumerate([good, scrambled, numbers, "x" * 70_000, ""]))
+    scored = score_quality(with_features(probes, lexicon), model).collect()
+    assert [row.doc_id for row in scored if row.score >= THRESHOLD] == [0]
