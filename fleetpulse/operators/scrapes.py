@@ -18,7 +18,7 @@ from fleetpulse.operators.responses import (
     is_allowed,
     parse_responses,
 )
-from fleetpulse.operators.users import listed_accounts, user_digests
+from fleetpulse.operators.users import account_rows, user_digests
 from fleetpulse.sources.registry import enabled_instances
 
 # The keys under which a settings document may hold its configuration, in order of preference.
@@ -48,17 +48,15 @@ def assemble_scrapes(responses: DataFrame, resources: Sequence[str] | None = Non
         responses = responses.where(F.col("resource").isin(*resources))
     chosen = RESOURCES if resources is None else resources
     others = [resource for resource in chosen if resource != "users"]
-    kept = [value.alias(name) for resource in others for name, value in _kept_of(resource).items()]
-    parsed = parse_responses(responses.where(~F.col("resource").eqNullSafe("users")), others)
-    digests = parsed.select(*SCRAPE_KEY, "fetched_at", *kept)
+    kept = {name: value for resource in others for name, value in _kept_of(resource).items()}
+    digests = parse_responses(responses, chosen).withColumns(kept)
+    merged = [F.first(name, ignorenulls=True).alias(name) for name in kept]
+    merged.append(F.max("fetched_at").alias("fetched_at"))
     if "users" in chosen:
-        users = user_digests(listed_accounts(responses))
-        digests = digests.unionByName(users, allowMissingColumns=True)
-    names = [name for name in digests.columns if name not in (*SCRAPE_KEY, "fetched_at")]
-    scrapes = digests.groupBy(*SCRAPE_KEY).agg(
-        F.max("fetched_at").alias("created"),
-        *[F.first(name, ignorenulls=True).alias(name) for name in names],
-    )
+        scrapes = user_digests(account_rows(digests, list(kept)), merged)
+    else:
+        scrapes = digests.groupBy(*SCRAPE_KEY).agg(*merged)
+    scrapes = scrapes.withColumnRenamed("fetched_at", "created")
     return resolve_settings(scrapes) if set(SETTINGS_RESOURCES) <= set(chosen) else scrapes
 
 

@@ -1,6 +1,8 @@
 """User listings, taken apart into one row per account so that a large one spreads over tasks."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import variants
@@ -8,15 +10,22 @@ from fleetpulse.operators.responses import SCRAPE_KEY, parse_responses
 
 
 def listed_accounts(responses: DataFrame) -> DataFrame:
-    """A row per element of each `users` response, and one for a response that has none.
+    """The `account_rows` of the `users` responses."""
+    return account_rows(parse_responses(responses.where(F.col("resource") == "users"), ["users"]))
+
+
+def account_rows(parsed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """A row per element of each user listing, and one for any parsed response that has none.
 
-    A `live` account has its `user_id` and `roles`. `opens` marks the first row of a usable response.
+    A `live` account has its `user_id` and `roles`. `opens` marks the first row of a usable listing.
+    The `carried` columns, which other kinds of response fill, stay.
     """
-    listings = parse_responses(responses.where(F.col("resource") == "users"), ["users"])
-    elements = listings.select(
+    usable = (F.col("resource") == "users") & (F.col("verdict") == "ok")
+    elements = parsed.select(
         *SCRAPE_KEY,
         "fetched_at",
-        "verdict",
+        *carried,
+        usable.alias("usable"),
         F.posexplode_outer("doc.users.rows.doc").alias("position", "account"),
     )
     account = F.col("account")
@@ -24,7 +33,8 @@ def listed_accounts(responses: DataFrame) -> DataFrame:
     return elements.withColumn("live", live).select(
         *SCRAPE_KEY,
         "fetched_at",
-        ((F.col("verdict") == "ok") & (F.zeroifnull("position") == 0)).alias("opens"),
+        *carried,
+        (F.col("usable") & (F.zeroifnull("position") == 0)).alias("opens"),
         "live",
         F.when(F.col("live"), account["_id"]).alias("user_id"),
         F.when(F.col("live"), variants.strings(account["roles"])).alias("roles"),
@@ -37,22 +47,21 @@ def role_members(accounts: DataFrame) -> DataFrame:
     return identified.select(*SCRAPE_KEY, F.explode("roles").alias("role"), "user_id").distinct()
 
 
-def user_digests(accounts: DataFrame) -> DataFrame:
-    """Per scrape, `fetched_at` and `users`, which is null unless the response is usable.
+def user_digests(accounts: DataFrame, carried: Sequence[Column]) -> DataFrame:
+    """Per scrape, the `carried` aggregates and `users`, which is null without a usable listing.
 
     However many users there are, they have few sets of roles. So `users` holds just `n_accounts`
     and the `role_sets`, each with its `roles`, the `n_ids` that have exactly those, and the
     `n_named` among these ids that are not empty. An id has the roles of all its live accounts.
     """
-    fetched_at = F.max("fetched_at").alias("fetched_at")
     per_id = accounts.groupBy(*SCRAPE_KEY, "user_id").agg(
-        fetched_at,
+        *carried,
         F.count_if("opens").alias("n_copies"),
         F.count_if("live").alias("n_live"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("roles")))).alias("roles"),
     )
     per_set = per_id.groupBy(*SCRAPE_KEY, "roles").agg(
-        fetched_at,
+        *carried,
         F.sum("n_copies").alias("n_copies"),
         F.sum("n_live").alias("n_live"),
         F.count("user_id").alias("n_ids"),
@@ -60,8 +69,8 @@ def user_digests(accounts: DataFrame) -> DataFrame:
     )
     # A response that has landed twice lists every account twice.
     n_accounts = F.try_divide(F.sum("n_live"), F.sum("n_copies")).cast("bigint")
-    role_sets = F.collect_list(F.struct("roles", "n_ids", "n_named"))
+    role_sets = F.collect_list(F.when(F.size("roles") > 0, F.struct("roles", "n_ids", "n_named")))
     digest = F.struct(n_accounts.alias("n_accounts"), role_sets.alias("role_sets"))
     return per_set.groupBy(*SCRAPE_KEY).agg(
-        fetched_at, F.when(n_accounts.isNotNull(), digest).alias("users")
+        *carried, F.when(n_accounts.isNotNull(), digest).alias("users")
     )
