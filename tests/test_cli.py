@@ -28,7 +28,8 @@ def test_a_refreshed_report_can_be_queried_in_sql(spark, data_root, tmp_path, ca
     assert rows_of(pq.read_table(output)) == rows_of(run_sql(sample, statement("form_completions")))
 
     assert main(["obsolete", *places]) == 0
-    merged = [f"{stored.path}/load=000001-replace", f"{stored.path}/load=000002-append"]
+    loads = ["000001-replace-20240131T120000.000000", "000002-append"]
+    merged = [f"{stored.path}/load={name}" for name in loads]
     assert capsys.readouterr().out.split() == merged
 
 

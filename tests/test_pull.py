@@ -11,6 +11,7 @@ from pyspark.sql import Row
 
 from fleetpulse.operators.feeds import remote_condition, with_feeds
 from fleetpulse.plans import pull
+from fleetpulse.plans.pickup import absorb_feeds
 from fleetpulse.queries.statements import statement
 from fleetpulse.session import overridden
 from fleetpulse.sources.databases import Databases, Span
@@ -94,6 +95,18 @@ def test_an_unreadable_source_is_named_keeps_its_mark_and_stops_no_other(spark,
     assert rows_of(pull.source_rows(feeds), "partner") == [("a",), ("b",), ("c",)]
 
 
+def test_pulled_rows_reach_their_extract_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pull, "TENANT_SCHEMAS", ["progress"])
+    stores = StandIns(tmp_path, {"a": "Active"})
+    warehouse = warehouse_at(spark, tmp_path, tmp_path)
+    assert absorb_feeds(warehouse, ["submissions"])["submissions"].isEmpty()
+    for seq in "12":
+        stores.add("a", "progress", [(seq, "h/main", AS_OF), ("0", "h/main", AS_OF)])
+        pull.pull_databases(warehouse, stores.databases, AS_OF)
+        absorb_feeds(warehouse, ["progress"])
+    assert rows_of(absorb_feeds(warehouse, ["progress"])["progress"], "seq") == [("1",), ("2",)]
+
+
 def test_files_are_asked_only_for_rows_past_the_mark_and_in_the_look_back(spark, tmp_path):
     stores = StandIns(tmp_path, {"a": "Active"})
     for _ in range(4):
