@@ -146,7 +146,9 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def occurrences(batch: pa.RecordBatch) -> pa.Table:
         words, rows = _split(batch["text"])
-        return pa.table({"lang": batch["lang"].take(rows), "feature": words, "n": np.ones_like(rows)})
+        return pa.table(
+            {"lang": batch["lang"].take(rows), "feature": words, "n": np.ones_like(rows)}
+        )
 
     return _combined(map(occurrences, text_slices(batches)))
 
@@ -281,7 +283,9 @@ def _verdicts(totals: DataFrame, model: LanguageModel) -> DataFrame:
     best = F.col("best")
     winner = F.element_at(F.lit(model.languages), F.array_position("gains", best).cast("int"))
     scale = F.col("n") * _UNITS_PER_NAT
-    odds = F.aggregate("gains", F.lit(0.0), lambda total, gain: total + F.exp((gain - best) / scale))
+    odds = F.aggregate(
+        "gains", F.lit(0.0), lambda total, gain: total + F.exp((gain - best) / scale)
+    )
     verdict = F.struct(winner.alias("lang_pred"), (1 / odds).alias("score"))
     with_best = totals.withColumn("best", evaluated_once(F.array_max("gains")))
     return with_best.select(*DOCUMENT_KEY, verdict.alias("verdict"))

@@ -129,7 +129,9 @@ def siblings(proof: Column) -> Column:
 def _with_position(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each node's `position` in its tree. Trees are counted off in even segments."""
     segment = quantile_segment(nodes, ["tree", *order])
-    counted = with_total_before(nodes.withColumn("one", F.lit(1)), ["tree"], order, [segment], "one")
+    counted = with_total_before(
+        nodes.withColumn("one", F.lit(1)), ["tree"], order, [segment], "one"
+    )
     return counted.select(*nodes.columns, F.col("before").alias("position"))
 
 
@@ -178,7 +180,9 @@ def _hashed_blocks(leaves: DataFrame) -> DataFrame:
         return F.array_append(levels, F.array_join(parents, "").cast("binary"))
 
     spans = F.lit([FAN_OUT**height for height in range(BLOCK_LEVELS)])
-    grown = F.aggregate(F.filter(spans, lambda span: span < F.col("n_leaves")), "levels", with_parents)
+    grown = F.aggregate(
+        F.filter(spans, lambda span: span < F.col("n_leaves")), "levels", with_parents
+    )
     return (
         lookup(blocks, sizes, ["tree"])
         .withColumn("levels", evaluated_once(grown))

@@ -51,7 +51,9 @@ def test_likeness_falls_with_the_edit_distance(spark):
 
 def test_likeness_follows_edits_in_text_without_spaces(spark):
     rng = random.Random(8)
-    text, other = ("".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(2000)) for _ in range(2))
+    text, other = (
+        "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(2000)) for _ in range(2)
+    )
     edits = [text, f"{text[:900]}x{text[901:]}", text[:1300] + other[1300:], other]
     _, slight, heavy, unrelated = likeness_to_first(spark, edits)
     assert slight > 0.9 > heavy > 0.1 > unrelated

@@ -52,7 +52,9 @@ def test_groups_match_the_plain_ones_for_any_cell_size(spark, cell_words):
 def test_forms_ties_and_a_long_chain(spark):
     chain = {"z" * (5 + step): 3 * 2**step for step in range(12)}
     counts = {"house": 6, "mouse": 6, "louse": 3, "hosue": 3, "horse": 4, **chain}
-    found = {row[0]: row[1:] for row in rows_of(group_variants(frame(spark, VOCABULARY, counts.items())))}
+    found = {
+        row[0]: row[1:] for row in rows_of(group_variants(frame(spark, VOCABULARY, counts.items())))
+    }
     assert found["louse"] == ("house", "house", 3, 2, 6)
     assert found["horse"] == (None, "horse", 4, 1, None)
     assert found["hosue"] == (None, "hosue", 3, 0, None)
@@ -73,7 +75,9 @@ def test_odd_and_repeated_rows_with_clashing_columns(spark):
 
 def test_words_are_counted_over_whole_texts(spark):
     texts = [*ODD_TEXTS, "ÉCOLE École éCOLE four", "ÉCOLE-École, abcde1abcde_ABCDE"]
-    found = count_words(letter_runs(frame(spark, TEXTS, enumerate(texts)).withColumn("word", F.lit(1))))
+    found = count_words(
+        letter_runs(frame(spark, TEXTS, enumerate(texts)).withColumn("word", F.lit(1)))
+    )
     assert rows_of(found) == [("abcde", 3), ("again", 9000), ("École", 4)]
 
 
