@@ -73,7 +73,9 @@ def _pieces(tokens: Column) -> Column:
 
     def advance(before: Column, token: Column) -> Column:
         place, starts = before["place"], before["starts"]
-        depth = before["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        depth = before["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast(
+            "int"
+        )
         was_deep, is_deep = before["depth"] > KEPT_DEPTH, depth > KEPT_DEPTH
         return state(
             place + 1,

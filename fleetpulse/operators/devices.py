@@ -84,7 +84,9 @@ def outdated_browsers(devices: DataFrame, unversioned_uploads: DataFrame) -> Dat
 
 def low_disk_users(devices: DataFrame, max_mb: int = LOW_DISK_MB) -> DataFrame:
     """Each user's latest reading of at most `max_mb` free, even if they have freed space since."""
-    return latest_low_readings(devices, max_mb).select(*USER_KEY, _free_mb().alias("free_storage_mb"))
+    return latest_low_readings(devices, max_mb).select(
+        *USER_KEY, _free_mb().alias("free_storage_mb")
+    )
 
 
 def latest_low_readings(devices: DataFrame, max_mb: int = LOW_DISK_MB) -> DataFrame:

@@ -147,7 +147,9 @@ def _candidates(weighted: DataFrame, scratch: Scratch) -> DataFrame:
         sizes = filed.where(has_more).groupBy(F.col("key").alias("crowded")).count()
         crowded = scratch.store(sizes.where(F.col("count") > _CROWDED).select("crowded"))
         is_crowded = F.col("key") == F.col("crowded")
-        found.append(lookup(asking, filed.join(crowded, is_crowded & has_more, "left_anti"), ["key"]))
+        found.append(
+            lookup(asking, filed.join(crowded, is_crowded & has_more, "left_anti"), ["key"])
+        )
         if crowded.isEmpty():
             return reduce(DataFrame.union, found)
         originals = scratch.store(filed.join(crowded, is_crowded & has_more, "left_semi"))

@@ -32,7 +32,9 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![\d.eE+-])"
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|{STRING})*+){_NUMBER}'
 
 _TOKEN = re.compile(rf'({STRING})\s*+:|(""|[\[\]{{}}0]|true|false|null)')
-_SCALAR_TYPES = {'""': "string", "0": "number", "true": "boolean", "false": "boolean", "null": "null"}
+_SCALAR_TYPES = {
+    '""': "string", "0": "number", "true": "boolean", "false": "boolean", "null": "null"
+}
 _PATH_ESCAPES = str.maketrans({"\\": "\\\\", ".": "\\.", "[": "\\["})
 
 

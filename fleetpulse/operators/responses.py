@@ -109,5 +109,7 @@ def _read_body(field: str) -> Column:
     if field in _LISTING_SCHEMAS:
         own, parsed = resource == field, parse_json(body, _LISTING_SCHEMAS[field])
     else:
-        own, parsed = resource.isin(*SETTINGS_RESOURCES) & body.rlike(r"^\s*\{"), parse_variant(body)
+        own, parsed = resource.isin(*SETTINGS_RESOURCES) & body.rlike(r"^\s*\{"), parse_variant(
+            body
+        )
     return F.when(own & F.col("error").isNull(), parsed).alias(field)

@@ -92,7 +92,9 @@ def extract_census(warehouse: Warehouse) -> DataFrame:
         for kind, rows in stored_extracts(warehouse).items()
     )
     per_day = tasks.union(errors).groupBy("extract_name", "partner_name", "day")
-    return per_day.agg(F.count("*").alias("n_rows"), F.count_distinct("doc_id").alias("n_documents"))
+    return per_day.agg(
+        F.count("*").alias("n_rows"), F.count_distinct("doc_id").alias("n_documents")
+    )
 
 
 def _docs(warehouse: Warehouse) -> DataFrame:

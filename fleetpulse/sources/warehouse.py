@@ -207,7 +207,9 @@ class StoredTable:
         if len(chosen) > 1:
             rows = self._rows(chosen)
             gathered = rows.hint("rebalance", *filter(None, [self.partition_by]))
-            self._write(merge(rows) if merge else gathered, f"merge{chosen[0].since}", live[-1].label)
+            self._write(
+                merge(rows) if merge else gathered, f"merge{chosen[0].since}", live[-1].label
+            )
             self.remove_own_obsolete()
 
     def obsolete_folders(self) -> list[str]:

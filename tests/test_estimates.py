@@ -199,7 +199,9 @@ def test_wordings_of_common_words_have_few_candidates_and_lose_no_original(spark
     texts = frame(spark, "wording_id bigint, text string", enumerate(map(" ".join, wordings)))
     with Scratch(spark) as scratch:
         weighted = feedback._weighted_words(texts.withColumn("wording", F.split("text", " ")))
-        pairs = rows_of(feedback._candidates(scratch.store(weighted), scratch), "wording_id", "neighbour")
+        pairs = rows_of(
+            feedback._candidates(scratch.store(weighted), scratch), "wording_id", "neighbour"
+        )
     assert len(pairs) < 25 * len(wordings)
     assert {(n, 20_000 + n) for n in range(500)} <= set(pairs)
 

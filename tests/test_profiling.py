@@ -48,7 +48,9 @@ def plain_profile(documents) -> list[tuple]:
 
 def profile_of(spark, texts):
     docs = tenant_frame(spark, "docs", [("p", text) for text in texts])
-    return field_profile(docs, docs.limit(0), frame(spark, "snapshots", []), frame(spark, "urls", []))
+    return field_profile(
+        docs, docs.limit(0), frame(spark, "snapshots", []), frame(spark, "urls", [])
+    )
 
 
 def test_the_profile_of_a_fleet_matches_the_plain_one(spark, fleet_dir):

@@ -30,7 +30,9 @@ class StandIns:
 
     def __init__(self, folder, statuses):
         self.folder, self.sizes = folder, Counter()
-        self.databases = Databases("parquet", {"path": f"{folder}/{{partner_name}}/{{table}}.parquet"})
+        self.databases = Databases(
+            "parquet", {"path": f"{folder}/{{partner_name}}/{{table}}.parquet"}
+        )
         land(folder, "partners", [(name, None, 1, status) for name, status in statuses.items()])
         for name in [name for name, status in statuses.items() if status == "Active"]:
             for table in TENANT_SCHEMAS:
@@ -132,7 +134,9 @@ def test_a_database_is_read_in_tasks_whose_bounds_come_from_its_rows():
 def test_the_sql_sent_to_a_database_loses_no_needed_row(spark, fleets, table):
     """DuckDB runs the statements, which keep to the syntax that it shares with PostgreSQL."""
     storable = " WHERE json_valid(doc)" if "doc string" in SCHEMAS[table] else ""
-    rows = run_sql(fleets["damaged"], f"SELECT *, row_number() OVER () AS row_id FROM {table}{storable}")
+    rows = run_sql(
+        fleets["damaged"], f"SELECT *, row_number() OVER () AS row_id FROM {table}{storable}"
+    )
     span = Span(PARTNER, 8, len(rows))
     with duckdb.connect() as database:
         database.register(table, rows)

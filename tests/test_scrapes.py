@@ -256,7 +256,9 @@ def test_deep_values_and_long_keys_cost_a_scrape_nothing(spark, assessed):
     assert [analysis[name] for name in figures] == [4, 1, 1, 8]
     assert stored["dashboard_datasource"] == '[{"id":"x"}]'
     settings = json.loads(stored["settings"].replace(deep, '"deep"'))
-    assert (settings["x"], settings[long], settings["settings"]["purge"]) == ("deep", 1, {"keep": 1})
+    assert (settings["x"], settings[long], settings["settings"]["purge"]) == (
+        "deep", 1, {"keep": 1}
+    )
 
 
 def test_a_large_listing_leaves_only_its_sets_of_roles_in_the_scrape(assembled):
