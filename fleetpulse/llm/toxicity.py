@@ -2,20 +2,18 @@
 
 The learner is that of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Its
 per-coordinate rates let a rare insult learn as fast as a common word, and its L1 term leaves most
-weights at exactly zero, so the model is small enough to broadcast. One learner sees every example of
-a bounded sample: split between learners, the evidence for a rare insult would stay within the L1
-term of each. It reads the examples back from a temporary file, a shard at a time, so its memory is
-bounded by the number of possible features. Scoring is parallel and needs no shuffle.
+weights at exactly zero, so the model is small enough to broadcast.
+
+Every pass over the examples is parallel. The first counts each feature's toxic and clean examples,
+and admits those that lean to one side by more than chance. The second stores the examples as short
+vectors of admitted features in the shared folder. Each update then applies the gradient of one batch
+of them, summed over all partitions, so the evidence for a rare insult is never divided between
+learners and a lost executor costs part of one update. Scoring needs no shuffle.
 """
 
 import math
-import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from io import BufferedRandom
-from itertools import islice
-from tempfile import TemporaryFile
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +37,12 @@ THRESHOLD = 0.3
 MAX_EXAMPLES = 50_000
 SHARD_BYTES = 12 << 20
 
+# A model has this many weights at most, which bounds all that is collected or broadcast.
+MAX_FEATURES = 1 << 18
+
+# The likelihood-ratio statistic that a feature unrelated to the labels exceeds once in a hundred.
+MIN_EVIDENCE = 6.63
+
 # The words of a feature, by their distance from its first: a word, a bigram and two skip-grams.
 PATTERNS = ((0,), (0, 1), (0, 2), (0, 3))
 
@@ -51,22 +55,33 @@ FAMILY_BITS = 24
 
 _ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pN\pM]"
-_BIAS = -1
 _TYPICAL_WORDS = 256
 
-# The weights jump with every mistake, so they are averaged at this many points of the last epoch.
-_AVERAGED_POINTS = 16
+# Features are counted in blocks of this many bits, each in one dense array.
+_BLOCK_BITS = 20
+
+# Gradients are summed as whole multiples of this, so that their order cannot change the sum.
+_GRADIENT_UNIT = 2.0**-24
+
+# At most this many tasks share an update, and each returns one number per feature at most.
+_UPDATE_TASKS = 32
 
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learner's settings. A coordinate's rate is alpha / (beta + norm of its gradients)."""
+    """The learner's settings. A coordinate's rate is alpha / (beta + norm of its gradients).
+
+    An epoch is one update for each of the `batches` that the examples are dealt into by a hash.
+    The weights jump with every update, so the model is their mean over the last `averaged_epochs`.
+    """
 
     alpha: float = 30.0
     beta: float = 1.0
     l1: float = 0.7
     l2: float = 0.0
-    epochs: int = 10
+    epochs: int = 8
+    batches: int = 4
+    averaged_epochs: int = 2
 
 
 @dataclass(frozen=True)
@@ -78,51 +93,45 @@ class ToxicityModel:
     bias: float
 
 
-class _Shard(NamedTuple):
-    """Some examples. The features and values of example i lie from bounds[i] to bounds[i + 1]."""
-
-    labels: np.ndarray
-    bounds: np.ndarray
-    features: np.ndarray
-    values: np.ndarray
-
-
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     learner: Ftrl = Ftrl(),
     max_examples: int = MAX_EXAMPLES,
     shard_bytes: int = SHARD_BYTES,
+    max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `max_examples` labelled documents.
 
     `labels` has `doc_id` and `label`, which is 1 for toxic and 0 for clean. Null labels are
-    ignored, and copies of a labelled text count once. With no examples every text scores 0. The
-    model depends neither on row order, nor on partitioning, nor on `shard_bytes`, which only limits
-    the text whose vectors are in memory at once.
+    ignored, the greater of conflicting ones counts, and copies of a labelled text count once. With
+    no examples every text scores 0. The model has room for the `max_features` most telling
+    features. It depends neither on row order, nor on partitioning, nor on `shard_bytes`, which only
+    limits the text whose features are in memory at once.
     """
-
-    def learn(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _learn(_hashed_shards(examples, shard_bytes), learner)
-
     with workspace(documents.sparkSession) as scratch:
         examples = scratch.store(labelled_sample(documents, labels, max_examples).distinct())
-        if examples.isEmpty():
+        is_toxic = F.col("label") > 0
+        n_clean, n_toxic = examples.agg(F.count_if(~is_toxic), F.count_if(is_toxic)).first()
+        if not n_clean + n_toxic:
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -math.inf)
-        learnt = (
-            examples.coalesce(1)
-            .sortWithinPartitions(F.xxhash64("text", "label"))
-            .mapInArrow(learn, "feature bigint, weight double")
-            .toArrow()
-        )
-    features, weights = (column.to_numpy() for column in learnt.columns)
-    return ToxicityModel(features[1:], weights[1:], float(weights[0]))
+        batch = F.pmod(F.xxhash64("text"), F.lit(learner.batches)).cast("int").alias("batch")
+        examples = examples.select("text", is_toxic.alias("toxic"), batch)
+        evidence = _evidence(_counted_blocks(examples, shard_bytes), n_clean, n_toxic)
+        admitted = evidence.orderBy(F.desc("evidence"), "feature").limit(max_features).toArrow()
+        features = np.sort(admitted["feature"].to_numpy())
+        vectors = scratch.store(_example_vectors(examples, features), "batch")
+        weights = _descend(vectors, len(features) + 1, learner)
+    used = np.flatnonzero(weights[1:])
+    return ToxicityModel(features[used], weights[1:][used], float(weights[0]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, from 0 to 1, replacing a column of that name.
 
-    It depends on the whole text and nothing else. A null or empty text scores by the bias alone.
+    It depends on the whole text and nothing else, so repeated rows score alike. A null or empty
+    text scores by the bias alone, and an empty table stays empty. A very long text is hashed at
+    once, at about a hundred bytes of memory for each of its own.
     """
     shared = documents.sparkSession.sparkContext.broadcast(
         (model.features, model.weights, model.bias)
@@ -170,104 +179,137 @@ def _vectors(
     return rows, keys.astype(np.int32), values.astype(np.float32)
 
 
-def _margins(texts: pa.Array, known: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
+def _known_vectors(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As `_vectors`, but of the `known` features alone, and with their places in that array."""
     rows, features, n_words = _occurrences(texts)
     slots = pc.index_in(features, pa.array(known)).fill_null(-1).to_numpy()
-    rows, slots, values = _vectors(rows[slots >= 0], slots[slots >= 0], n_words)
+    return _vectors(rows[slots >= 0], slots[slots >= 0], n_words)
+
+
+def _margins(texts: pa.Array, known: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
+    rows, slots, values = _known_vectors(texts, known)
     return bias + np.bincount(rows, weights[slots] * values, len(texts))
 
 
-def _hashed_shards(examples: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[_Shard]:
-    for batch in examples:
-        for shard in slices(pc.binary_length(batch["text"]), shard_bytes):
-            texts, parts = batch["text"][shard], []
-            for part in _slices(texts):
-                rows, features, values = _vectors(*_occurrences(texts[part]))
-                parts.append((rows + part.start, features, values))
-            rows, features, values = map(np.concatenate, zip(*parts))
-            bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
-            labels = batch["label"][shard].to_numpy(zero_copy_only=False)
-            yield _Shard(labels, bounds, features, values)
+def _counted_blocks(examples: DataFrame, shard_bytes: int) -> DataFrame:
+    """Per shard and `block` of features, how many examples of each kind have each feature.
+
+    A cell is a feature's place in its block, doubled, plus one for the toxic examples. The cells
+    ascend, so they travel as the `gaps` between them, which compress far better.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in slices(pc.binary_length(batch["text"]), shard_bytes):
+                yield _count_shard(batch[shard])
+
+    return examples.mapInArrow(count, "block int, gaps array<int>, counts array<int>")
+
 
+def _count_shard(shard: pa.RecordBatch) -> pa.RecordBatch:
+    toxic, keys = shard["toxic"].to_numpy(zero_copy_only=False), []
+    for part in _slices(shard["text"]):
+        rows, features, _ = _vectors(*_occurrences(shard["text"][part]))
+        keys.append(features << 1 | toxic[part][rows])
+    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    blocks, cells = np.divmod(keys, 2 << _BLOCK_BITS)
+    starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+    gaps = np.diff(cells, prepend=np.int32(0))
+    gaps[starts] = cells[starts]
+    bounds = np.append(starts, len(keys))
+    counts = _lists(bounds, counts.astype(np.int32))
+    return pa.record_batch({"block": blocks[starts], "gaps": _lists(bounds, gaps), "counts": counts})
 
-def _learn(shards: Iterator[_Shard], learner: Ftrl) -> pa.RecordBatch:
-    """The bias and the weights that are not zero, by ascending feature.
 
-    A feature of a single example in all shards can only memorise it, and is left out.
+def _evidence(blocks: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
+    """Each `feature` whose `evidence`, the G statistic against the labels, is `MIN_EVIDENCE` or more.
+
+    A feature of a single example can only memorise it, and is left out.
     """
-    n_examples, n_uses = 0, np.zeros((len(PATTERNS) + 1) << FAMILY_BITS, np.uint8)
-    with TemporaryFile() as numbered:
-        with TemporaryFile() as hashed:
-            for shard in shards:
-                seen, counts = np.unique(shard.features, return_counts=True)
-                n_uses[seen] = np.minimum(n_uses[seen] + counts, 2)
-                n_examples += len(shard.labels)
-                _append(hashed, shard)
-            known = np.packbits(n_uses > 1, bitorder="little")
-            del n_uses
-            for shard in _numbered(_stored(hashed), known.view("<u8")):
-                _append(numbered, shard)
-        slots, weights = _descend(numbered, n_examples, int(np.bitwise_count(known).sum()), learner)
-    features = np.flatnonzero(np.unpackbits(known, bitorder="little"))[slots[1:] - 1]
-    return pa.record_batch({"feature": np.insert(features, 0, _BIAS), "weight": weights})
-
-
-def _numbered(shards: Iterator[_Shard], known: np.ndarray) -> Iterator[_Shard]:
-    """Keep the features whose bit is set in `known`, as slots from 1. The bias leads, in slot 0."""
-    n_before = bounds_of(np.bitwise_count(known))
-    for labels, bounds, features, values in shards:
-        bits_up_to = known[features >> 6] << (63 - (features & 63)).astype(np.uint64)
-        kept = np.flatnonzero(bits_up_to >> 63)
-        slots = (n_before[features >> 6] + np.bitwise_count(bits_up_to)).astype(np.int32)
-        bounds = np.searchsorted(kept, bounds)
-        starts = bounds[:-1]
-        slots, values = np.insert(slots[kept], starts, 0), np.insert(values[kept], starts, 1)
-        yield _Shard(labels, bounds + np.arange(len(bounds)), slots, values)
-
-
-def _descend(
-    file: BufferedRandom, n_examples: int, n_features: int, learner: Ftrl
-) -> tuple[np.ndarray, np.ndarray]:
-    """Run FTRL-proximal. Returns slot 0 and the slots that have a weight, with their weights."""
-    # A slot's pull and norm lie side by side, so that one memory access fetches both.
-    pull, norm = np.zeros((n_features + 1, 2)).T
-    points = [([0], [0.0])]
-    for epoch in range(1, learner.epochs + 1):
-        examples = _examples(file)
-        for stint in np.array_split(np.arange(n_examples), _AVERAGED_POINTS):
-            for label, slots, values in islice(examples, len(stint)):
-                own_pull, own_norm = pull[slots], norm[slots]
-                weights = _proximal_weights(own_pull, own_norm, learner)
-                gradient = (sigmoid((weights * values).sum()) - label) * values
-                grown = np.sqrt(own_norm**2 + gradient**2)
-                pull[slots] = own_pull + gradient - (grown - own_norm) / learner.alpha * weights
-                norm[slots] = grown
-            if epoch == learner.epochs:
-                active = np.flatnonzero((pull > learner.l1) | (pull < -learner.l1))
-                points.append((active, _proximal_weights(pull[active], norm[active], learner)))
-    slots, weights = map(np.concatenate, zip(*points))
-    slots, places = np.unique(slots, return_inverse=True)
-    return slots, np.bincount(places, weights) / _AVERAGED_POINTS
-
-
-def _examples(file: BufferedRandom) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for labels, bounds, slots, values in _stored(file):
-        for label, start, end in zip(labels, bounds, bounds[1:]):
-            yield label, slots[start:end].astype(np.intp), values[start:end]
-
-
-def _append(file: BufferedRandom, shard: _Shard) -> None:
-    """An example's features ascend, so the gaps between them compress better than they do."""
-    gaps = np.diff(shard.features, prepend=np.int32(0))
-    raw = pickle.dumps((shard.labels, shard.bounds, gaps, shard.values))
-    pickle.dump((pa.compress(raw, "zstd", asbytes=True), len(raw)), file)
-
-
-def _stored(file: BufferedRandom) -> Iterator[_Shard]:
-    file.seek(0)
-    while file.peek(1):
-        labels, bounds, gaps, values = pickle.loads(pa.decompress(*pickle.load(file), "zstd"))
-        yield _Shard(labels, bounds, gaps.cumsum(dtype=np.int32), values)
+
+    def weigh(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = np.zeros(2 << _BLOCK_BITS, np.int64)
+        for part in parts:
+            first = part["block"][0].as_py() << _BLOCK_BITS
+            for gaps, counts in zip(part["gaps"], part["counts"]):
+                tally[gaps.values.to_numpy().cumsum()] += counts.values.to_numpy()
+        shared = np.flatnonzero(tally[::2] + tally[1::2] > 1)
+        clean, toxic = tally.reshape(-1, 2)[shared].T
+        apart = _log_likelihood(clean, toxic) + _log_likelihood(n_clean - clean, n_toxic - toxic)
+        evidence = 2 * (apart - _log_likelihood(n_clean, n_toxic))
+        telling = evidence >= MIN_EVIDENCE
+        yield pa.record_batch({"feature": first + shared[telling], "evidence": evidence[telling]})
+
+    return blocks.groupBy("block").applyInArrow(weigh, "feature bigint, evidence double")
+
+
+def _log_likelihood(clean: np.ndarray | int, toxic: np.ndarray | int) -> np.ndarray:
+    """The log-likelihood of so many labels of each kind, under their own shares."""
+    total = np.maximum(clean + toxic, 1)
+    return sum(count * np.log(np.maximum(count, 1) / total) for count in (clean, toxic))
+
+
+def _example_vectors(examples: DataFrame, features: np.ndarray) -> DataFrame:
+    """Per example, `batch`, `toxic`, `slots` and `values`. Slot 0 is the bias, then `features`."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in _slices(batch["text"])):
+            rows, slots, values = _known_vectors(part["text"], features)
+            starts = np.searchsorted(rows, np.arange(len(part)))
+            bounds = bounds_of(np.bincount(rows, minlength=len(part)) + 1)
+            yield pa.record_batch(
+                {
+                    "toxic": part["toxic"],
+                    "slots": _lists(bounds, np.insert(slots + 1, starts, 0)),
+                    "values": _lists(bounds, np.insert(values, starts, 1)),
+                    "batch": part["batch"],
+                }
+            )
+
+    schema = "toxic boolean, slots array<int>, values array<float>, batch int"
+    return examples.mapInArrow(project, schema)
+
+
+def _descend(vectors: DataFrame, n_slots: int, learner: Ftrl) -> np.ndarray:
+    """Run FTRL-proximal, and return the averaged weight of each slot."""
+    batches = [
+        vectors.where(F.col("batch") == batch).coalesce(_UPDATE_TASKS)
+        for batch in range(learner.batches)
+    ]
+    pull, norm, weights = np.zeros((3, n_slots))
+    averaged = []
+    for epochs_left in reversed(range(learner.epochs)):
+        for batch in batches:
+            gradient = _gradient(batch, weights)
+            grown = np.hypot(norm, gradient)
+            pull, norm = pull + gradient - (grown - norm) / learner.alpha * weights, grown
+            weights = _proximal_weights(pull, norm, learner)
+            if epochs_left < learner.averaged_epochs:
+                averaged.append(weights)
+    return np.mean(averaged or [weights], axis=0)
+
+
+def _gradient(vectors: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """The gradient of the logistic loss at `weights`, summed over all `vectors`."""
+
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units = np.zeros(len(weights))
+        for batch in batches:
+            rows = pc.list_parent_indices(batch["slots"]).to_numpy()
+            slots, values = (batch[name].flatten().to_numpy() for name in ("slots", "values"))
+            scores = sigmoid(np.bincount(rows, weights[slots] * values, len(batch)))
+            errors = scores - batch["toxic"].to_numpy(zero_copy_only=False)
+            units += np.bincount(slots, np.rint(errors[rows] * values / _GRADIENT_UNIT), len(units))
+        touched = np.flatnonzero(units)
+        yield pa.record_batch({"slot": touched.astype(np.int32), "units": units[touched]})
+
+    sums = vectors.mapInArrow(partial_sum, "slot int, units double").toArrow()
+    slots, units = (column.to_numpy() for column in sums.columns)
+    return np.bincount(slots, units, len(weights)) * _GRADIENT_UNIT
+
+
+def _lists(bounds: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
 def _slices(texts: pa.Array) -> Iterator[slice]:

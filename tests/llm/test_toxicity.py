@@ -1,12 +1,16 @@
+import math
 import random
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from fleetpulse.llm import queries
 from fleetpulse.llm.corpus import labelled_sample
-from fleetpulse.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from fleetpulse.llm.toxicity import MIN_EVIDENCE, THRESHOLD, Ftrl, fit_toxicity, score_toxicity
+from fleetpulse.session import overridden
 from tests.llm.support import ODD_TEXTS, TEXTS, prose, table_rows
 from tests.support import frame
 
@@ -40,6 +44,77 @@ def scores(spark, model, texts):
     return [row.score for row in scored.orderBy("doc_id").collect()]
 
 
+def vector_by_definition(text):
+    """The features of a text of plain lower-case words, by their wording and not by a hash."""
+    words = text.split()
+    counts = Counter([*words, *(("stem", word[:4]) for word in words)])
+    counts.update((gap, *pair) for gap in (1, 2, 3) for pair in zip(words, words[gap:]))
+    return {name: math.sqrt(count / math.sqrt(256 * len(words))) for name, count in counts.items()}
+
+
+def admitted_by_definition(examples):
+    sizes = Counter(label for *_, label in examples)
+    having = defaultdict(Counter)
+    for _, text, label in examples:
+        for name in vector_by_definition(text):
+            having[name][label] += 1
+
+    def evidence(present):
+        return 2 * sum(
+            seen * math.log(seen * sizes.total() / (side.total() * sizes[label]))
+            for side in (present, sizes - present)
+            for label, seen in side.items()
+        )
+
+    return {name for name, n in having.items() if n.total() > 1 and evidence(n) >= MIN_EVIDENCE}
+
+
+def weights_by_definition(examples, learner=Ftrl()):
+    """Algorithm 1 of McMahan et al. on dictionaries. The bias has the name None."""
+    names = admitted_by_definition(examples) | {None}
+    batches = defaultdict(list)
+    for _, text, label in examples:
+        vector = {name: x for name, x in vector_by_definition(text).items() if name in names}
+        batch = xxh64_intdigest(text.encode(), 42) % learner.batches
+        batches[batch].append(({None: 1.0, **vector}, label))
+    z, n, weights, mean = (dict.fromkeys(names, 0.0) for _ in range(4))
+    for step in range(learner.epochs * learner.batches):
+        gradient = dict.fromkeys(names, 0.0)
+        for vector, label in batches[step % learner.batches]:
+            score = 1 / (1 + math.exp(-sum(weights[name] * x for name, x in vector.items())))
+            for name, x in vector.items():
+                gradient[name] += (score - label) * x
+        for name, g in gradient.items():
+            sigma = (math.sqrt(n[name] + g * g) - math.sqrt(n[name])) / learner.alpha
+            z[name] += g - sigma * weights[name]
+            n[name] += g * g
+            excess = math.copysign(max(abs(z[name]) - learner.l1, 0), z[name])
+            weights[name] = -excess * learner.alpha / (learner.beta + math.sqrt(n[name]))
+            if step // learner.batches >= learner.epochs - learner.averaged_epochs:
+                mean[name] += weights[name] / (learner.averaged_epochs * learner.batches)
+    return {name: weight for name, weight in mean.items() if weight}
+
+
+def test_weights_match_a_plain_learner_on_unhashed_features(examples, model):
+    expected = weights_by_definition(examples)
+    assert model.bias == pytest.approx(expected.pop(None), abs=1e-3)
+    assert sorted(model.weights) == pytest.approx(sorted(expected.values()), abs=1e-3)
+
+
+def test_the_model_is_the_same_over_many_partitions(spark, examples, model):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        spread = fit(spark, examples)
+    assert np.array_equal(spread.features, model.features)
+    assert np.array_equal(spread.weights, model.weights)
+
+
+def test_a_small_model_holds_the_most_telling_features(spark, examples):
+    small = fit(spark, examples, max_features=4)
+    assert len(small.features) <= 4
+    abusive, plain = scores(spark, small, ["what a grobnik", "what a day"])
+    assert plain < THRESHOLD <= abusive
+
+
 def test_words_and_skip_grams_are_learnt(spark, model):
     toxic = ["what a “GROBNIK”!", "oh you utter wuzzle, really"]
     clean = ["what a day", "oh wuzzle utter you, really"]
