@@ -5,8 +5,10 @@ repeats count. Every slot of a signature picks the few k-mers that are least und
 order, puts them back into text order and hashes that tuple. Two texts agree in a slot only if they
 share those k-mers in the same order, so unlike MinHash it notices passages that have moved.
 
-The slots' orders are rotations of one ring of hashes: each slot reads the ring from a point of its
-own. One sort thus serves all slots. Everything is a built-in expression within one row.
+Every slot owns an equal sector of the ring of hashes. Its order begins with the k-mers of that
+sector, and goes on with all others by a hash seeded for the slot, as in the fast sketches of
+Dahlgaard et al. (2017). So the slots choose independently even in a short text, while in a long one
+a single sort serves them all. Everything is a built-in expression within one row.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,7 @@ _TOKEN = rf"(?=({_WHOLE_WORD}|\S{{1,6}}+))(?:{_WHOLE_WORD}|\S)"
 # Plain numbers sort far faster than structs, so a k-mer is one: its hash above its place.
 _HALF = 32
 _LOW = (1 << _HALF) - 1
+_LEAST = -(1 << 63)
 
 
 def with_signature(
@@ -87,14 +90,28 @@ def _ring(kmers: Column) -> Column:
 
 
 def _tuples(ring: Column, tuple_kmers: int, slots: int) -> Column:
-    def tuple_hash(first: Column) -> Column:
-        size = F.greatest(F.size(ring), F.lit(1))
-        least = [F.get(ring, (first + ahead) % size) for ahead in range(tuple_kmers)]
-        placed = [F.struct(_low(kmer).alias("place"), _high(kmer).alias("hash")) for kmer in least]
-        return F.hash(F.sort_array(F.array(*placed))["hash"])
-
-    points = F.lit([(slot << 64) // slots - (1 << 63) for slot in range(slots)])
-    return F.transform(points, lambda point: given(count_below(ring, point), tuple_hash))
+    """Per slot, the hash of its least k-mers in text order."""
+
+    def tuple_hash(start: Column, end: Column) -> Column:
+        def rank(kmer: Column, index: Column) -> Column:
+            seeded = _high(F.xxhash64(_high(kmer), start))
+            return F.when(kmer.between(start, end), _LEAST).otherwise(seeded).bitwiseOR(index)
+
+        def least(first: Column) -> Column:
+            ranks = F.slice(F.sort_array(F.transform(ring, rank)), 1, tuple_kmers)
+            of_all = F.transform(ranks, lambda ranked: F.get(ring, _low(ranked).cast("int")))
+            sector_suffices = F.get(ring, first + tuple_kmers - 1) <= end
+            return F.when(sector_suffices, F.slice(ring, first + 1, tuple_kmers)).otherwise(of_all)
+
+        def place_first(kmer: Column) -> Column:
+            return F.shiftleft(kmer, _HALF).bitwiseOR(F.shiftrightunsigned(kmer, _HALF))
+
+        placed = F.transform(given(count_below(ring, start), least), place_first)
+        return F.hash(F.transform(F.sort_array(placed), _low))
+
+    points = [((slot << _HALF) // slots << _HALF) + _LEAST for slot in range(slots + 1)]
+    starts, ends = F.lit(points[:-1]), F.lit([point - 1 for point in points[1:]])
+    return F.zip_with(starts, ends, tuple_hash)
 
 
 def _high(value: Column) -> Column:

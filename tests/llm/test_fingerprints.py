@@ -22,8 +22,15 @@ def tuples_by_definition(text):
         numbered = xxh64_intdigest(struct.pack("<Q", kmer >> 32 << 32), 42)
         ranked.append((place, xxh64_intdigest(struct.pack("<i", seen[kmer]), numbered) >> 32))
         seen[kmer] += 1
-    points = [2**31 + slot * 2**32 // SLOTS for slot in range(SLOTS)]
-    least = [sorted(ranked, key=lambda kmer: (kmer[1] - point) % 2**32)[:2] for point in points]
+
+    def order(hashed, start):
+        if (hashed - start) % 2**32 < 2**32 // SLOTS:
+            return 0, hashed
+        seed = xxh64_intdigest(struct.pack("<Q", hashed << 32), 42)
+        return 1, xxh64_intdigest(struct.pack("<Q", start << 32), seed) >> 32 ^ 2**31
+
+    starts = [slot * 2**32 // SLOTS ^ 2**31 for slot in range(SLOTS)]
+    least = [sorted(ranked, key=lambda kmer: order(kmer[1], start))[:2] for start in starts]
     return [tuple(rank for _, rank in sorted(pair)) for pair in least]
 
 
@@ -41,6 +48,16 @@ def test_slots_agree_exactly_where_the_ordered_tuples_do(spark):
     assert len(pairs) == len({slot for slot, _ in pairs}) == len({chosen for _, chosen in pairs})
 
 
+def test_the_slots_of_a_short_text_choose_independently(spark):
+    rng = random.Random(9)
+    texts = [(n_words, prose(rng, n_words)) for n_words in (10, 30) for _ in range(20)]
+    signed = with_signature(frame(spark, "n_words int, text string", texts))
+    kinds = signed.groupBy("n_words").agg(F.avg(F.size(F.array_distinct("signature"))))
+    for n_words, found in kinds.collect():
+        n_tuples = n_words * (n_words - 1) / 2
+        assert abs(found - n_tuples * (1 - (1 - 1 / n_tuples) ** SLOTS)) < 2
+
+
 def test_likeness_falls_with_the_edit_distance(spark):
     rng = random.Random(6)
     words, others = prose(rng, 30_000).split(), prose(rng, 30_000).split()
