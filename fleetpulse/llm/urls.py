@@ -1,9 +1,9 @@
 """URL filtering: explicit rules first, and a ratio of character language models for the rest.
 
-The URLs that the rules allow and block train one variable-order Markov model each, with the
-smoothing of Witten and Bell (1991). A URL's score is the difference of its log-likelihoods under
-the two, per character. Ruled URLs that were held out of the counts calibrate that difference into
-a probability of being blocked.
+Accepted and rejected URLs train one variable-order Markov model each, with the smoothing of Witten
+and Bell (1991). They are the pages that a rule fits, and any labelled examples. A URL's score is the
+difference of its log-likelihoods under the two, per character. The models judge hosts that they have
+not seen, so whole hosts are held out of the counts to calibrate that difference into a probability.
 
 The models are tables of counts over all pages. They are joined, never collected, so they may grow
 with the corpus. Everything is a built-in expression.
@@ -26,7 +26,7 @@ ALLOW, BLOCK = VERDICTS = ("allow", "block")
 MAX_CONTEXT = 5
 MIN_CONTEXT_COUNT = 2
 
-# One in this many ruled URLs calibrates the models instead of training them.
+# One in this many hosts calibrates the models instead of training them.
 CALIBRATION_FOLDS = 5
 
 _UNSEEN_PROBABILITY = 1 / 256
@@ -43,28 +43,31 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
     return one_row(spark).select(F.inline(typed))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, block_above: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, block_above: float = 0.5, examples: DataFrame | None = None
+) -> DataFrame:
     """Per row: `page_id`, `host`, `path`, `rule`, `verdict` and the models' `block_probability`.
 
     `rules` has `verdict`, `host` and `path`. A rule fits its host and all subdomains where the path
     starts with its own. The longest rule wins, then the longer host, then blocking. Rules with a
     null or an unknown verdict are ignored. Without a rule, the probability decides.
 
-    A null URL, or one without `://`, has an empty host and path. Unless the rules have both allowed
-    and blocked some pages there is no probability, and the others are allowed. Repeated rows are
-    judged alike, and other columns are ignored.
+    `examples` has `url` and `verdict`, such as a moderation log. They teach the models but overrule
+    nothing, and those with a null URL or an unknown verdict are ignored.
+
+    A null URL, or one without `://`, has an empty host and path. Unless the models have seen both
+    verdicts there is no probability, and pages without a rule are allowed. Repeated rows are judged
+    alike, other columns are ignored and an empty table stays empty. A very long URL costs one
+    narrow row per character.
     """
-    url = or_empty("url")
-    parsed = pages.select(
-        "page_id",
-        _lower(F.regexp_extract(url, _PARTS, 1)).alias("host"),
-        F.regexp_extract(url, _PARTS, 2).alias("path"),
-        # To the models all digits are alike, as serial numbers would only dilute the counts.
-        F.translate(_lower(url), "123456789", "000000000").alias("shape"),
-    )
+    parsed = pages.select("page_id", *_parts())
     with workspace(pages.sparkSession) as scratch:
         ruled = scratch.store(lookup(parsed, _best_rules(parsed, rules), ["host", "path"], "left"))
-        shapes = scratch.store(_shapes(ruled))
+        seen = ruled.select("host", "path", "shape", "verdict")
+        if examples is not None:
+            usable = examples.where(F.col("url").isNotNull() & F.col("verdict").isin(*VERDICTS))
+            seen = seen.unionByName(usable.select(*_parts(), "verdict"))
+        shapes = scratch.store(_shapes(seen))
         scored = scratch.store(shapes.join(_log_ratios(shapes, scratch), "key"))
         chances = scored.select("shape", _calibration(scored).alias("block_probability"))
         by_model = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
@@ -75,6 +78,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, block_above: float = 0.5) ->
         )
 
 
+def _parts() -> list[Column]:
+    """The `host` and `path` of `url`, and the `shape` in which the models read it."""
+    url = or_empty("url")
+    return [
+        _lower(F.regexp_extract(url, _PARTS, 1)).alias("host"),
+        F.regexp_extract(url, _PARTS, 2).alias("path"),
+        # To the models all digits are alike, as serial numbers would only dilute the counts.
+        F.translate(_lower(url), "123456789", "000000000").alias("shape"),
+    ]
+
+
 def _best_rules(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     """Per host and path that some rule fits, the winning `rule` and its `verdict`."""
     named = rules.select("verdict", _lower("host"), "path").toDF("verdict", "domain", "prefix")
@@ -93,12 +107,15 @@ def _best_rules(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     return last_per(fitting, ["host", "path"], precedence).select("host", "path", "rule", "verdict")
 
 
-def _shapes(ruled: DataFrame) -> DataFrame:
-    """Per shape, its pages of each verdict, a short `key`, and whether it is `held_out`."""
-    counts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS]
-    held_out = F.pmod(F.xxhash64("shape"), F.lit(CALIBRATION_FOLDS)) == 0
-    counted = ruled.groupBy("shape").agg(*counts)
-    return counted.withColumns({"key": F.unhex(F.md5("shape")), "held_out": held_out})
+def _shapes(seen: DataFrame) -> DataFrame:
+    """Per shape, a short `key` and how many URLs of each verdict train and are held out."""
+    held_out = F.pmod(F.xxhash64("host"), F.lit(CALIBRATION_FOLDS)) == 0
+    counts = [
+        F.count_if(side & (F.col("verdict") == verdict)).alias(name)
+        for verdict in VERDICTS
+        for name, side in ((verdict, ~held_out), (f"{verdict}_held_out", held_out))
+    ]
+    return seen.groupBy("shape").agg(*counts).withColumn("key", F.unhex(F.md5("shape")))
 
 
 def _log_ratios(shapes: DataFrame, scratch: Scratch) -> DataFrame:
@@ -106,8 +123,7 @@ def _log_ratios(shapes: DataFrame, scratch: Scratch) -> DataFrame:
     padded = F.concat(F.lit(_BEFORE * MAX_CONTEXT), "shape", F.lit(_AFTER))
     overlapping = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{MAX_CONTEXT + 1}}}))."), 1)
     places = shapes.withColumn("gram", F.explode(overlapping)).drop("shape")
-    trains = (~F.col("held_out")).cast("int")
-    seen = [F.sum(trains * F.col(verdict)).alias(verdict) for verdict in VERDICTS]
+    seen = [F.sum(verdict).alias(verdict) for verdict in VERDICTS]
     ratios = scratch.store(_gram_ratios(scratch.store(places.groupBy("gram").agg(*seen)), scratch))
     scored = lookup(places.select("key", "gram"), ratios, ["gram"])
     return scored.groupBy("key").agg(F.avg("log_ratio").alias("log_ratio"))
@@ -153,9 +169,9 @@ def _calibration(scored: DataFrame) -> Column:
     ratio = F.col("log_ratio")
     figures = []
     for verdict in VERDICTS:
-        pages = F.when(F.col("held_out"), F.col(verdict))
+        pages = F.col(f"{verdict}_held_out")
         mean, square = (F.try_divide(F.sum(pages * ratio**power), F.sum(pages)) for power in (1, 2))
-        trained = F.bool_or(~F.col("held_out") & (F.col(verdict) > 0)).alias("trained")
+        trained = F.bool_or(F.col(verdict) > 0).alias("trained")
         figures.append(F.struct(trained, mean.alias("mean"), (square - mean**2).alias("variance")))
     allowed, blocked = scored.agg(*figures).first()
     if not (allowed.trained and blocked.trained):

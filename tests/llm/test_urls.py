@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 
 from fleetpulse.llm import queries
 from fleetpulse.llm.urls import MAX_CONTEXT, judge_urls, rule_table
+from tests.llm.support import prose
 from tests.support import frame
 
 PAGES = "page_id bigint, url string"
@@ -23,7 +24,8 @@ def judge(spark, urls, rules):
 
 def probabilities_by_definition(urls, verdicts):
     shapes = [re.sub("[0-9]", "0", url) for url in urls]
-    held_out = [(xxh64_intdigest(s.encode(), 42) + 2**63) % 2**64 % 5 == 2**63 % 5 for s in shapes]
+    hosts = [url.split("/")[2].encode() for url in urls]
+    held_out = [(xxh64_intdigest(host, 42) + 2**63) % 2**64 % 5 == 2**63 % 5 for host in hosts]
 
     def events(shape):
         padded = "\x02" * MAX_CONTEXT + shape + "\x03"
@@ -73,6 +75,23 @@ def test_models_match_their_definition_and_carry_the_rules_over(spark):
     assert [row.verdict for row in found] == truths
 
 
+def test_labelled_urls_alone_carry_over_to_unseen_hosts(spark):
+    rng = random.Random(11)
+    topics = {"allow": ["library", "science", "recipes"], "block": ["casino", "jackpot", "poker"]}
+    labelled = []
+    for number in range(600):
+        verdict = rng.choice(list(topics))
+        first, second = rng.choices(topics[verdict], k=2)
+        labelled.append((f"http://{prose(rng, 1)}{first}{number}.test/{second}", verdict))
+    seen, unseen = labelled[:400], labelled[400:]
+    unusable = [(None, "block"), ("http://a.test/", None), ("http://a.test/", "maybe")]
+    examples = frame(spark, "url string, verdict string", seen + unusable)
+    pages = frame(spark, PAGES, [(i, url) for i, (url, _) in enumerate(unseen)])
+    found = judge_urls(pages, rule_table(spark, []), examples=examples).collect()
+    assert len(found) == len(unseen)
+    assert fmean(row.verdict == unseen[row.page_id][1] for row in found) > 0.98
+
+
 def test_parts_and_the_longest_rule(spark):
     cases = {
         "http://A.Example.COM/en/X?q=/y": ("a.example.com", "/en/X", "example.com/en/", "block"),
