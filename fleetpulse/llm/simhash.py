@@ -14,12 +14,13 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fleetpulse.algorithms.components import component_roots
 from fleetpulse.algorithms.joins import lookup
+from fleetpulse.algorithms.ordering import first_per
 from fleetpulse.llm.batches import bounds_of, slices, utf8
 from fleetpulse.llm.corpus import DOCUMENT_KEY, document_key, keyed_rows, unpacked, workspace
 from fleetpulse.sources.scratch import Scratch, materialize
@@ -60,29 +61,10 @@ def near_duplicate_groups(
     Fingerprints link when they differ in `max_distance` bits or fewer. `component_id` is the least
     `doc_id` that can be reached, and `leads` marks that document, with the lesser `version` if two
     texts share the id. A null `doc_id` links like any other but ranks last. `subtree_leaves` bounds
-    the work of a task and has no effect on the result.
+    the work of a task and has no effect on the result. An empty table gives no rows.
     """
-    hashed = documents.select(
-        *document_key(), fingerprint("text", shingle_words).alias("fingerprint")
-    )
     with workspace(documents.sparkSession) as scratch:
-        hashed = scratch.store(hashed)
-        rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT_KEY)
-        leaves = scratch.store(hashed.groupBy("fingerprint").agg(F.min(rank).alias("leader")))
-        links = trie_links(leaves.select("fingerprint"), max_distance, subtree_leaves, scratch)
-        roots = component_roots(links, [], scratch).withColumnRenamed("node", "fingerprint")
-        rooted = leaves.join(roots, "fingerprint", "left")
-        rooted = scratch.store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-        leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader"))
-        members = lookup(hashed, lookup(rooted.drop("leader"), leaders, ["root"]), ["fingerprint"])
-        return materialize(
-            members.select(
-                *DOCUMENT_KEY,
-                "fingerprint",
-                F.col("leader.doc_id").alias("component_id"),
-                (rank == F.col("leader")).alias("leads"),
-            )
-        )
+        return materialize(_groups(documents, shingle_words, max_distance, subtree_leaves, scratch))
 
 
 def drop_near_duplicates(
@@ -90,18 +72,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row for each of the `near_duplicate_groups`: the document that leads it.
 
-    Of rows that agree in both `doc_id` and text, one stays.
+    Of rows that agree in both `doc_id` and text, one stays, and only such rows are compared. The
+    others are filtered by the keys that go, without a shuffle while Spark can broadcast those. An
+    empty table stays empty.
     """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
     key = F.struct(*DOCUMENT_KEY).alias("key")
-    copies = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
-    once = (
-        keyed_rows(documents)
-        .select(key, "row")
-        .withColumn("copy", F.row_number().over(copies))
-        .where(F.col("copy") == 1)
-    )
-    return unpacked(once.join(groups.where("leads").select(key), "key", "left_semi"))
+    with workspace(documents.sparkSession) as scratch:
+        groups = _groups(documents, shingle_words, max_distance, SUBTREE_LEAVES, scratch)
+        counted = groups.groupBy(*DOCUMENT_KEY, "leads").count()
+        is_surplus = ~F.col("leads") | (F.col("count") > 1)
+        surplus = materialize(counted.where(is_surplus).select(key, "leads"))
+    rows = keyed_rows(documents).select(key, "row")
+    copies = rows.join(surplus.where("leads"), "key", "left_semi")
+    once = first_per(copies, ["key"], [F.to_json(F.col("row").dropFields("text"))])
+    return unpacked(rows.join(surplus, "key", "left_anti").unionByName(once))
 
 
 def trie_links(
@@ -129,6 +113,29 @@ def trie_links(
     return reduce(DataFrame.unionByName, links)
 
 
+def _groups(
+    documents: DataFrame, shingle_words: int, max_distance: int, n_leaves: int, scratch: Scratch
+) -> DataFrame:
+    """The rows of `near_duplicate_groups`, read from `scratch`."""
+    hashed = scratch.store(
+        documents.select(*document_key(), fingerprint("text", shingle_words).alias("fingerprint"))
+    )
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT_KEY)
+    leaves = scratch.store(hashed.groupBy("fingerprint").agg(F.min(rank).alias("leader")))
+    links = trie_links(leaves.select("fingerprint"), max_distance, n_leaves, scratch)
+    roots = component_roots(links, [], scratch).withColumnRenamed("node", "fingerprint")
+    rooted = leaves.join(roots, "fingerprint", "left")
+    rooted = scratch.store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader"))
+    members = lookup(hashed, lookup(rooted.drop("leader"), leaders, ["root"]), ["fingerprint"])
+    return members.select(
+        *DOCUMENT_KEY,
+        "fingerprint",
+        F.col("leader.doc_id").alias("component_id"),
+        (rank == F.col("leader")).alias("leads"),
+    )
+
+
 def _child_pairs(pairs: DataFrame, children: DataFrame, max_distance: int) -> DataFrame:
     """Move pairs of nodes down by one join, keeping those that stay within the budget."""
     families = children.groupBy(F.shiftrightunsigned("node", LEVELS_PER_JOIN)).agg(
