@@ -3,15 +3,18 @@
 The MCD estimate is the mean and covariance of the most concentrated part of a group, so outliers
 cannot drag it towards themselves. It is found by the concentration steps of Rousseeuw and Van
 Driessen (1999): keep the points nearest to the estimate, estimate again from them, and repeat
-while the determinant falls. As in Boudt et al. (2020) the identity is added to each covariance,
-which keeps it invertible where a statistic is constant. So scale the vectors such that a
-difference of 1 is not worth noticing.
+while the determinant falls. As in Boudt et al. (2020) a ridge keeps each covariance invertible.
+It is a thousandth of the group's own robust variances, so no distance depends on a statistic's unit.
+
+Groups are nested, and every level has estimates of its own. Each is drawn towards that of the level
+above, the more the fewer points it rests on, so one rule serves groups of every size.
 
 All groups are fitted at once, on all their points and with built-in expressions only. A step is
 one partial aggregation into thin shells of distance, so no group is ever sorted or gathered.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import combinations_with_replacement
 from operator import add
@@ -21,14 +24,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.algorithms.joins import lookup
-from fleetpulse.algorithms.ordering import first_per, last_per
+from fleetpulse.algorithms.ordering import first_per
 from fleetpulse.functions.evaluation import evaluated_once
 from fleetpulse.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 SUPPORT = 0.75
-MIN_POINTS = 30
+RIDGE = 0.001
 MAX_STEPS = 30
 
+# An estimate from this many points weighs as much as that of the wider group. A covariance has more
+# parameters than a mean, and needs more points.
+MEAN_POINTS = 8
+COVARIANCE_POINTS = 30
+
+# A statistic that is constant still has a spread of this share of its value.
+_LEAST_SPREAD = 1e-4
+
 # A fit has settled when a step lowers its determinant by less than this share.
 _TOLERANCE = 0.01
 
@@ -39,14 +52,21 @@ _FIT = ["scope", "start"]
 
 
 def with_robust_distance(
-    rows: DataFrame, groups: Sequence[str], dimensions: int, scratch: Scratch
+    rows: DataFrame,
+    groups: Sequence[str],
+    dimensions: int,
+    scratch: Scratch,
+    zero_spreads: Sequence[float] | None = None,
+    noise: Sequence[Column] | None = None,
 ) -> DataFrame:
     """Add `distance`: the squared Mahalanobis distance of `vector` from its group's MCD estimate.
 
     Null is a group like any other. Equal vectors count once, so that a mass of copies cannot become
-    the norm. A group of fewer than `MIN_POINTS` vectors is judged within the wider group that is
-    left when its last columns are dropped. If even the whole table is too small, or the vector is
-    null, so is the distance. The result is read from `scratch`.
+    the norm. A null vector has a null distance. The result is read from `scratch`.
+
+    A statistic that is zero throughout a group's core has no spread to measure by. There its entry
+    of `zero_spreads` (1 unless given) stands in, and it fades with the share of zeros. `noise`
+    gives a row's own sampling variance per statistic, which widens the estimate for that row alone.
     """
     # The groups that a row belongs to, from the whole table down to its own.
     scopes = [
@@ -55,18 +75,25 @@ def with_robust_distance(
     ]
     vectors = rows.select(F.array(*scopes).alias("scopes"), "vector").dropna().distinct()
     members = scratch.store(
-        vectors.select(
+        vectors.select("*", F.posexplode("scopes").alias("depth", "scope")).select(
             F.element_at("scopes", -1).alias("own"),
-            F.posexplode("scopes").alias("depth", "scope"),
+            F.get("scopes", F.col("depth") - 1).alias("wider"),
+            "depth",
+            "scope",
             "vector",
         )
     )
-    judged_in = scratch.store(_narrowest_scopes(members))
-    used = lookup(members, judged_in.select("scope").distinct(), ["scope"])
-    estimates = _fit(scratch.store(used.select("scope", "vector")), dimensions, scratch)
-    per_group = scratch.store(lookup(judged_in, estimates, ["scope"]))
+    estimates = _fit(members.select("scope", "vector"), zero_spreads or [1.0] * dimensions, scratch)
+    levels = scratch.store(lookup(members.drop("vector").distinct(), estimates, ["scope"]))
+    per_group = scratch.store(_shrunk(levels, dimensions))
     judged = lookup(rows.withColumn("own", scopes[-1]), per_group, ["own"], "left")
-    return judged.select(*rows.columns, _distance(dimensions).alias("distance"))
+
+    def widened(i: int, j: int) -> Column:
+        return F.col("covariance")[i][j] + (noise[i] if noise and i == j else 0.0)
+
+    precision = evaluated_once(_inverted(_matrix(widened, dimensions), dimensions)["cells"])
+    distance = _distance(dimensions).alias("distance")
+    return judged.withColumn("precision", precision).select(*rows.columns, distance)
 
 
 def chi_squared_quantile(probability: float, dimensions: int) -> float:
@@ -74,34 +101,66 @@ def chi_squared_quantile(probability: float, dimensions: int) -> float:
     return dimensions * _cube_root_law(dimensions).inv_cdf(probability) ** 3
 
 
-def _narrowest_scopes(members: DataFrame) -> DataFrame:
-    counts = members.groupBy("own", "depth", "scope").count()
-    sizes = counts.groupBy("scope").agg(F.sum("count").alias("size"))
-    large = lookup(counts, sizes.where(F.col("size") >= MIN_POINTS), ["scope"])
-    return last_per(large, ["own"], ["depth"]).select("own", "scope")
+def _shrunk(levels: DataFrame, dimensions: int) -> DataFrame:
+    """Per `own` group, `mean` and `covariance`, blended from the whole table's down to its own.
+
+    The wider group's covariance includes the differences between its parts, so it applies only as
+    far as a part's mean is unknown. A part with points enough for a mean but not for a covariance
+    takes that pooled within all the parts.
+    """
+
+    def trust(n_points: Column, half: int) -> Column:
+        return 1 / (1 + (half / n_points) ** 4)
 
+    def blend(wider: Column, level: Column) -> Column:
+        placed, shaped = trust(level["n"], MEAN_POINTS), trust(level["n"], COVARIANCE_POINTS)
 
-def _fit(points: DataFrame, dimensions: int, scratch: Scratch) -> DataFrame:
-    """Per scope, `mean` and `precision` of the better of two fits, as each may end in a local best.
+        def cell(i: int, j: int) -> Column:
+            own, across = level["covariance"][i][j], wider["covariance"][i][j]
+            within = (level["pooled"][i][j] + across) / (level["weight"] + 1)
+            return shaped * own + (placed - shaped) * within + (1 - placed) * across
 
-    One starts from the covariance of all points, and the other from a sphere about their mean.
+        mean = F.zip_with(wider["mean"], level["mean"], lambda old, new: old + placed * (new - old))
+        return level.withField("mean", mean).withField("covariance", _matrix(cell, dimensions))
+
+    weight = F.col("n") * trust(F.col("n"), COVARIANCE_POINTS)
+    pooled = _matrix(lambda i, j: F.sum(weight * F.col("covariance")[i][j]), dimensions)
+    parts = levels.dropDuplicates(["scope"]).groupBy("wider")
+    pools = parts.agg(F.sum(weight).alias("weight"), pooled.alias("pooled"))
+    rung = F.struct("depth", "n", "mean", "covariance", "weight", "pooled")
+    downwards = F.sort_array(F.collect_list(rung))
+    ladders = lookup(levels, pools, ["wider"]).groupBy("own").agg(downwards.alias("levels"))
+    blended = evaluated_once(F.aggregate("levels", F.get("levels", 0), blend)).alias("blended")
+    return ladders.select("own", blended).select("own", "blended.mean", "blended.covariance")
+
+
+def _fit(points: DataFrame, zero_spreads: Sequence[float], scratch: Scratch) -> DataFrame:
+    """Per scope, `n`, `mean` and `covariance` of the better of two fits, as each finds a local best.
+
+    One starts from the covariance of all points, and the other from their variances alone.
     """
+    dimensions = len(zero_spreads)
     moments = _moments(dimensions)
     sums = [F.sum(moment).alias(name) for name, moment in moments.items()]
     starts = points.groupBy("scope").agg(*sums).withColumn("start", F.explode(F.lit([0.0, 1.0])))
     unfitted = starts.withColumn("determinant", F.lit(float("inf")))
-    fits = scratch.store(_estimates(unfitted, dimensions, inflation=F.col("start")))
+    first = _covariance(zero_spreads, correlated=F.col("start"))
+    fits = scratch.store(_estimates(unfitted, first, dimensions))
 
     # The inner part of a normal sample is narrower than the whole by this factor.
     radius = (chi_squared_quantile(SUPPORT, dimensions) / (dimensions + 2)) ** (1 / 3)
-    consistency = F.lit(SUPPORT / _cube_root_law(dimensions + 2).cdf(radius))
+    covariance = _covariance(zero_spreads, SUPPORT / _cube_root_law(dimensions + 2).cdf(radius))
     shell = F.floor(F.log1p(_distance(dimensions)) * _SHELLS_PER_LOG_UNIT).alias("shell")
     for _ in range(MAX_STEPS):
         shells = lookup(points, fits, ["scope"]).groupBy(*_FIT, "determinant", shell).agg(*sums)
-        fits = scratch.store(_estimates(_innermost(shells, moments), dimensions, consistency))
+        fits = scratch.store(_estimates(_innermost(shells, moments), covariance, dimensions))
         if fits.where("improved").isEmpty():
             break
-    return first_per(fits, ["scope"], ["determinant", "start"]).select("scope", "mean", "precision")
+    else:
+        unsettled = fits.where("improved").count()
+        log.warning("%d covariance fits were still improving after %d steps", unsettled, MAX_STEPS)
+    best = first_per(fits, ["scope"], ["determinant", "start"])
+    return best.select("scope", "n", "mean", "covariance")
 
 
 def _moments(dimensions: int) -> dict[str, Column]:
@@ -111,6 +170,7 @@ def _moments(dimensions: int) -> dict[str, Column]:
     return {
         "n": F.lit(1.0),
         **{f"sum_{i}": vector[i] for i in range(dimensions)},
+        **{f"zeros_{i}": (vector[i] == 0).cast("double") for i in range(dimensions)},
         **{f"product_{i}_{j}": vector[i] * vector[j] for i, j in pairs},
     }
 
@@ -124,20 +184,40 @@ def _innermost(shells: DataFrame, moments: Sequence[str]) -> DataFrame:
     return shares.where(F.col("share") > 0).groupBy(*_FIT, "determinant").agg(*sums)
 
 
-def _estimates(sums: DataFrame, dimensions: int, inflation: Column) -> DataFrame:
-    """Each fit's new `mean`, `precision` and `determinant`, and whether that has `improved`."""
+def _covariance(
+    zero_spreads: Sequence[float], inflation: float = 1.0, correlated: Column | float = 1.0
+) -> Column:
+    """The regularised covariance of summed moments. `correlated` scales all but its diagonal."""
+
+    def average(moment: str) -> Column:
+        return F.col(moment) / F.col("n")
+
+    def cell(i: int, j: int) -> Column:
+        product = average(f"product_{min(i, j)}_{max(i, j)}")
+        measured = inflation * (product - average(f"sum_{i}") * average(f"sum_{j}"))
+        if i != j:
+            return correlated * measured
+        unmeasured = average(f"zeros_{i}") * zero_spreads[i] ** 2 + product * _LEAST_SPREAD**2
+        return (1 + RIDGE) * measured + unmeasured
+
+    return _matrix(cell, len(zero_spreads))
+
+
+def _matrix(cell: Callable[[int, int], Column], dimensions: int) -> Column:
     axes = range(dimensions)
-    mean = [F.col(f"sum_{i}") / F.col("n") for i in axes]
+    return F.array(*[F.array(*[cell(i, j) for j in axes]) for i in axes])
 
-    def covariance(i: int, j: int) -> Column:
-        product = F.col(f"product_{min(i, j)}_{max(i, j)}") / F.col("n")
-        return inflation * (product - mean[i] * mean[j]) + float(i == j)
 
-    matrix = F.array(*[F.array(*[covariance(i, j) for j in axes]) for i in axes])
-    inverted = sums.withColumn("new", evaluated_once(_inverted(matrix, dimensions)))
+def _estimates(sums: DataFrame, covariance: Column, dimensions: int) -> DataFrame:
+    """Each fit's new estimate with `precision` and `determinant`, and whether that `improved`."""
+    mean = [F.col(f"sum_{i}") / F.col("n") for i in range(dimensions)]
+    inverse = evaluated_once(_inverted(F.col("covariance"), dimensions))
+    inverted = sums.withColumn("covariance", covariance).withColumn("new", inverse)
     return inverted.select(
         *_FIT,
+        "n",
         F.array(*mean).alias("mean"),
+        "covariance",
         F.col("new.cells").alias("precision"),
         F.col("new.determinant"),
         (F.col("new.determinant") < (1 - _TOLERANCE) * F.col("determinant")).alias("improved"),

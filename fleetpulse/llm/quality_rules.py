@@ -6,6 +6,7 @@ are read once and never shuffled, and everything is a built-in expression.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,14 @@ COVERAGE = 0.9999
 BASE_STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
+class _Statistic(NamedTuple):
+    """A transformed rate, its variance by chance alone, and its spread where a group has none."""
+
+    value: Column
+    noise: Column
+    zero_spread: float
+
+
 def judge_quality(
     documents: DataFrame, groups: Sequence[str] = ("lang", "source"), coverage: float = COVERAGE
 ) -> DataFrame:
@@ -33,20 +42,23 @@ def judge_quality(
 
     A document fails the base rules if it has under `MIN_WORDS` words, as a null or empty text does,
     or over `MAX_REPEAT_PERCENT` of them in repeated windows. The others shape their group's
-    estimate, and are kept unless their squared Mahalanobis `distance` lies beyond `coverage`. Where
-    the whole table is too small for an estimate they are all kept. Repeated rows are judged alike,
-    and other columns are ignored.
+    estimate, and are kept unless their squared Mahalanobis `distance` lies beyond `coverage`. A
+    small group leans on its language and that on the whole table, so a lone document is its own
+    norm. Repeated rows are judged alike, other columns are ignored and an empty table stays empty.
+    A very long text costs one sort of its windows.
     """
     counts = text_statistics(documents, groups)
     too_short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    vector = _transformed_statistics()
+    vector, noise, zero_spreads = zip(*_transformed_statistics())
     limit = chi_squared_quantile(coverage, len(vector))
     with workspace(documents.sparkSession) as scratch:
         based = scratch.store(counts.withColumn("base_failed", too_short | repetitive))
         placed = based.withColumn("vector", F.when(~F.col("base_failed"), F.array(*vector)))
-        judged = with_robust_distance(placed, _group_names(groups), len(vector), scratch)
-        kept = ~F.col("base_failed") & (F.zeroifnull("distance") <= limit)
+        judged = with_robust_distance(
+            placed, _group_names(groups), len(vector), scratch, zero_spreads, noise
+        )
+        kept = ~F.col("base_failed") & (F.col("distance") <= limit)
         return materialize(
             judged.select("doc_id", *BASE_STATISTICS, "base_failed", kept.alias("kept"), "distance")
         )
@@ -76,24 +88,25 @@ def text_statistics(documents: DataFrame, groups: Sequence[str] = ()) -> DataFra
     return split.select(*keys, *[count.cast("long").alias(name) for name, count in counts.items()])
 
 
-def _transformed_statistics() -> list[Column]:
-    """Rates that do not grow with a text's length, each divided by a difference of no account.
+def _transformed_statistics() -> list[_Statistic]:
+    """Rates that do not grow with a text's length, in their natural units.
 
-    Roots and logarithms bring their skewed distributions near to the normal one. The two shares of
+    Roots and logarithms bring their skewed distributions near to the normal one. The noise is that
+    of a Poisson count, so a short text may stray further than a long one. The two shares of
     repetition take no root: most prose has none, and a root would put one repeated line of three
     nearly as far out as a page of them. In a group without repetition, just over half of the lines
-    or two fifths of the words reject a text by themselves. A group that repeats more allows more.
+    or two fifths of the words reject a text by themselves. Elsewhere the group's own spread decides.
     """
 
-    def rate(count: str, per: str) -> Column:
-        return F.try_divide(count, per)
+    def rate(count: str | float, per: str) -> Column:
+        return F.try_divide(count if isinstance(count, str) else F.lit(count), per)
 
     return [
-        F.log(rate("word_chars", "n_words")) / 0.1,
-        F.sqrt(rate("n_capitals", "word_chars")) / 0.08,
-        F.sqrt(rate("n_symbols", "n_words")) / 0.06,
-        rate("n_dup_lines", "n_lines") / 0.1,
-        rate("n_repeat_words", "n_words") / 0.08,
+        _Statistic(F.log(rate("word_chars", "n_words")), rate(1.0, "word_chars"), 0.1),
+        _Statistic(F.sqrt(rate("n_capitals", "word_chars")), rate(0.25, "word_chars"), 0.08),
+        _Statistic(F.sqrt(rate("n_symbols", "n_words")), rate(0.25, "n_words"), 0.06),
+        _Statistic(rate("n_dup_lines", "n_lines"), F.lit(0.0), 0.1),
+        _Statistic(rate("n_repeat_words", "n_words"), F.lit(0.0), 0.08),
     ]
 
 
