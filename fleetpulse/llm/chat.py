@@ -93,7 +93,8 @@ def format_chats(turns: DataFrame, template: Template = Template()) -> DataFrame
 
     No row is dropped. A null text or role is empty, and an unknown role is invalid and leaves no
     state. A null `turn` comes last, ties go by role and then text, and a repeated row is one more
-    turn. Rows with a null `conv_id` form one conversation. Other columns are ignored.
+    turn. Rows with a null `conv_id` form one conversation. Other columns are ignored, a very long
+    text is one segment like any other, and an empty table stays empty.
     """
     place = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     rows = turns.select(
@@ -125,7 +126,7 @@ def audit_chats(formatted: DataFrame, template: Template = Template()) -> DataFr
     by a line break. `loss_chars` and `loss_sha256` cover the unescaped text under the loss mask.
     `valid` holds if it does for every turn, and `complete` if the last role may end a conversation.
     A digest has to see a conversation in order, so each streams through one task, which holds a
-    single turn at a time.
+    single turn at a time. An empty table has no conversations.
     """
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
     return ordered.mapInArrow(partial(_audit_rows, template=template), from_arrow_schema(_AUDIT))

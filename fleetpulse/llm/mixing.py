@@ -56,7 +56,7 @@ def allocate_copies(
 
     The draw is a hash of `seed` and `doc_id`, so reruns agree. Rows that are equal in id, source
     and size are drawn together, also with a null id. A row of size 0 or null gets the whole copies
-    only. Columns with the added names are replaced.
+    only. Columns with the added names are replaced, and an empty table stays empty.
     """
     size = F.zeroifnull("size").alias("size")
     rank = _rank(size_exponent, seed)
@@ -77,7 +77,10 @@ def allocate_copies(
 
 
 def mix_sources(documents: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: each row unchanged, as often as `allocate_copies` says with `options`."""
+    """The mixed corpus: each row unchanged, as often as `allocate_copies` says with `options`.
+
+    A null or empty text has size 0, and a very long one is taken whole or not at all.
+    """
     sized = with_size(documents.select("doc_id", "source", "text", packed())).drop("text")
     allocated = allocate_copies(sized, **options)
     return allocated.select(F.inline(F.array_repeat("row", F.col("copies"))))

@@ -105,9 +105,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its source's target and the words that the mix takes from it."""
     sized = mixing.with_size(read_table(spark, data_dir, "documents"))
-    allocated = mixing.allocate_copies(materialize(sized.select("doc_id", "source", "size")))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return allocated.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+    with workspace(spark) as scratch:
+        allocated = mixing.allocate_copies(scratch.store(sized.select("doc_id", "source", "size")))
+        return materialize(
+            allocated.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+        )
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

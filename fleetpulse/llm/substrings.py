@@ -59,7 +59,7 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     Returns `doc_id`, `version` (a hash of the text), `start` (in words, from 0), `n_words`, and the
     first occurrence as `source_doc_id` and `source_start`. Spans may overlap, and together they
     cover exactly the repeated windows. Rows with a null `doc_id` or text take no part, and rows
-    that share a `doc_id` never count against each other.
+    that share a `doc_id` never count against each other. An empty table has no spans.
     """
     if window < 2:
         raise ValueError("a window needs at least two words")
@@ -81,7 +81,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
 
     Adds `n_words` (before the cut) and `n_removed`, replacing columns of those names. A removed
     word takes the white space after it along, and all else stays as written. A null text stays
-    null and has no words. Repeated rows are all returned, and cut alike.
+    null and has no words. Repeated rows are all returned, and cut alike. An empty table stays
+    empty. A very long text is read whole, at a few numbers of memory per word.
     """
     spans = _per_document(repeated_spans(documents, window), F.struct("start", "n_words"), "spans")
     cut = F.arrow_udf(_cut_texts, "text string, n_words bigint, n_removed bigint")

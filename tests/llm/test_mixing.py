@@ -75,6 +75,13 @@ def test_a_table_of_weights_and_empty_sources(spark):
     assert +copies == {("a", 10): 135, ("b", 10): 45, ("a", 0): 1}
 
 
+@pytest.mark.parametrize(("total_share", "copies"), [(0.4, 0), (0.6, 1)])
+def test_rows_that_tie_at_the_cut_go_together_to_the_nearer_side(spark, total_share, copies):
+    tied = frame(spark, SIZED, [(7, "a", 10)] * 10).repartition(3)
+    found = allocate_copies(tied, total_share=total_share).collect()
+    assert [row.copies for row in found] == [copies] * 10
+
+
 def test_mixed_rows_are_unchanged(spark):
     schema = "doc_id bigint, text string, source string, size string, copies int, row int"
     rows = [(None, text, None, "x", 7, 8) for text in ODD_TEXTS] + [(1, "a b", "s", None, 7, 8)] * 2

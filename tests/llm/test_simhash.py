@@ -9,7 +9,7 @@ from fleetpulse.llm import queries
 from fleetpulse.llm.simhash import drop_near_duplicates, near_duplicate_groups, trie_links
 from fleetpulse.sources.scratch import Scratch
 from tests.llm.support import ODD_TEXTS, TEXTS, prose, table_rows, words_of
-from tests.support import frame
+from tests.support import final_plan, frame
 
 
 def simhash_by_definition(text):
@@ -78,6 +78,13 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(map(tuple, found)) == Counter(kept)
 
 
+def test_texts_are_not_shuffled_where_no_row_is_repeated(spark):
+    documents = Scratch(spark).store(frame(spark, TEXTS, [(1, "a b"), (2, "A B"), (3, "c")]))
+    kept = drop_near_duplicates(documents)
+    assert "hashpartitioning" not in final_plan(kept)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(frame(spark, TEXTS, [])).collect() == []
 
