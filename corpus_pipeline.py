@@ -22,14 +22,18 @@ from fleetpulse.sources.warehouse import StoredTable
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that a model of the folder's labelled documents accepts. Without labels, all stay.
 
-    A row's verdict depends on its text alone, whichever other rows come with it.
+    A row's verdict depends on its text alone, whichever other rows come with it. A null or empty
+    text is judged by the model's bias, and an empty table stays empty.
     """
     scored = toxicity.score_toxicity(docs.select("text", packed()), toxicity_model(spark, sf_dir))
     return unpacked(scored.where(F.col("score") < toxicity.THRESHOLD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each SimHash group, one row with its least id. All texts without words are one group."""
+    """Of each SimHash group, one row with its least id. All texts without words are one group.
+
+    Null and empty texts belong to that group. Of repeated rows one stays, and of no rows none.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
@@ -37,6 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """The rows without the passages of earlier documents. One that loses every word goes.
 
     A row that loses nothing, such as one with a null or empty text, stays exactly as it was.
+    Repeated rows are cut alike, and an empty table stays empty.
     """
     cleaned = substrings.remove_repeats(docs.select("doc_id", "text", packed(without="text")))
     is_cut = F.col("n_removed") > 0
@@ -46,12 +51,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row none to two times, so that the sources meet their weights. Copies share their id."""
+    """Each row none to two times, so that the sources meet their weights. Copies share their id.
+
+    A null or empty text gets only the copies that its whole source gets. Repeated rows are drawn
+    together, and an empty table stays empty.
+    """
     return mixing.mix_sources(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, `doc_id`, `lang`, `source`, `n_tokens` and `ids`, which close with the end id."""
+    """Per row, `doc_id`, `lang`, `source`, `n_tokens` and `ids`, which close with the end id.
+
+    A null or empty text is the end id alone. Repeated rows all stay, and an empty table is empty.
+    """
     coded = pieces.encode(docs, pieces.Vocabulary())
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return coded.select("doc_id", "lang", "source", n_tokens, "ids")
