@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.workers import WORKER_KEY
-from fleetpulse.sources.scratch import materialize
+from fleetpulse.sources.scratch import Scratch, materialize
 
 # Workers are scored if they synced within this many days before the day in question.
 ACTIVE_DAYS = 60
@@ -29,17 +29,17 @@ def worker_lapse_risk(sync_days: DataFrame, cutoff: date) -> DataFrame:
     `risk` depends only on syncs before `cutoff`; `lapsed` is there to evaluate it.
     """
     days = [cutoff, *[cutoff - timedelta(days=offset) for offset in TRAINING_OFFSETS]]
-    profiles = materialize(_profiles(sync_days, days))
     current = F.col("day") == cutoff
     came_back = F.col("next_sync") < F.date_add("day", OUTCOME_DAYS)
-    examples = profiles.where(~current).select(
-        "features", F.when(came_back, 0.0).otherwise(1.0).alias("label")
-    )
-    return profiles.where(current).select(
-        *WORKER_KEY,
-        F.col("next_sync").isNull().alias("lapsed"),
-        _learned_risk(examples).alias("risk"),
-    )
+    with Scratch(sync_days.sparkSession) as scratch:
+        profiles = scratch.store(_profiles(sync_days, days))
+        examples = profiles.where(~current).select(
+            "features", F.when(came_back, 0.0).otherwise(1.0).alias("label")
+        )
+        lapsed, risk = F.col("next_sync").isNull(), _learned_risk(examples)
+        return materialize(
+            profiles.where(current).select(*WORKER_KEY, lapsed.alias("lapsed"), risk.alias("risk"))
+        )
 
 
 def _profiles(sync_days: DataFrame, days: list[date]) -> DataFrame:
