@@ -4,7 +4,7 @@ The MCD estimate is the mean and covariance of the most concentrated part of a g
 cannot drag it towards themselves. It is found by the concentration steps of Rousseeuw and Van
 Driessen (1999): keep the points nearest to the estimate, estimate again from them, and repeat
 while the determinant falls. As in Boudt et al. (2020) a ridge keeps each covariance invertible.
-It is a thousandth of the group's own robust variances, so no distance depends on a statistic's unit.
+It is a thousandth of the group's robust variances, so no distance depends on a statistic's unit.
 
 Groups are nested, and every level has estimates of its own. Each is drawn towards that of the level
 above, the more the fewer points it rests on, so one rule serves groups of every size.
@@ -135,7 +135,7 @@ def _shrunk(levels: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _fit(points: DataFrame, zero_spreads: Sequence[float], scratch: Scratch) -> DataFrame:
-    """Per scope, `n`, `mean` and `covariance` of the better of two fits, as each finds a local best.
+    """Per scope, `n`, `mean` and `covariance` of the better of two fits, each a local best.
 
     One starts from the covariance of all points, and the other from their variances alone.
     """

@@ -95,7 +95,7 @@ def _transformed_statistics() -> list[_Statistic]:
     of a Poisson count, so a short text may stray further than a long one. The two shares of
     repetition take no root: most prose has none, and a root would put one repeated line of three
     nearly as far out as a page of them. In a group without repetition, just over half of the lines
-    or two fifths of the words reject a text by themselves. Elsewhere the group's own spread decides.
+    or two fifths of the words reject a text by themselves. Elsewhere the group's spread decides.
     """
 
     def rate(count: str | float, per: str) -> Column:

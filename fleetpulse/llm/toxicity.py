@@ -6,9 +6,9 @@ weights at exactly zero, so the model is small enough to broadcast.
 
 Every pass over the examples is parallel. The first counts each feature's toxic and clean examples,
 and admits those that lean to one side by more than chance. The second stores the examples as short
-vectors of admitted features in the shared folder. Each update then applies the gradient of one batch
-of them, summed over all partitions, so the evidence for a rare insult is never divided between
-learners and a lost executor costs part of one update. Scoring needs no shuffle.
+vectors of admitted features in the shared folder. Each update then applies the gradient of one
+batch of them, summed over all partitions, so the evidence for a rare insult is never divided
+between learners and a lost executor costs part of one update. Scoring needs no shuffle.
 """
 
 import math
@@ -217,12 +217,12 @@ def _count_shard(shard: pa.RecordBatch) -> pa.RecordBatch:
     gaps = np.diff(cells, prepend=np.int32(0))
     gaps[starts] = cells[starts]
     bounds = np.append(starts, len(keys))
-    counts = _lists(bounds, counts.astype(np.int32))
-    return pa.record_batch({"block": blocks[starts], "gaps": _lists(bounds, gaps), "counts": counts})
+    gaps, counts = _lists(bounds, gaps), _lists(bounds, counts.astype(np.int32))
+    return pa.record_batch({"block": blocks[starts], "gaps": gaps, "counts": counts})
 
 
 def _evidence(blocks: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
-    """Each `feature` whose `evidence`, the G statistic against the labels, is `MIN_EVIDENCE` or more.
+    """Each `feature` whose `evidence`, the G statistic against the labels, reaches `MIN_EVIDENCE`.
 
     A feature of a single example can only memorise it, and is left out.
     """

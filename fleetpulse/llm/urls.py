@@ -1,9 +1,9 @@
 """URL filtering: explicit rules first, and a ratio of character language models for the rest.
 
 Accepted and rejected URLs train one variable-order Markov model each, with the smoothing of Witten
-and Bell (1991). They are the pages that a rule fits, and any labelled examples. A URL's score is the
-difference of its log-likelihoods under the two, per character. The models judge hosts that they have
-not seen, so whole hosts are held out of the counts to calibrate that difference into a probability.
+and Bell (1991). They are the pages that a rule fits, and any labelled examples. A URL's score is
+the difference of its log-likelihoods under the two, per character. The models judge unseen hosts,
+so whole hosts are held out of the counts to calibrate that difference into a probability.
 
 The models are tables of counts over all pages. They are joined, never collected, so they may grow
 with the corpus. Everything is a built-in expression.
