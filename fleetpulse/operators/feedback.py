@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.algorithms.components import component_roots
@@ -32,7 +32,7 @@ _NOT = (
     r"|fail(?:ed|s)?\s++to)(?:\s++able\s++to)?\b"
 )
 
-# A rewording only adds words, and those of its original have at least this share of its weight.
+# The words that two wordings of one fault share have at least this part of the weight of all theirs.
 MIN_SHARED_WEIGHT = 0.5
 
 # Sums of weights are inexact, which must not cost a rewording that has exactly that share.
@@ -77,17 +77,21 @@ def with_issue_ids(rows: DataFrame, scratch: Scratch) -> DataFrame:
     A message's *wording* is the set of its words without case, filler words and particulars, and
     with one word for "could not", "couldn't", "unable to" and the like.
     One wording *rewords* another if it only adds words, such as "again", that weigh no more than
-    the rest, however many and wherever they stand; rarer words weigh more. Adding a negation or
-    replacing a word, as "open" by "submit", makes another fault. An issue is a wording with all its
-    rewordings and theirs. Each follows only its closest original, so that it cannot chain two
-    faults together.
+    the rest, however many and wherever they stand; rarer words weigh more. Two wordings *overlap*
+    if one ends as the other begins, as "Sorry, sync timed out" and "Sync timed out again", and the
+    words of only one weigh no more than those of both. Adding a negation or replacing a word, as
+    "open" by "submit", makes another fault. A wording follows only its closest original, or failing
+    that its closest lighter overlap, so that it cannot chain two faults together. An issue is a
+    wording with all that follow it.
     """
     worded = rows.withColumn("wording", _wording(F.col("message")))
     worded = worded.withColumn("wording_id", _wording_id(F.col("wording")))
     worded = scratch.store(worded).dropna(subset="message")
     wordings = scratch.store(worded.select("wording_id", "wording").distinct())
-    candidates = _candidates(scratch.store(_weighted_words(wordings)), scratch)
-    roots = component_roots(_originals(candidates), [], scratch)
+    weighted = scratch.store(_weighted_words(wordings))
+    links = _originals(_candidates(weighted, scratch)).unionByName(_overlaps(wordings, weighted))
+    closest = F.max(F.struct("is_original", "similarity", "neighbour"))["neighbour"]
+    roots = component_roots(links.groupBy("node").agg(closest.alias("neighbour")), [], scratch)
     rooted = worded.join(roots, F.col("wording_id") == F.col("node"), "left")
     return rooted.select(*rows.columns, F.hex(F.coalesce("root", "wording_id")).alias("issue_id"))
 
@@ -109,7 +113,7 @@ def _wording_id(wording: Column) -> Column:
 
 
 def _weighted_words(wordings: DataFrame) -> DataFrame:
-    """Per wording, its `words`, the rarest first, and their `total` weight.
+    """Per wording, its `words`, the rarest first, their `weights` and the `total` of those.
 
     A word weighs from 1 if all wordings have it towards 2.
     """
@@ -121,7 +125,8 @@ def _weighted_words(wordings: DataFrame) -> DataFrame:
     by_rarity = F.sort_array(F.collect_set(F.struct("n_uses", "word", "weight")))
     ranked = weighted.groupBy("wording_id").agg(by_rarity.alias("ranked"))
     total = F.aggregate("ranked", F.lit(0.0), lambda so_far, word: so_far + word["weight"])
-    return ranked.select("wording_id", F.col("ranked.word").alias("words"), total.alias("total"))
+    columns = {"words": F.col("ranked.word"), "weights": F.col("ranked.weight"), "total": total}
+    return ranked.withColumns(columns).drop("ranked")
 
 
 def _candidates(weighted: DataFrame, scratch: Scratch) -> DataFrame:
@@ -131,7 +136,8 @@ def _candidates(weighted: DataFrame, scratch: Scratch) -> DataFrame:
     the key. A wording looks under the keys that its own words spell, and extends only the crowded
     ones. So it misses no original that it contains, and meets just a few under each key.
     """
-    probes = weighted.withColumns({"key": F.lit(0).cast("bigint"), "place": F.lit(-1)})
+    start = {"key": F.lit(0).cast("bigint"), "place": F.lit(-1)}
+    probes = weighted.drop("weights").withColumns(start)
     originals = probes.drop("place").toDF("neighbour", "original", "shared", "key")
     found = []
     while True:
@@ -157,7 +163,7 @@ def _candidates(weighted: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _originals(candidates: DataFrame) -> DataFrame:
-    """Link each rewording, as `node`, to its closest original, as `neighbour`."""
+    """Link each rewording, as `node`, to its originals, as `neighbour`."""
     added = F.array_except("words", "original")
     found = candidates.where(
         (F.array_size("original") < F.array_size("words"))
@@ -165,8 +171,65 @@ def _originals(candidates: DataFrame) -> DataFrame:
         & (F.array_size("original") + F.array_size(added) == F.array_size("words"))
         & ~F.arrays_overlap(added, F.lit(list(NEGATIONS)))
     )
-    closest = F.max(F.struct("shared", "neighbour"))["neighbour"]
-    return found.groupBy(F.col("wording_id").alias("node")).agg(closest.alias("neighbour"))
+    return found.select(
+        F.col("wording_id").alias("node"),
+        "neighbour",
+        (F.col("shared") / F.col("total")).alias("similarity"),
+        F.lit(True).alias("is_original"),
+    )
+
+
+def _overlaps(wordings: DataFrame, weighted: DataFrame) -> DataFrame:
+    """Link the heavier of two overlapping wordings, as `node`, to the lighter, as `neighbour`.
+
+    A run of words links just the lightest wording that it begins and the lightest that it ends.
+    The others differ from these at the same place, as by "open" and "submit". So this is one
+    aggregation over two rows per word, however many wordings share a run.
+    """
+    zipped = F.inline(F.arrays_zip("words", "weights")).alias("word", "weight")
+    placed = wordings.select(
+        "wording_id",
+        F.xxhash64("wording").alias("sequence"),
+        F.posexplode("wording").alias("place", "word"),
+    ).join(weighted.select("wording_id", "total", zipped), ["wording_id", "word"])
+    runs = _end_runs(placed, leading=True).unionByName(_end_runs(placed, leading=False))
+    wording = F.struct("total", "wording_id")
+    met = runs.groupBy("run").agg(
+        F.min(F.when(F.col("leading"), wording)).alias("begun"),
+        F.min(F.when(~F.col("leading"), wording)).alias("ended"),
+        F.max("shared").alias("shared"),
+    )
+    either = F.col("begun.total") + F.col("ended.total") - F.col("shared")
+    links = met.where(F.col("begun.wording_id") != F.col("ended.wording_id")).select(
+        F.greatest("begun", "ended")["wording_id"].alias("node"),
+        F.least("begun", "ended")["wording_id"].alias("neighbour"),
+        (F.col("shared") / either).alias("similarity"),
+        F.lit(False).alias("is_original"),
+    )
+    return links.where(F.col("similarity") >= MIN_SHARED_WEIGHT - _ROUNDING)
+
+
+def _end_runs(placed: DataFrame, leading: bool) -> DataFrame:
+    """The runs at one end of each wording that leave out some words, but no negation.
+
+    `shared` is a run's weight. No word stands twice, so its pairs of neighbours identify a `run`.
+    """
+    inward = Window.partitionBy("sequence").orderBy(F.asc("place") if leading else F.desc("place"))
+    so_far = inward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outer, word = F.lag("word").over(inward), F.col("word")
+    pair = F.xxhash64(outer, word) if leading else F.xxhash64(word, outer)
+    n_negations = F.count_if(word.isin(*NEGATIONS))
+    all_negations = n_negations.over(so_far) == n_negations.over(Window.partitionBy("sequence"))
+    runs = placed.withColumn("pair", F.when(outer.isNotNull(), pair)).select(
+        "wording_id",
+        "total",
+        F.lit(leading).alias("leading"),
+        F.bit_xor("pair").over(so_far).alias("run"),
+        F.sum("weight").over(so_far).alias("shared"),
+        (F.lead("word").over(inward).isNotNull() & all_negations).alias("fits"),
+    )
+    heavy = F.col("shared") >= MIN_SHARED_WEIGHT * F.col("total")
+    return runs.where(F.col("fits") & heavy).dropna(subset="run").drop("fits")
 
 
 def _summaries(assigned: DataFrame) -> DataFrame:

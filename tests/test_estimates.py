@@ -182,6 +182,51 @@ def test_a_rewording_may_add_any_number_of_words_anywhere(spark):
     assert len(assigned) == len({issue for _, issue in assigned}) == len(faults)
 
 
+def test_wordings_that_each_add_words_meet_without_their_original(spark):
+    # The feedback is made up for the test. Each list describes one fault.
+    faults = [
+        ["Sorry, could not open the pregnancy visit form", "Can't open pregnancy visit form again"],
+        ["Sorry, could not submit the pregnancy visit form"],
+        ["Today the app closes on the map page", "App closes on the map page, please help"],
+        ["Photo upload stops halfway through now"],
+        ["No photo upload stops halfway through"],
+        ["Duplicate contact record"],
+        ["Contact record vanished"],
+    ]
+    labelled = [(number, message) for number, own in enumerate(faults) for message in own]
+    issues = with_issue_ids(frame(spark, "fault int, message string", labelled), Scratch(spark))
+    assigned = set(rows_of(issues, "fault", "issue_id"))
+    assert len(assigned) == len({issue for _, issue in assigned}) == len(faults)
+
+
+def test_overlaps_are_those_of_a_plain_search(spark):
+    rng, vocabulary = random.Random(3), ["not", *"abcdefghijk"]
+    drawn = [rng.sample(vocabulary, rng.randint(1, 6)) for _ in range(2000)]
+    sequences = list({frozenset(words): words for words in drawn}.values())
+    texts = frame(spark, "wording_id bigint, text string", enumerate(map(" ".join, sequences)))
+    wordings = texts.withColumn("wording", F.split("text", " "))
+    with Scratch(spark) as scratch:
+        weighted = scratch.store(feedback._weighted_words(wordings))
+        found = rows_of(feedback._overlaps(wordings, weighted), "node", "neighbour")
+        rows = weighted.collect()
+    weight = {word: own for row in rows for word, own in zip(row.words, row.weights)}
+    begun, ended = {}, {}
+    for wording in sorted((row.total, row.wording_id) for row in rows):
+        words = sequences[wording[1]]
+        for cut in range(1, len(words)):
+            head, tail = tuple(words[:cut]), tuple(words[cut:])
+            for lightest, run, rest in (begun, head, tail), (ended, tail, head):
+                if "not" not in rest:
+                    lightest.setdefault(run, wording)
+    expected = set()
+    for run in begun.keys() & ended.keys():
+        lighter, heavier = sorted([begun[run], ended[run]])
+        if lighter != heavier and 3 * sum(map(weight.get, run)) >= lighter[0] + heavier[0] - 1e-11:
+            expected.add((heavier[1], lighter[1]))
+    assert len(expected) > 50
+    assert set(found) == expected
+
+
 def test_all_ways_to_say_not_describe_one_fault(spark):
     # The feedback is made up for the test.
     openings = ["Could not", "Couldn't", "Unable to", "Can’t", "Failed to", "Wasn't able to"]
