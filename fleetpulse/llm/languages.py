@@ -200,11 +200,13 @@ def _gains(counts: DataFrame, languages: list[str]) -> DataFrame:
     """Per `feature`, its count `n` and `gains`. Frequencies are taken within each `order`."""
     own = counts.groupBy("order", "lang").agg(F.sum("n").alias("n_own"))
     overall = own.groupBy("order").agg(F.sum("n_own").alias("n_all"))
+    by_order = overall.agg(F.map_from_entries(F.collect_list(F.struct("order", "n_all")))).scalar()
+    sizes = own.withColumn("n_all", by_order[F.col("order")])
     above_unseen = F.log(F.col("n") / F.col("n_own") * F.col("n_all") / UNSEEN_COUNT)
     gain = F.round(above_unseen * _UNITS_PER_NAT).cast("long")
     by_language = F.map_from_entries(F.collect_list(F.struct("lang", gain)))
     features = (
-        lookup(counts, own.join(overall, "order"), ["order", "lang"])
+        lookup(counts, sizes, ["order", "lang"])
         .groupBy("feature")
         .agg(F.sum("n").alias("n"), by_language.alias("gains"))
     )
