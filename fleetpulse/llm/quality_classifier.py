@@ -64,7 +64,7 @@ _SLOT_BITS = 21
 
 N_FEATURES = len(_BYTE_KINDS) + len(_REPEAT_WIDTHS) + 3 + _FAMILIES
 
-# Weights decay towards this, so being unlike the trusted texts is bad until the data says otherwise.
+# Weights decay towards this, so being unlike trusted texts is bad until the data says otherwise.
 _PRESUMED_WEIGHT = -6.0
 _WEIGHT_DECAY = 1e-4
 _LEAST_SPREAD = 0.02
@@ -103,15 +103,19 @@ class QualityModel:
         return sigmoid(self.inputs(features) @ self.weights)
 
 
-def fit_lexicon(positives: DataFrame, max_positives: int = MAX_POSITIVES) -> np.ndarray:
+def fit_lexicon(
+    documents: DataFrame, trusted: DataFrame | None = None, max_positives: int = MAX_POSITIVES
+) -> np.ndarray:
     """The hashed n-grams and words of at most `max_positives` trusted texts, as 1.5 MB of bits.
 
+    `trusted` lists the `doc_id` of the trusted documents; without it, all are. Null and unknown ids
+    are ignored, and repeated ones count once. Without a trusted text the lexicon is empty.
+
     The texts are split into two halves by their hash, and every text is later compared with the
     half that it cannot be in. Otherwise the sample would look more familiar than other good texts.
     """
-    prepared(positives.sparkSession)
-    texts = positives.select(or_empty("text").alias("text")).withColumn("hash", F.xxhash64("text"))
-    chosen = texts.select("hash").distinct().orderBy("hash").limit(max_positives)
+    prepared(documents.sparkSession)
+    sample = _trusted_sample(documents, trusted, max_positives)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = np.zeros(2 * _FAMILIES << _SLOT_BITS, bool)
@@ -121,7 +125,7 @@ def fit_lexicon(positives: DataFrame, max_positives: int = MAX_POSITIVES) -> np.
         bits = np.packbits(used).view(np.int64)
         yield pa.record_batch({"index": np.flatnonzero(bits), "bits": bits[bits != 0]})
 
-    marked = texts.join(F.broadcast(chosen), "hash").mapInArrow(mark, "index bigint, bits bigint")
+    marked = sample.mapInArrow(mark, "index bigint, bits bigint")
     merged = marked.groupBy("index").agg(F.bit_or("bits").alias("bits")).toArrow()
     lexicon = np.zeros(2 * _FAMILIES << _SLOT_BITS >> 6, np.int64)
     lexicon[merged["index"].to_numpy()] = merged["bits"].to_numpy()
@@ -176,6 +180,22 @@ def score_quality(featured: DataFrame, model: QualityModel) -> DataFrame:
     return featured.withColumn("score", _score(model))
 
 
+def _trusted_sample(documents: DataFrame, trusted: DataFrame | None, limit: int) -> DataFrame:
+    """`hash` and `text` of the `limit` trusted texts with the least hashes, and of their copies.
+
+    They are chosen among ids and hashes, and the limit bounds a broadcast, so no text is shuffled.
+    """
+    text, text_hash = or_empty("text").alias("text"), F.xxhash64(or_empty("text")).alias("hash")
+    if trusted is None:
+        hashes = documents.select(text_hash)
+    else:
+        # Spark would move a semi-join below the hashing, and take the texts through it.
+        ids = trusted.select("doc_id").distinct()
+        hashes = documents.select("doc_id", text_hash).join(ids, "doc_id").select("hash")
+    chosen = hashes.distinct().orderBy("hash").limit(limit)
+    return documents.select(text, text_hash).join(F.broadcast(chosen), "hash")
+
+
 def _score(model: QualityModel) -> Column:
     @F.arrow_udf("double")
     def quality(features: pa.Array) -> pa.Array:

@@ -77,7 +77,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     texts, labels = _texts(spark, data_dir), read_table(spark, data_dir, "labels")
     trusted = labels.where((F.col("quality") == 1) & ~in_fold(*QUALITY_HOLDOUT))
     with workspace(spark) as scratch:
-        lexicon = quality_classifier.fit_lexicon(texts.join(trusted, "doc_id", "left_semi"))
+        lexicon = quality_classifier.fit_lexicon(texts, trusted)
         featured = scratch.store(quality_classifier.with_features(texts, lexicon).drop("text"))
         positives = featured.join(trusted, "doc_id", "left_semi")
         model = quality_classifier.fit_quality(featured, positives)

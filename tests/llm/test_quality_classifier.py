@@ -1,4 +1,5 @@
 import random
+import re
 import zlib
 
 import numpy as np
@@ -14,6 +15,7 @@ from fleetpulse.llm.quality_classifier import (
     score_quality,
     with_features,
 )
+from fleetpulse.session import overridden
 from fleetpulse.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, TEXTS, prose, table_rows
 from tests.support import frame
@@ -104,7 +106,8 @@ def test_summed_parts_give_the_plain_risk_and_its_gradient():
     for slope in (0.25, -2.0):
         model = model_at(np.insert(np.full(2 * N_FEATURES, slope), 0, 1))
         whole = quality_classifier._sums(unlabelled, model)
-        parts = [quality_classifier._sums(own, model) for own in np.array_split(unlabelled[::-1], 7)]
+        shards = np.array_split(unlabelled[::-1], 7)
+        parts = [quality_classifier._sums(own, model) for own in shards]
         assert np.array_equal(sum(parts), whole)
         loss, _ = quality_classifier._unpacked(whole)
         sides = quality_classifier._risk_sides(model, model.inputs(trusted), loss)
@@ -114,6 +117,26 @@ def test_summed_parts_give_the_plain_risk_and_its_gradient():
         assert risk.gradient == pytest.approx((nudged - plain_risk(model.weights)) / 1e-6, abs=1e-4)
 
 
+def test_a_list_of_trusted_ids_gives_the_lexicon_of_just_those_texts(spark):
+    rng = random.Random(6)
+    texts = frame(spark, TEXTS, enumerate([*ODD_TEXTS, *[prose(rng, 20) for _ in range(60)]]))
+    trusted = frame(spark, "doc_id bigint", zip([*range(30), 7, None, 1000]))
+    expected = fit_lexicon(texts.where("doc_id < 30"), max_positives=20)
+    assert expected.any()
+    assert np.array_equal(fit_lexicon(texts, trusted, max_positives=20), expected)
+    assert not fit_lexicon(texts, trusted.limit(0)).any()
+
+
+def test_choosing_the_trusted_texts_shuffles_none(spark, capsys):
+    texts = materialize(frame(spark, TEXTS, [(1, "one"), (2, "two")]))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        trusted = spark.range(2).toDF("doc_id")
+        quality_classifier._trusted_sample(texts, trusted, 10).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\n(Input .*)", capsys.readouterr().out)
+    assert shuffled
+    assert not any("text#" in columns for columns in shuffled)
+
+
 def test_gibberish_of_the_right_form_is_rejected(spark):
     rng = random.Random(5)
     texts = frame(spark, TEXTS, [(doc_id, web_text(rng, doc_id < 700)) for doc_id in range(900)])
