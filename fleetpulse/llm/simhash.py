@@ -32,6 +32,10 @@ BITS = 64
 LEVELS_PER_JOIN = 4
 SUBTREE_LEAVES = 4096
 
+# The most that the broadcast filter of dropped keys may take up. Results do not depend on it.
+FILTER_BYTES = 32 << 20
+_FILTER_BYTES_PER_KEY = 8
+
 _LEAVES_PER_WALK = 16_384
 
 
@@ -68,13 +72,16 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """One unchanged row for each of the `near_duplicate_groups`: the document that leads it.
 
-    Of rows that agree in both `doc_id` and text, one stays, and only such rows are compared. The
-    others are filtered by the keys that go, without a shuffle while Spark can broadcast those. An
-    empty table stays empty.
+    Of rows that agree in both `doc_id` and text, one stays, and only such rows are compared. A bit
+    filter of at most `filter_bytes` lets most rows that stay pass without a shuffle, and an exact
+    join decides on the rest, which grows as the filter fills up. An empty table stays empty.
     """
     key = F.struct(*DOCUMENT_KEY).alias("key")
     with workspace(documents.sparkSession) as scratch:
@@ -83,9 +90,12 @@ def drop_near_duplicates(
         is_surplus = ~F.col("leads") | (F.col("count") > 1)
         surplus = materialize(counted.where(is_surplus).select(key, "leads"))
     rows = keyed_rows(documents).select(key, "row")
-    copies = rows.join(surplus.where("leads"), "key", "left_semi")
+    may_go = _may_be_among(surplus, filter_bytes)
+    doubtful = rows.where(may_go)
+    copies = doubtful.join(surplus.where("leads"), "key", "left_semi")
     once = first_per(copies, ["key"], [F.to_json(F.col("row").dropFields("text"))])
-    return unpacked(rows.join(surplus, "key", "left_anti").unionByName(once))
+    cleared = doubtful.join(surplus, "key", "left_anti")
+    return unpacked(rows.where(~may_go).unionByName(cleared).unionByName(once))
 
 
 def trie_links(
@@ -113,6 +123,24 @@ def trie_links(
     return reduce(DataFrame.unionByName, links)
 
 
+def _may_be_among(listed: DataFrame, max_bytes: int) -> Column:
+    """False only for a `key` that `listed` does not have. Each listed key sets one hashed bit."""
+    n_words = max(min(listed.count() * _FILTER_BYTES_PER_KEY, max_bytes) // 8, 1)
+    slot = F.pmod(F.xxhash64("key"), F.lit(n_words * 64))
+    index = F.shiftright(slot, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    merged = listed.groupBy(index.alias("index")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    words = np.zeros(n_words, np.int64)
+    words[merged["index"].to_numpy()] = merged["bits"].to_numpy()
+    shared = listed.sparkSession.sparkContext.broadcast(words)
+
+    @F.arrow_udf("boolean")
+    def is_set(indices: pa.Array, bits: pa.Array) -> pa.Array:
+        return pa.array(shared.value[indices.to_numpy()] & bits.to_numpy() != 0)
+
+    return is_set(index, bit)
+
+
 def _groups(
     documents: DataFrame, shingle_words: int, max_distance: int, n_leaves: int, scratch: Scratch
 ) -> DataFrame:

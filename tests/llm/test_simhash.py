@@ -7,6 +7,7 @@ from xxhash import xxh64_intdigest
 
 from fleetpulse.llm import queries
 from fleetpulse.llm.simhash import drop_near_duplicates, near_duplicate_groups, trie_links
+from fleetpulse.session import overridden
 from fleetpulse.sources.scratch import Scratch
 from tests.llm.support import ODD_TEXTS, TEXTS, prose, table_rows, words_of
 from tests.support import final_plan, frame
@@ -85,6 +86,23 @@ def test_texts_are_not_shuffled_where_no_row_is_repeated(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
 
 
+def most_rows_shuffled(plan):
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = [most_rows_shuffled(children.apply(index)) for index in range(children.size())]
+    return max([written.get().value() if written.isDefined() else 0, *below])
+
+
+def test_only_doubtful_rows_are_shuffled_and_a_full_filter_loses_none(spark):
+    rows = [(doc_id, f"word{doc_id % 1500}") for doc_id in range(2000)]
+    documents = Scratch(spark).store(frame(spark, TEXTS, rows + rows[:10]))
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for filter_bytes, shuffled in (1 << 20, range(520, 600)), (8, range(1900, 2011)):
+        kept = drop_near_duplicates(documents, filter_bytes=filter_bytes)
+        with overridden(spark, no_broadcast | {"spark.sql.adaptive.enabled": "false"}):
+            assert sorted(map(tuple, kept.collect())) == rows[:1500]
+        assert most_rows_shuffled(kept._jdf.queryExecution().executedPlan()) in shuffled
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(frame(spark, TEXTS, [])).collect() == []
 
