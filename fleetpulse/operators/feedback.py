@@ -32,7 +32,7 @@ _NOT = (
     r"|fail(?:ed|s)?\s++to)(?:\s++able\s++to)?\b"
 )
 
-# The words that two wordings of one fault share have at least this part of the weight of all theirs.
+# Two wordings of one fault share words that have at least this part of their joint weight.
 MIN_SHARED_WEIGHT = 0.5
 
 # Sums of weights are inexact, which must not cost a rewording that has exactly that share.
