@@ -5,7 +5,7 @@ together form a piece. The pair with the best score, the leftmost of equals, is
 neighbouring pairs join the agenda, and so on until it is empty.
 
 No piece reaches from one word into the next, so each Arrow batch works off the agendas of its
-distinct words only, and compares some of its results with the sentencepiece library's. Nothing is
+distinct words only, and compares each of its results with the sentencepiece library's. Nothing is
 shuffled, and the model file is read on the submitting machine alone.
 """
 
@@ -13,6 +13,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +28,6 @@ from fleetpulse.llm.batches import bounds_of, flat_bytes, slices, utf8
 from fleetpulse.llm.corpus import prepared
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-CHECK_EVERY = 64
 
 _SPACE_MARK = "▁"
 _SLICE_BYTES = 4 << 20
@@ -91,11 +91,15 @@ class Vocabulary:
         if ((flat < 0) | (flat >= self.size)).any():
             raise ValueError(f"ids must lie between 0 and {self.size - 1}")
         bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
-        visible = np.append(np.flatnonzero(self._is_visible[flat]), len(flat))
+        is_visible = self._is_visible[flat]
+        visible = np.append(np.flatnonzero(is_visible), len(flat))
         firsts = visible[np.searchsorted(visible, bounds[:-1])]
         flat[firsts[firsts < bounds[1:]]] += self.size
-        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, self._surfaces.take(flat)), b"")
-        return pa.array(map(_readable, texts.to_pylist()), pa.string())
+        # Bytes on either side of a control id never form one character.
+        cuts = np.union1d(bounds, np.flatnonzero(~is_visible))
+        runs = pc.binary_join(pa.ListArray.from_arrays(cuts, self._surfaces.take(flat)), b"")
+        texts = pa.array(map(_readable, runs.to_pylist()), pa.string())
+        return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), texts), "")
 
     def _index_merges(self, pieces: dict[str, int], library: SentencePieceProcessor) -> None:
         def symbol(text: str) -> int:
@@ -209,13 +213,13 @@ def encode(
     vocabulary: Vocabulary,
     add_begin: bool = False,
     add_end: bool = True,
-    check_every: int = CHECK_EVERY,
+    check_every: int = 1,
 ) -> DataFrame:
     """Add `ids`, the tokens of the whole `text`, replacing a column of that name.
 
-    A null text is encoded as the empty one. The library is several times slower, so it encodes only
-    one text in `check_every` a second time. Any difference fails the job. Repeated rows are encoded
-    alike, and an empty table stays empty. A very long text is encoded whole, within one task.
+    A null text is encoded as the empty one. The library encodes every text a second time, unless
+    you raise `check_every`, and any difference fails the job. Repeated rows are encoded alike, and
+    an empty table stays empty. A very long text is encoded whole, within one task.
     """
 
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -224,8 +228,9 @@ def encode(
             parts = slices(pc.binary_length(texts), _SLICE_BYTES)
             ids = pa.concat_arrays([vocabulary.encode(texts[rows]) for rows in parts])
             checked = texts[::check_every].fill_null("").to_pylist()
-            if ids[::check_every].to_pylist() != library.encode(checked, num_threads=1):
-                raise ValueError("the encoding differs from that of the sentencepiece library")
+            for text, own in zip(checked, _each_list(ids[::check_every]), strict=True):
+                if own != library.encode(text):
+                    raise ValueError("the encoding differs from that of the sentencepiece library")
             yield ids
 
     prepared(documents.sparkSession)
@@ -236,13 +241,11 @@ def encode(
     return documents.withColumn("ids", F.concat(begin, body, end))
 
 
-def decode(
-    documents: DataFrame, vocabulary: Vocabulary, check_every: int = CHECK_EVERY
-) -> DataFrame:
+def decode(documents: DataFrame, vocabulary: Vocabulary, check_every: int = 1) -> DataFrame:
     """Add `decoded`, the text that `ids` spell, replacing a column of that name.
 
     Control ids and a null list spell nothing. An id outside the vocabulary fails the job, and so
-    does a difference from the library, which decodes one list in `check_every` a second time.
+    does a difference from the library, which decodes every list too unless you raise `check_every`.
     Repeated rows are decoded alike, a very long list whole, and an empty table stays empty.
     """
 
@@ -252,9 +255,10 @@ def decode(
         for ids in batches:
             parts = slices(ids.value_lengths())
             texts = pa.concat_arrays([vocabulary.decode(ids[rows]) for rows in parts])
-            checked = [library.decode(own or []) for own in ids[::check_every].to_pylist()]
-            if texts[::check_every].to_pylist() != checked:
-                raise ValueError("the decoding differs from that of the sentencepiece library")
+            checked = texts[::check_every].to_pylist()
+            for text, own in zip(checked, _each_list(ids[::check_every]), strict=True):
+                if text != library.decode(own):
+                    raise ValueError("the decoding differs from that of the sentencepiece library")
             yield texts
 
     prepared(documents.sparkSession)
@@ -276,6 +280,13 @@ def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
+def _each_list(ids: pa.ListArray) -> Iterator[list[int]]:
+    """The lists one at a time, with null as the empty one. Many times faster than `to_pylist`."""
+    flat = ids.flatten().to_numpy()
+    bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
+    return (flat[start:end].tolist() for start, end in pairwise(bounds))
+
+
 def _readable(text: bytes) -> str:
     try:
         return text.decode()

@@ -1,6 +1,7 @@
 import random
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -83,6 +84,33 @@ def test_a_wrong_encoding_fails_the_job(spark):
         encode(frame(spark, TEXTS, [(1, "a\nb")]), damaged).collect()
 
 
+@pytest.mark.parametrize("place", [1, 63, 99])
+def test_a_wrong_encoding_fails_the_job_in_any_row(spark, place):
+    # The damage is made up for the test. It shows only in the one text with a line break.
+    damaged = Vocabulary()
+    damaged._byte_ids.reverse()
+    rows = [(n, "a\nb" if n == place else "a b") for n in range(100)]
+    with pytest.raises(PythonException, match="the encoding differs"):
+        encode(frame(spark, TEXTS, rows).coalesce(1), damaged).collect()
+
+
+@pytest.mark.parametrize("place", [1, 63, 99])
+def test_a_wrong_decoding_fails_the_job_in_any_row(spark, library, place):
+    # The damage is made up for the test. It shows only in the one list with a line break.
+    damaged = Vocabulary()
+    damaged._surfaces = pc.replace_substring(damaged._surfaces, "\n", "?")
+    rows = [(library.encode("a\nb" if n == place else "a b"),) for n in range(100)]
+    with pytest.raises(PythonException, match="the decoding differs"):
+        decode(spark.createDataFrame(rows, "ids array<int>").coalesce(1), damaged).collect()
+
+
+def test_bytes_do_not_join_across_a_control_id(vocabulary, library):
+    first, second = (library.piece_to_id(f"<0x{byte:02X}>") for byte in "é".encode())
+    ids = [[first, 2, second], [], [1, first, second, 2], [first, 1, 2, second, first, second]]
+    decoded = vocabulary.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist()
+    assert decoded == [library.decode(own) for own in ids] == ["��", "", "é", "��é"]
+
+
 def test_query_matches_the_library(spark, data_root, library):
     expected = []
     for row in table_rows(data_root / "sf0.01", "documents"):
